@@ -21,17 +21,19 @@ _MARK = "s"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _INTEGER = r"\A-?\d++\z"
 _OPENS_OBJECT_WITHOUT_INFINITY = rf'\A[ \t]*+\{{(?:[^"I]++|"{_STRING_BODY}")*+\z'
-_FLAT_AND_FINITE = r"\A[ \t]*+\{(?:[^{}NI]++|N(?!aN)|I(?!nfinity|NF))*+\}[ \t]*+\z"
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or only spaces and tabs."""
-    return ~line.rlike(r"[^ \t]")
+    return ~(line.startswith("{") | line.rlike(r"[^ \t]"))
 
 
 def is_simple(line: Column) -> Column:
     """Whether a line is free of everything that ``from_json`` is lenient about."""
-    return line.rlike(_FLAT_AND_FINITE)
+    up_to_brace = F.substring_index(line, "}", 1)
+    ends_at_first_brace = F.octet_length(up_to_brace) + 1 == F.octet_length(line)
+    non_finite = line.contains("NaN") | line.contains("Infinity") | line.contains("INF")
+    return ends_at_first_brace & ~non_finite
 
 
 def parse_strictly(line: Column, fields: Iterable[str] | None = None) -> Column:

@@ -17,9 +17,11 @@ FIRST_EPOCH = -62_135_596_800
 LAST_EPOCH = 253_402_300_799
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = rf"\A *{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?"
-_WITHOUT_ZONE = rf"{_CLOCK} *\z"
-_WITH_ZONE = rf"{_CLOCK}(?:Z|[+-]\d\d:\d\d) *\z"
+_CLOCK = rf"\A *{_DATE}[T ]\d\d:\d\d:\d\d"
+_FRACTION = r"(?:\.\d{1,6})?"
+_PLAIN = rf"{_CLOCK}\z"
+_WITHOUT_ZONE = rf"{_CLOCK}{_FRACTION} *\z"
+_WITH_ZONE = rf"{_CLOCK}{_FRACTION}(?:Z|[+-]\d\d:\d\d) *\z"
 
 
 def _column(value: Column | str) -> Column:
@@ -59,8 +61,14 @@ def device_instant(text: Column | str, zone: str) -> Column:
     takes the earlier instant and a skipped time the offset in force before the change.
     """
     text = _column(text)
-    zoned = F.when(lacks_zone(text), F.concat(F.trim(text), F.lit(f" {zone}")))
-    return zoned.when(text.rlike(_WITH_ZONE), text).try_cast("timestamp")
+    # Most text has neither fraction nor zone. It is spared the costly parsing of a zone per row.
+    on_the_clock = text.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    plain = F.to_utc_timestamp(F.timestamp_seconds(on_the_clock.cast("long")), zone)
+    return (
+        F.when(text.rlike(_PLAIN), plain)
+        .when(lacks_zone(text), F.concat(F.trim(text), F.lit(f" {zone}")).try_cast("timestamp"))
+        .when(text.rlike(_WITH_ZONE), text.try_cast("timestamp"))
+    )
 
 
 def leading_date(text: Column | str) -> Column:

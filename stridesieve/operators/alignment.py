@@ -47,13 +47,16 @@ def readings_by_second(readings: DataFrame, settings: Settings = DEFAULTS) -> Da
     return keyed.where("event_epoch IS NOT NULL")
 
 
-def match_exactly(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def match_exactly(
+    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each event that names a ``serial_number``, once per reading of that device at its instant.
 
-    The key includes the time, so a busy device spreads over the cluster by itself. A reading that
-    was sent over and over doesn't, and is split as a hot key.
+    The key includes the time, so a busy device spreads over the cluster by itself. One reading
+    sent over and over doesn't, but both sides come straight from their shuffles, which lets
+    adaptive execution split its partition.
     """
-    return lookup_join(readings_by_second(readings, settings), owned, on=MATCH_KEY)
+    return owned.join(readings_by_second(readings, settings), MATCH_KEY)
 
 
 def match_nearest(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

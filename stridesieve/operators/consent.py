@@ -68,25 +68,25 @@ def pair_with_records(
     settings: Settings = DEFAULTS,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Pair events with their user's customer records, for counting.
+    """Pair events with their user's customer records, in a form that is cheap to count.
 
     Records with equal consent travel as one row that stands for ``pairings`` of them and has their
     ``consent_verdict``. An event of an unknown user makes one pairing without consent. Exactly one
     row of each event has ``is_event`` set, so the same pass can count events too.
     """
+    alone = {"pairings": 1, "is_event": True}
     if not settings.enforce_consent:
-        return events.selectExpr("*", "1 AS pairings", "'kept' AS consent_verdict", "true AS is_event")
-    # Every user gets a row for "no consent", even if it stands for no record.
+        constants = alone | {"consent_verdict": "kept"}
+        return events.withColumns({name: F.lit(value) for name, value in constants.items()})
+    distinct_consents = Window.partitionBy(*USER).orderBy("consent_epoch")
     tallies = (
         recorded_consents(customers, settings)
-        .selectExpr("user_email", "stack(2, consent_epoch, 1, NULL, 0) AS (consent_epoch, records)")
-        .groupBy("user_email", "consent_epoch")
-        .agg(F.sum("records").alias("pairings"))
+        .groupBy(*USER, "consent_epoch")
+        .agg(F.count("*").alias("pairings"))
+        .withColumn("is_event", F.row_number().over(distinct_consents) == 1)
     )
     paired = lookup_join(events, tallies, on=USER, how="left", census=census)
-    return paired.fillna(1, ["pairings"]).withColumns(
-        {"consent_verdict": consent_verdict(), "is_event": F.isnull("consent_epoch")}
-    )
+    return paired.fillna(alone).withColumn("consent_verdict", consent_verdict())
 
 
 def count_pairings(verdict: str) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -35,6 +35,12 @@ def keep_least(
     return least.select(*keys, "_least.*", *least.columns[len(keys) + 1 :])
 
 
+def single_row(spark: SparkSession, values: Mapping[str, object], spark_type: str) -> DataFrame:
+    """A table of one row, with a column of the given type for each named value."""
+    columns = (F.lit(value).cast(spark_type).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def as_metrics(counts: DataFrame) -> DataFrame:
     """Turn one row of counts into rows of ``metric`` and ``row_count``; null counts become 0."""
     return counts.fillna(0).unpivot([], counts.columns, "metric", "row_count")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_PER_PIECE = 2
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 100_000
 
@@ -79,10 +81,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
-    counts = rows.sample(SAMPLE_FRACTION, seed=1).groupBy(_key_hash(keys)).count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    needs = counts.select("_key_hash", F.ceil(share * all_pieces).alias("_pieces"))
-    hot = [row.asDict() for row in needs.where("_pieces > 1").collect()]
+    counts = rows.sample(SAMPLE_FRACTION, seed=1).select(_key_hash(keys)).rollup("_key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(all_pieces + 1))
+    piece_size = max(largest.pop(None, 0) / all_pieces, MIN_SAMPLED_PER_PIECE)
+    hot = [
+        {"_key_hash": key_hash, "_pieces": math.ceil(count / piece_size)}
+        for key_hash, count in largest.items()
+        if count > piece_size
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import any_null, axes_in_range, axis_verdict, distance_in_range
@@ -17,10 +17,11 @@ from stridesieve.operators.consent import (
     release,
 )
 from stridesieve.operators.normalize import normalize_events, normalize_readings
-from stridesieve.operators.projection import as_metrics, keep_least
+from stridesieve.operators.projection import as_metrics, keep_least, single_row
 from stridesieve.operators.skew import mark_first
-from stridesieve.schemas import ACCELEROMETER, DISTANCE
+from stridesieve.schemas import ACCELEROMETER, AXES, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
+from stridesieve.sources.tables import store
 
 READING_KEY = ["sensor_ts", "serial_number"]
 
@@ -57,7 +58,7 @@ def valid_events(
 
 
 def tally_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Events as counted by the first three checks, without their axes.
+    """Events as counted by the first three checks.
 
     A surviving event is a row with a null ``verdict`` and its number of ``copies``. Events that
     fail on their axes are summed per user and verdict, before the shuffle.
@@ -74,7 +75,7 @@ def tally_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     group = [*keys, "_failed_user", "verdict"]
     tally = keep_least(grouped, group, tie_breakers(grouped, group), F.count("*").alias("copies"))
     user = F.coalesce("user_email", "_failed_user").alias("user_email")
-    return tally.select(user, "event_epoch", "verdict", "copies")
+    return tally.select(user, "event_epoch", *AXES, "verdict", "copies")
 
 
 def summarize_validation(
@@ -86,22 +87,44 @@ def summarize_validation(
     have a consent but no time. ``dropped_rows`` is the input less the validated table, so repeated
     customers can make it negative.
     """
+    return as_metrics(_outcomes(events, customers, settings).agg(*_losses()))
+
+
+def store_validated(
+    events: DataFrame, customers: DataFrame, path: str, settings: Settings = DEFAULTS
+) -> Checked:
+    """Write the validated table and count its losses, with one scan and one shuffle for both.
+
+    The counts are observed in the stage that writes. Spark takes each task of a job's last stage
+    into account once only, so they stay exact when tasks run again.
+    """
+    losses = Observation()
+    outcomes = _outcomes(events, customers, settings).observe(losses, *_losses())
+    kept = outcomes.where("verdict IS NULL AND consent_verdict = 'kept'")
+    per_record = kept.withColumn("_record", F.explode(F.sequence(F.lit(1), "pairings")))
+    stored = store(normalize_events(per_record), path)
+    return Checked(stored, as_metrics(single_row(events.sparkSession, losses.get, "bigint")))
+
+
+def _outcomes(events: DataFrame, customers: DataFrame, settings: Settings) -> DataFrame:
     paired = pair_with_records(tally_events(events, settings), customers, settings, census=events)
-    weighted = paired.withColumns(
+    return paired.withColumns(
         {
-            "copies": F.expr("if(is_event, copies, NULL)"),
-            "pairings": F.expr("if(verdict IS NULL, pairings, 0)"),
+            "copies": F.when(F.col("is_event"), F.col("copies")),
+            "pairings": F.when(F.isnull("verdict"), F.col("pairings")).otherwise(0),
         }
     )
-    counts = weighted.agg(
+
+
+def _losses() -> list[Column]:
+    return [
         F.expr("sum(copies) AS total_rows"),
-        F.expr("sum(copies) FILTER (WHERE verdict = 'null_axis') AS null_axis_rows"),
-        F.expr("sum(copies) FILTER (WHERE verdict = 'out_of_range') AS out_of_range_rows"),
-        F.expr("sum(copies - 1) FILTER (WHERE verdict IS NULL) AS duplicate_rows"),
-        *map(count_pairings, ("no_consent", "pre_consent", "unclassified", "kept")),
-    )
-    dropped = F.expr("total_rows - kept_rows")
-    return as_metrics(counts.withColumn("dropped_rows", dropped).drop("kept_rows"))
+        F.expr("sum(if(verdict = 'null_axis', copies, 0)) AS null_axis_rows"),
+        F.expr("sum(if(verdict = 'out_of_range', copies, 0)) AS out_of_range_rows"),
+        F.expr("sum(if(verdict IS NULL, copies - 1, 0)) AS duplicate_rows"),
+        *map(count_pairings, ("no_consent", "pre_consent", "unclassified")),
+        F.expr("sum(copies) - sum(if(consent_verdict = 'kept', pairings, 0)) AS dropped_rows"),
+    ]
 
 
 def event_verdicts(
@@ -117,16 +140,6 @@ def event_verdicts(
     return judged.where("verdict IS NOT NULL").unionByName(decided)
 
 
-def validate_events(
-    events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
-) -> Checked:
-    """The validated table together with its loss summary."""
-    return Checked(
-        validated_events(events, customers, settings),
-        summarize_validation(events, customers, settings),
-    )
-
-
 def timed_readings(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Serial number, instant and distance of the readings that name a device and an instant."""
     timed = normalize_readings(readings.where("serial_number IS NOT NULL"), settings)

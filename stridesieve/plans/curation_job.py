@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.operators.alignment import align, attach_owners, in_storage_order
 from stridesieve.operators.normalize import normalize_customers
-from stridesieve.operators.validation import summarize_validation, timed_readings, validated_events
+from stridesieve.operators.skew import fits_broadcast
+from stridesieve.operators.validation import store_validated
 from stridesieve.quality.profiles import headline, row_count
-from stridesieve.schemas import ACCELEROMETER, CURATED_SCHEMA, CUSTOMERS, STEP_TRAINER
+from stridesieve.schemas import ACCELEROMETER, CUSTOMERS, OUTPUT_SCHEMAS, STEP_TRAINER
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources import folders
 from stridesieve.sources.feeds import read_feed
@@ -26,8 +26,8 @@ class CurationResult:
     """The stored tables of a run."""
 
     customers_parsed: DataFrame
-    validation_summary: DataFrame
     accelerometer_validated: DataFrame
+    validation_summary: DataFrame
     curated: DataFrame
 
     @property
@@ -54,68 +54,63 @@ def run_curation(
     kept. Any other run writes them all anew.
     """
     job = CurationJob(spark, input_dir, output_dir, settings, run_id or uuid.uuid4().hex)
-    return CurationResult(**dict(job.steps()))
+    list(job.steps())
+    return CurationResult(**{name: job.read(name) for name in OUTPUT_SCHEMAS})
 
 
-@dataclass
 class CurationJob:
     """One attempt at a run. Each feed's JSON is parsed at most once."""
 
-    spark: SparkSession
-    input_dir: str
-    output_dir: str
-    settings: Settings
-    run_id: str
-    _stored: dict[str, DataFrame] = field(default_factory=dict, init=False)
-
-    def __post_init__(self) -> None:
-        # Locating the feeds now means that a missing one fails the run before any table is replaced.
-        self._customers, self._events, self._readings = (
-            read_feed(self.spark, self.input_dir, feed)
-            for feed in (CUSTOMERS, ACCELEROMETER, STEP_TRAINER)
-        )
-
-    def steps(self) -> Iterator[tuple[str, DataFrame]]:
-        """Store the tables one by one, yielding each with its name once it is complete.
+    def __init__(
+        self, spark: SparkSession, input_dir: str, output_dir: str, settings: Settings, run_id: str
+    ):
+        self.spark = spark
+        self.output_dir = output_dir
+        self.settings = settings
+        self._signature = repr((run_id, input_dir, settings))
+        # A missing feed fails the run here, before any table is replaced.
+        self._customers = read_feed(spark, input_dir, CUSTOMERS)
+        self._events = read_feed(spark, input_dir, ACCELEROMETER)
+        self._readings = read_feed(spark, input_dir, STEP_TRAINER)
+
+    def steps(self) -> Iterator[str]:
+        """Store the tables one by one, yielding the name of each once it is complete.
 
         A complete table carries a note of the run that wrote it. Replacing the table removes the
-        note with it, so a half-written table is never taken for finished.
+        note with it, so a half-written table is never taken for finished. Once a table has to be
+        written, so have all that are built on it.
         """
-        builders: dict[str, Callable[[], DataFrame]] = {
-            "customers_parsed": self._parse_customers,
-            "validation_summary": self._summarize,
-            "accelerometer_validated": self._validate,
-            "curated": self._curate,
+        writers = {
+            "customers_parsed": self._write_customers,
+            "accelerometer_validated": self._write_validated,
+            "curated": self._write_curated,
         }
-        signature = repr((self.run_id, self.input_dir, self.settings))
-        for name, build in builders.items():
+        resuming = True
+        for name, write in writers.items():
             path = f"{self.output_dir}/{name}"
-            if folders.read_note(self.spark, f"{path}/_run") == signature:
-                self._stored[name] = self.spark.read.parquet(path)
-            else:
-                self._stored[name] = store(build(), path)
-                folders.write_note(self.spark, f"{path}/_run", signature)
-            yield name, self._stored[name]
-
-    @cached_property
-    def _typed_events(self) -> DataFrame:
-        return materialize(self._events, "events")
+            resuming = resuming and folders.read_note(self.spark, f"{path}/_run") == self._signature
+            if not resuming:
+                write(path)
+                folders.write_note(self.spark, f"{path}/_run", self._signature)
+            yield name
 
-    def _parse_customers(self) -> DataFrame:
-        return normalize_customers(self._customers, self.settings)
+    def read(self, name: str) -> DataFrame:
+        """One of the stored tables."""
+        return self.spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(f"{self.output_dir}/{name}")
 
-    def _summarize(self) -> DataFrame:
-        customers = self._stored["customers_parsed"]
-        return summarize_validation(self._typed_events, customers, self.settings)
+    def _write_customers(self, path: str) -> None:
+        store(normalize_customers(self._customers, self.settings), path)
 
-    def _validate(self) -> DataFrame:
-        return validated_events(self._typed_events, self._stored["customers_parsed"], self.settings)
+    def _write_validated(self, path: str) -> None:
+        customers = self.read("customers_parsed")
+        # Joining many customers takes an extra look at the events, to find the busiest users.
+        events = self._events if fits_broadcast(customers) else materialize(self._events, "events")
+        summary = store_validated(events, customers, path, self.settings).report
+        store(summary, f"{self.output_dir}/validation_summary")
 
-    def _curate(self) -> DataFrame:
-        readings = materialize(timed_readings(self._readings, self.settings), "readings")
-        validated = self._stored["accelerometer_validated"]
-        owned = attach_owners(validated, self._stored["customers_parsed"])
-        return in_storage_order(align(owned, readings, self.settings))
+    def _write_curated(self, path: str) -> None:
+        owned = attach_owners(self.read("accelerometer_validated"), self.read("customers_parsed"))
+        store_curated(align(owned, self._readings, self.settings), path)
 
 
 def store_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -126,4 +121,4 @@ def store_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> Dat
 
 def read_curated(spark: SparkSession, pattern: str) -> DataFrame:
     """The curated rows in the Parquet files or folders that match a path pattern."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(pattern)
+    return spark.read.schema(OUTPUT_SCHEMAS["curated"]).parquet(pattern)

@@ -14,7 +14,7 @@ from stridesieve.queries.inputs import phone_tables
 from stridesieve.queries.stages_sql import FROM_TABLES
 from stridesieve.schemas import ACCELEROMETER
 from stridesieve.sources.scratch import scratch_path
-from stridesieve.sources.tables import read_table, store
+from stridesieve.sources.tables import read_table
 
 _EVENTS = f"{FROM_TABLES} SELECT user_email, event_epoch, x, y, z, event_ts FROM phone_events"
 
@@ -71,9 +71,9 @@ ACCELEROMETER_VALIDATED_SQL = f"{FROM_TABLES} SELECT * FROM validated"
 
 def accelerometer_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events that pass all four checks, and report what each check removed."""
-    checked = validation.validate_events(*phone_tables(spark, data_dir))
     path = scratch_path(spark, "accelerometer_validated")
-    return store(_reported("Validation summary", checked), path)
+    checked = validation.store_validated(*phone_tables(spark, data_dir), path)
+    return _reported("Validation summary", checked)
 
 
 VALIDATION_SUMMARY_SQL = f"""{FROM_TABLES}

@@ -96,3 +96,14 @@ CURATED_SCHEMA = (
     "email string, customer_name string, birth_day_date date, serial_number string, "
     "event_ts timestamp, x double, y double, z double, distance_from_object int"
 )
+
+# The tables that the batch job writes.
+OUTPUT_SCHEMAS = {
+    "customers_parsed": (
+        f"{CUSTOMERS.ddl}, birth_day_date date, registration_ts timestamp, "
+        "last_update_ts timestamp, consent_ts timestamp"
+    ),
+    "accelerometer_validated": f"{ACCELEROMETER.ddl}, event_ts timestamp",
+    "validation_summary": "metric string, row_count bigint",
+    "curated": CURATED_SCHEMA,
+}

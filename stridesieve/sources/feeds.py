@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     parsed = (
         lines.where(~json_lines.is_blank(line))
-        .transform(compute_once, "_quick", quick_parse)
+        .withColumn("_quick", quick_parse)
         .withColumn("_settled", quick.isNotNull() & quick[json_lines.CORRUPT].isNull())
         .transform(compute_once, "_strict", strict_parse)
         .withColumn("_tokens", json_lines.tokens_of(F.col("_strict")))
