@@ -45,7 +45,7 @@ def curation_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the batch job before it writes the curated table, restart it, and return its metrics."""
     input_dir = restore_feeds(read_table(spark, data_dir, "landing_lines"))
     output_dir = scratch_path(spark, "curation")
-    for table, _ in CurationJob(spark, input_dir, output_dir, DEFAULTS, run_id="drill").steps():
+    for table in CurationJob(spark, input_dir, output_dir, DEFAULTS, run_id="drill").steps():
         if table == "accelerometer_validated":
             break
     return run_curation(spark, input_dir, output_dir, run_id="drill").headline_metrics
