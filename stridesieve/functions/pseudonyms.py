@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHA256_BLOCK_BYTES = 64
+_ID_DIGITS = 32
 _HEX_DIGITS = "0123456789abcdef"
 _OTHER_DIGITS = "ghijklmnopqrstuv"
 
@@ -27,13 +28,13 @@ def hmac_sha256(message: Column, secret: str) -> Column:
 
 
 def pseudonym(original: Column, kind: str, secret: str) -> Column:
-    """A stable id for text that can't be computed without the secret.
+    """A stable 128-bit id for text that can't be computed without the secret.
 
     A very short original such as ``42`` can turn up in a hex digest by chance. That digest is
     spelt in other letters, so no id contains the text it stands for.
     """
     if not secret:
         raise ValueError("pseudonyms need a secret")
-    digest = hmac_sha256(F.concat(F.lit(f"{kind}:"), original), secret)
+    digest = hmac_sha256(F.concat(F.lit(f"{kind}:"), original), secret).substr(1, _ID_DIGITS)
     shows_original = original.rlike(r"\A\p{XDigit}+\z") & digest.contains(F.lower(original))
     return F.when(shows_original, F.translate(digest, _HEX_DIGITS, _OTHER_DIGITS)).otherwise(digest)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import distance_in_range, magnitude
 from stridesieve.functions.times import instant, leading_date, whole_second
 from stridesieve.operators.consent import USER, by_user, recorded_consents, release
-from stridesieve.operators.skew import lookup_join
+from stridesieve.operators.skew import hot_keys, lookup_join, salted_join
 from stridesieve.operators.timeline import with_neighbours
-from stridesieve.operators.validation import timed_readings, unique_events, valid_events
+from stridesieve.operators.validation import sound_events, timed_readings, valid_events
 from stridesieve.schemas import AXES, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 
@@ -47,19 +49,28 @@ def readings_by_second(readings: DataFrame, settings: Settings = DEFAULTS) -> Da
     return keyed.where("event_epoch IS NOT NULL")
 
 
+def least_distances(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The least plausible distance of each device and ``event_epoch``."""
+    plausible = readings_by_second(readings.where(distance_in_range(settings)), settings)
+    return plausible.groupBy(*MATCH_KEY).agg(F.min(DISTANCE).alias(DISTANCE))
+
+
 def match_exactly(
     owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each event that names a ``serial_number``, once per reading of that device at its instant.
 
-    The key includes the time, so a busy device spreads over the cluster by itself. One reading
-    sent over and over doesn't, but both sides come straight from their shuffles, which lets
-    adaptive execution split its partition.
+    The key includes the time, so a busy device spreads over the cluster by itself. Only a reading
+    that is sent over and over needs salting.
     """
-    return owned.join(readings_by_second(readings, settings), MATCH_KEY)
+    by_second = partial(readings_by_second, settings=settings)
+    (floods,) = hot_keys(readings, MATCH_KEY, derive_keys=by_second)
+    return salted_join(by_second(readings), owned, on=MATCH_KEY, hot=floods)
 
 
-def match_nearest(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def match_nearest(
+    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each event with its device's nearest reading within the tolerance, and that ``sensor_ts``.
 
     Ties go to the earlier reading, then to the least distance, null last.
@@ -77,10 +88,17 @@ def match_nearest(owned: DataFrame, readings: DataFrame, settings: Settings = DE
     )
 
 
+def match_readings(
+    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Match events to readings in the alignment mode of the settings."""
+    match = match_exactly if settings.alignment == "exact" else match_nearest
+    return match(owned, readings, settings)
+
+
 def align(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Curated rows from events that have their owners attached. Unmatched events give no row."""
-    match = match_exactly if settings.alignment == "exact" else match_nearest
-    return match(owned, readings, settings).select(
+    return match_readings(owned, readings, settings).select(
         F.col("user_email").alias("email"),
         "customer_name",
         "birth_day_date",
@@ -99,13 +117,8 @@ def curate(
     Each validated event is paired with every customer record of its email, and then with that
     record's device readings. Readings aren't validated, and repeats on any side multiply rows.
     """
-    owned = release(
-        unique_events(events, settings),
-        recorded_consents(customers, settings),
-        owner_records(customers),
-        settings=settings,
-        census=events,
-    )
+    consents, owners = recorded_consents(customers, settings), owner_records(customers)
+    owned = release(sound_events(events, settings), consents, owners, settings=settings)
     return align(owned, readings, settings)
 
 
@@ -117,8 +130,7 @@ def curated_points(
     A point has the event's axes and ``magnitude`` and the least plausible distance of its instant.
     Repeats are removed from each side first, so they never multiply.
     """
-    plausible = readings_by_second(readings.where(distance_in_range(settings)), settings)
-    distances = plausible.groupBy(*MATCH_KEY).agg(F.min(DISTANCE).alias(DISTANCE))
+    distances = least_distances(readings, settings)
     points = device_events(events, customers, settings).join(distances, MATCH_KEY)
     return points.withColumnRenamed("user_email", "email").withColumn("magnitude", magnitude())
 

@@ -20,11 +20,7 @@ from stridesieve.settings import DEFAULTS, Settings
 
 
 class Checked(NamedTuple):
-    """The rows that pass, and a report of ``metric`` and ``row_count``. Both are lazy.
-
-    Reports are real aggregations rather than accumulators, which count twice when a lost
-    executor's tasks run again.
-    """
+    """The rows that pass, and a report of ``metric`` and ``row_count`` on those that don't."""
 
     rows: DataFrame
     report: DataFrame
@@ -60,7 +56,7 @@ def check_duplicates(events: DataFrame, settings: Settings = DEFAULTS) -> Checke
 def check_consent(
     events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> Checked:
-    """Keep each event once per customer record whose consent covers it; count the other pairings."""
+    """Keep each event once per customer record that consents to it; count the other pairings."""
     released = release(events, recorded_consents(customers, settings), settings=settings)
     paired = pair_with_records(events.select("user_email", "event_epoch"), customers, settings)
     counts = paired.agg(count_pairings("no_consent"), count_pairings("pre_consent"))

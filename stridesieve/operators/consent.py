@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import consent_verdict, is_consented
-from stridesieve.operators.skew import lookup_join
+from stridesieve.operators.skew import Copies, as_rows, lookup_join
 from stridesieve.settings import DEFAULTS, Settings
 
 USER = ["user_email"]
@@ -30,7 +30,7 @@ def earliest_consents(customers: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 
 def release(
-    events: DataFrame,
+    events: DataFrame | Copies,
     consents: DataFrame,
     *details: DataFrame,
     settings: Settings = DEFAULTS,
@@ -48,14 +48,14 @@ def release(
 
 
 def judge_consent(
-    events: DataFrame,
+    events: DataFrame | Copies,
     customers: DataFrame,
     settings: Settings = DEFAULTS,
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Fill in each ``verdict`` that is still null, by the user's earliest consent."""
     if not settings.enforce_consent:
-        return events.fillna("kept", ["verdict"])
+        return as_rows(events).fillna("kept", ["verdict"])
     consents = earliest_consents(customers, settings)
     joined = lookup_join(events, consents, on=USER, how="left", census=census)
     verdict = F.coalesce("verdict", consent_verdict())
@@ -63,10 +63,7 @@ def judge_consent(
 
 
 def pair_with_records(
-    events: DataFrame,
-    customers: DataFrame,
-    settings: Settings = DEFAULTS,
-    census: DataFrame | None = None,
+    events: DataFrame | Copies, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Pair events with their user's customer records, in a form that is cheap to count.
 
@@ -77,7 +74,7 @@ def pair_with_records(
     alone = {"pairings": 1, "is_event": True}
     if not settings.enforce_consent:
         constants = alone | {"consent_verdict": "kept"}
-        return events.withColumns({name: F.lit(value) for name, value in constants.items()})
+        return as_rows(events).withColumns({name: F.lit(v) for name, v in constants.items()})
     distinct_consents = Window.partitionBy(*USER).orderBy("consent_epoch")
     tallies = (
         recorded_consents(customers, settings)
@@ -85,7 +82,7 @@ def pair_with_records(
         .agg(F.count("*").alias("pairings"))
         .withColumn("is_event", F.row_number().over(distinct_consents) == 1)
     )
-    paired = lookup_join(events, tallies, on=USER, how="left", census=census)
+    paired = lookup_join(events, tallies, on=USER, how="left")
     return paired.fillna(alone).withColumn("consent_verdict", consent_verdict())
 
 

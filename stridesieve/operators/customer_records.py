@@ -13,7 +13,7 @@ from stridesieve.operators.alignment import match_exactly
 from stridesieve.operators.projection import keep_least, union_all
 from stridesieve.operators.skew import lookup_join
 from stridesieve.operators.timeline import accumulate, block_of
-from stridesieve.operators.validation import unique_events
+from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import AXES, CUSTOMERS, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 
@@ -109,7 +109,8 @@ def curate_as_recorded(
         "struct(version_no, serial_number, unix_seconds(consent_ts) AS consent_epoch) AS version",
     )
     timed = events.where(F.isnotnull("user_email") & in_calendar("event_epoch"))
-    owned = accumulate(unique_events(timed, settings), versions, "user_email", "event_epoch", F.max)
+    unique = sound_events(timed, settings).merged()
+    owned = accumulate(unique, versions, "user_email", "event_epoch", F.max)
     owned = owned.select("user_email", "event_epoch", *AXES, "version.*")
     if settings.enforce_consent:
         owned = owned.where(is_consented())

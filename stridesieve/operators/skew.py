@@ -1,20 +1,54 @@
-"""Joining and ranking where one key may hold a large share of the rows."""
+"""Joining and ranking where one key may hold a large share of the rows.
+
+Hot keys are found in a sample. Their rows are dealt into *pieces*, each a fraction of a shuffle
+partition, and the rows they join to are repeated for every piece. The sample only steers where
+rows go: results are always those of the plain operation.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridesieve.operators.projection import keep_least
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_PER_PIECE = 2
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 100_000
 
 
+@dataclass(frozen=True)
+class Copies:
+    """Rows that are still to be merged into one per key.
+
+    The merged row is the least by ``order``, with the sums of ``counts``. Handing copies to
+    :func:`lookup_join` unmerged lets the merge and the join share one shuffle.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+    counts: Sequence[str] = ()
+
+    def merged(self) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in self.counts]
+        if self.order:
+            return keep_least(self.rows, self.keys, self.order, *sums)
+        if sums:
+            return self.rows.groupBy(*self.keys).agg(*sums)
+        return self.rows.select(*self.keys).distinct()
+
+
+def as_rows(facts: DataFrame | Copies) -> DataFrame:
+    """The rows themselves, merged if they are copies."""
+    return facts.merged() if isinstance(facts, Copies) else facts
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -22,33 +56,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame,
+    facts: DataFrame | Copies,
     *lookups: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to each lookup in turn (inner or left) without gathering a hot key in one task.
+    """Join ``facts`` to each lookup in turn (inner or left), never gathering a hot key in one task.
 
-    Lookups that pass the size check are broadcast. Otherwise the facts of each hot key are dealt
-    into pieces, and that key's lookup rows are repeated for each piece. All lookups share one
-    shuffle of the facts. The rows are always those of the plain join.
+    Lookups that pass the size check are broadcast. Larger ones all share one salted shuffle of the
+    facts.
 
     Args:
         census: Where to look for hot keys, if ``facts`` is a stream or costly to compute twice.
             Usually the raw table that it comes from.
     """
-    keys = list(on)
-    census = facts if census is None else census
     if all(map(fits_broadcast, lookups)):
-        lookups = [F.broadcast(lookup) for lookup in lookups]
-    elif not fits_broadcast(census) and (hot := hot_keys(census, keys)) is not None:
-        facts = _deal(facts, keys, hot)
-        lookups = [_repeat(lookup, keys, hot) for lookup in lookups]
-        keys.append("_piece")
-    for lookup in lookups:
-        facts = facts.join(lookup, keys, how)
-    return facts.drop("_piece")
+        return _join_all(as_rows(facts), map(F.broadcast, lookups), on, how)
+    if isinstance(facts, Copies):
+        if set(on) <= set(facts.keys):
+            return _merge_and_join(facts, lookups, on, how)
+        facts, census = facts.merged(), facts.rows
+    (hot,) = hot_keys(facts if census is None else census, on)
+    return salted_join(facts, *lookups, on=on, how=how, hot=hot)
+
+
+def salted_join(
+    facts: DataFrame,
+    *lookups: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None,
+) -> DataFrame:
+    """Join ``facts`` to each lookup, splitting the keys that :func:`hot_keys` found in them."""
+    if hot is None:
+        return _join_all(facts, lookups, on, how)
+    return _join_pieces(_deal(facts, on, hot), lookups, on, how, hot)
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -57,10 +100,10 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     A hot key is ranked in pieces, and only the winners of its pieces meet in one task.
     """
 
-    def leads(*within):
+    def leads(*within: Column | str) -> Column:
         return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) == 1
 
-    hot = hot_keys(rows, keys)
+    (hot,) = hot_keys(rows, keys)
     if hot is None:
         return rows.withColumn("is_first", leads())
     leads_piece = F.col("is_first")
@@ -72,42 +115,93 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Hashes of the keys too large for one piece, with the pieces each needs; None if none is.
+def hot_keys(
+    rows: DataFrame,
+    *key_sets: Sequence[str],
+    derive_keys: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[DataFrame | None]:
+    """For each set of key columns, the hashes of its hot keys and the pieces that each needs.
+
+    The entry is None where no key is hot, or the table too small for that to matter. A key is hot
+    if it overfills one piece, so fewer than ``MAX_PIECES`` keys can be, whatever the size of the
+    data. That bounds what is collected here and broadcast later.
 
-    A piece is a fixed share of all rows, so fewer than ``MAX_PIECES`` keys can be hot, whatever
-    the size of the data. Shares come from a sample: they steer where rows go, never which result.
+    Args:
+        derive_keys: Computes the key columns, for the sampled rows only.
     """
+    if fits_broadcast(rows):
+        return [None] * len(key_sets)
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
-    counts = rows.sample(SAMPLE_FRACTION, seed=1).select(_key_hash(keys)).rollup("_key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(all_pieces + 1))
-    piece_size = max(largest.pop(None, 0) / all_pieces, MIN_SAMPLED_PER_PIECE)
-    hot = [
-        {"_key_hash": key_hash, "_pieces": math.ceil(count / piece_size)}
-        for key_hash, count in largest.items()
-        if count > piece_size
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(hot)) if hot else None
 
+    sample = rows.sample(SAMPLE_FRACTION, seed=1)
+    if derive_keys:
+        sample = derive_keys(sample)
+    hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
+    counts = sample.select(hashes.alias("set", "_key_hash")).groupBy("set", "_key_hash").count()
+    sampled = counts.select(F.sum("count") / len(key_sets)).scalar()
+    piece_size = F.greatest(sampled / all_pieces, F.lit(MIN_SAMPLED_PER_PIECE))
+    pieces = F.ceil(F.col("count") / piece_size).alias("_pieces")
+    hot = counts.select("set", "_key_hash", pieces).where("_pieces > 1").toArrow()
 
-def _key_hash(keys: Sequence[str]):
-    return F.xxhash64(*keys).alias("_key_hash")
+    per_set = (hot.filter(pc.field("set") == n).drop_columns("set") for n in range(len(key_sets)))
+    return [spark.createDataFrame(table) if table.num_rows else None for table in per_set]
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    joined = rows.select("*", _key_hash(keys)).join(F.broadcast(hot), "_key_hash", "left")
-    return joined.fillna(1, ["_pieces"])
+def _merge_and_join(
+    copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str], how: str
+) -> DataFrame:
+    """Shuffle once, by the join key. All copies of a row are dealt to one piece and merged there.
 
+    That shuffle combines nothing on the map side, so the few keys with a flood of copies are merged
+    ahead of it.
+    """
+    rows, keys = copies.rows, copies.keys
+    hot, floods = hot_keys(rows, on, keys)
+    if floods is not None:
+        marked = _with_pieces(rows, keys, floods)
+        drained = replace(copies, rows=marked.where("_pieces > 1")).merged()
+        rows = marked.where("_pieces = 1").select(*drained.columns).union(drained)
+
+    place = list(on)
+    if hot is not None:
+        rows = _deal(rows, on, hot, by=keys)
+        place.append("_piece")
+    in_place = list(dict.fromkeys([*place, *keys]))
+    merged = replace(copies, rows=rows.repartition(*place), keys=in_place).merged()
+    if hot is None:
+        return _join_all(merged, lookups, on, how)
+    return _join_pieces(merged, lookups, on, how, hot)
 
-def _deal(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    # The partition id spreads exact copies. Unlike a random number it doesn't depend on row order,
-    # so a task that runs again deals its rows the same way.
-    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
-    return _with_pieces(rows, keys, hot).select(*rows.columns, piece.alias("_piece"))
 
+def _join_all(
+    facts: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str
+) -> DataFrame:
+    for lookup in lookups:
+        facts = facts.join(lookup, list(on), how)
+    return facts
 
-def _repeat(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+
+def _join_pieces(
+    dealt: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str, hot: DataFrame
+) -> DataFrame:
     pieces = F.expr("explode(sequence(0L, _pieces - 1)) AS _piece")
-    return _with_pieces(rows, keys, hot).select(*rows.columns, pieces)
+    repeated = (_with_pieces(rows, on, hot).select(*rows.columns, pieces) for rows in lookups)
+    return _join_all(dealt, repeated, [*on, "_piece"], how).drop("_piece")
+
+
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna(1, ["_pieces"])
+
+
+def _deal(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame, by: Sequence[str] | None = None
+) -> DataFrame:
+    """Add each row's ``_piece``. Rows that agree in ``by`` get the same; otherwise copies spread."""
+    # Unlike a random number, the partition id doesn't depend on row order, so a task that runs
+    # again deals its rows the same way.
+    spread = by or [F.spark_partition_id(), *rows.columns]
+    piece = F.pmod(F.xxhash64(*spread), F.col("_pieces"))
+    return _with_pieces(rows, keys, hot).select(*rows.columns, piece.alias("_piece"))

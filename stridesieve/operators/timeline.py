@@ -45,9 +45,9 @@ def with_neighbours(
     """Give each probe the nearest mark of its key on either side, within reach.
 
     Adds the structs ``before`` and ``after`` of the mark's ``time``, its ``value`` and the ``gap``
-    to it in microseconds; null where there is none. A mark at the probe's own instant is on both
-    sides. Marks must be unique by key and time. Probes and marks are sorted together rather than
-    paired, so the work doesn't grow with the density of the marks.
+    to it in microseconds; null where there is none. A mark at the probe's own instant counts as
+    before it. Marks must be unique by key and time. Probes and marks are sorted together rather
+    than paired, so the work doesn't grow with the density of the marks.
     """
     second = F.unix_seconds(time)
     reached = F.sequence(
@@ -63,17 +63,19 @@ def with_neighbours(
         ),
     ).withColumn("_is_probe", F.isnull("_mark"))
 
-    block = Window.partitionBy("_block", key)
-    nearest, within_reach = {}, {}
-    for side, order in (("before", F.asc(time)), ("after", F.desc(time))):
-        so_far = block.orderBy(order, "_is_probe").rowsBetween(Window.unboundedPreceding, 0)
-        nearest[side] = F.last("_mark", ignorenulls=True).over(so_far)
+    in_time = Window.partitionBy("_block", key).orderBy(time, "_is_probe")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearest = {
+        "before": F.last("_mark", ignorenulls=True).over(so_far),
+        "after": F.expr("lead(_mark) IGNORE NULLS").over(in_time),
+    }
+
+    def within_reach(side: str) -> Column:
         gap = F.abs(F.unix_micros(f"{side}.time") - F.unix_micros(time))
-        within_reach[side] = F.when(
-            gap <= reach_seconds * MICROS, F.col(side).withField("gap", gap)
-        )
-    found = timeline.withColumns(nearest).where("_is_probe").withColumns(within_reach)
-    return found.select(*probes.columns, "before", "after")
+        return F.when(gap <= reach_seconds * MICROS, F.col(side).withField("gap", gap)).alias(side)
+
+    found = timeline.withColumns(nearest).where("_is_probe")
+    return found.select(*probes.columns, *map(within_reach, nearest))
 
 
 def accumulate(

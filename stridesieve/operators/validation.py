@@ -17,21 +17,19 @@ from stridesieve.operators.consent import (
     release,
 )
 from stridesieve.operators.normalize import normalize_events, normalize_readings
-from stridesieve.operators.projection import as_metrics, keep_least, single_row
-from stridesieve.operators.skew import mark_first
-from stridesieve.schemas import ACCELEROMETER, AXES, DISTANCE
+from stridesieve.operators.projection import as_metrics, single_row
+from stridesieve.operators.skew import Copies, mark_first
+from stridesieve.schemas import ACCELEROMETER, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources.tables import store
 
 READING_KEY = ["sensor_ts", "serial_number"]
 
 
-def unique_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Events that pass the null, range and duplicate checks. Of copies, the least axes survive."""
+def sound_events(events: DataFrame, settings: Settings = DEFAULTS) -> Copies:
+    """Events that pass the null and range checks. Merging their copies is the duplicate check."""
     sound = events.select(*ACCELEROMETER.columns).where(axes_in_range(settings))
-    keys = settings.key_columns
-    order = tie_breakers(sound, keys)
-    return keep_least(sound, keys, order) if order else sound.distinct()
+    return Copies(sound, settings.key_columns, tie_breakers(sound, settings.key_columns))
 
 
 def validated_events(
@@ -43,8 +41,7 @@ def validated_events(
     :func:`~stridesieve.quality.keys.key_conflicts` finds them before a run.
     """
     consents = recorded_consents(customers, settings)
-    released = release(unique_events(events, settings), consents, settings=settings, census=events)
-    return normalize_events(released)
+    return normalize_events(release(sound_events(events, settings), consents, settings=settings))
 
 
 def valid_events(
@@ -53,29 +50,22 @@ def valid_events(
     """Each validated event exactly once, joined to any ``details`` keyed by ``user_email``."""
     timed = events.where(F.isnotnull("user_email") & in_calendar("event_epoch"))
     consents = earliest_consents(customers, settings)
-    unique = unique_events(timed, settings)
-    return release(unique, consents, *details, settings=settings, census=events)
+    return release(sound_events(timed, settings), consents, *details, settings=settings)
 
 
-def tally_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Events as counted by the first three checks.
+def tally_events(events: DataFrame, settings: Settings = DEFAULTS) -> Copies:
+    """All events, each with its number of ``copies`` and a ``verdict`` if it fails on its axes.
 
-    A surviving event is a row with a null ``verdict`` and its number of ``copies``. Events that
-    fail on their axes are summed per user and verdict, before the shuffle.
+    Events that fail are merged only with those of the same user and verdict, so a bad copy never
+    displaces a good one.
     """
-    keys = settings.key_columns
-    judged = events.select(*ACCELEROMETER.columns, axis_verdict(settings).alias("verdict"))
-    passed = F.isnull("verdict")
-    grouped = judged.withColumns(
-        {
-            "_failed_user": F.when(~passed, F.col("user_email")),
-            **{key: F.when(passed, F.col(key)) for key in keys},
-        }
+    events = events.select(*ACCELEROMETER.columns)
+    judged = events.withColumn("verdict", axis_verdict(settings)).selectExpr(
+        "*", "if(verdict IS NULL, NULL, user_email) AS _failed_user", "1L AS copies"
     )
-    group = [*keys, "_failed_user", "verdict"]
-    tally = keep_least(grouped, group, tie_breakers(grouped, group), F.count("*").alias("copies"))
-    user = F.coalesce("user_email", "_failed_user").alias("user_email")
-    return tally.select(user, "event_epoch", *AXES, "verdict", "copies")
+    keys = settings.key_columns
+    order = tie_breakers(events, keys)
+    return Copies(judged, [*keys, "verdict", "_failed_user"], order, counts=["copies"])
 
 
 def summarize_validation(
@@ -107,7 +97,7 @@ def store_validated(
 
 
 def _outcomes(events: DataFrame, customers: DataFrame, settings: Settings) -> DataFrame:
-    paired = pair_with_records(tally_events(events, settings), customers, settings, census=events)
+    paired = pair_with_records(tally_events(events, settings), customers, settings)
     return paired.withColumns(
         {
             "copies": F.when(F.col("is_event"), F.col("copies")),
@@ -132,9 +122,8 @@ def event_verdicts(
 ) -> DataFrame:
     """Every input row once, with its ``verdict``: the first check it fails, or ``kept``."""
     judged = events.select(*ACCELEROMETER.columns, axis_verdict(settings).alias("verdict"))
-    sound = events.select(*ACCELEROMETER.columns).where(axes_in_range(settings))
-    keys = settings.key_columns
-    ranked = mark_first(sound, keys, tie_breakers(sound, keys) or keys)
+    sound = sound_events(events, settings)
+    ranked = mark_first(sound.rows, sound.keys, sound.order or sound.keys)
     ranked = ranked.withColumn("verdict", F.when(~F.col("is_first"), "duplicate")).drop("is_first")
     decided = judge_consent(ranked, customers, settings, census=events)
     return judged.where("verdict IS NOT NULL").unionByName(decided)

@@ -11,7 +11,12 @@ from stridesieve.functions.times import DAY, epoch_of, utc_period
 from stridesieve.operators.alignment import curate
 from stridesieve.schemas import CURATED_SCHEMA
 from stridesieve.settings import Settings
-from stridesieve.sources.tables import read_partitions, replace_partitions, store_partitioned
+from stridesieve.sources.tables import (
+    gathered,
+    read_partitions,
+    replace_partitions,
+    store_partitioned,
+)
 
 MONTH = "month_start"
 ORDER = ["serial_number", "event_ts"]
@@ -19,10 +24,11 @@ ORDER = ["serial_number", "event_ts"]
 
 def store_by_month(curated: DataFrame, path: str) -> DataFrame:
     """Replace the whole table and return what it then holds."""
-    return store_partitioned(curated.withColumn(MONTH, utc_period("event_ts")), path, MONTH, ORDER)
+    return store_partitioned(_by_month(curated), path, MONTH, ORDER)
 
 
 def read_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The whole stored table."""
     return read_partitions(spark, path, f"{CURATED_SCHEMA}, {MONTH} date", MONTH)
 
 
@@ -50,7 +56,11 @@ def backfill_months(
     margin = timedelta(days=2 + settings.tolerance_seconds // DAY)
     readings = readings.where(_dated_within(months[0] - margin, end + margin))
     curated = curate(events, customers, readings, settings)
-    replace_partitions(curated.withColumn(MONTH, utc_period("event_ts")), path, MONTH, months, ORDER)
+    replace_partitions(_by_month(curated), path, MONTH, months, ORDER)
+
+
+def _by_month(curated: DataFrame) -> DataFrame:
+    return gathered(curated.withColumn(MONTH, utc_period("event_ts")), MONTH)
 
 
 def _dated_within(start: date, end: date) -> Column:

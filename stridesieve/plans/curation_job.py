@@ -103,14 +103,18 @@ class CurationJob:
 
     def _write_validated(self, path: str) -> None:
         customers = self.read("customers_parsed")
-        # Joining many customers takes an extra look at the events, to find the busiest users.
-        events = self._events if fits_broadcast(customers) else materialize(self._events, "events")
+        events = self._events if fits_broadcast(customers) else _parsed_once(self._events)
         summary = store_validated(events, customers, path, self.settings).report
         store(summary, f"{self.output_dir}/validation_summary")
 
     def _write_curated(self, path: str) -> None:
         owned = attach_owners(self.read("accelerometer_validated"), self.read("customers_parsed"))
-        store_curated(align(owned, self._readings, self.settings), path)
+        store_curated(align(owned, _parsed_once(self._readings), self.settings), path)
+
+
+def _parsed_once(feed: DataFrame) -> DataFrame:
+    """Store a large feed as Parquet. A salted join reads it more than once, and JSON is costly."""
+    return feed if fits_broadcast(feed) else materialize(feed, "parsed-feed")
 
 
 def store_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

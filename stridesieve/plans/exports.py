@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stridesieve.functions.pseudonyms import pseudonym
 from stridesieve.functions.rules import is_consented
-from stridesieve.operators.consent import USER, by_user
+from stridesieve.functions.times import leading_date
+from stridesieve.operators.alignment import match_readings
+from stridesieve.operators.consent import USER, by_user, recorded_consents, release
 from stridesieve.operators.skew import lookup_join
-from stridesieve.operators.validation import unique_events
+from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import AXES, CONSENT_COLUMNS, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources.tables import store, store_partitioned
@@ -26,7 +28,7 @@ def export_by_purpose(
         customers, *(F.col(column).alias(purpose) for purpose, column in CONSENT_COLUMNS.items())
     )
     earliest = given.groupBy(*USER).agg(*(F.min(name).alias(name) for name in CONSENT_COLUMNS))
-    joined = lookup_join(unique_events(events, settings), earliest, on=USER, census=events)
+    joined = lookup_join(sound_events(events, settings), earliest, on=USER)
     per_purpose = joined.unpivot(
         [*USER, "event_epoch", *AXES], list(CONSENT_COLUMNS), "consent_purpose", "consent_epoch"
     )
@@ -36,14 +38,29 @@ def export_by_purpose(
     return store_partitioned(released, path, "consent_purpose")
 
 
-def export_masked(curated: DataFrame, path: str, secret: str) -> DataFrame:
-    """Write curated rows with keyed ids for person and device, no name, and only the birth year."""
-    masked = curated.select(
-        pseudonym(F.col("email"), "subject", secret).alias("subject_id"),
+def export_masked(
+    events: DataFrame,
+    customers: DataFrame,
+    readings: DataFrame,
+    path: str,
+    secret: str,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Write the curated rows with keyed ids for person and device, no name and only the birth year.
+
+    The customer records are masked before they meet the events, so each id is computed once.
+    """
+    owners = by_user(
+        customers,
+        "serial_number",
+        pseudonym(F.col("user_email"), "subject", secret).alias("subject_id"),
         pseudonym(F.col("serial_number"), "device", secret).alias("device_id"),
-        F.year("birth_day_date").alias("birth_year"),
-        "event_ts",
-        *AXES,
-        DISTANCE,
+        F.year(leading_date("birth_day")).alias("birth_year"),
+    )
+    consents = recorded_consents(customers, settings)
+    owned = release(sound_events(events, settings), consents, owners, settings=settings)
+    event_ts = F.timestamp_seconds("event_epoch").alias("event_ts")
+    masked = match_readings(owned, readings, settings).select(
+        "subject_id", "device_id", "birth_year", event_ts, *AXES, DISTANCE
     )
     return store(masked, path)

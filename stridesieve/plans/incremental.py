@@ -20,14 +20,19 @@ from stridesieve.schemas import ACCELEROMETER, AXES, CURATED_SCHEMA
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources import folders
 from stridesieve.sources.stored_table import Ledger, StoredTable
-from stridesieve.sources.tables import read_partitions, replace_partitions
+from stridesieve.sources.tables import (
+    gathered,
+    read_partitions,
+    replace_partitions,
+    write_partitions,
+)
 
 PERIOD = "period_start"
 EVENT_SCHEMA = "user_email string, event_ts timestamp, x double, y double, z double"
 READING_SCHEMA = "serial_number string, sensor_ts timestamp, distance_from_object int"
 
 
-def _sound_events(events: DataFrame, settings: Settings, period: str) -> DataFrame:
+def _dated_events(events: DataFrame, settings: Settings, period: str) -> DataFrame:
     """In-range events that have a time, with their ``event_ts`` and period."""
     timed = events.withColumn("event_ts", instant("event_epoch")).where("event_ts IS NOT NULL")
     return timed.where(axes_in_range(settings)).withColumn(PERIOD, utc_period("event_ts", period))
@@ -58,7 +63,7 @@ class IncrementalValidated:
         """
         if not self.table.begin(delivery):
             return
-        sound = _sound_events(events, self.settings, self.period)
+        sound = _dated_events(events, self.settings, self.period)
         periods = self.table.partitions_of(sound)
         stored = self.table.read(periods)
         fresh = release(sound, earliest_consents(customers, self.settings), settings=self.settings)
@@ -74,10 +79,9 @@ class IncrementalValidated:
 class IncrementalCurated:
     """The curated table over everything delivered so far, however far apart partners arrive.
 
-    Consented events and timed readings are kept under ``<path>/events`` and ``<path>/readings``, by
-    period and delivery. The periods that a delivery touches are matched again from those into
-    ``<path>/curated``. Each step only overwrites its own result, so after a stop the delivery is
-    simply offered again.
+    Consented events and timed readings are kept under ``<path>/kept``, by period and delivery. The
+    periods that a delivery touches are matched again from those into ``<path>/curated``. Each step
+    only overwrites its own result, so after a stop the delivery is simply offered again.
     """
 
     def __init__(
@@ -101,31 +105,33 @@ class IncrementalCurated:
         """Add a delivery of both sensor feeds, unless it was merged before."""
         if delivery in self.ledger:
             return
-        settings = self.settings
-        sound = _sound_events(events, settings, self.period)
-        consented = release(sound, earliest_consents(customers, settings), settings=settings)
-        timed = timed_readings(readings, settings)
-        periods = self._keep("events", delivery, consented.select(*ACCELEROMETER.columns, PERIOD))
-        periods |= self._keep(
-            "readings", delivery, timed.withColumn(PERIOD, utc_period("sensor_ts", self.period))
-        )
+        periods = self._keep(delivery, events, readings, customers)
         curated = curate(
-            self._read("events", ACCELEROMETER.ddl, periods),
+            self._read("kept/feed=events", ACCELEROMETER.ddl, periods),
             customers,
-            self._read("readings", READING_SCHEMA, periods),
-            settings,
-        ).withColumn(PERIOD, utc_period("event_ts", self.period))
+            self._read("kept/feed=readings", READING_SCHEMA, periods),
+            self.settings,
+        )
+        curated = gathered(curated.withColumn(PERIOD, utc_period("event_ts", self.period)), PERIOD)
         order = ["serial_number", "event_ts"]
         replace_partitions(curated, f"{self.path}/curated", PERIOD, periods, order)
         self.ledger.add(delivery)
 
-    def _keep(self, name: str, delivery: str, rows: DataFrame) -> set[str]:
-        """Store a delivery's rows and return the periods that they fall in."""
-        path = f"{self.path}/{name}"
-        labelled = rows.hint("rebalance", PERIOD).withColumn("delivery", F.lit(delivery))
-        writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PERIOD, "delivery").parquet(path)
-        written = folders.matching(self.spark, f"{path}/{PERIOD}=*/delivery={delivery}")
+    def _keep(
+        self, delivery: str, events: DataFrame, readings: DataFrame, customers: DataFrame
+    ) -> set[str]:
+        """Store the rows of a delivery that could ever match, and return their periods."""
+        settings, path = self.settings, f"{self.path}/kept"
+        sound = _dated_events(events, settings, self.period)
+        consented = release(sound, earliest_consents(customers, settings), settings=settings)
+        timed = timed_readings(readings, settings).withColumn("feed", F.lit("readings"))
+        rows = union_all(
+            consented.selectExpr(*ACCELEROMETER.columns, PERIOD, "'events' AS feed"),
+            timed.withColumn(PERIOD, utc_period("sensor_ts", self.period)),
+        )
+        labelled = gathered(rows, "feed", PERIOD).withColumn("delivery", F.lit(delivery))
+        write_partitions(labelled, path, ["feed", PERIOD, "delivery"])
+        written = folders.matching(self.spark, f"{path}/feed=*/{PERIOD}=*/delivery={delivery}")
         return {folder.split("/")[-2].removeprefix(f"{PERIOD}=") for folder in written}
 
     def _read(self, name: str, schema: str, periods: set[str] | None = None) -> DataFrame:

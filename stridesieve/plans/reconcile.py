@@ -9,7 +9,7 @@ from stridesieve.functions.times import in_calendar, instant, utc_period
 from stridesieve.operators.consent import USER, earliest_consents
 from stridesieve.operators.projection import union_all
 from stridesieve.operators.skew import lookup_join
-from stridesieve.operators.validation import unique_events
+from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import ACCELEROMETER
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources.scratch import materialize
@@ -55,7 +55,7 @@ class ConsentedEvents:
         timed = events.where(in_calendar("event_epoch"))
         granted = lookup_join(timed, moved, on=USER).where(allowed_now & ~allowed_before)
         month = utc_period(F.timestamp_seconds("event_epoch"))
-        inserted = unique_events(granted, self.settings).withColumn(MONTH, month)
+        inserted = sound_events(granted, self.settings).merged().withColumn(MONTH, month)
         inserted = materialize(inserted, "newly-allowed")
         deleted = lookup_join(self.table.read(), moved, on=USER).where(revoked)
 

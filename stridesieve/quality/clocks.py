@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridesieve.functions.rules import distance_in_range, magnitude
+from stridesieve.functions.rules import magnitude
 from stridesieve.functions.times import (
     HOUR,
     MICROS,
@@ -19,6 +19,7 @@ from stridesieve.operators.alignment import (
     MATCH_KEY,
     device_events,
     device_links,
+    least_distances,
     readings_by_second,
 )
 from stridesieve.operators.consent import USER
@@ -115,8 +116,7 @@ def clock_skews(
     then the negative.
     """
     motion = device_events(events, customers, settings).withColumn("magnitude", magnitude())
-    plausible = readings_by_second(readings.where(distance_in_range(settings)), settings)
-    distances = plausible.groupBy(*MATCH_KEY).agg(F.min(DISTANCE).alias("distance"))
+    distances = least_distances(readings, settings).withColumnRenamed(DISTANCE, "distance")
     series = ["user_email", "serial_number"]
     lags = (
         pair_at_lags(motion, distances, range(-max_lag, max_lag + 1))

@@ -11,22 +11,31 @@ from stridesieve.functions.rules import VERDICTS, any_null, axes_in_range, axis_
 from stridesieve.functions.times import instant, utc_day
 from stridesieve.operators.consent import count_pairings, judge_consent, pair_with_records
 from stridesieve.operators.projection import as_metrics
+from stridesieve.operators.skew import Copies
 from stridesieve.operators.timeline import block_of
-from stridesieve.operators.validation import tally_events
+from stridesieve.operators.validation import event_verdicts, tally_events
 from stridesieve.schemas import AXES
 from stridesieve.settings import DEFAULTS, Settings
 
+# Each task builds a quantile sketch and a single task merges them, so their number needs a bound.
+MAX_SKETCHES = 4096
+
 
 def independent_check_counts(
     events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What each check would remove if it ran alone, so a row may count in several. One pass."""
-    per_key = events.groupBy("event_epoch", "user_email").agg(
-        F.count("*").alias("copies"),
-        F.count_if(any_null(AXES)).alias("null_axis"),
-        F.count_if(~axes_in_range(settings)).alias("out_of_range"),
+    settings.require_event_keys()
+    flags = {
+        "copies": F.lit(True),
+        "null_axis": any_null(AXES),
+        "out_of_range": axes_in_range(settings).eqNullSafe(False),
+    }
+    flagged = events.select(
+        *settings.key_columns, *(flag.cast("long").alias(name) for name, flag in flags.items())
     )
-    paired = pair_with_records(per_key, customers, settings, census=events)
+    per_key = Copies(flagged, settings.key_columns, counts=list(flags))
+    paired = pair_with_records(per_key, customers, settings)
     counts = paired.withColumn("pairings", F.expr("pairings * copies")).agg(
         F.expr("sum(null_axis) FILTER (WHERE is_event) AS null_axis_rows"),
         F.expr("sum(out_of_range) FILTER (WHERE is_event) AS out_of_range_rows"),
@@ -41,11 +50,15 @@ def verdicts_by_user(
     events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each user's events counted by verdict. Events without an email are one more user."""
-    judged = judge_consent(tally_events(events, settings), customers, settings, census=events)
-    failed_on_axes = F.col("verdict").isin("null_axis", "out_of_range")
-    judged = judged.withColumn("duplicates", F.when(failed_on_axes, 0).otherwise(F.expr("copies - 1")))
-    rows = {verdict: f"if(verdict = '{verdict}', copies - duplicates, 0)" for verdict in VERDICTS}
-    rows["duplicate"] = "duplicates"
+    if "user_email" in settings.key_columns:
+        judged = judge_consent(tally_events(events, settings), customers, settings)
+    else:
+        # Copies may then come from different users, and merging them would lose whose they are.
+        judged = event_verdicts(events, customers, settings).withColumn("copies", F.lit(1))
+    surplus = "if(verdict IN ('null_axis', 'out_of_range'), 0, copies - 1)"
+    judged = judged.withColumn("surplus", F.expr(surplus))
+    rows = {verdict: f"if(verdict = '{verdict}', copies - surplus, 0)" for verdict in VERDICTS}
+    rows["duplicate"] += " + surplus"
     return judged.groupBy("user_email").agg(
         F.sum("copies").alias("total_rows"),
         *(F.expr(f"sum({count}) AS {verdict}_rows") for verdict, count in rows.items()),
@@ -131,10 +144,9 @@ def axis_quantiles(
         )
         for axis in AXES
     ]
-    # One task merges all sketches, so build one per core rather than one per input split.
-    per_core = finite.coalesce(events.sparkSession.sparkContext.defaultParallelism)
     return (
-        per_core.agg(F.array(*summaries).alias("summaries"))
+        finite.coalesce(MAX_SKETCHES)
+        .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("*", F.posexplode("quantiles").alias("position", "quantile_value"))
         .withColumn("per_mille", F.get(F.lit(list(per_milles)), "position"))

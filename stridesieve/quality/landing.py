@@ -37,11 +37,13 @@ def field_census(lines: DataFrame) -> DataFrame:
     fields = last_first.selectExpr("*", "explode(array_distinct(names)) AS name").withColumn(
         "value", F.expr("values[array_position(names, name) - 1]")
     )
-    seen = fields.groupBy(
-        "feed",
-        json_lines.unmark(F.col("name")).alias("field_name"),
-        json_lines.json_type(F.col("value")).alias("json_type"),
-    ).agg(F.count("*").alias("line_count"), F.min("file_name").alias("first_file"))
+    # Spark sorts rows to find their least text, so they are first counted per file, by hashing.
+    json_type = json_lines.json_type(F.col("value")).alias("json_type")
+    per_file = fields.groupBy("feed", "file_name", "name", json_type).count()
+    field_name = json_lines.unmark(F.col("name")).alias("field_name")
+    seen = per_file.groupBy("feed", field_name, "json_type").agg(
+        F.sum("count").alias("line_count"), F.min("file_name").alias("first_file")
+    )
     declared = [f"{feed.name}.{field.json_name}" for feed in FEEDS for field in feed.fields]
     return seen.withColumn("is_declared", F.concat_ws(".", "feed", "field_name").isin(declared))
 

@@ -55,11 +55,18 @@ CURATED_DATASET_SQL = f"{FROM_TABLES} SELECT * FROM curated"
 
 
 def curated_dataset(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, mode: str = "overwrite"
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    path: str | None = None,
+    mode: str = "overwrite",
 ) -> DataFrame:
-    """Store validated events with their customer and the device readings of the same instant."""
+    """Store validated events with their customer and the device readings of the same instant.
+
+    The table goes to ``path`` in the Spark save ``mode``, or to a new folder if no path is given.
+    """
     curated = alignment.curate(*sensor_tables(spark, data_dir), settings)
-    return store_curated(curated, scratch_path(spark, "curated"), mode)
+    return store_curated(curated, path or scratch_path(spark, "curated"), mode)
 
 
 CURATION_CUSTOM_SETTINGS_SQL = f"""{FROM_TABLES}
@@ -172,7 +179,9 @@ def consent_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_by_purpose(*phone_tables(spark, data_dir), scratch_path(spark, "by_purpose"))
 
 
-def curated_masked_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+def curated_masked_export(
+    spark: SparkSession, data_dir: str, secret: str | None = None
+) -> DataFrame:
     """Export the curated table without names, emails, serial numbers or full birthdays.
 
     The secret is the argument, or else the session's ``spark.stridesieve.masking.secret``.
@@ -180,5 +189,5 @@ def curated_masked_export(spark: SparkSession, data_dir: str, secret: str | None
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
         warnings.warn(f"{SECRET_SETTING} is unset: anyone can recompute these ids", stacklevel=2)
-    curated = alignment.curate(*sensor_tables(spark, data_dir))
-    return export_masked(curated, scratch_path(spark, "masked"), secret or TRIAL_SECRET)
+    path = scratch_path(spark, "masked")
+    return export_masked(*sensor_tables(spark, data_dir), path, secret or TRIAL_SECRET)

@@ -17,14 +17,15 @@ from stridesieve.schemas import Feed
 def read_feed(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     """Load every file or folder in ``input_dir`` that is named after the feed.
 
-    For customers these are ``customers.json``, ``customers-2025-01.json``, ``customers/`` and the
-    like, and the partition folder ``feed=customers/``.
+    For customers these are ``customers.json``, ``customers-2025-01.json.gz`` and the like, and the
+    folders ``customers/`` and ``feed=customers/``. Outputs such as ``customers_parsed/`` are not.
     """
-    return read_json_lines(spark, f"{input_dir}/{{{feed.name}*,feed={feed.name}}}", feed)
+    name = feed.name
+    return read_json_lines(spark, f"{input_dir}/{{{name},{name}.*,{name}-*,feed={name}}}", feed)
 
 
 def read_json_lines(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """One typed row per non-blank line of the files at a path or pattern. No line fails the load."""
+    """One typed row per non-blank line of the files at a path or pattern; no line fails."""
     lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
     return parse_lines(lines, feed).select(*feed.columns)
 

@@ -15,7 +15,7 @@ from stridesieve.operators.projection import union_all
 from stridesieve.schemas import FEEDS
 from stridesieve.sources import folders
 from stridesieve.sources.scratch import scratch_path
-from stridesieve.sources.tables import read_partitions
+from stridesieve.sources.tables import partition_values, read_partitions
 
 WAVES = 3
 
@@ -83,8 +83,7 @@ def _cut(table: DataFrame, delivery: Column) -> str:
 
 
 def _delivery_names(spark: SparkSession, roots: list[str]) -> list[str]:
-    names = {name for root in roots for name in folders.list_names(spark, root)}
-    return sorted(name.removeprefix("delivery=") for name in names if name.startswith("delivery="))
+    return sorted({name for root in roots for name in partition_values(spark, root, "delivery")})
 
 
 def _deliver(spark: SparkSession, roots: Mapping[str, str], inbox: str) -> Iterator[str]:

@@ -10,7 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.sources import folders
-from stridesieve.sources.tables import read_partitions, replace_partitions
+from stridesieve.sources.tables import (
+    gathered,
+    partition_values,
+    read_partitions,
+    replace_partitions,
+    write_partitions,
+)
 
 
 @dataclass(frozen=True)
@@ -39,9 +45,10 @@ class Ledger:
 class StoredTable:
     """A table whose new content may be computed from its old content. One writer at a time.
 
-    ``<path>/data`` is an ordinary partitioned Parquet folder. A change is first written in full
-    to ``<path>/staged`` and only then copied over its partitions, so a run that stops at any point
-    has either left the table alone or left everything that the next run needs to finish.
+    ``<path>/data`` is an ordinary partitioned Parquet folder. A change is first written in full to
+    ``<path>/staged``. Only then are its new partitions moved in and the others copied over the old
+    ones. A run that stops at any point has thus either left the table alone, or left everything
+    that the next run needs to finish.
     """
 
     spark: SparkSession
@@ -56,8 +63,7 @@ class StoredTable:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The stored rows of some partitions, or of all."""
-        data = f"{self.path}/data"
-        return read_partitions(self.spark, data, self.schema, self.partition_column, partitions)
+        return self._read(self._data, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[object]:
         """The partitions that rows belong to."""
@@ -65,11 +71,11 @@ class StoredTable:
 
     def finish_staged(self) -> None:
         """Finish the change that a stopped run left staged, if there is one."""
-        note = folders.read_note(self.spark, self._staged_note)
+        note = folders.read_note(self.spark, f"{self._staged}/_change")
         if note:
-            change, partitions = json.loads(note)
+            change, replaced = json.loads(note)
             if change not in self.ledger:
-                self._publish(change, partitions)
+                self._publish(change, replaced)
 
     def begin(self, change: str) -> bool:
         """Make the table ready for a change, and tell whether that change is still due."""
@@ -78,17 +84,33 @@ class StoredTable:
 
     def commit(self, change: str, rows: DataFrame, partitions: Iterable[object]) -> None:
         """Make ``rows`` the whole content of ``partitions``, after :meth:`begin` said it is due."""
-        partitions = [str(value) for value in partitions]
-        rows.write.mode("overwrite").parquet(f"{self.path}/staged")
-        folders.write_note(self.spark, self._staged_note, json.dumps([change, partitions]))
-        self._publish(change, partitions)
+        column, named = self.partition_column, set(map(str, partitions))
+        arranged = gathered(rows, column)
+        write_partitions(arranged, self._staged, [column], self.sort_by, keep_others=False)
+        if strays := partition_values(self.spark, self._staged, column) - named:
+            raise ValueError(f"{change} has rows outside its partitions, in {sorted(strays)}")
+        replaced = sorted(named & partition_values(self.spark, self._data, column))
+        folders.write_note(self.spark, f"{self._staged}/_change", json.dumps([change, replaced]))
+        self._publish(change, replaced)
 
     @property
-    def _staged_note(self) -> str:
-        return f"{self.path}/staged/_change"
+    def _data(self) -> str:
+        return f"{self.path}/data"
 
-    def _publish(self, change: str, partitions: list[str]) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(f"{self.path}/staged")
-        data = f"{self.path}/data"
-        replace_partitions(staged, data, self.partition_column, partitions, self.sort_by)
+    @property
+    def _staged(self) -> str:
+        return f"{self.path}/staged"
+
+    def _read(self, folder: str, partitions: Iterable[object] | None) -> DataFrame:
+        return read_partitions(self.spark, folder, self.schema, self.partition_column, partitions)
+
+    def _publish(self, change: str, replaced: list[str]) -> None:
+        spark, column = self.spark, self.partition_column
+        folders.make_folder(spark, self._data)
+        for value in partition_values(spark, self._staged, column) - set(replaced):
+            name = f"{column}={value}"
+            folders.move(spark, f"{self._staged}/{name}", f"{self._data}/{name}")
+        if replaced:
+            rows = self._read(self._staged, replaced)
+            replace_partitions(rows, self._data, column, replaced, self.sort_by)
         self.ledger.add(change)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,14 +27,32 @@ def store(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def gathered(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows for a partitioned write: one file for a small partition, many for a large one."""
+    return rows.hint("rebalance", *columns)
+
+
 def store_partitioned(
     rows: DataFrame, path: str, column: str, sort_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace a whole Parquet folder partitioned by ``column`` and return what it then holds."""
-    _partition_writer(rows, column, sort_by, "static").parquet(path)
+    write_partitions(rows, path, [column], sort_by, keep_others=False)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_partitions(
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    sort_by: Sequence[str] = (),
+    keep_others: bool = True,
+) -> None:
+    """Overwrite the partitions that ``rows`` fall in, or else the whole folder."""
+    writer = rows.sortWithinPartitions(*columns, *sort_by).write.partitionBy(*columns)
+    scope = "dynamic" if keep_others else "static"
+    writer.mode("overwrite").option("partitionOverwriteMode", scope).parquet(path)
+
+
 def replace_partitions(
     rows: DataFrame, path: str, column: str, values: Iterable[object], sort_by: Sequence[str] = ()
 ) -> None:
@@ -48,7 +66,7 @@ def replace_partitions(
         partition: folders.any_file(spark, partition)
         for partition in _partition_folders(spark, path, column, values)
     }
-    _partition_writer(rows, column, sort_by, "dynamic").parquet(path)
+    write_partitions(rows, path, [column], sort_by)
     for partition, old_file in old_files.items():
         if old_file and folders.exists(spark, old_file):
             rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
@@ -57,7 +75,7 @@ def replace_partitions(
 def read_partitions(
     spark: SparkSession, path: str, schema: str, column: str, values: Iterable[object] | None = None
 ) -> DataFrame:
-    """Rows of the partitions ``values``, or of all. Files of other partitions aren't even listed."""
+    """Rows of the partitions ``values``, or of all. The others' files aren't even listed."""
     if values is None:
         paths = [path] if folders.exists(spark, path) else []
     else:
@@ -69,17 +87,15 @@ def read_partitions(
     return reader.parquet(*paths).select(*declared.names)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The partitions that a folder has, spelt as in their folder names."""
+    prefix = f"{column}="
+    names = folders.list_names(spark, path)
+    return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+
 def _partition_folders(
     spark: SparkSession, path: str, column: str, values: Iterable[object]
 ) -> list[str]:
-    wanted = {f"{column}={value}" for value in values}
-    return [f"{path}/{name}" for name in folders.list_names(spark, path) if name in wanted]
-
-
-def _partition_writer(
-    rows: DataFrame, column: str, sort_by: Sequence[str], overwrite_mode: str
-) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    return writer.partitionBy(column)
+    present = partition_values(spark, path, column) & set(map(str, values))
+    return [f"{path}/{column}={value}" for value in sorted(present)]

@@ -27,7 +27,7 @@ from stridesieve.streaming.runtime import (
     for_each_batch,
     is_on_time,
     read_arrivals,
-    read_arrived,
+    read_census,
 )
 
 AXES_SCHEMA = "x double, y double, z double"
@@ -44,7 +44,7 @@ class EventStreamJob(StreamJob):
         return events.withColumn("event_ts", instant("event_epoch"))
 
     def _census(self) -> DataFrame:
-        return read_arrived(self.spark, self.inbox, "accelerometer")
+        return read_census(self.spark, self.inbox, "accelerometer")
 
     def _admitted(self, *details: DataFrame) -> DataFrame:
         """On-time, in-range, consented events, copies included, joined to any details by user."""

@@ -11,7 +11,7 @@ from stridesieve.operators.projection import union_all
 from stridesieve.schemas import FEEDS, Feed
 from stridesieve.sources.feeds import parse_lines
 from stridesieve.streaming.job import StreamJob
-from stridesieve.streaming.runtime import append_to
+from stridesieve.streaming.runtime import append_to, arriving_files
 
 
 class LandingLoad(StreamJob):
@@ -43,7 +43,7 @@ class LandingLoad(StreamJob):
         )
 
     def _rows(self, feed: Feed) -> DataFrame:
-        files = self.spark.readStream.text(f"{self.inbox}/{feed.name}", recursiveFileLookup=True)
+        files = arriving_files(self.spark).text(f"{self.inbox}/{feed.name}")
         lines = files.select(F.col("value").alias("line_text"), _file_name().alias("file_name"))
         return parse_lines(lines, feed).select(*feed.columns, "file_name")
 

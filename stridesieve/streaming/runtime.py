@@ -7,12 +7,14 @@ output folder; starting it again on that folder resumes it.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from stridesieve.functions.times import DAY, arrival_delay
 from stridesieve.schemas import TABLE_SCHEMAS
@@ -24,18 +26,32 @@ MAX_DELAY_SECONDS = DAY
 WATERMARK = f"{MAX_DELAY_SECONDS} seconds"
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MIN_CLUSTER_STORES = 200
+CENSUS_FILES = 500
+
+_STARTING = threading.Lock()
+
+
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files under a folder, at any depth and however old their time stamps.
+
+    By default Spark would pass over a file that was written a week before it was moved in.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A table's arriving files as a stream under its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+    return arriving_files(spark).schema(TABLE_SCHEMAS[table]).parquet(f"{inbox}/{table}")
 
 
-def read_arrived(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The files that have arrived so far, as a batch. Streams look for their hot keys here."""
+def read_census(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+    """The last files, by name, that have arrived so far. Streams look for their hot keys here."""
     reader = spark.read.schema(TABLE_SCHEMAS[table])
-    return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+    arrived = reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+    latest = sorted(arrived.inputFiles())[-CENSUS_FILES:]
+    names = [path.rpartition("/")[2] for path in latest]
+    return arrived.where(F.col("_metadata.file_name").isin(names))
 
 
 def is_on_time(timestamp: str) -> Column:
@@ -109,20 +125,26 @@ def _start(
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in, for the query being started only, the settings that the session leaves open.
 
-    State lives on disk rather than on the heap, in one store per core. No output waits for the
-    watermark, so batches without data would only cost time.
+    State lives on disk rather than on the heap, in at least one store per core, and its rows
+    aren't counted, which would double the lookups. No output waits for the watermark, so batches
+    without data would only cost time.
     """
+    context = spark.sparkContext
+    # The number of stores is fixed for good, and a cluster may not have all its executors yet.
+    least_stores = 1 if context.master.startswith("local") else MIN_CLUSTER_STORES
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least_stores)),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, defaults[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.schemas import TABLE_SCHEMAS
 
-ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+}
 
 NAN = float("nan")
 
@@ -60,6 +70,37 @@ def micros(epoch: float) -> int:
     return int(epoch * 1_000_000)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def parquet_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the time at which each was written."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
+class Stopped(Exception):
+    """Stands in for the sudden end of a job."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, after_calls: int = 0) -> Iterator[None]:
+    """Make a function fail once it has been called so often, and expect the block to stop there."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def stop_or_call(*args, **kwargs):
+        if next(calls) >= after_calls:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_call):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in settings}
