@@ -88,6 +88,7 @@ def _clip_by_aggregation(values: DataFrame, users: DataFrame, max_passes: int) -
             break
         finished.append(users.where(is_settled))
         remaining = lookup_join(values, unsettled, on=USER)
-        remaining = remaining.where(value.between(lowest, highest) & _survives(value, mean, deviation))
+        remaining = remaining.where(value.between(lowest, highest))
+        remaining = remaining.where(_survives(value, mean, deviation))
         users = materialize(_moments(remaining.groupBy(*USER, "event_count")), "busy-users")
     return [*finished, users]

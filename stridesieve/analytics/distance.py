@@ -32,7 +32,7 @@ def minute_features(points: DataFrame) -> DataFrame:
 
 
 def baselines(clean: DataFrame) -> DataFrame:
-    """Each device's exact median distance, ``baseline``, and median deviation from it, ``swing``."""
+    """Each device's exact median distance (``baseline``) and median deviation (``swing``)."""
     device = ["serial_number"]
     histogram = with_median(clean.groupBy(*device, DISTANCE).count(), device, DISTANCE, "baseline")
     deviations = histogram.withColumn("deviation", F.abs(F.col(DISTANCE) - F.col("baseline")))

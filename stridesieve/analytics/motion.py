@@ -25,7 +25,9 @@ def with_session_bounds(sessions: DataFrame, *columns: str) -> DataFrame:
 
 def sessions(valid: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's recording sessions with their length and intensity. A full gap ends a session."""
-    measured = valid.withColumns({"event_count": F.lit(1), "total": magnitude(), "peak": magnitude()})
+    measured = valid.withColumns(
+        {"event_count": F.lit(1), "total": magnitude(), "peak": magnitude()}
+    )
     totals = sessionize(
         measured,
         "user_email",
@@ -53,7 +55,9 @@ def trailing_motion(valid: DataFrame, seconds: int = MINUTE) -> DataFrame:
         peak_magnitude=F.max("magnitude"),
     )
     event_ts = F.timestamp_seconds("event_epoch").alias("event_ts")
-    return smoothed.select("user_email", event_ts, "event_count", "mean_magnitude", "peak_magnitude")
+    return smoothed.select(
+        "user_email", event_ts, "event_count", "mean_magnitude", "peak_magnitude"
+    )
 
 
 def minute_motion(valid: DataFrame, min_events: int = 10) -> DataFrame:

@@ -39,10 +39,11 @@ def interval_features(labels: DataFrame, valid: DataFrame) -> DataFrame:
         *(f"{sql} AS {name}" for name, sql in MEASURES.items()),
     )
     label = ["label_id", "start_epoch", "activity"]
+    second_before = f"least(greatest(bound, {FIRST_EPOCH}) - 1, {LAST_EPOCH})"
     bounds = (
         labels.where("user_email IS NOT NULL AND start_epoch < end_epoch")
-        .selectExpr(*label, "user_email", "stack(2, start_epoch, -1, end_epoch, 1) AS (bound, sign)")
-        .withColumn("event_epoch", F.expr(f"least(greatest(bound, {FIRST_EPOCH}) - 1, {LAST_EPOCH})"))
+        .selectExpr("*", "stack(2, start_epoch, -1, end_epoch, 1) AS (bound, sign)")
+        .selectExpr(*label, "user_email", "sign", f"{second_before} AS event_epoch")
     )
     running = accumulate(bounds, measured, "user_email", "event_epoch", F.sum)
     totals = running.groupBy(*label).agg(
@@ -77,5 +78,6 @@ def classify_later_intervals(features: DataFrame, from_epoch: int, seed: int = 0
 def accuracy(classified: DataFrame) -> DataFrame:
     """One row: the share of labelled intervals whose activity is predicted rightly."""
     return classified.selectExpr(
-        "count(activity) AS labelled_intervals", "avg(int(activity = predicted_activity)) AS accuracy"
+        "count(activity) AS labelled_intervals",
+        "avg(int(activity = predicted_activity)) AS accuracy",
     )

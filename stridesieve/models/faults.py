@@ -36,10 +36,10 @@ class Trait:
 
 
 TRAITS = (
-    Trait("response", "slope", "noise / sqrt(motion_squares)", 2.0, "unresponsive", "oversensitive"),
+    Trait("response", "slope", "slope_error", 2.0, "unresponsive", "oversensitive"),
     Trait("log_noise", "ln(noise)", "1 / sqrt(2 * plausible)", 0.1, "frozen", "noisy"),
     Trait("baseline", "mean_distance", "noise / sqrt(plausible)", 5.0, "worn_low", "worn_high"),
-    Trait("dropout_share", "1 - plausible / pair_count", "0.2 / sqrt(pair_count)", 0.005, None, "dropouts"),
+    Trait("dropout_share", "implausible_share", "0.2 / sqrt(pair_count)", 0.005, None, "dropouts"),
 )
 
 
@@ -59,6 +59,7 @@ def device_traits(
     sums = pairs.groupBy("serial_number").agg(
         F.expr("count(*) AS pair_count"),
         F.expr("greatest(count(distance), 1e-9) AS plausible"),
+        F.expr("avg(int(distance IS NULL)) AS implausible_share"),
         F.expr("avg(distance) AS mean_distance"),
         F.expr("nullif(regr_sxx(distance, motion), 0) AS motion_squares"),
         F.expr("regr_sxy(distance, motion) AS products"),
@@ -70,6 +71,7 @@ def device_traits(
         sums.where(F.col("pair_count") >= min_pairs)
         .withColumn("slope", F.expr("products / motion_squares"))
         .withColumn("noise", F.expr(f"if(plausible > 2, sqrt({residual}), NULL)"))
+        .withColumn("slope_error", F.expr("noise / sqrt(motion_squares)"))
     )
     return fitted.selectExpr(
         "serial_number",
@@ -107,7 +109,9 @@ def score_devices(traits: DataFrame, suspect_from: float = 3.5) -> DataFrame:
         "if(response < -3 * response_error, 'worn_upside_down', worst.fault) AS fault",
         "-bigint(fault_score * 1e5) AS position",
     )
-    worse = scored.where("is_suspect").selectExpr("is_suspect", "position + 1 AS position", "1 AS worse")
+    # A rank is a running count of the worse suspects, which needs no sort of them all in one task.
+    suspects = scored.where("is_suspect")
+    worse = suspects.selectExpr("is_suspect", "position + 1 AS position", "1 AS worse")
     return accumulate(scored, worse, "is_suspect", "position", F.sum).selectExpr(
         "serial_number",
         "if(is_suspect, coalesce(worse, 0) + 1, NULL) AS fault_rank",

@@ -44,7 +44,7 @@ def check_range(events: DataFrame, settings: Settings = DEFAULTS) -> Checked:
 
 
 def check_duplicates(events: DataFrame, settings: Settings = DEFAULTS) -> Checked:
-    """Keep one whole row per duplicate key: least x, then y, then z, with NaN and then null last."""
+    """Keep one whole row per duplicate key: least x, then y, then z; NaN and then null go last."""
     keys = settings.key_columns
     order = []
     for name in tie_breakers(events, keys):

@@ -54,21 +54,23 @@ def version_history(records: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         records.where(in_calendar("last_update_date")), keys=("last_update_date", "email")
     )
     in_block = Window.partitionBy("email", "block").orderBy("epoch")
+    consent_ts = instant(settings.consent_column).alias("consent_ts")
     states = dated.select(
         "email",
         F.col("last_update_date").alias("epoch"),
         block_of("last_update_date").alias("block"),
-        F.struct("serial_number", instant(settings.consent_column).alias("consent_ts")).alias("state"),
+        F.struct("serial_number", consent_ts).alias("state"),
     ).withColumn("differs", F.col("state") != F.lag("state").over(in_block))
 
     openers = states.join(_block_contexts(states), ["email", "block"])
     openers = openers.where(F.coalesce("differs", "first_differs"))
+    next_opener = F.coalesce(F.lead("epoch").over(in_block), "next_change")
     return openers.select(
         "email",
         (F.col("versions_before") + F.row_number().over(in_block)).cast("int").alias("version_no"),
         "state.*",
         F.timestamp_seconds("epoch").alias("valid_from"),
-        F.timestamp_seconds(F.coalesce(F.lead("epoch").over(in_block), "next_change")).alias("valid_to"),
+        F.timestamp_seconds(next_opener).alias("valid_to"),
     )
 
 
@@ -127,7 +129,7 @@ def curate_as_recorded(
 def release_as_received(
     events: DataFrame, records: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Events that the winning record known at their ``received_epoch`` consents to, with its device.
+    """Events that the winning record known on their arrival consents to, with its device.
 
     Records without an arrival time are known from the start. The winner is worked out once per user
     and second of arrival, however many events share it.
@@ -143,5 +145,9 @@ def release_as_received(
         *key, "record.serial_number", f"record.{settings.consent_column} AS consent_epoch"
     )
     return lookup_join(events, decisions, on=key).where(is_consented()).selectExpr(
-        "user_email", "timestamp_seconds(event_epoch) AS event_ts", *AXES, "received_epoch", "serial_number"
+        "user_email",
+        "timestamp_seconds(event_epoch) AS event_ts",
+        *AXES,
+        "received_epoch",
+        "serial_number",
     )

@@ -199,7 +199,7 @@ def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFr
 def _deal(
     rows: DataFrame, keys: Sequence[str], hot: DataFrame, by: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add each row's ``_piece``. Rows that agree in ``by`` get the same; otherwise copies spread."""
+    """Add each row's ``_piece``. Rows that agree in ``by`` share one; without it, copies spread."""
     # Unlike a random number, the partition id doesn't depend on row order, so a task that runs
     # again deals its rows the same way.
     spread = by or [F.spark_partition_id(), *rows.columns]

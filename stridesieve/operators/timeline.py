@@ -124,7 +124,8 @@ def merge_spans(
 
     All spans that agree in ``keys`` meet in one task, so the keys must bound their number.
     """
-    length = F.expr(f"make_interval(0, 0, 0, 0, 0, 0, last_epoch - first_epoch + {gap_seconds} - 0.5)")
+    # Spark also merges windows that merely touch, so each ends half a second short of the gap.
+    length = F.make_interval(secs=F.expr(f"last_epoch - first_epoch + {gap_seconds} - 0.5"))
     bounds = F.min("first_epoch").alias("first_epoch"), F.max("last_epoch").alias("last_epoch")
     session = F.session_window(F.timestamp_seconds("first_epoch"), length)
     return spans.groupBy(*keys, session).agg(*bounds, *aggregates).drop("session_window")

@@ -25,7 +25,7 @@ class CustomerTable:
         self.buckets = buckets
 
     def read(self) -> DataFrame:
-        """The ten customer columns, the winning ``update_id`` and the number of ``updates_seen``."""
+        """The customer columns, the winning ``update_id`` and the number of ``updates_seen``."""
         return self.table.read().drop("bucket")
 
     def merge(self, change: str, records: DataFrame) -> None:

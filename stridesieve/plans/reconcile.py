@@ -41,7 +41,7 @@ class ConsentedEvents:
         """Bring the table in line with the consents in ``customers``, and return the change log.
 
         Events that are no longer allowed are ``deleted`` from the files, and newly allowed ones are
-        ``inserted`` from the raw ``events``; the first call thus fills the table. Only the events of
+        ``inserted`` from the raw ``events``; the first call thus fills the table. Only events of
         users whose consent moved are validated, and only months with a change are rewritten. The
         log names user and instant, never a sensor value.
         """
@@ -76,7 +76,8 @@ class ConsentedEvents:
         """Record this revision's consents; return the users for whom they differ from the last."""
         new = store(earliest_consents(customers, self.settings), f"{self.path}/consents/{revision}")
         if revision == 0:
-            return new.selectExpr(*USER, "bigint(NULL) AS old_consent", "consent_epoch AS new_consent")
+            first = new.withColumnRenamed("consent_epoch", "new_consent")
+            return first.withColumn("old_consent", F.lit(None).cast("bigint"))
         old = self.spark.read.schema(new.schema).parquet(f"{self.path}/consents/{revision - 1}")
         both = old.toDF(*USER, "old_consent").join(new.toDF(*USER, "new_consent"), USER, "full")
         return materialize(both.where("NOT old_consent <=> new_consent"), "moved-consents")

@@ -135,5 +135,9 @@ def clock_skews(
     )
     best = F.expr("min(struct(abs(lag), int(lag) AS lag_seconds, pair_count, correlation)) AS best")
     return lags.groupBy(*series).agg(best).selectExpr(
-        "user_email AS email", "serial_number", "best.lag_seconds", "best.pair_count", "best.correlation"
+        "user_email AS email",
+        "serial_number",
+        "best.lag_seconds",
+        "best.pair_count",
+        "best.correlation",
     )

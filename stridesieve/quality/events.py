@@ -112,7 +112,7 @@ def conflicting_copies(events: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def limit_sweep(events: DataFrame, limits: Sequence[int] = (2, 3, 4, 5, 8, 16)) -> DataFrame:
-    """For each symmetric axis limit in g, the events and users it would affect. One pass for all."""
+    """For each symmetric axis limit in g, the events and users it would affect, from one pass."""
     peaks = events.where(~any_null(AXES)).withColumn("peak", F.greatest(*map(F.abs, AXES)))
     users = peaks.groupBy("user_email").agg(
         F.count("*").alias("total"),

@@ -1,4 +1,4 @@
-"""Audits of the raw lines, given as rows of ``line_id``, ``feed``, ``file_name`` and ``line_text``."""
+"""Audits of raw lines, given as rows of ``line_id``, ``feed``, ``file_name`` and ``line_text``."""
 
 from __future__ import annotations
 

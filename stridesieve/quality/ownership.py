@@ -31,7 +31,8 @@ def account_groups(records: DataFrame, placeholder: str = PLACEHOLDER_SERIAL) ->
     roots = component_roots(lookup_join(links, devices, on=DEVICE).select("email", "first_holder"))
 
     # A device counts towards its first holder, and so once towards the group.
-    holdings = union_all(records.select("email"), devices.withColumnRenamed("first_holder", "email"))
+    first_held = devices.withColumnRenamed("first_holder", "email")
+    holdings = union_all(records.select("email"), first_held)
     accounts = holdings.groupBy("email").agg(F.count("serial_number").alias("devices"))
     members = accounts.join(roots.toDF("email", "root"), "email", "left")
     members = members.selectExpr("email", "coalesce(root, email) AS group_email", "devices")
@@ -73,10 +74,11 @@ def suggest_owners(
 
     favourites = materialize(_favourites(attended, presence, census=instants), "favourites")
     scores = favourites.select(*DEVICE, "user_email", "shared_instants")
-    # A favourite who is at every attended instant is also the least user at one, so nobody wins a tie.
+    # A favourite who is at every attended instant is the least user at one, and so wins any tie.
     contested = favourites.where(f"attended >= {min_shared} AND shared_instants < attended")
     if not contested.isEmpty():
-        targets = contested.select(*DEVICE, F.expr(f"greatest(shared_instants, {min_shared}) AS target"))
+        target = F.expr(f"greatest(shared_instants, {min_shared}) AS target")
+        targets = contested.select(*DEVICE, target)
         scores = union_all(scores, _challengers(attended, targets, presence, census=instants))
 
     ranking = [F.expr("-shared_instants AS rank"), "user_email", "shared_instants"]
@@ -86,7 +88,7 @@ def suggest_owners(
 
 
 def _favourites(attended: DataFrame, presence: DataFrame, census: DataFrame) -> DataFrame:
-    """A likely owner per device and the instants it shares. Quiet instants weigh most in the vote."""
+    """A likely owner per device, and the instants shared. Quiet instants weigh most in the vote."""
     votes = attended.groupBy(*DEVICE, "least_user").agg(
         F.expr("sum(1000000 DIV crowd + 1) AS votes"), F.count("*").alias("instants")
     )
@@ -110,7 +112,8 @@ def _challengers(
     tiers are left out of the search, as long as together they hold fewer instants than the target.
     """
     tier = f"floor(log2(crowd)) * {SHARDS_PER_TIER} + pmod(hash(event_epoch), {SHARDS_PER_TIER})"
-    tiered = lookup_join(attended, targets, on=DEVICE, census=census).selectExpr("*", f"{tier} AS tier")
+    targeted = lookup_join(attended, targets, on=DEVICE, census=census)
+    tiered = targeted.withColumn("tier", F.expr(tier))
     from_the_top = Window.partitionBy(*DEVICE).orderBy(F.desc("tier"))
     cuts = (
         tiered.groupBy(*DEVICE, "target", "tier")
@@ -128,7 +131,8 @@ def _challengers(
     pair = [*DEVICE, "user_email"]
     met = lookup_join(presence, split.where(searched), on=INSTANT)
     met = met.groupBy(*pair, "target", "left_out").agg(F.count("*").alias("hits"))
-    hopeful = materialize(met.where("hits + left_out >= target").select(*pair, "hits"), "challengers")
+    hopeful = met.where("hits + left_out >= target").select(*pair, "hits")
+    hopeful = materialize(hopeful, "challengers")
     claims = lookup_join(split.where(~searched).select(*DEVICE, *INSTANT), hopeful, on=DEVICE)
     confirmed = claims.join(presence, [*INSTANT, "user_email"]).selectExpr(*pair, "1L AS hits")
     return union_all(hopeful, confirmed).groupBy(*pair).agg(F.sum("hits").alias("shared_instants"))

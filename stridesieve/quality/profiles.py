@@ -98,7 +98,7 @@ def first_curated_rows(curated: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def monthly_sketches(curated: DataFrame) -> DataFrame:
-    """One small summary per UTC month: its rows, and mergeable sketches of its devices and users."""
+    """A small summary per UTC month: its rows, and mergeable sketches of its devices and users."""
     # Sketches skip empty text, so they are fed hashes.
     return curated.groupBy(month_label("event_ts").alias("event_month")).agg(
         F.count("*").alias("row_count"),

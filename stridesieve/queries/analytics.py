@@ -13,7 +13,8 @@ from stridesieve.sources.tables import read_table
 
 RECORDING_SESSIONS_SQL = f"""{FROM_TABLES},
 pauses AS (
-    SELECT *, event_epoch - lag(event_epoch) OVER (PARTITION BY user_email ORDER BY event_ts) AS pause
+    SELECT *,
+           event_epoch - lag(event_epoch) OVER (PARTITION BY user_email ORDER BY event_ts) AS pause
     FROM valid_events)
 SELECT user_email, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS event_count,
        avg(magnitude) AS mean_magnitude, max(magnitude) AS peak_magnitude
@@ -23,7 +24,7 @@ GROUP BY user_email, session_no"""
 
 
 def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's recording sessions, split at pauses of five minutes, with length and intensity."""
+    """Each user's recording sessions, split at five-minute pauses, with length and intensity."""
     return motion.sessions(read_valid_events(spark, data_dir))
 
 
@@ -42,7 +43,8 @@ def rolling_motion(spark: SparkSession, data_dir: str) -> DataFrame:
 _CLIPPING_PASSES = ", ".join(
     f"""pass_{done + 1} AS (
         FROM pass_{done} WINDOW w AS (PARTITION BY user_email)
-        QUALIFY abs(magnitude - avg(magnitude) OVER w) <= 3 * stddev_pop(magnitude) OVER w + 1e-9)"""
+        QUALIFY abs(magnitude - avg(magnitude) OVER w)
+                <= 3 * stddev_pop(magnitude) OVER w + 1e-9)"""
     for done in range(10)
 )
 CLIPPED_MOTION_LIMITS_SQL = f"""{FROM_TABLES},
@@ -129,7 +131,8 @@ def distance_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 AGE_BAND_ACTIVITY_SQL = f"""{FROM_TABLES},
 banded AS (
     SELECT DISTINCT *, year(event_ts) - year(birth_day_date) AS age,
-           if(age BETWEEN 0 AND 119, age // 10 * 10 || '-' || age // 10 * 10 + 9, 'unknown') AS band,
+           if(age BETWEEN 0 AND 119, age // 10 * 10 || '-' || age // 10 * 10 + 9, 'unknown')
+               AS band,
            strftime(event_ts, '%Y-%m') AS period
     FROM curated)
 SELECT coalesce(band, 'all') AS age_band, coalesce(period, 'all') AS event_month,

@@ -113,7 +113,7 @@ QUALIFY row_number() OVER (
 
 
 def curated_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid event with the nearest reading within five seconds, so clock drift loses nothing."""
+    """Each valid event with the nearest reading within five seconds, to allow for clock drift."""
     events, customers, readings = sensor_tables(spark, data_dir)
     return alignment.match_nearest(alignment.device_events(events, customers), readings).selectExpr(
         "user_email AS email",
@@ -175,7 +175,7 @@ FROM unique_events JOIN (
 
 
 def consent_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release events separately for research, the public and friends, each under its own consent."""
+    """Release events separately for research, the public and friends, each by its own consent."""
     return export_by_purpose(*phone_tables(spark, data_dir), scratch_path(spark, "by_purpose"))
 
 

@@ -14,7 +14,7 @@ from stridesieve.sources.scratch import materialize
 UNALIGNED_EVENTS_SQL = f"""{FROM_TABLES}
 SELECT user_email, event_ts,
        CASE WHEN user_email NOT IN (SELECT email FROM links) THEN 'no_device'
-            WHEN user_email NOT IN (SELECT email FROM links SEMI JOIN readings USING (serial_number))
+            WHEN user_email NOT IN (SELECT email FROM owned_readings WHERE email IS NOT NULL)
                 THEN 'silent_device'
             ELSE 'no_reading' END AS cause
 FROM valid_events v ANTI JOIN curated c ON c.email = user_email AND c.event_ts = v.event_ts"""
@@ -48,7 +48,8 @@ votes AS (
     FROM (SELECT *, clock - to_minutes(minutes) AS event_ts
           FROM (SELECT DISTINCT serial_number, try_cast(part.clock AS TIMESTAMP) AS clock
                 FROM readings WHERE part.suffix = ''), range(-720, 841, 30) AS zones(minutes))
-    JOIN (SELECT DISTINCT serial_number, event_ts FROM phone_events JOIN links ON email = user_email)
+    JOIN (SELECT DISTINCT serial_number, event_ts
+          FROM phone_events JOIN links ON email = user_email)
     USING (serial_number, event_ts) GROUP BY ALL),
 offsets AS (
     SELECT serial_number,
@@ -74,7 +75,7 @@ JOIN (SELECT serial_number, distance_from_object, sensor_ts + to_minutes(
 
 
 def curated_zone_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table with each device read in its own zone, which wins back misplaced readings."""
+    """The curated table with each device read in its own zone, to win back misplaced readings."""
     events, customers, readings = sensor_tables(spark, data_dir)
     offsets = materialize(clocks.zone_offsets(events, customers, readings), "zone-offsets")
     return curate(events, customers, clocks.apply_zone_offsets(readings, offsets))
@@ -91,7 +92,8 @@ lags AS (
     HAVING count(*) >= 30 AND min(magnitude) < max(magnitude)
        AND min(distance_from_object) < max(distance_from_object))
 SELECT * FROM (
-    FROM lags QUALIFY correlation >= max(correlation) OVER (PARTITION BY email, serial_number) - 1e-9)
+    FROM lags
+    QUALIFY correlation >= max(correlation) OVER (PARTITION BY email, serial_number) - 1e-9)
 QUALIFY row_number() OVER (
     PARTITION BY email, serial_number ORDER BY abs(lag_seconds), lag_seconds) = 1"""
 
@@ -119,7 +121,8 @@ def orphan_device_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHARED_DEVICE_GROUPS_SQL = f"""{FROM_TABLES},
-holdings AS (SELECT DISTINCT email, serial_number FROM records WHERE serial_number != '000000000000'),
+holdings AS (
+    SELECT DISTINCT email, serial_number FROM records WHERE serial_number != '000000000000'),
 reach(email, other) AS (
     SELECT DISTINCT email, email FROM records
     UNION

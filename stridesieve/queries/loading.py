@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.console import show
-from stridesieve.operators.normalize import normalize_customers, normalize_events, normalize_readings
+from stridesieve.operators.normalize import (
+    normalize_customers,
+    normalize_events,
+    normalize_readings,
+)
 from stridesieve.plans.quarantine import quarantine_lines
 from stridesieve.quality import landing
 from stridesieve.queries.stages_sql import CUSTOMER_COLUMNS, FROM_LINES, FROM_TABLES

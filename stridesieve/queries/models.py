@@ -22,7 +22,7 @@ def motion_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One linear model of how phone motion explains the device's swing around its usual distance."""
+    """One linear model of how phone motion explains a device's swing around its usual distance."""
     return distance.fit_swing(curated_points(*sensor_tables(spark, data_dir)))
 
 
@@ -40,7 +40,7 @@ def distance_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn activities from the labels before October 2025, classify later ones, report accuracy."""
+    """Learn activities from labels before October 2025, classify later ones, report accuracy."""
     labels = read_table(spark, data_dir, "activity_labels")
     features = activity.interval_features(labels, read_valid_events(spark, data_dir))
     classified = activity.classify_later_intervals(features, epoch_of(date(2025, 10, 1)))

@@ -120,7 +120,8 @@ _VALUE_AS = {
     "string": "doc ->> '$.{0}'",
     "double": "if(json_type(doc, '$.{0}') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), "
     "try_cast(doc ->> '$.{0}' AS DOUBLE), NULL)",
-    "bigint": "if(json_type(doc, '$.{0}') LIKE '%BIGINT', try_cast(doc ->> '$.{0}' AS BIGINT), NULL)",
+    "bigint": "if(json_type(doc, '$.{0}') LIKE '%BIGINT', "
+    "try_cast(doc ->> '$.{0}' AS BIGINT), NULL)",
     "int": "if(json_type(doc, '$.{0}') LIKE '%BIGINT', try_cast(doc ->> '$.{0}' AS INT), NULL)",
 }
 

@@ -83,7 +83,8 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_SESSIONS_SQL = f"""{FROM_TABLES},
 pauses AS (
-    SELECT *, event_epoch - lag(event_epoch) OVER (PARTITION BY user_email ORDER BY event_ts) AS pause
+    SELECT *,
+           event_epoch - lag(event_epoch) OVER (PARTITION BY user_email ORDER BY event_ts) AS pause
     FROM (SELECT DISTINCT user_email, event_epoch, event_ts FROM admitted_events))
 SELECT user_email, min(event_ts) AS start_ts, max(event_ts) AS end_ts, count(*) AS event_count
 FROM (SELECT *, count(*) FILTER (pause >= 300) OVER (PARTITION BY user_email ORDER BY event_ts)

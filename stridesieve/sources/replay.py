@@ -21,7 +21,7 @@ WAVES = 3
 
 
 def restore_feeds(lines: DataFrame) -> str:
-    """Write archived landing lines as JSON Lines files, a folder per feed, and return their root."""
+    """Write archived landing lines as JSON Lines files, a folder per feed; return their root."""
     spark = lines.sparkSession
     root = scratch_path(spark, "landing")
     lines.select("feed", "line_text").write.partitionBy("feed").text(root)

@@ -28,7 +28,7 @@ def store(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 
 
 def gathered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle rows for a partitioned write: one file for a small partition, many for a large one."""
+    """Shuffle for a partitioned write: one file for a small partition, many for a large one."""
     return rows.hint("rebalance", *columns)
 
 

@@ -33,7 +33,9 @@ class CustomerStream(StreamJob):
     def read(self) -> DataFrame:
         """Each customer's device and consent, and how many edits have arrived for them."""
         current = normalize_customers(self._table.read(), self.settings)
-        return current.select("email", "serial_number", "consent_ts", "last_update_ts", "updates_seen")
+        return current.select(
+            "email", "serial_number", "consent_ts", "last_update_ts", "updates_seen"
+        )
 
     @property
     def _table(self) -> CustomerTable:

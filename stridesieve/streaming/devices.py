@@ -19,7 +19,7 @@ from stridesieve.streaming.runtime import for_each_batch, read_arrivals
 class SilenceStream(StreamJob):
     """Raises an alert when a device has sent nothing for too long, and closes it when it returns.
 
-    Time is the latest arrival in ``<inbox>/step_trainer``, not the wall clock, so a replay gives the
+    Time is the latest arrival in ``<inbox>/step_trainer``, not the clock, so a replay gives the
     same alerts. Each device's last sign of life is in the partition ``active`` or ``silent``;
     finished silences move to a partition of the batch that ended them.
     """
@@ -34,7 +34,9 @@ class SilenceStream(StreamJob):
     def read(self) -> DataFrame:
         """One row per alert; ``resumed_ts`` is null while the device is still silent."""
         return self._table.read().where("state != 'active'").select(
-            "serial_number", instant("seen").alias("last_seen_ts"), instant("resumed").alias("resumed_ts")
+            "serial_number",
+            instant("seen").alias("last_seen_ts"),
+            instant("resumed").alias("resumed_ts"),
         )
 
     @property
@@ -50,7 +52,7 @@ class SilenceStream(StreamJob):
         signs = union_all(table.read(live).select(*signs.columns), signs)
         now = signs.select(F.max("seen")).scalar()
 
-        # No silence fits inside a span as long as the limit, so a span's first and last sign say it all.
+        # No silence fits inside a span as long as the limit, so its first and last sign suffice.
         spans = (
             signs.where("serial_number IS NOT NULL")
             .groupBy("serial_number", floor_to("seen", limit).alias("span"))
@@ -61,6 +63,7 @@ class SilenceStream(StreamJob):
             f"""CASE WHEN resumed - seen > {limit} THEN '{closed}'
                      WHEN resumed IS NULL THEN if(now - seen > {limit}, 'silent', 'active') END"""
         )
-        pauses = spans.withColumn("resumed", resumed).withColumn("now", now).withColumn("state", state)
+        pauses = spans.withColumn("resumed", resumed).withColumn("now", now)
+        pauses = pauses.withColumn("state", state)
         rows = pauses.where("state IS NOT NULL").select("serial_number", "seen", "resumed", "state")
         table.commit(batch, rows, [*live, closed])

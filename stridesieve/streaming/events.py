@@ -101,11 +101,12 @@ class CuratedStream(EventStreamJob):
 
     def read(self) -> DataFrame:
         keys = f"email string, serial_number string, event_ts timestamp, {DISTANCE} int"
-        return self.spark.read.schema(f"{keys}, {AXES_SCHEMA}").parquet(f"{self.output_dir}/curated")
+        reader = self.spark.read.schema(f"{keys}, {AXES_SCHEMA}")
+        return reader.parquet(f"{self.output_dir}/curated")
 
 
 class HourlyQualityStream(EventStreamJob):
-    """Keeps, per UTC hour of event time, the number of on-time rows that pass and fail each check."""
+    """Counts, per UTC hour of event time, the on-time rows that pass and that fail each check."""
 
     COUNTS = {
         "total_rows": "true",
@@ -175,7 +176,9 @@ class SessionStream(EventStreamJob):
         if not table.begin(batch):
             return
         count = F.sum("event_count").alias("event_count")
-        instants = instants.selectExpr("user_email", "unix_seconds(event_ts) AS epoch", "1 AS event_count")
+        instants = instants.selectExpr(
+            "user_email", "unix_seconds(event_ts) AS epoch", "1 AS event_count"
+        )
         still_open = table.read(["open"]).drop("state")
         latest_stored, latest_new = union_all(still_open, instants).agg(
             F.max("last_epoch"), F.max("epoch")

@@ -14,7 +14,7 @@ from stridesieve.streaming.runtime import wait_for
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job that follows the files arriving in ``inbox`` and keeps its results in ``output_dir``."""
+    """A job that follows the files arriving in ``inbox`` and keeps results in ``output_dir``."""
 
     spark: SparkSession
     inbox: str

@@ -15,7 +15,7 @@ from stridesieve.streaming.runtime import append_to, arriving_files
 
 
 class LandingLoad(StreamJob):
-    """Appends each file under ``<inbox>/<feed>``, typed and exactly once, to ``<output_dir>/<feed>``.
+    """Appends each file in ``<inbox>/<feed>``, typed and exactly once, to ``<output_dir>/<feed>``.
 
     Files may arrive in any order. A large one may come as a folder ``file_name=<name>`` of parts.
     """

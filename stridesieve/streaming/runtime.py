@@ -55,7 +55,7 @@ def read_census(spark: SparkSession, inbox: str, table: str) -> DataFrame:
 
 
 def is_on_time(timestamp: str) -> Column:
-    """Whether a row arrived at or after its instant and within the longest delay; null if untimed."""
+    """Whether a row arrived at or after its instant, within the longest delay; null if untimed."""
     delay = arrival_delay(timestamp)
     return (delay >= 0) & (delay < MAX_DELAY_SECONDS)
 
@@ -87,7 +87,7 @@ def append_to(stream: DataFrame, output_dir: str, name: str, every: str | None)
 def for_each_batch(
     stream: DataFrame, output_dir: str, apply: Callable[[str, DataFrame], None], every: str | None
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to ``apply``, with a name that a retry repeats."""
+    """Pass each micro-batch's new or changed rows to ``apply``, with a name that retries repeat."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -32,7 +32,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     people = [_person(rng, email, SERIALS[n % len(SERIALS)]) for n, email in enumerate(EMAILS)]
     people[0]["share_with_research_as_of_date"] = 0
     events, readings, labels = _signals(rng, people)
-    people += [_person(rng, rng.choice(EMAILS + [None]), rng.choice(SERIALS + [None])) for _ in range(9)]
+    for _ in range(9):
+        people.append(_person(rng, rng.choice(EMAILS + [None]), rng.choice(SERIALS + [None])))
     people += rng.choices(people, k=3)
     for email, serial in (("bare@x.test", None), ("mute@x.test", "MUTE")):
         people.append(_person(rng, email, serial) | {"share_with_research_as_of_date": 0})
@@ -60,11 +61,13 @@ def _moment(rng: random.Random) -> int:
 
 
 def _arrival(rng: random.Random, epoch: int) -> int:
-    return epoch + _sometimes(rng, 3, -1, 0, 3599, 3600, DAY - 1, DAY, 7 * DAY, 100 * DAY, chance=0.25)
+    odd_delays = (-1, 0, 3599, 3600, DAY - 1, DAY, 7 * DAY, 100 * DAY)
+    return epoch + _sometimes(rng, 3, *odd_delays, chance=0.25)
 
 
 def _person(rng: random.Random, email, serial) -> dict:
-    birthdays = ["1990-05-06", " 2001-02-03T04 ", "1990-02-30", "1990-05-06x", "1850-01-01", "2071-03-09"]
+    birthdays = ["1990-05-06", " 2001-02-03T04 ", "1990-02-30", "1990-05-06x"]
+    birthdays += ["1850-01-01", "2071-03-09"]
     return {
         "customer_name": rng.choice(["Ann", 'B "Bo"', None]),
         "email": email,
@@ -109,7 +112,8 @@ def _signals(rng: random.Random, people: list[dict]) -> tuple[list[dict], list[d
     wearers += [(rng.choice(EMAILS + ["PAD@x.test"]), f"LOST{n % 5}") for n in range(9)]
     for email, serial in wearers + wearers[:1] * 14:
         epoch = start = _moment(rng)
-        lead, offset = _sometimes(rng, (0, 660), (2, 660), (-5, 660), (0, 600), (0, -720), chance=0.3)
+        wrong_clocks = ((2, 660), (-5, 660), (0, 600), (0, -720))
+        lead, offset = _sometimes(rng, (0, 660), *wrong_clocks, chance=0.3)
         axes = (0.0, 0.0, 1.0)
         freezes = rng.choice([0.0, 0.0, 0.9])
         for _ in range(rng.choice([3, 60, 90])):
@@ -118,8 +122,10 @@ def _signals(rng: random.Random, people: list[dict]) -> tuple[list[dict], list[d
                 axes = tuple(rng.randint(-900, 900) / 1000 for _ in "xyz")
             for _ in range(_sometimes(rng, 1, 0, 2, 3, chance=0.15)):
                 odd = (None, NAN, 5.0, -5.0, 5.01, -0.0, 2.0, -999.0)
-                event = _event(rng, email, epoch, [_sometimes(rng, a, *odd, chance=0.03) for a in axes])
-                events.append(event | _sometimes(rng, {}, {"user_email": None}, {"event_epoch": None}))
+                sent = [_sometimes(rng, axis, *odd, chance=0.03) for axis in axes]
+                event = _event(rng, email, epoch, sent)
+                lost_key = _sometimes(rng, {}, {"user_email": None}, {"event_epoch": None})
+                events.append(event | lost_key)
             distance = int(70 + 30 * sum(a * a for a in axes) ** 0.5) + rng.randint(-4, 4)
             for _ in range(_sometimes(rng, 1, 0, 0, 2, chance=0.2)):
                 readings.append(_reading(rng, serial, epoch + lead, offset, distance))
@@ -132,8 +138,10 @@ def _signals(rng: random.Random, people: list[dict]) -> tuple[list[dict], list[d
             labels.append(interval | {"label_id": len(labels), "activity": activity})
 
     flood = BORDERS[0] + 5
-    events += [_event(rng, EMAILS[0], flood, (rng.randint(0, 9) / 10, 0.0, 1.0)) for _ in range(900)]
-    events += [_event(rng, None, flood, (0.1, 0.0, 1.0)) | {"event_epoch": None} for _ in range(300)]
+    for _ in range(900):
+        events.append(_event(rng, EMAILS[0], flood, (rng.randint(0, 9) / 10, 0.0, 1.0)))
+    for _ in range(300):
+        events.append(_event(rng, None, flood, (0.1, 0.0, 1.0)) | {"event_epoch": None})
     readings += [_reading(rng, SERIALS[0], flood, 660, 99) for _ in range(900)]
     return events, readings, labels
 
@@ -143,11 +151,15 @@ def _edits(rng: random.Random) -> list[dict]:
     for _ in range(150):
         email = _sometimes(rng, rng.choice(EMAILS + ["new@x.test", None]), EMAILS[0], chance=0.4)
         own = SERIALS[EMAILS.index(email) % len(SERIALS)] if email in EMAILS else None
-        edits.append(_person(rng, email, _sometimes(rng, own, None, rng.choice(SERIALS), chance=0.1)))
+        serial = _sometimes(rng, own, None, rng.choice(SERIALS), chance=0.1)
+        edits.append(_person(rng, email, serial))
     chain = [f"link{n}@x.test" for n in rng.sample(range(40), 40)]
-    edits += [_person(rng, email, f"C{n + step}") for n, email in enumerate(chain) for step in (0, 1)]
+    for n, email in enumerate(chain):
+        edits += [_person(rng, email, f"C{n + step}") for step in (0, 1)]
     rng.shuffle(edits)
-    return [edit | {"update_id": n - 9, "received_epoch": _moment(rng)} for n, edit in enumerate(edits)]
+    return [
+        edit | {"update_id": n - 9, "received_epoch": _moment(rng)} for n, edit in enumerate(edits)
+    ]
 
 
 def _lines(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
@@ -155,10 +167,12 @@ def _lines(rng: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
     for feed in FEEDS:
         for row in tables[feed.name]:
             fields = {field.json_name: row[field.column] for field in feed.fields}
-            spoilt = {rng.choice(feed.fields).json_name: rng.choice(["7", "NaN", 7.5, True, [1], 2**33])}
+            misfits = ["7", "NaN", 7.5, True, [1], 2**33]
+            spoilt = {rng.choice(feed.fields).json_name: rng.choice(misfits)}
             text = json.dumps(fields | _sometimes(rng, {}, spoilt, {"X": {"x": 1}}, chance=0.1))
             broken = ["", " \t", text[:-1], text + text, f"[{text}]", "null", "{}", "gateway busy"]
             name = f"{feed.name}{rng.choice(FILE_NAMES)}"
-            lines.append({"feed": feed.name, "file_name": name, "line_text": _sometimes(rng, text, *broken)})
+            text = _sometimes(rng, text, *broken)
+            lines.append({"feed": feed.name, "file_name": name, "line_text": text})
     rng.shuffle(lines)
     return [line | {"line_id": n} for n, line in enumerate(lines)]

@@ -34,7 +34,8 @@ def counted(spark, points):
 @few_examples
 @given(timelines)
 def test_looking_back_crosses_block_borders(spark, points):
-    result = look_back(frame(spark, POINTS, list(points)), ["key"], "epoch", (59, 0), n=F.count("*"))
+    rows = frame(spark, POINTS, list(points))
+    result = look_back(rows, ["key"], "epoch", (59, 0), n=F.count("*"))
     expected = [(k, t, sum((k, t - back) in points for back in range(60))) for k, t in points]
     assert rows_of(result) == sorted(expected)
 

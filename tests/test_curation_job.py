@@ -24,7 +24,8 @@ HEADLINE = {
 def input_dir(tmp_path):
     """Three tiny feeds of made-up people, with one deliberately broken line."""
     ann = {"customerName": "Ann", "email": "ann", "birthDay": "1990-05-06 00:00:00"}
-    moves = [("ann", -1, 0), ("ann", 0, 1), ("ann", 0, 1), ("ann", 1, 3), ("ann", 2, 0), ("bo", 0, 0)]
+    moves = [("ann", -1, 0), ("ann", 0, 1), ("ann", 0, 1), ("ann", 1, 3), ("ann", 2, 0)]
+    moves.append(("bo", 0, 0))
     feeds = {
         "customers": [
             ann | {"serialNumber": "S1", "shareWithResearchAsOfDate": T0},

@@ -46,9 +46,12 @@ def test_an_axis_without_finite_values_has_no_quantiles(spark):
 
 def test_monthly_sketches_estimate_the_exact_profile(spark, data_dir):
     sql = f"""{FROM_TABLES}
-        SELECT coalesce(period, 'all'), count(*), count(DISTINCT serial_number), count(DISTINCT email)
-        FROM (SELECT *, strftime(event_ts, '%Y-%m') AS period FROM curated) GROUP BY ROLLUP (period)"""
-    estimated, exact = rows_of(approx_curated_profile(spark, data_dir)), rows_of(run_sql(data_dir, sql))
+        SELECT coalesce(period, 'all'), count(*),
+               count(DISTINCT serial_number), count(DISTINCT email)
+        FROM (SELECT *, strftime(event_ts, '%Y-%m') AS period FROM curated)
+        GROUP BY ROLLUP (period)"""
+    estimated = rows_of(approx_curated_profile(spark, data_dir))
+    exact = rows_of(run_sql(data_dir, sql))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for estimate, truth in zip(estimated, exact):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)

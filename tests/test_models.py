@@ -100,7 +100,8 @@ def test_every_later_interval_with_events_is_classified(spark, data_dir):
 
 def test_classifier_is_accurate_without_seeing_later_labels(spark, medium_dir):
     labels = read_table(spark, medium_dir, "activity_labels")
-    hidden = labels.withColumn("activity", F.expr(f"if(start_epoch < {OCTOBER}, activity, 'secret')"))
+    masked = F.expr(f"if(start_epoch < {OCTOBER}, activity, 'hidden')")
+    hidden = labels.withColumn("activity", masked)
     features = activity.interval_features(hidden, read_valid_events(spark, medium_dir))
     classified = activity.classify_later_intervals(features, OCTOBER).drop("activity")
     score = activity.accuracy(classified.join(labels, "label_id")).first()

@@ -29,7 +29,7 @@ def test_curation_scans_each_sensor_table_once_with_its_filters(spark, medium_di
     assert "received_epoch" not in plan and "phone#" not in plan
 
 
-def test_validation_shuffles_events_once_even_against_many_customers(spark, no_broadcast, small_dir):
+def test_validation_shuffles_events_once_even_without_broadcast(spark, no_broadcast, small_dir):
     events = spark.range(50_000).selectExpr(
         "string(if(id % 3 = 0, 0, id % 500)) AS user_email",
         "id AS event_epoch",

@@ -76,7 +76,9 @@ def test_only_keys_that_overfill_a_piece_are_hot(facts):
 
 def test_a_flood_of_one_reading_is_matched_in_many_tasks(spark):
     flood = spark.range(ROWS, numPartitions=24).selectExpr(
-        f"'{clock(T0)}' AS sensor_reading_time", "'S1' AS serial_number", "7 AS distance_from_object"
+        f"'{clock(T0)}' AS sensor_reading_time",
+        "'S1' AS serial_number",
+        "7 AS distance_from_object",
     )
     owned = spark.range(T0, T0 + 5).selectExpr("id AS event_epoch", "'S1' AS serial_number")
     matched = match_exactly(owned, flood)

@@ -57,7 +57,8 @@ def test_duplicate_check_keeps_one_whole_row_whatever_the_order(spark):
 
 
 def test_consent_holds_from_its_own_second_on(spark):
-    sent = [("ann", 49), ("ann", 50), ("ann", 51), ("ann", None), ("Ann", 60), ("bo", 60), (None, 60)]
+    sent = [("ann", 49), ("ann", 50), ("ann", 51), ("ann", None)]
+    sent += [("Ann", 60), ("bo", 60), (None, 60)]
     people = customers(spark, record("ann", 50), record("bo", None), record(None, 0))
     checked = checks.check_consent(events(spark, *sent), people)
     assert times(checked) == [50, 51]
