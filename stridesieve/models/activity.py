@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import magnitude
 from stridesieve.functions.times import FIRST_EPOCH, LAST_EPOCH
+from stridesieve.operators.skew import lookup_join
 from stridesieve.operators.timeline import accumulate
 from stridesieve.sources.scratch import materialize
 
@@ -45,8 +46,9 @@ def interval_features(labels: DataFrame, valid: DataFrame) -> DataFrame:
         .selectExpr("*", "stack(2, start_epoch, -1, end_epoch, 1) AS (bound, sign)")
         .selectExpr(*label, "user_email", "sign", f"{second_before} AS event_epoch")
     )
-    running = accumulate(bounds, measured, "user_email", "event_epoch", F.sum)
-    totals = running.groupBy(*label).agg(
+    moment = ["user_email", "event_epoch"]
+    running = accumulate(bounds.select(*moment).distinct(), measured, *moment, F.sum)
+    totals = lookup_join(bounds, running, on=moment).groupBy(*label).agg(
         *(F.expr(f"sum(sign * {name}) AS {name}") for name in ["event_count", *MEASURES])
     )
     return totals.where("event_count > 0").selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridesieve.functions.rules import distance_in_range, magnitude
 from stridesieve.models.distance import motion
 from stridesieve.operators.alignment import MATCH_KEY, device_events, readings_by_second
+from stridesieve.operators.projection import union_all
 from stridesieve.operators.timeline import accumulate
 from stridesieve.schemas import DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
@@ -112,7 +113,8 @@ def score_devices(traits: DataFrame, suspect_from: float = 3.5) -> DataFrame:
     # A rank is a running count of the worse suspects, which needs no sort of them all in one task.
     suspects = scored.where("is_suspect")
     worse = suspects.selectExpr("is_suspect", "position + 1 AS position", "1 AS worse")
-    return accumulate(scored, worse, "is_suspect", "position", F.sum).selectExpr(
+    ranked = accumulate(suspects, worse, "is_suspect", "position", F.sum)
+    return union_all(ranked, scored.where("NOT is_suspect")).selectExpr(
         "serial_number",
         "if(is_suspect, coalesce(worse, 0) + 1, NULL) AS fault_rank",
         "fault_score",

@@ -90,7 +90,8 @@ def accumulate(
     Every other column of ``marks`` is combined with ``F.sum``, ``F.min`` or ``F.max``; the result
     is null where no mark precedes. With ``F.max`` over a struct that starts with the time this is
     an as-of join, and with ``F.sum`` a running total. No probe is ever paired with a mark, so a key
-    with many of both costs only their sum.
+    with many of both costs only their sum. The probes of one key and block are sorted in one task,
+    so they should be distinct.
     """
     values = [name for name in marks.columns if name not in (key, epoch)]
     combined = [combine(name).alias(name) for name in values]

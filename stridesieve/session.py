@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike Spark's default, this timestamp type has statistics that readers can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression doubles the time it takes to build plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Affects only how instants are printed.
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -18,7 +18,6 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving and a half-hour offset exposes any reliance on the session's.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
