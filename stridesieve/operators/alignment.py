@@ -98,7 +98,12 @@ def match_readings(
 
 def align(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Curated rows from events that have their owners attached. Unmatched events give no row."""
-    return match_readings(owned, readings, settings).select(
+    return as_curated(match_readings(owned, readings, settings))
+
+
+def as_curated(matched: DataFrame, *extra_columns: str) -> DataFrame:
+    """Matched events under the columns of the curated table."""
+    return matched.select(
         F.col("user_email").alias("email"),
         "customer_name",
         "birth_day_date",
@@ -106,6 +111,7 @@ def align(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS)
         F.timestamp_seconds("event_epoch").alias("event_ts"),
         *AXES,
         DISTANCE,
+        *extra_columns,
     )
 
 

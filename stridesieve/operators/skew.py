@@ -132,7 +132,8 @@ def hot_keys(
     if fits_broadcast(rows):
         return [None] * len(key_sets)
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
 
     sample = rows.sample(SAMPLE_FRACTION, seed=1)

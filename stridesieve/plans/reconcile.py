@@ -14,7 +14,7 @@ from stridesieve.schemas import ACCELEROMETER
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources.scratch import materialize
 from stridesieve.sources.stored_table import StoredTable
-from stridesieve.sources.tables import store
+from stridesieve.sources.tables import read_partitions, store
 
 MONTH = "month_start"
 
@@ -22,9 +22,9 @@ MONTH = "month_start"
 class ConsentedEvents:
     """Valid events under the consents last applied, partitioned by UTC month.
 
-    Each revision is numbered. It keeps the consents it applied in ``<path>/consents/<number>`` and
-    its change log in ``<path>/changes/<number>``. Both are written before the events change and
-    count only once they have, so a stopped revision is redone or finished by the next call.
+    Each revision is numbered. It keeps the consents it applied under ``<path>/consents`` and its
+    change log under ``<path>/changes``. Both are written before the events change and count only
+    once they have, so a stopped revision is redone or finished by the next call.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings = DEFAULTS):
@@ -35,8 +35,15 @@ class ConsentedEvents:
         self.table = StoredTable(spark, path, f"{ACCELEROMETER.ddl}, {MONTH} date", MONTH)
 
     def read(self) -> DataFrame:
+        """The stored events."""
         return self.table.read().drop(MONTH).withColumn("event_ts", instant("event_epoch"))
 
+    def change_log(self) -> DataFrame:
+        """The changes of all finished revisions, each with its ``revision``."""
+        schema = "user_email string, event_ts timestamp, change_type string, revision int"
+        finished = self.table.ledger.names()
+        return read_partitions(self.spark, f"{self.path}/changes", schema, "revision", finished)
+
     def reconcile(self, events: DataFrame, customers: DataFrame) -> DataFrame:
         """Bring the table in line with the consents in ``customers``, and return the change log.
 
@@ -63,7 +70,7 @@ class ConsentedEvents:
             inserted.withColumn("change_type", F.lit("inserted")),
             deleted.withColumn("change_type", F.lit("deleted")),
         ).selectExpr(*USER, "timestamp_seconds(event_epoch) AS event_ts", "change_type")
-        log = store(changes, f"{self.path}/changes/{revision}")
+        log = store(changes, f"{self.path}/changes/revision={revision}")
 
         months = self.table.partitions_of(log.withColumn(MONTH, utc_period("event_ts")))
         touched = self.table.read(months)

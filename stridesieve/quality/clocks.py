@@ -1,4 +1,4 @@
-"""Diagnosing device clocks from the phone that records beside them."""
+"""Diagnosing and correcting device clocks from the phone that records beside them."""
 
 from __future__ import annotations
 
@@ -17,21 +17,28 @@ from stridesieve.functions.times import (
 )
 from stridesieve.operators.alignment import (
     MATCH_KEY,
+    as_curated,
     device_events,
     device_links,
     least_distances,
+    match_exactly,
+    owner_records,
     readings_by_second,
 )
-from stridesieve.operators.consent import USER
-from stridesieve.operators.projection import compute_once
+from stridesieve.operators.consent import USER, by_user, recorded_consents, release
+from stridesieve.operators.projection import compute_once, keep_least
 from stridesieve.operators.skew import lookup_join
+from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
+from stridesieve.sources.scratch import materialize
 
 # UTC offsets in seconds: every half hour from -12:00 to +14:00.
 ZONE_OFFSETS = range(-12 * HOUR, 14 * HOUR + 1, 30 * MINUTE)
 CORRELATION_TIE = 1e-9
 
+LINK = ["user_email", "serial_number"]
+
 
 def pair_at_lags(events: DataFrame, readings: DataFrame, lags: range) -> DataFrame:
     """Pair each event with its device's readings whose time is one of ``lags`` seconds later.
@@ -102,7 +109,7 @@ def apply_zone_offsets(
     return compute_once(joined, "sensor_ts", sensor_ts).drop("offset_minutes")
 
 
-def clock_skews(
+def lag_agreement(
     events: DataFrame,
     customers: DataFrame,
     readings: DataFrame,
@@ -110,17 +117,16 @@ def clock_skews(
     max_lag: int = 5,
     min_pairs: int = 30,
 ) -> DataFrame:
-    """Per user and device, the lag at which phone magnitude and distance correlate best.
+    """Per user, device and ``lag``, the ``pair_count`` and ``correlation`` of the two signals.
 
-    A positive lag means that the device's clock leads. Of tied lags, the one nearest zero wins,
-    then the negative.
+    A positive lag means that the device's clock leads. A lag with too few pairs, or at which either
+    signal is constant, has no row.
     """
     motion = device_events(events, customers, settings).withColumn("magnitude", magnitude())
     distances = least_distances(readings, settings).withColumnRenamed(DISTANCE, "distance")
-    series = ["user_email", "serial_number"]
-    lags = (
+    return (
         pair_at_lags(motion, distances, range(-max_lag, max_lag + 1))
-        .groupBy(*series, "lag")
+        .groupBy(*LINK, "lag")
         .agg(
             F.expr("count(*) AS pair_count"),
             F.expr("min(magnitude) < max(magnitude) AND min(distance) < max(distance) AS varies"),
@@ -130,14 +136,47 @@ def clock_skews(
             ),
         )
         .where(f"varies AND pair_count >= {min_pairs}")
-        .withColumn("highest", F.max("correlation").over(Window.partitionBy(*series)))
-        .where(F.col("correlation") >= F.col("highest") - CORRELATION_TIE)
-    )
-    best = F.expr("min(struct(abs(lag), int(lag) AS lag_seconds, pair_count, correlation)) AS best")
-    return lags.groupBy(*series).agg(best).selectExpr(
-        "user_email AS email",
-        "serial_number",
-        "best.lag_seconds",
-        "best.pair_count",
-        "best.correlation",
+        .drop("varies")
     )
+
+
+def clock_skews(agreement: DataFrame) -> DataFrame:
+    """Per user and device, the lag at which the signals correlate best.
+
+    Of tied lags, the one nearest zero wins, then the negative. A skew ``is_confirmed`` if it also
+    lines up more instants than any other lag. Gait is periodic, so correlation alone can mistake a
+    device that is worn upside down for one whose clock is half a stride off.
+    """
+    rivals = Window.partitionBy(*LINK)
+    by_pairs = rivals.orderBy(F.desc("pair_count"))
+    leading = agreement.withColumns(
+        {
+            "highest": F.max("correlation").over(rivals),
+            "is_confirmed": F.count("*").over(by_pairs) == 1,
+        }
+    ).where(F.col("correlation") >= F.col("highest") - CORRELATION_TIE)
+    nearest_zero = [F.abs("lag").alias("size"), F.col("lag").cast("int").alias("lag_seconds")]
+    best = keep_least(leading, LINK, [*nearest_zero, "pair_count", "correlation", "is_confirmed"])
+    return best.drop("size").withColumnRenamed("user_email", "email")
+
+
+def curate_despite_skews(
+    events: DataFrame,
+    customers: DataFrame,
+    readings: DataFrame,
+    skews: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The curated table, with each event matched at the time that its device's clock then showed.
+
+    Only confirmed skews apply. ``event_ts`` stays the phone's, and ``lag_seconds`` is the shift.
+    """
+    confirmed = by_user(skews.where("is_confirmed"), "serial_number", "lag_seconds")
+    owners = lookup_join(owner_records(customers), confirmed, on=LINK, how="left")
+    owners = materialize(owners.fillna(0, ["lag_seconds"]), "owners")
+    consents = recorded_consents(customers, settings)
+    owned = release(sound_events(events, settings), consents, owners, settings=settings)
+    on_device_clock = owned.withColumn("event_epoch", F.expr("event_epoch + lag_seconds"))
+    matched = match_exactly(on_device_clock, readings, settings)
+    on_phone_clock = matched.withColumn("event_epoch", F.expr("event_epoch - lag_seconds"))
+    return as_curated(on_phone_clock, "lag_seconds")

@@ -81,7 +81,7 @@ def curated_zone_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate(events, customers, clocks.apply_zone_offsets(readings, offsets))
 
 
-DEVICE_CLOCK_SKEW_SQL = f"""{FROM_TABLES},
+_WITH_SKEWS = f"""{FROM_TABLES},
 lags AS (
     SELECT email, serial_number, shift::INT AS lag_seconds, count(*) AS pair_count,
            corr(magnitude, distance_from_object) AS correlation
@@ -90,17 +90,41 @@ lags AS (
           FROM clean_readings, range(-5, 6) AS shifts(shift)) USING (serial_number, event_ts)
     GROUP BY ALL
     HAVING count(*) >= 30 AND min(magnitude) < max(magnitude)
-       AND min(distance_from_object) < max(distance_from_object))
-SELECT * FROM (
-    FROM lags
-    QUALIFY correlation >= max(correlation) OVER (PARTITION BY email, serial_number) - 1e-9)
-QUALIFY row_number() OVER (
-    PARTITION BY email, serial_number ORDER BY abs(lag_seconds), lag_seconds) = 1"""
+       AND min(distance_from_object) < max(distance_from_object)),
+best_lags AS (
+    SELECT * FROM lags
+    QUALIFY correlation >= max(correlation) OVER (PARTITION BY email, serial_number) - 1e-9),
+skews AS (
+    SELECT * FROM best_lags
+    QUALIFY row_number() OVER (
+        PARTITION BY email, serial_number ORDER BY abs(lag_seconds), lag_seconds) = 1)"""
+
+DEVICE_CLOCK_SKEW_SQL = f"{_WITH_SKEWS} SELECT * FROM skews"
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many seconds each device's clock leads the phone's, judged by the two signals."""
-    return clocks.clock_skews(*sensor_tables(spark, data_dir))
+    skews = clocks.clock_skews(clocks.lag_agreement(*sensor_tables(spark, data_dir)))
+    return skews.drop("is_confirmed")
+
+
+CURATED_CLOCK_CORRECTED_SQL = f"""{_WITH_SKEWS},
+confirmed AS (
+    SELECT * FROM skews s ANTI JOIN lags rival
+    ON rival.email = s.email AND rival.serial_number = s.serial_number
+       AND rival.lag_seconds != s.lag_seconds AND rival.pair_count >= s.pair_count),
+shifted AS (
+    SELECT *, sensor_ts - to_seconds(coalesce(lag_seconds, 0)) AS phone_ts
+    FROM owned_readings LEFT JOIN confirmed USING (email, serial_number))
+SELECT email, customer_name, birth_day_date, serial_number, event_ts, x, y, z, distance_from_object,
+       coalesce(lag_seconds, 0) AS lag_seconds
+FROM validated JOIN shifted ON email = user_email AND phone_ts = event_ts"""
+
+
+def curated_clock_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table with clocks that are seconds off set right, so that true partners pair."""
+    tables = sensor_tables(spark, data_dir)
+    return clocks.curate_despite_skews(*tables, clocks.clock_skews(clocks.lag_agreement(*tables)))
 
 
 ORPHAN_DEVICE_MATCHING_SQL = f"""{FROM_TABLES},

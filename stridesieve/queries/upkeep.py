@@ -13,6 +13,7 @@ from stridesieve.plans import backfill
 from stridesieve.plans.customer_table import CustomerTable, count_left_out
 from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated
 from stridesieve.plans.reconcile import ConsentedEvents
+from stridesieve.quality import audits
 from stridesieve.queries.inputs import customer_tables, phone_tables, sensor_tables
 from stridesieve.queries.stages_sql import CUSTOMER_COLUMNS, FROM_TABLES
 from stridesieve.schemas import CUSTOMERS
@@ -57,6 +58,25 @@ def curated_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_records.curate_as_recorded(events, customer_history(spark, data_dir), readings)
 
 
+CURATED_CONSENT_AUDIT_SQL = f"""{FROM_TABLES}
+SELECT email, if(share_with_research_as_of_date IS NULL, 'no_consent', 'pre_consent') AS reason,
+       count(*) AS row_count, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM curated LEFT JOIN current_records USING (email)
+WHERE (share_with_research_as_of_date <= epoch(event_ts)) IS NOT TRUE
+GROUP BY ALL"""
+
+
+def curated_consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose stored curated rows are no longer covered by consent, now that edits have come in."""
+    stored = store(curate(*sensor_tables(spark, data_dir)), scratch_path(spark, "curated"))
+    return audits.uncovered_rows(stored, _current_records(spark, data_dir))
+
+
+def _current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = customer_records.all_records(*customer_tables(spark, data_dir))
+    return customer_records.winning_records(records)
+
+
 CONSENT_CHANGE_RECONCILE_SQL = f"""{FROM_TABLES},
 formerly AS (SELECT user_email, event_ts FROM valid_events),
 henceforth AS (
@@ -72,8 +92,7 @@ def consent_change_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     events, customers = phone_tables(spark, data_dir)
     stored = ConsentedEvents(spark, scratch_path(spark, "consented_events"))
     stored.reconcile(events, customers)
-    records = customer_records.all_records(*customer_tables(spark, data_dir))
-    return stored.reconcile(events, customer_records.winning_records(records))
+    return stored.reconcile(events, _current_records(spark, data_dir))
 
 
 VALIDATED_INCREMENTAL_MERGE_SQL = f"""{FROM_TABLES}
@@ -86,7 +105,7 @@ USING (user_email, event_ts)"""
 def validated_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the validated table quarter by quarter, merging late and resent events as they come."""
     events, customers = phone_tables(spark, data_dir)
-    table = IncrementalValidated(spark, scratch_path(spark, "validated"))
+    table = IncrementalValidated(spark, scratch_path(spark, "validated"), period="quarter")
     for quarter, (delivered,) in quarterly_deliveries(events):
         table.merge(quarter, delivered, customers)
     return table.read()
@@ -98,28 +117,60 @@ CURATED_INCREMENTAL_MERGE_SQL = f"{FROM_TABLES} SELECT * FROM curated"
 def curated_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the curated table quarter by quarter, matching partners from different deliveries."""
     events, customers, readings = sensor_tables(spark, data_dir)
-    table = IncrementalCurated(spark, scratch_path(spark, "curated"))
+    table = IncrementalCurated(spark, scratch_path(spark, "curated"), period="quarter")
     for quarter, (new_events, new_readings) in quarterly_deliveries(events, readings):
         table.merge(quarter, new_events, new_readings, customers)
     return table.read()
 
 
-CURATED_MONTH_BACKFILL_SQL = f"""{FROM_TABLES}
-SELECT o.email, o.customer_name, o.birth_day_date, o.serial_number, event_ts, x, y, z,
-       distance_from_object, date_trunc('month', event_ts)::DATE AS month_start
-FROM (SELECT * FROM phone_events
-      WHERE in_range AND (event_ts < '2025-10-01' OR event_ts >= '2026-01-01'
-                          OR greatest(abs(x), abs(y), abs(z)) <= 1.5)
-      QUALIFY row_number() OVER (PARTITION BY user_email, event_epoch ORDER BY x, y, z) = 1)
-JOIN people p ON p.email = user_email AND consent <= event_epoch
-JOIN owned_readings o ON o.email = user_email AND sensor_ts = event_ts"""
+def _curated_sql(passing: str) -> str:
+    return f"""
+        SELECT o.email, o.customer_name, o.birth_day_date, o.serial_number, event_ts, x, y, z,
+               distance_from_object, date_trunc('month', event_ts)::DATE AS month_start
+        FROM (SELECT * FROM phone_events WHERE in_range AND ({passing})
+              QUALIFY row_number() OVER (PARTITION BY user_email, event_epoch ORDER BY x, y, z) = 1)
+        JOIN people p ON p.email = user_email AND consent <= event_epoch
+        JOIN owned_readings o ON o.email = user_email AND sensor_ts = event_ts"""
+
+
+_TIGHTER = Settings(axis_min=-1.5, axis_max=1.5)
+_WITHIN_TIGHTER = "greatest(abs(x), abs(y), abs(z)) <= 1.5"
+
+CURATED_CHANGE_PREVIEW_SQL = f"""{FROM_TABLES},
+old_rows AS ({_curated_sql("true")}),
+new_rows AS ({_curated_sql(_WITHIN_TIGHTER)})
+SELECT month_start, count(*) FILTER (fate = 'kept') AS kept_rows,
+       count(*) FILTER (fate = 'removed') AS removed_rows,
+       count(*) FILTER (fate = 'added') AS added_rows
+FROM (SELECT *, 'kept' AS fate FROM (FROM old_rows INTERSECT ALL FROM new_rows)
+      UNION ALL SELECT *, 'removed' FROM (FROM old_rows EXCEPT ALL FROM new_rows)
+      UNION ALL SELECT *, 'added' FROM (FROM new_rows EXCEPT ALL FROM old_rows))
+GROUP BY month_start"""
+
+
+def curated_change_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = _TIGHTER
+) -> DataFrame:
+    """What limits of 1.5 g would change in each curated month, to decide on a backfill."""
+    tables = sensor_tables(spark, data_dir)
+    return audits.monthly_changes(curate(*tables), curate(*tables, settings))
+
+
+CURATED_MONTH_BACKFILL_SQL = FROM_TABLES + _curated_sql(
+    f"event_ts < '2025-10-01' OR event_ts >= '2026-01-01' OR {_WITHIN_TIGHTER}"
+)
 
 
-def curated_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def curated_month_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = date(2025, 10, 1),
+    last_month: date = date(2025, 12, 1),
+    settings: Settings = _TIGHTER,
+) -> DataFrame:
     """Store the curated table by month, then redo the last quarter of 2025 with limits of 1.5 g."""
     tables = sensor_tables(spark, data_dir)
     path = scratch_path(spark, "curated_by_month")
     backfill.store_by_month(curate(*tables), path)
-    tighter = Settings(axis_min=-1.5, axis_max=1.5)
-    backfill.backfill_months(*tables, path, date(2025, 10, 1), date(2025, 12, 1), tighter)
+    backfill.backfill_months(*tables, path, first_month, last_month, settings)
     return backfill.read_by_month(spark, path)

@@ -113,7 +113,7 @@ def test_withdrawn_events_leave_the_files_even_after_a_stop(spark, tmp_path, ste
         stored.reconcile(sent, changed)
     stored.reconcile(sent, changed)
 
-    assert rows_of(spark.read.parquet(str(tmp_path / "changes" / "1"))) == [
+    assert rows_of(stored.change_log().where("revision > 0").drop("revision")) == [
         ("ann", micros(FEBRUARY), "deleted"),
         ("bo", micros(MARCH), "deleted"),
         ("cy", micros(MARCH), "inserted"),
