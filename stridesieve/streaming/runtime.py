@@ -25,8 +25,21 @@ MAX_DELAY_SECONDS = DAY
 # watermark of that length bounds the state without ever dropping such a row.
 WATERMARK = f"{MAX_DELAY_SECONDS} seconds"
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-MIN_CLUSTER_STORES = 200
+# For the settings that the session leaves open.
+STREAM_DEFAULTS = {
+    # State lives on disk rather than on the heap, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the metrics costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No output waits for the watermark, so batches without data would only cost time.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+PARTITIONS = "spark.sql.shuffle.partitions"
+MIN_CLUSTER_PARTITIONS = 200
+
 CENSUS_FILES = 500
 
 _STARTING = threading.Lock()
@@ -117,34 +130,36 @@ def _start(
 ) -> StreamingQuery:
     """Start a query that triggers ``every`` interval, or else stops once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _stream_defaults(spark):
+    with _stream_settings(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in, for the query being started only, the settings that the session leaves open.
-
-    State lives on disk rather than on the heap, in at least one store per core, and its rows
-    aren't counted, which would double the lookups. No output waits for the watermark, so batches
-    without data would only cost time.
-    """
-    context = spark.sparkContext
-    # The number of stores is fixed for good, and a cluster may not have all its executors yet.
-    least_stores = 1 if context.master.startswith("local") else MIN_CLUSTER_STORES
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least_stores)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the stream settings while a query starts. It takes a copy of them for its lifetime."""
     with _STARTING:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in [*STREAM_DEFAULTS, PARTITIONS]}
         try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
+            for key, default in STREAM_DEFAULTS.items():
+                spark.conf.set(key, before[key] or default)
+            spark.conf.set(PARTITIONS, _state_partitions(spark))
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """How many state stores a new stream gets, for good. Each costs a commit in every batch.
+
+    One machine needs one per core. A cluster may not have all its executors yet, so there the
+    session's own setting comes first.
+    """
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    chosen = spark.conf.get(PARTITIONS, None)
+    return int(chosen or max(context.defaultParallelism, MIN_CLUSTER_PARTITIONS))
