@@ -1,4 +1,4 @@
-"""The command line: ``python -m stridesieve run|inspect|preview``."""
+"""The command line: ``python -m stridesieve run|inspect|preview|query``."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 from stridesieve.console import show
 from stridesieve.plans.curation_job import read_curated, run_curation
 from stridesieve.quality.profiles import curated_extent, first_curated_rows
+from stridesieve.queries import all_queries
 from stridesieve.schemas import CONSENT_COLUMNS, FEEDS
 from stridesieve.session import session_builder
 from stridesieve.settings import ALIGNMENT_MODES, Settings
 from stridesieve.sources.feeds import read_feed
+from stridesieve.sources.tables import store
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -22,22 +24,34 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     given = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
     try:
-        settings = Settings(**{name: value for name, value in given.items() if value is not None})
+        args.settings = Settings(**{name: v for name, v in given.items() if v is not None})
     except ValueError as error:
         parser.error(str(error))
-    spark = spark or session_builder().getOrCreate()
+    args.action(spark or session_builder().getOrCreate(), args)
 
-    if args.command == "run":
-        result = run_curation(spark, args.input_dir, args.output_dir, settings, args.run_id)
-        show("Validation summary", result.validation_summary)
-        show("Headline metrics", result.headline_metrics)
-    elif args.command == "inspect":
-        curated = read_curated(spark, args.pattern)
-        show("First rows", first_curated_rows(curated, args.rows), args.rows)
-        show("Profile", curated_extent(curated))
-    else:
-        for feed in FEEDS:
-            show(f"First rows of {feed.name}", read_feed(spark, args.input_dir, feed), args.rows)
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = run_curation(spark, args.input_dir, args.output_dir, args.settings, args.run_id)
+    show("Validation summary", result.validation_summary)
+    show("Headline metrics", result.headline_metrics)
+
+
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    curated = read_curated(spark, args.pattern)
+    show("First rows", first_curated_rows(curated, args.rows), args.rows)
+    show("Profile", curated_extent(curated))
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    for feed in FEEDS:
+        show(f"First rows of {feed.name}", read_feed(spark, args.input_dir, feed), args.rows)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result = store(result, args.output, mode="errorifexists")
+    show(args.name, result, args.rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -49,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     run = commands.add_parser("run", help="curate the JSON Lines feeds of a folder")
+    run.set_defaults(action=_run)
     run.add_argument("input_dir")
     run.add_argument("output_dir")
     run.add_argument("--run-id", help="repeat it to resume a run that stopped")
@@ -62,12 +77,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--device-zone", metavar="ZONE", help="such as +11:00 or Australia/Sydney")
 
     inspect = commands.add_parser("inspect", help="show and profile stored curated files")
+    inspect.set_defaults(action=_inspect)
     inspect.add_argument("pattern")
     inspect.add_argument("--rows", type=int, default=10)
 
     preview = commands.add_parser("preview", help="show the first rows of each feed as it loads")
+    preview.set_defaults(action=_preview)
     preview.add_argument("input_dir")
     preview.add_argument("--rows", type=int, default=3)
+
+    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    query.set_defaults(action=_query)
+    query.add_argument("name", choices=list(all_queries()), metavar="name")
+    query.add_argument("data_dir")
+    query.add_argument("--output", help="a new Parquet folder for the whole result")
+    query.add_argument("--rows", type=int, default=20)
     return parser
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import magnitude
@@ -25,11 +25,15 @@ def clipped_limits(valid: DataFrame, max_passes: int = 10, max_gathered: int = 5
     values = materialize(valid.select(*USER, magnitude().alias("magnitude")), "magnitudes")
     busy = _moments(values.groupBy(*USER)).where(F.col("kept_count") > max_gathered)
     busy = materialize(busy.withColumn("event_count", F.col("kept_count")), "busy-users")
-    flagged = lookup_join(values, busy.select(*USER, "event_count"), on=USER, how="left")
-    results = [
-        _clip_in_arrays(flagged.where("event_count IS NULL"), max_passes),
-        *_clip_by_aggregation(values, busy, max_passes),
-    ]
+    if busy.isEmpty():
+        results = [_clip_in_arrays(values, max_passes)]
+    else:
+        flagged = lookup_join(values, busy.select(*USER, "event_count"), on=USER, how="left")
+        of_busy = flagged.where("event_count IS NOT NULL").drop("event_count")
+        results = [
+            _clip_in_arrays(flagged.where("event_count IS NULL"), max_passes),
+            *_clip_by_aggregation(materialize(of_busy, "magnitudes"), busy, max_passes),
+        ]
     return union_all(*results).selectExpr(
         *USER,
         "event_count",
@@ -43,7 +47,7 @@ def _survives(value: Column, mean: Column, deviation: Column) -> Column:
     return F.abs(value - mean) <= DEVIATIONS * deviation + SLACK
 
 
-def _moments(grouped) -> DataFrame:
+def _moments(grouped: GroupedData) -> DataFrame:
     return grouped.agg(
         F.count("*").alias("kept_count"),
         F.avg("magnitude").alias("mean"),
@@ -62,17 +66,26 @@ def _clip_in_arrays(values: DataFrame, max_passes: int) -> DataFrame:
 
         return F.aggregate(kept, F.lit(0.0), lambda sum_, v: sum_ + v, with_deviation)
 
-    def clip(kept: Column, _: Column) -> Column:
-        def survivors(of: Column) -> Column:
-            return F.filter(kept, lambda v: _survives(v, of["mean"], of["deviation"]))
+    def state_of(kept: Column) -> Column:
+        return F.struct(kept.alias("kept"), describe(kept).alias("moments"))
 
-        return F.transform(F.array(describe(kept)), survivors)[0]
+    def clip(state: Column, _: Column) -> Column:
+        def survives(value: Column) -> Column:
+            return _survives(value, state["moments"]["mean"], state["moments"]["deviation"])
+
+        kept = state["kept"]
+        is_settled = survives(F.element_at(kept, 1)) & survives(F.element_at(kept, -1))
+        # Binding the survivors to a lambda's argument has Spark filter them only once.
+        clipped = F.transform(F.array(F.filter(kept, survives)), state_of)[0]
+        return F.when(is_settled, state).otherwise(clipped)
 
     gathered = values.groupBy(*USER).agg(F.sort_array(F.collect_list("magnitude")).alias("all"))
-    passes = F.array_repeat(F.lit(0), max_passes)
-    clipped = compute_once(gathered, "kept", F.aggregate(passes, F.col("all"), clip))
-    return compute_once(clipped, "moments", describe(F.col("kept"))).selectExpr(
-        *USER, "bigint(size(all)) AS event_count", "bigint(size(kept)) AS kept_count", "moments.*"
+    final = F.aggregate(F.array_repeat(F.lit(0), max_passes), state_of(F.col("all")), clip)
+    return compute_once(gathered, "final", final).selectExpr(
+        *USER,
+        "bigint(size(all)) AS event_count",
+        "bigint(size(final.kept)) AS kept_count",
+        "final.moments.*",
     )
 
 

@@ -19,16 +19,25 @@ def sample_by_verdict(verdicts: DataFrame, size: int = 100, seed: int = 0) -> Da
     columns = ACCELEROMETER.columns
     distinct = verdicts.groupBy(*columns, "verdict").count()
     identity = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, {identity}, i), 11) + 1) / pow(2, 53)"
-    waits = f"""
+
+    def next_wait(finished: str) -> str:
+        bits = f"shiftrightunsigned(xxhash64({seed}L, {identity}, {finished}), 11)"
+        return f"-ln(({bits} + 1) / pow(2, 53)) / (count - {finished})"
+
+    def quickest(rows: DataFrame) -> DataFrame:
+        # Spark applies the limit in each task before the shuffle, so few rows reach the window.
+        place = F.row_number().over(Window.partitionBy("verdict").orderBy("wait", *columns))
+        return rows.withColumn("place", place).where(F.col("place") <= size)
+
+    # Further copies can only be drawn of a row whose first copy is.
+    candidates = quickest(distinct.withColumn("wait", F.expr(next_wait("0L"))))
+    all_waits = f"""
         aggregate(
-            sequence(0, least(count, {size}) - 1),
+            sequence(1L, least(count, {size})),
             CAST(array() AS array<double>),
-            (waits, i) -> array_append(
-                waits, coalesce(try_element_at(waits, -1), 0) - ln({uniform}) / (count - i)))"""
-    # Spark applies the rank limit in each task before the shuffle, so few rows reach the window.
-    place = F.row_number().over(Window.partitionBy("verdict").orderBy("wait", *columns))
-    drawn = distinct.selectExpr("*", f"explode({waits}) AS wait").withColumn("place", place)
+            (waits, n) -> array_append(
+                waits, coalesce(try_element_at(waits, -1), 0) + {next_wait("(n - 1)")}))"""
+    drawn = quickest(candidates.withColumn("wait", F.explode(F.expr(all_waits))))
     one_row_per_verdict = distinct.groupBy("verdict").agg(F.sum("count").alias("verdict_rows"))
-    sample = drawn.where(F.col("place") <= size).join(F.broadcast(one_row_per_verdict), "verdict")
+    sample = drawn.join(F.broadcast(one_row_per_verdict), "verdict")
     return sample.select("verdict", "verdict_rows", *columns)

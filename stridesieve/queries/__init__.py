@@ -4,3 +4,34 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs t
 in a new folder under the cluster's checkpoint directory. Where SQL can state a result, a DuckDB
 statement of it stands beside the function, and the tests hold the two to the same rows.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "curation",
+    "loading",
+    "validation",
+    "monitoring",
+    "devices",
+    "upkeep",
+    "streams",
+    "analytics",
+    "models",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by its name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

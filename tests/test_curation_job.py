@@ -115,6 +115,12 @@ def test_command_line(spark, input_dir, tmp_path, capsys):
     assert clock(T0) in capsys.readouterr().out
 
 
+def test_command_line_runs_any_query(spark, small_dir, tmp_path, capsys):
+    output = str(tmp_path / "sweep")
+    main(["query", "range_limit_sweep", small_dir, "--output", output], spark)
+    assert "limit_g" in capsys.readouterr().out and spark.read.parquet(output).count() == 6
+
+
 def test_command_line_refuses_unusable_settings(spark, input_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["run", str(input_dir), str(tmp_path / "out"), "--device-zone=nowhere"], spark)

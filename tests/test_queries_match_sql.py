@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stridesieve import queries
+from stridesieve.queries import all_queries
 from tests.compare import assert_same, run_sql
 
-
-def stated_queries() -> dict[str, tuple]:
-    """Each query function that has a ``<NAME>_SQL`` constant beside it, with that statement."""
-    found = {}
-    for entry in pkgutil.iter_modules(queries.__path__):
-        members = vars(importlib.import_module(f"{queries.__name__}.{entry.name}"))
-        for constant, sql in members.items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                found[name] = members[name], sql
-    return found
-
-
-QUERIES = stated_queries()
+# Each query that has a <NAME>_SQL constant beside it, with that statement.
+QUERIES = {
+    name: (query, sql)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 # The tables of each case, and the size up to which lookups are broadcast in it.
 CASES = {
