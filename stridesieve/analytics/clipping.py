@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from stridesieve.functions.binding import let
 from stridesieve.functions.rules import magnitude
 from stridesieve.operators.consent import USER
 from stridesieve.operators.projection import compute_once, union_all
@@ -75,9 +76,7 @@ def _clip_in_arrays(values: DataFrame, max_passes: int) -> DataFrame:
 
         kept = state["kept"]
         is_settled = survives(F.element_at(kept, 1)) & survives(F.element_at(kept, -1))
-        # Binding the survivors to a lambda's argument has Spark filter them only once.
-        clipped = F.transform(F.array(F.filter(kept, survives)), state_of)[0]
-        return F.when(is_settled, state).otherwise(clipped)
+        return F.when(is_settled, state).otherwise(let(F.filter(kept, survives), state_of))
 
     gathered = values.groupBy(*USER).agg(F.sort_array(F.collect_list("magnitude")).alias("all"))
     final = F.aggregate(F.array_repeat(F.lit(0), max_passes), state_of(F.col("all")), clip)

@@ -1,22 +1,24 @@
 """Strict reading of JSON lines with Spark's own parser.
 
-``from_json`` is more lenient than the feeds allow: it ignores text after the first object, takes
-quoted ``"NaN"`` as a number and accepts bare ``Infinity``. Read as text, a quoted value also looks
-the same as an unquoted one. The strict reading therefore puts a mark at the start of every string
-in the line before parsing it. Each value then comes back as a *token*, whose first character
-tells its JSON type.
+``from_json`` is more lenient than the feeds allow. It ignores text after the first object, and it
+takes bare ``NaN`` only together with quoted ``"NaN"`` and ``Infinity``. Read as text, a quoted
+value also looks the same as an unquoted one. The strict reading therefore puts a mark at the start
+of every string in the line before parsing it. Each value then comes back as a *token*, whose first
+character tells its JSON type: ``{"x": "1", "y": 1}`` gives the tokens ``s1`` and ``1``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CORRUPT = "_corrupt"
-PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+from stridesieve.functions.binding import let
 
+DEFECT = "_defect"
+
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": DEFECT}
 _MARK = "s"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _INTEGER = r"\A-?\d++\z"
@@ -28,20 +30,51 @@ def is_blank(line: Column) -> Column:
     return ~(line.startswith("{") | line.rlike(r"[^ \t]"))
 
 
-def is_simple(line: Column) -> Column:
-    """Whether a line is free of everything that ``from_json`` is lenient about."""
+def parse_record(line: Column, types: Mapping[str, str]) -> Column:
+    """A struct of a line's top-level fields under the given Spark types, and of its ``DEFECT``.
+
+    A line that isn't one JSON object gives nulls and the defect ``malformed``. A value that its
+    type can't take is null in that field alone, with the defect ``wrong_type``.
+
+    Nearly all lines are settled by one plain ``from_json``. The strict reading is left with those
+    that it rejects, and those that go on after their first closing brace.
+    """
+
+    def from_tokens(tokens: Column) -> Column:
+        values, is_mistyped = [], F.lit(False)
+        for name, spark_type in types.items():
+            token = tokens[_MARK + name]
+            value = _typed(token, spark_type)
+            values.append(value.alias(name))
+            if spark_type != "string":
+                is_mistyped |= F.isnotnull(token) & F.isnull(value)
+        defect = F.when(F.isnull(tokens), "malformed").when(is_mistyped, "wrong_type")
+        return F.struct(*values, defect.alias(DEFECT))
+
+    def settled_or_strict(plain: Column) -> Column:
+        is_settled = F.isnotnull(plain) & F.isnull(plain[DEFECT])
+        return F.when(is_settled, plain).otherwise(let(tokens_of(line, types), from_tokens))
+
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, DEFECT: "string"}.items())
     up_to_brace = F.substring_index(line, "}", 1)
     ends_at_first_brace = F.octet_length(up_to_brace) + 1 == F.octet_length(line)
-    non_finite = line.contains("NaN") | line.contains("Infinity") | line.contains("INF")
-    return ends_at_first_brace & ~non_finite
+    finite_only = _OPTIONS | {"allowNonNumericNumbers": "false"}
+    plain = F.from_json(F.when(ends_at_first_brace, line), schema, finite_only)
+    return let(plain, settled_or_strict)
 
 
-def parse_strictly(line: Column, fields: Iterable[str] | None = None) -> Column:
-    """Parse the named top-level fields of a line, or all of them, for :func:`tokens_of`.
+def tokens_of(line: Column, fields: Iterable[str] | None = None) -> Column:
+    """The tokens of the named top-level fields, or of all, by marked name; null unless one object.
 
     The line is parsed as the first element of an array that ends in an unmarked sentinel. The
     parser reaches the sentinel as second element only if the line is exactly one value.
     """
+
+    def first_if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = F.isnull(parsed[DEFECT]) & F.isnotnull(F.get(items, 1)["end"])
+        return F.when(is_whole, F.get(items, 0))
+
     if fields is None:
         element = "map<string, string>"
     else:
@@ -50,19 +83,8 @@ def parse_strictly(line: Column, fields: Iterable[str] | None = None) -> Column:
     marked = F.regexp_replace(line, f'"({_STRING_BODY}")', f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": ""}]}'))
     candidate = F.when(line.rlike(_OPENS_OBJECT_WITHOUT_INFINITY), wrapped)
-    return F.from_json(candidate, f"items array<{element}>, {CORRUPT} string", PARSER_OPTIONS)
-
-
-def tokens_of(parsed: Column) -> Column:
-    """The tokens of a strictly parsed line by marked field name; null unless it is one object."""
-    items = parsed["items"]
-    is_object = parsed[CORRUPT].isNull() & F.get(items, 1)["end"].isNotNull()
-    return F.when(is_object, F.get(items, 0))
-
-
-def token(tokens: Column, field: str) -> Column:
-    """The token of one field; null if the field is absent or null."""
-    return tokens[_MARK + field]
+    schema = f"items array<{element}>, {DEFECT} string"
+    return let(F.from_json(candidate, schema, _OPTIONS), first_if_whole)
 
 
 def unmark(marked: Column) -> Column:
@@ -70,25 +92,25 @@ def unmark(marked: Column) -> Column:
     return F.substr(marked, F.lit(len(_MARK) + 1))
 
 
-def json_type(value: Column) -> Column:
+def json_type(token: Column) -> Column:
     """A token's type: null, string, object, array, boolean, integer or float."""
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), "string")
-        .when(value.startswith("{"), "object")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(_INTEGER), "integer")
+        F.when(token.isNull(), "null")
+        .when(token.startswith(_MARK), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.rlike(_INTEGER), "integer")
         .otherwise("float")
     )
 
 
-def typed(value: Column, spark_type: str) -> Column:
+def _typed(token: Column, spark_type: str) -> Column:
     """A token as a string, double or integer; null where that type can't take it.
 
     Text takes any value, as its JSON text. The parser returns NaN in quotes but without the mark.
     """
     if spark_type == "string":
-        json_text = F.regexp_replace(value, f'("){_MARK}({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
-        return F.when(value.startswith(_MARK), unmark(value)).otherwise(json_text)
-    return F.btrim(value, F.lit('"')).try_cast(spark_type)
+        json_text = F.regexp_replace(token, f'("){_MARK}({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
+        return F.when(token.startswith(_MARK), unmark(token)).otherwise(json_text)
+    return F.btrim(token, F.lit('"')).try_cast(spark_type)

@@ -29,10 +29,9 @@ def field_census(lines: DataFrame) -> DataFrame:
 
     If a line names a field twice, its last value counts.
     """
-    parsed = compute_once(lines, "parsed", json_lines.parse_strictly(F.col("line_text")))
-    tokens = json_lines.tokens_of(F.col("parsed"))
+    parsed = compute_once(lines, "tokens", json_lines.tokens_of(F.col("line_text")))
     last_first = parsed.withColumns(
-        {"names": F.reverse(F.map_keys(tokens)), "values": F.reverse(F.map_values(tokens))}
+        {"names": F.reverse(F.map_keys("tokens")), "values": F.reverse(F.map_values("tokens"))}
     )
     fields = last_first.selectExpr("*", "explode(array_distinct(names)) AS name").withColumn(
         "value", F.expr("values[array_position(names, name) - 1]")
@@ -55,10 +54,9 @@ def file_audit(lines: DataFrame) -> DataFrame:
     compared by their SHA-256, which keeps long lines out of the shuffle.
     """
     line = F.col("line_text")
-    parsed = compute_once(lines, "parsed", json_lines.parse_strictly(line, fields=[]))
-    is_object = json_lines.tokens_of(F.col("parsed")).isNotNull()
+    is_object = F.isnull(json_lines.parse_record(line, {})[json_lines.DEFECT])
     digest = F.when(is_object, F.unhex(F.sha2(line, 256))).alias("digest")
-    texts = parsed.groupBy("feed", "file_name", digest).agg(
+    texts = lines.groupBy("feed", "file_name", digest).agg(
         F.count("*").alias("lines"),
         F.count_if(json_lines.is_blank(line)).alias("blank"),
         F.min("line_id").alias("first_line_id"),

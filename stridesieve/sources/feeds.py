@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,42 +30,15 @@ def read_json_lines(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's columns and a ``defect`` to each non-blank ``line_text``, batch or stream.
 
-    A line that isn't one JSON object loads as nulls and has the defect ``malformed``. A value that
-    its column can't take is null in that column alone, with the defect ``wrong_type``. After these
-    comes ``missing_required``; a sound line has a null defect.
-
-    Nearly all lines are settled by one pass of ``from_json``. Only the doubtful ones are parsed a
-    second time, strictly.
+    The defect is the first of ``malformed``, ``wrong_type`` and ``missing_required`` that applies,
+    and null for a sound line. See :func:`~stridesieve.functions.json_lines.parse_record`.
     """
-    line, quick, settled = F.col("line_text"), F.col("_quick"), F.col("_settled")
-    wire_schema = ", ".join(f"`{field.json_name}` {field.type}" for field in feed.fields)
-    quick_parse = F.from_json(
-        F.when(json_lines.is_simple(line), line),
-        f"{wire_schema}, {json_lines.CORRUPT} string",
-        json_lines.PARSER_OPTIONS,
-    )
-    strict_parse = json_lines.parse_strictly(
-        F.when(~settled, line), [field.json_name for field in feed.fields]
-    )
-    parsed = (
-        lines.where(~json_lines.is_blank(line))
-        .withColumn("_quick", quick_parse)
-        .withColumn("_settled", quick.isNotNull() & quick[json_lines.CORRUPT].isNull())
-        .transform(compute_once, "_strict", strict_parse)
-        .withColumn("_tokens", json_lines.tokens_of(F.col("_strict")))
-    )
-
-    tokens = F.col("_tokens")
-    values, mistyped = {}, []
-    for field in feed.fields:
-        token = json_lines.token(tokens, field.json_name)
-        strict = json_lines.typed(token, field.type)
-        values[field.column] = F.when(settled, quick[field.json_name]).otherwise(strict)
-        if field.type != "string":
-            mistyped.append(F.isnotnull(token) & F.isnull(field.column))
-    defect = (
-        F.when(~settled & tokens.isNull(), "malformed")
-        .when(reduce(or_, mistyped, F.lit(False)), "wrong_type")
-        .when(any_null(feed.required_columns), "missing_required")
+    line = F.col("line_text")
+    record = json_lines.parse_record(line, {field.json_name: field.type for field in feed.fields})
+    parsed = compute_once(lines.where(~json_lines.is_blank(line)), "_record", record).selectExpr(
+        *lines.columns,
+        *(f"_record.`{field.json_name}` AS {field.column}" for field in feed.fields),
+        f"_record.{json_lines.DEFECT} AS defect",
     )
-    return parsed.withColumns(values).select(*lines.columns, *feed.columns, defect.alias("defect"))
+    incomplete = F.when(any_null(feed.required_columns), "missing_required")
+    return parsed.withColumn("defect", F.coalesce("defect", incomplete))

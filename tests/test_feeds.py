@@ -1,6 +1,8 @@
 """Loading JSON Lines. The corrupted lines here are made up for the tests."""
 
 import gzip
+import json
+import random
 
 import pytest
 
@@ -67,6 +69,36 @@ def test_blank_lines_give_no_row(loaded):
     assert set(loaded) == set(EVENT_LINES)
 
 
+def loaded_by_python(line):
+    """The time, x and defect of a line according to the standard library's parser."""
+    try:
+        fields = json.loads(line, parse_constant={"NaN": NAN}.__getitem__)
+        user, time, x, y, z = map(fields.get, ["user", "timestamp", *"xyz"])
+    except (ValueError, KeyError, AttributeError):
+        return None, None, "malformed"
+    epoch = time if type(time) is int and -(2**63) <= time < 2**63 else None
+    axes = [float(axis) if type(axis) in (int, float) else None for axis in (x, y, z)]
+    if [epoch, *axes].count(None) > [time, x, y, z].count(None):
+        return epoch, axes[0], "wrong_type"
+    return epoch, axes[0], "missing_required" if None in (user, epoch) else None
+
+
+def test_randomly_damaged_lines_load_as_python_reads_them(spark):
+    rng = random.Random(1)
+    intact = [SOUND, '{"user":"a\\n","timestamp":17,"x":-1.5e1,"y":NaN,"k":{"z":[true,null]}}']
+    splinters = ["", *'{}[]",:\\ \t-+.e019/', "NaN", "Infinity", "null", '"x":', "é"]
+
+    def damaged(line):
+        start = rng.randrange(len(line) + 1)
+        return line[:start] + rng.choice(splinters) + line[start + rng.choice([0, 1, 1, 3]) :]
+
+    lines = [damaged(rng.choice(intact)) for _ in range(6000)]
+    lines += map(damaged, lines[:])
+    rows = parse_lines(landed(spark, *lines), ACCELEROMETER).collect()
+    loaded = {row.line_text: repr((row.event_epoch, row.x, row.defect)) for row in rows}
+    assert loaded == {line: repr(loaded_by_python(line)) for line in lines}
+
+
 def test_very_long_lines_are_read_whole(spark):
     name = 'long \\" name' * 50_000
     line = f'{{"user": "{name}", "more": {{}}, "timestamp": 7}}'
