@@ -93,6 +93,7 @@ class DistanceModel:
 
     @classmethod
     def fit(cls, points: DataFrame, settings: Settings = DEFAULTS) -> DistanceModel:
+        """Learn every device's line in one aggregation."""
         devices = points.groupBy("serial_number").agg(
             F.count("*").alias("n"),
             F.avg(motion()).alias("mean_motion"),

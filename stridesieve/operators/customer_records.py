@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridesieve.functions.rules import is_consented
 from stridesieve.functions.times import FIRST_EPOCH, in_calendar, instant
 from stridesieve.operators.alignment import match_exactly
+from stridesieve.operators.consent import USER
 from stridesieve.operators.projection import keep_least, union_all
 from stridesieve.operators.skew import lookup_join
 from stridesieve.operators.timeline import accumulate, block_of
@@ -131,8 +132,8 @@ def release_as_received(
 ) -> DataFrame:
     """Events that the winning record known on their arrival consents to, with its device.
 
-    Records without an arrival time are known from the start. The winner is worked out once per user
-    and second of arrival, however many events share it.
+    Records without an arrival time are known from the start. The winner is worked out only for
+    users who have events, and once per second of arrival, however many events share it.
     """
     key = ["user_email", "received_epoch"]
     known = records.select(
@@ -141,6 +142,7 @@ def release_as_received(
         F.struct(*precedence()).alias("record"),
     )
     arrivals = events.select(*key).dropna().distinct()
+    known = lookup_join(known, events.select(*USER).distinct(), on=USER)
     decisions = accumulate(arrivals, known, *key, F.min).selectExpr(
         *key, "record.serial_number", f"record.{settings.consent_column} AS consent_epoch"
     )

@@ -36,6 +36,7 @@ class Copies:
     counts: Sequence[str] = ()
 
     def merged(self) -> DataFrame:
+        """One row per key. Null keys are equal."""
         sums = [F.sum(name).alias(name) for name in self.counts]
         if self.order:
             return keep_least(self.rows, self.keys, self.order, *sums)

@@ -83,7 +83,7 @@ def summarize_validation(
 def store_validated(
     events: DataFrame, customers: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> Checked:
-    """Write the validated table and count its losses, with one scan and one shuffle for both.
+    """Write the validated table and count its losses in the same pass.
 
     The counts are observed in the stage that writes. Spark takes each task of a job's last stage
     into account once only, so they stay exact when tasks run again.
@@ -97,6 +97,7 @@ def store_validated(
 
 
 def _outcomes(events: DataFrame, customers: DataFrame, settings: Settings) -> DataFrame:
+    """Pairings in which an event's ``copies`` count once, and ``pairings`` only if it is sound."""
     paired = pair_with_records(tally_events(events, settings), customers, settings)
     return paired.withColumns(
         {

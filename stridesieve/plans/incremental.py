@@ -50,6 +50,7 @@ class IncrementalValidated:
         self.period = period
 
     def read(self) -> DataFrame:
+        """The valid events of all deliveries so far."""
         return self.table.read().drop(PERIOD)
 
     def merged_deliveries(self) -> list[str]:
@@ -97,6 +98,7 @@ class IncrementalCurated:
         self.ledger = Ledger(spark, f"{path}/applied")
 
     def read(self) -> DataFrame:
+        """The curated rows of all deliveries so far."""
         return self._read("curated", CURATED_SCHEMA).drop(PERIOD)
 
     def merge(

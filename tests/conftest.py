@@ -14,7 +14,7 @@ from tests.frames import configured
 def spark():
     session = (
         session_builder("tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.showConsoleProgress", "false")

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from stridesieve import Settings
 from stridesieve.operators import checks, validation
@@ -131,6 +132,25 @@ def test_table_summary_and_verdicts_agree(spark, awkward_dir, tmp_path, settings
     }
 
 
+def test_losses_stay_exact_when_the_writing_tasks_run_again(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise RuntimeError("lost on purpose")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    monkeypatch.setattr(validation, "normalize_events", flaky)
+    tables = phone_tables(spark, small_dir)
+    stored = validation.store_validated(*tables, str(tmp_path / "validated"))
+    assert (tmp_path / "failed").exists()
+    assert_same(stored.report, validation.summarize_validation(*tables))
+
+
 def test_no_events_give_a_summary_of_zeros(spark, empty_dir, tmp_path):
     for tables in (phone_tables(spark, empty_dir), (events(spark), customers(spark))):
         summary = metrics(validation.store_validated(*tables, str(tmp_path)).report)
