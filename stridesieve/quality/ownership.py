@@ -53,10 +53,10 @@ def suggest_owners(
 ) -> DataFrame:
     """For each device that no customer names, the user who shares the most instants with it.
 
-    Pairing every such device with every user at each instant would be quadratic. So each device
-    first gets a *favourite*, at one candidate per instant. Whoever is to beat the favourite can
-    miss only a few of the device's instants, and must therefore show up at one of its quietest.
-    Only those are searched for challengers. The result is exact; ties go to the least email.
+    Pairing every such device with every user at a crowded instant would be quadratic. So each
+    device first gets a *favourite*, at one candidate per instant. Whoever is to beat the favourite
+    can't do so on the most crowded instants alone, and only the quieter ones are searched for
+    challengers. The result is exact; ties go to the least email.
     """
     known = customers.select(*DEVICE, F.lit(True).alias("known")).distinct()
     orphans = lookup_join(readings, known, on=DEVICE, how="left").where("known IS NULL")
@@ -109,7 +109,9 @@ def _challengers(
     """Shared instants of every user who can reach a device's ``target``.
 
     A device's instants are ranked in a few thousand tiers at most, by crowd size. The most crowded
-    tiers are left out of the search, as long as together they hold fewer instants than the target.
+    tiers are left out of the search, as long as together they hold at most half the target. A
+    challenger then has at least as many hits as there are instants left to check, so checking
+    never costs more than the search did.
     """
     tier = f"floor(log2(crowd)) * {SHARDS_PER_TIER} + pmod(hash(event_epoch), {SHARDS_PER_TIER})"
     targeted = lookup_join(attended, targets, on=DEVICE, census=census)
@@ -118,11 +120,11 @@ def _challengers(
     cuts = (
         tiered.groupBy(*DEVICE, "target", "tier")
         .count()
-        .withColumn("as_crowded", F.sum("count").over(from_the_top))
+        .withColumn("is_searched", 2 * F.sum("count").over(from_the_top) > F.col("target"))
         .groupBy(*DEVICE)
         .agg(
-            F.expr("max(tier) FILTER (WHERE as_crowded >= target) AS last_searched"),
-            F.expr("sum(if(as_crowded < target, count, 0)) AS left_out"),
+            F.expr("max(tier) FILTER (WHERE is_searched) AS last_searched"),
+            F.expr("sum(if(is_searched, 0, count)) AS left_out"),
         )
     )
     split = materialize(lookup_join(tiered, cuts, on=DEVICE, census=census), "search-plan")

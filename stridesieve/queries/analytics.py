@@ -144,4 +144,6 @@ FROM banded GROUP BY ROLLUP (band, period) HAVING count(*) > 0"""
 
 def age_band_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research cohort by age band and month, with subtotals."""
-    return cohort.activity_by_age(curate(*sensor_tables(spark, data_dir)))
+    events, customers, readings = sensor_tables(spark, data_dir)
+    # Only distinct rows count, so copies of a customer needn't multiply them first.
+    return cohort.activity_by_age(curate(events, customers.distinct(), readings))
