@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from stridesieve.sources.feeds import read_feed
 from stridesieve.sources.scratch import materialize
 from stridesieve.sources.tables import store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CurationResult:
@@ -92,6 +95,7 @@ class CurationJob:
             if not resuming:
                 write(path)
                 folders.write_note(self.spark, f"{path}/_run", self._signature)
+            log.info("%s %s", "kept" if resuming else "wrote", path)
             yield name
 
     def read(self, name: str) -> DataFrame:
@@ -119,10 +123,9 @@ def _parsed_once(feed: DataFrame) -> DataFrame:
 
 def store_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write curated rows by device and time, in any Spark save mode, and read the files back."""
-    in_storage_order(curated).write.mode(mode).parquet(path)
-    return read_curated(curated.sparkSession, f"{path}/*.parquet")
+    return store(in_storage_order(curated), path, mode)
 
 
 def read_curated(spark: SparkSession, pattern: str) -> DataFrame:
     """The curated rows in the Parquet files or folders that match a path pattern."""
-    return spark.read.schema(OUTPUT_SCHEMAS["curated"]).parquet(pattern)
+    return spark.read.schema(OUTPUT_SCHEMAS["curated"]).parquet(*folders.inputs(spark, pattern))

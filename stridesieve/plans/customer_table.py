@@ -16,17 +16,20 @@ SCHEMA = f"{CUSTOMERS.ddl}, update_id bigint, updates_seen bigint, bucket int"
 class CustomerTable:
     """One winning record per email, in ``buckets`` partitions by hash of the email.
 
-    A merge rewrites only the buckets that it touches. The number of buckets must stay the same for
-    the life of a table.
+    A merge rewrites the buckets that it touches, and even a few edits touch them all. Frequent
+    small changes can therefore wait in one of ``pending_slots`` extra partitions, numbered from -1
+    down, until the next merge. Both numbers must stay the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8, pending_slots: int = 0):
         self.table = StoredTable(spark, path, SCHEMA, "bucket", sort_by=["email"])
         self.buckets = buckets
+        self.pending = range(-1, -1 - pending_slots, -1)
 
     def read(self) -> DataFrame:
         """The customer columns, the winning ``update_id`` and the number of ``updates_seen``."""
-        return self.table.read().drop("bucket")
+        stored = self.table.read().drop("bucket")
+        return _winners(stored).select(*stored.columns) if self.pending else stored
 
     def merge(self, change: str, records: DataFrame) -> None:
         """Update known emails and insert new ones, from exported records or from edits.
@@ -36,19 +39,28 @@ class CustomerTable:
         """
         if not self.table.begin(change):
             return
-        incoming = records.where("email IS NOT NULL").withColumns(
-            {
-                "bucket": F.pmod(F.xxhash64("email"), self.buckets).cast("int"),
-                "updates_seen": F.lit(int("update_id" in records.columns)),
-            }
-        )
-        buckets = self.table.partitions_of(incoming)
-        merged = winning_records(
-            union_all(self.table.read(buckets), incoming),
-            F.sum("updates_seen").alias("updates_seen"),
-            F.max("bucket").alias("bucket"),
-        )
-        self.table.commit(change, merged, buckets)
+        bucket = F.pmod(F.xxhash64("email"), self.buckets).cast("int")
+        incoming = union_all(_counted(records), self.table.read(self.pending))
+        touched = self.table.partitions_of(incoming.withColumn("bucket", bucket))
+        merged = _winners(union_all(self.table.read(touched), incoming))
+        self.table.commit(change, merged.withColumn("bucket", bucket), [*touched, *self.pending])
+
+    def hold(self, change: str, records: DataFrame, slot: int) -> None:
+        """Like :meth:`merge` to a reader, but writing only to the given pending slot."""
+        if not self.table.begin(change):
+            return
+        partition = self.pending[slot]
+        held = _winners(union_all(self.table.read([partition]), _counted(records)))
+        self.table.commit(change, held.withColumn("bucket", F.lit(partition)), [partition])
+
+
+def _counted(records: DataFrame) -> DataFrame:
+    are_edits = "update_id" in records.columns
+    return records.where("email IS NOT NULL").withColumn("updates_seen", F.lit(int(are_edits)))
+
+
+def _winners(records: DataFrame) -> DataFrame:
+    return winning_records(records, F.sum("updates_seen").alias("updates_seen"))
 
 
 def count_left_out(*tables: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from stridesieve.console import show
 from stridesieve.operators import alignment
 from stridesieve.operators.normalize import normalize_events
 from stridesieve.operators.validation import validated_events
-from stridesieve.plans.curation_job import CurationJob, run_curation, store_curated
+from stridesieve.plans.curation_job import CurationJob, read_curated, run_curation, store_curated
 from stridesieve.plans.exports import export_by_purpose, export_masked
 from stridesieve.quality import profiles
 from stridesieve.queries.inputs import phone_tables, sensor_tables
@@ -136,6 +136,13 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.headline(*map(profiles.row_count, (customers, events, validated, curated)))
 
 
+def _curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated table, and open its files by a path pattern as any other reader would."""
+    path = scratch_path(spark, "curated")
+    curated_dataset(spark, data_dir, path=path)
+    return read_curated(spark, f"{path}/*.parquet")
+
+
 CURATED_PROFILE_SQL = f"""{FROM_TABLES}
 SELECT count(*) AS row_count, min(event_ts) AS min_ts, max(event_ts) AS max_ts,
        count(DISTINCT serial_number) AS devices
@@ -144,7 +151,7 @@ FROM curated"""
 
 def curated_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, time span and number of devices of the stored curated files."""
-    return profiles.curated_extent(curated_dataset(spark, data_dir))
+    return profiles.curated_extent(_curated_files(spark, data_dir))
 
 
 CURATED_PREVIEW_SQL = f"""{FROM_TABLES}
@@ -156,7 +163,7 @@ LIMIT 10"""
 
 def curated_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the stored curated files."""
-    return profiles.first_curated_rows(curated_dataset(spark, data_dir), limit=10)
+    return profiles.first_curated_rows(_curated_files(spark, data_dir), limit=10)
 
 
 def approx_curated_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from stridesieve.functions import json_lines
 from stridesieve.functions.rules import any_null
 from stridesieve.operators.projection import compute_once
 from stridesieve.schemas import Feed
+from stridesieve.sources import folders
 
 
 def read_feed(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
@@ -23,8 +24,8 @@ def read_feed(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """One typed row per non-blank line of the files at a path or pattern; no line fails."""
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
-    return parse_lines(lines, feed).select(*feed.columns)
+    lines = spark.read.text(folders.inputs(spark, path), recursiveFileLookup=True)
+    return parse_lines(lines.toDF("line_text"), feed).select(*feed.columns)
 
 
 def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
 
 
+def inputs(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, at least one, escaped for a Spark reader.
+
+    Given the pattern itself, a reader works but logs a misleading ``FileNotFoundException``.
+    """
+    paths = matching(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"nothing matches {pattern}")
+    return [re.sub(r"[{}\[\]*?\\]", r"\\\g<0>", path) for path in paths]
+
+
 def any_file(spark: SparkSession, folder: str) -> str | None:
     """The path of some file directly in an existing folder, if it holds one."""
     file_system, location = _locate(spark, folder)

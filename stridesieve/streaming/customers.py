@@ -21,14 +21,18 @@ from stridesieve.streaming.runtime import for_each_batch, read_arrivals
 
 @dataclass(frozen=True)
 class CustomerStream(StreamJob):
-    """Keeps each customer's current record, starting from ``customers``."""
+    """Keeps each customer's current record, starting from ``customers``.
+
+    Edits show at once, but only one batch in ``merge_every`` rewrites the table's buckets.
+    """
 
     customers: DataFrame
+    merge_every: int = 100
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         self._table.merge("starting-state", self.customers)
         edits = read_arrivals(self.spark, self.inbox, "customer_updates")
-        return [for_each_batch(edits, self.output_dir, self._table.merge, every)]
+        return [for_each_batch(edits, self.output_dir, self._apply, every)]
 
     def read(self) -> DataFrame:
         """Each customer's device and consent, and how many edits have arrived for them."""
@@ -39,7 +43,14 @@ class CustomerStream(StreamJob):
 
     @property
     def _table(self) -> CustomerTable:
-        return CustomerTable(self.spark, f"{self.output_dir}/customers")
+        path = f"{self.output_dir}/customers"
+        return CustomerTable(self.spark, path, pending_slots=self.merge_every - 1)
+
+    def _apply(self, batch: str, edits: DataFrame) -> None:
+        if since_merge := int(batch) % self.merge_every:
+            self._table.hold(batch, edits, slot=since_merge - 1)
+        else:
+            self._table.merge(batch, edits)
 
 
 @dataclass(frozen=True)

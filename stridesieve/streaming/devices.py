@@ -21,7 +21,8 @@ class SilenceStream(StreamJob):
 
     Time is the latest arrival in ``<inbox>/step_trainer``, not the clock, so a replay gives the
     same alerts. Each device's last sign of life is in the partition ``active`` or ``silent``;
-    finished silences move to a partition of the batch that ended them.
+    finished silences move to a partition of the batch that ended them. A batch rewrites one row per
+    device, so a trigger of an hour or a day suits it.
     """
 
     max_silence_seconds: int = 30 * DAY

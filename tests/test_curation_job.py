@@ -79,7 +79,7 @@ def test_a_restart_keeps_finished_tables_and_ends_like_a_clean_run(
 
 def test_a_missing_feed_fails_before_anything_is_written(spark, tmp_path):
     (tmp_path / "customers.json").write_text("{}")
-    with pytest.raises(AnalysisException, match="accelerometer"):
+    with pytest.raises(FileNotFoundError, match="accelerometer"):
         run_curation(spark, str(tmp_path), str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

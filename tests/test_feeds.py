@@ -111,7 +111,7 @@ def test_a_feed_is_all_files_named_after_it(spark, tmp_path):
         return f'{{"distanceFromObject": {distance}}}\n'.encode()
 
     (tmp_path / "step_trainer.json").write_bytes(line(1) + line(2**31))
-    (tmp_path / "step_trainer-2025.json.gz").write_bytes(gzip.compress(line(2)))
+    (tmp_path / "step_trainer-[2025] {a}.json.gz").write_bytes(gzip.compress(line(2)))
     for distance, folder in ((3, "step_trainer/day=1"), (4, "step_trainer_parsed")):
         (tmp_path / folder).mkdir(parents=True)
         (tmp_path / folder / "part").write_bytes(line(distance))

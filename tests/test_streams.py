@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, and wherever they stop."""
 
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,7 +21,16 @@ from stridesieve.streaming.events import (
 )
 from stridesieve.streaming.landing import LandingLoad
 from tests.compare import rows_of, run_sql
-from tests.frames import T0, arrow_table, clock, customers, micros, record, stopping_at
+from tests.frames import (
+    T0,
+    arrow_table,
+    clock,
+    customers,
+    micros,
+    parquet_files,
+    record,
+    stopping_at,
+)
 
 DAY = 86_400
 
@@ -146,15 +156,24 @@ def test_a_delayed_event_bridges_two_sessions(inbox):
     ]
 
 
-def test_a_late_edit_is_counted_once_and_overwrites_nothing(inbox):
-    job = inbox.job(CustomerStream, record("ann", 1))
+def test_a_late_edit_is_counted_once_and_overwrites_nothing(spark, inbox):
+    job = replace(inbox.job(CustomerStream, record("ann", 1)), merge_every=2)
+    table = inbox.output_dir / "customers" / "data"
     inbox.deliver("customer_updates", edit(1, consent=None, edited=20, received=0))
     job.catch_up()
+    merged_files = parquet_files(table)
+
     inbox.deliver("customer_updates", edit(2, consent=5, edited=10, received=1))
     with stopping_at(Ledger, "add"):
         job.catch_up()
     job.catch_up()
     assert rows_of(job.read()) == [("ann", "S1", None, micros(20), 2)]
+    assert merged_files.items() < parquet_files(table).items()
+
+    inbox.deliver("customer_updates", edit(3, consent=7, edited=30, received=2) | {"email": "bo"})
+    job.catch_up()
+    assert rows_of(job.read().select("email", "updates_seen")) == [("ann", 2), ("bo", 1)]
+    assert spark.read.parquet(str(table)).count() == 2
 
 
 def test_a_withdrawal_stops_the_flow_from_the_second_it_arrives(inbox):
