@@ -8,15 +8,20 @@ rows go: results are always those of the plain operation.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.operators.projection import keep_least
 
 SAMPLE_FRACTION = 0.01
+MANY_FILES = 2_000
+ONE_FILE_IN = 20
+
 MIN_SAMPLED_PER_PIECE = 2
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 100_000
@@ -137,9 +142,7 @@ def hot_keys(
     partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     all_pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
 
-    sample = rows.sample(SAMPLE_FRACTION, seed=1)
-    if derive_keys:
-        sample = derive_keys(sample)
+    sample = derive_keys(sample_of(rows)) if derive_keys else sample_of(rows)
     hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
     counts = sample.select(hashes.alias("set", "_key_hash")).groupBy("set", "_key_hash").count()
     sampled = counts.select(F.sum("count") / len(key_sets)).scalar()
@@ -151,6 +154,17 @@ def hot_keys(
     return [spark.createDataFrame(table) if table.num_rows else None for table in per_set]
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """About ``SAMPLE_FRACTION`` of the rows. Of a table of many files, most aren't even opened."""
+    if len(rows._jdf.inputFiles()) >= MANY_FILES:
+        # Rows that were grouped or united since their scan no longer know their file.
+        with suppress(AnalysisException):
+            file = rows.metadataColumn("_metadata")["file_path"]
+            is_chosen = F.pmod(F.xxhash64(file), ONE_FILE_IN) == 0
+            return rows.where(is_chosen).sample(SAMPLE_FRACTION * ONE_FILE_IN, seed=1)
+    return rows.sample(SAMPLE_FRACTION, seed=1)
+
+
 def _merge_and_join(
     copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str], how: str
 ) -> DataFrame:

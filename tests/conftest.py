@@ -46,6 +46,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_SCHEMAS, []))
 
 
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Ordinary, awkward and empty tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Take the paths meant for lookups that are too large to broadcast."""

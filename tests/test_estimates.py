@@ -16,11 +16,6 @@ from tests.compare import rows_of, run_sql
 from tests.frames import NAN, events
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def tallied(rows):
     """How often each row occurs, with NaN equal to NaN."""
     return Counter(tuple("NaN" if value != value else value for value in row) for row in rows)

@@ -2,6 +2,7 @@
 
 import hmac
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,17 +35,24 @@ def test_ids_are_distinct_keyed_and_never_show_the_original(spark):
         pseudonym(F.col("text"), "subject", "")
 
 
-def test_the_masked_export_is_the_curated_table_without_identities(spark, small_dir, tmp_path):
-    export_masked(*sensor_tables(spark, small_dir), str(tmp_path), secret="one")
+def expected_id(kind, original):
+    digest = signature(f"{kind}:{original}", "one")[:32]
+    if original and original.lower() in digest:
+        return "".join(chr(ord("g") + int(digit, 16)) for digit in digest)
+    return digest
+
+
+def test_the_masked_export_is_the_curated_table_without_identities(spark, data_dir, tmp_path):
+    export_masked(*sensor_tables(spark, data_dir), str(tmp_path), secret="one")
     expected = run_sql(
-        small_dir,
+        data_dir,
         f"""SELECT email, serial_number, year(birth_day_date)::INT AS birth_year, event_ts, x, y, z,
                    distance_from_object
             FROM ({CURATED_DATASET_SQL})""",
     )
     for position, kind in enumerate(["subject", "device"]):
-        ids = [signature(f"{kind}:{text}", "one")[:32] for text in expected[position].to_pylist()]
-        expected = expected.set_column(position, f"{kind}_id", [ids])
+        ids = [expected_id(kind, original) for original in expected[position].to_pylist()]
+        expected = expected.set_column(position, f"{kind}_id", pa.array(ids, pa.string()))
     assert_same(spark.read.parquet(str(tmp_path)), expected)
 
 

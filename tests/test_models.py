@@ -18,11 +18,6 @@ from tests.frames import T0, customers, events, readings, record
 OCTOBER = 1_759_276_800
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def test_regression_equals_least_squares_over_all_points(spark, data_dir):
     sql = f"""{FROM_TABLES}
         SELECT 1 AS one, x, y, z, magnitude,
