@@ -202,12 +202,14 @@ def _join_all(
 def _join_pieces(
     dealt: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:
+    # Equal numbers of different types have different hashes.
+    keys = [F.col(key).try_cast(dealt.schema[key].dataType) for key in on]
     pieces = F.expr("explode(sequence(0L, _pieces - 1)) AS _piece")
-    repeated = (_with_pieces(rows, on, hot).select(*rows.columns, pieces) for rows in lookups)
+    repeated = (_with_pieces(rows, keys, hot).select(*rows.columns, pieces) for rows in lookups)
     return _join_all(dealt, repeated, [*on, "_piece"], how).drop("_piece")
 
 
-def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def _with_pieces(rows: DataFrame, keys: Sequence[Column | str], hot: DataFrame) -> DataFrame:
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     return hashed.join(F.broadcast(hot), "_key_hash", "left").fillna(1, ["_pieces"])
 

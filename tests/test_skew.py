@@ -62,6 +62,11 @@ def test_copies_are_merged_in_the_shuffle_of_the_join(facts, lookup, how):
     assert largest_share(joined) < 0.2
 
 
+def test_keys_of_different_widths_still_meet(facts, lookup):
+    narrow = lookup.withColumn("key", F.col("key").cast("int"))
+    assert_same(lookup_join(facts, narrow, on=["key"]), facts.join(narrow, "key"))
+
+
 def test_one_row_of_each_key_is_marked_first(facts):
     marked = mark_first(facts, ["key"], ["value"])
     assert_same(marked.drop("is_first"), facts)
