@@ -9,11 +9,12 @@ from stridesieve.functions import json_lines
 from stridesieve.functions.rules import axes_in_range
 from stridesieve.functions.times import whole_second
 from stridesieve.operators.alignment import MATCH_KEY
+from stridesieve.operators.checks import tie_breakers
 from stridesieve.operators.consent import by_user, earliest_consents, release
 from stridesieve.operators.normalize import normalize_readings
 from stridesieve.operators.projection import compute_once, keep_least
 from stridesieve.operators.skew import lookup_join, mark_first
-from stridesieve.schemas import ACCELEROMETER, AXES, CUSTOMERS, FEEDS, STEP_TRAINER, Feed
+from stridesieve.schemas import ACCELEROMETER, CUSTOMERS, FEEDS, STEP_TRAINER, Feed
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources.feeds import parse_lines
 from stridesieve.sources.scratch import materialize
@@ -80,7 +81,8 @@ def trace_lineage(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "line_id AS customer_line_id", "email", "serial_number", settings.consent_column
     )
     events = parse_feed(lines, ACCELEROMETER).where(axes_in_range(settings))
-    events = keep_least(events, ["event_epoch", "user_email"], [*AXES, "line_id"])
+    events, keys = events.select(*ACCELEROMETER.columns, "line_id"), settings.key_columns
+    events = keep_least(events, keys, tie_breakers(events, keys))
     events = events.selectExpr("line_id AS event_line_id", "user_email", "event_epoch")
     readings = normalize_readings(parse_feed(lines, STEP_TRAINER), settings).select(
         F.col("line_id").alias("reading_line_id"),

@@ -26,7 +26,8 @@ class Settings:
 
     Attributes:
         axis_min, axis_max: Limits of each acceleration axis in g. The limits themselves pass.
-        duplicate_keys: Events that agree in these columns are copies of each other.
+        duplicate_keys: Events that agree in these columns are copies of each other. Streams and
+            the incremental validated table always go by user and time.
         enforce_consent: Whether events need their owner's consent.
         consent_purpose: Which consent counts: ``research``, ``public`` or ``friends``.
         alignment: ``exact`` pairs an event with the readings of the same instant, ``window``
