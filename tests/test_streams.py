@@ -1,8 +1,13 @@
 """Streams give the same result however their input is cut, and wherever they stop."""
 
 import os
+import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
+from itertools import pairwise
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,7 +25,7 @@ from stridesieve.streaming.events import (
     ValidatedStream,
 )
 from stridesieve.streaming.landing import LandingLoad
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same, rows_of, run_sql
 from tests.frames import (
     T0,
     arrow_table,
@@ -34,6 +39,15 @@ from tests.frames import (
 
 DAY = 86_400
 
+# The rows that a stream may choose from where the copies of an event disagree.
+CANDIDATES = {
+    "stream_validated": f"{FROM_TABLES} SELECT user_email, event_ts, x, y, z FROM admitted_events",
+    "stream_curated": f"""{FROM_TABLES}
+        SELECT user_email, serial_number, event_ts, distance_from_object, x, y, z
+        FROM admitted_events JOIN links USING (email) JOIN readings r USING (serial_number)
+        WHERE sensor_ts = event_ts AND r.received_epoch - event_epoch BETWEEN 0 AND 86399""",
+}
+
 
 class Inbox:
     """A folder into which a test delivers files, and from which it starts jobs."""
@@ -79,21 +93,35 @@ def assert_one_candidate_per_key(result, candidates):
     assert set(result) <= candidates
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-def test_validated_stream_against_brute_force(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    sql = f"{FROM_TABLES} SELECT user_email, event_ts, x, y, z FROM admitted_events"
-    assert_one_candidate_per_key(streams.stream_validated(spark, data_dir), run_sql(data_dir, sql))
+def assert_right(spark, data_dir, name):
+    result = getattr(streams, name)(spark, data_dir)
+    if name in CANDIDATES:
+        assert_one_candidate_per_key(result, run_sql(data_dir, CANDIDATES[name]))
+    else:
+        assert_same(result, run_sql(data_dir, getattr(streams, f"{name.upper()}_SQL")))
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
-def test_curated_stream_against_brute_force(spark, no_broadcast, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    sql = f"""{FROM_TABLES}
-        SELECT user_email, serial_number, event_ts, distance_from_object, x, y, z
-        FROM admitted_events JOIN links USING (email) JOIN readings r USING (serial_number)
-        WHERE sensor_ts = event_ts AND r.received_epoch - event_epoch BETWEEN 0 AND 86399"""
-    assert_one_candidate_per_key(streams.stream_curated(spark, data_dir), run_sql(data_dir, sql))
+@pytest.mark.parametrize("name", CANDIDATES)
+def test_streams_that_may_choose_among_copies_choose_a_real_one(spark, data_dir, name):
+    assert_right(spark, data_dir, name)
+
+
+def test_cuts_in_the_middle_of_bouts_change_nothing(spark, awkward_dir, no_broadcast, monkeypatch):
+    def arrive_at_random_cuts(tables, inbox):
+        tables = {name: rows.toArrow() for name, rows in tables.items()}
+        arrivals = [t for rows in tables.values() for t in rows["received_epoch"].to_pylist()]
+        cuts = sorted(random.Random(1).sample(sorted(arrivals), 5))
+        for wave, (start, end) in enumerate(pairwise([min(arrivals), *cuts, max(arrivals) + 1])):
+            is_due = (pc.field("received_epoch") >= start) & (pc.field("received_epoch") < end)
+            for name, rows in tables.items():
+                os.makedirs(f"{inbox}/{name}", exist_ok=True)
+                pq.write_table(rows.filter(is_due), f"{inbox}/{name}/{wave}.parquet")
+            yield wave
+
+    monkeypatch.setattr(streams, "arrive_in_order", arrive_at_random_cuts)
+    names = {name for name in vars(streams) if name.startswith("stream_")} - {"stream_landing_load"}
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(assert_right, spark, awkward_dir), names))
 
 
 def test_a_running_stream_validates_and_sets_aside(spark, inbox):
