@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import distance_in_range, magnitude
 from stridesieve.functions.times import instant, leading_date, whole_second
-from stridesieve.operators.consent import USER, by_user, recorded_consents, release
+from stridesieve.operators.consent import USER, by_user, release_counted
+from stridesieve.operators.projection import count_repeats, expand_repeats
 from stridesieve.operators.skew import hot_keys, lookup_join, salted_join
 from stridesieve.operators.timeline import with_neighbours
 from stridesieve.operators.validation import sound_events, timed_readings, valid_events
@@ -32,7 +33,20 @@ def owner_records(customers: DataFrame) -> DataFrame:
 
 def attach_owners(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Each event once per customer record of its email, with that record's name and device."""
-    return lookup_join(events, owner_records(customers), on=USER)
+    return expand_repeats(lookup_join(events, count_repeats(owner_records(customers)), on=USER))
+
+
+def owned_events(
+    events: DataFrame, customers: DataFrame, owners: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each validated event with each row of ``owners``, which has one per customer record.
+
+    Equal records multiply an event twice over, by consent and by ownership. That product travels
+    as the number ``repeats``, to be expanded only for the events that find a reading.
+    """
+    sound = sound_events(events, settings)
+    owned = release_counted(sound, customers, count_repeats(owners), settings=settings)
+    return owned.withColumn("repeats", F.expr("repeats * pairings")).drop("pairings")
 
 
 def device_events(
@@ -96,11 +110,6 @@ def match_readings(
     return match(owned, readings, settings)
 
 
-def align(owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Curated rows from events that have their owners attached. Unmatched events give no row."""
-    return as_curated(match_readings(owned, readings, settings))
-
-
 def as_curated(matched: DataFrame, *extra_columns: str) -> DataFrame:
     """Matched events under the columns of the curated table."""
     return matched.select(
@@ -123,9 +132,23 @@ def curate(
     Each validated event is paired with every customer record of its email, and then with that
     record's device readings. Readings aren't validated, and repeats on any side multiply rows.
     """
-    consents, owners = recorded_consents(customers, settings), owner_records(customers)
-    owned = release(sound_events(events, settings), consents, owners, settings=settings)
-    return align(owned, readings, settings)
+    return expand_repeats(curate_counted(events, customers, readings, settings))
+
+
+def curate_counted(
+    events: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The curated table, with what equal customer records would multiply counted in ``repeats``."""
+    owned = owned_events(events, customers, owner_records(customers), settings)
+    return as_curated(match_readings(owned, readings, settings), "repeats")
+
+
+def curate_validated(
+    validated: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The curated table from events that are validated already."""
+    owned = lookup_join(validated, count_repeats(owner_records(customers)), on=USER)
+    return as_curated(expand_repeats(match_readings(owned, readings, settings)))
 
 
 def curated_points(

@@ -8,13 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import any_null, axes_in_range
-from stridesieve.operators.consent import (
-    count_pairings,
-    pair_with_records,
-    recorded_consents,
-    release,
-)
-from stridesieve.operators.projection import as_metrics, keep_least
+from stridesieve.operators.consent import count_pairings, pair_with_records, release_counted
+from stridesieve.operators.projection import as_metrics, expand_repeats, keep_least
 from stridesieve.schemas import AXES
 from stridesieve.settings import DEFAULTS, Settings
 
@@ -57,7 +52,7 @@ def check_consent(
     events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
 ) -> Checked:
     """Keep each event once per customer record that consents to it; count the other pairings."""
-    released = release(events, recorded_consents(customers, settings), settings=settings)
+    released = expand_repeats(release_counted(events, customers, settings=settings), "pairings")
     paired = pair_with_records(events.select("user_email", "event_epoch"), customers, settings)
     counts = paired.agg(count_pairings("no_consent"), count_pairings("pre_consent"))
     return Checked(released.select(*events.columns), as_metrics(counts))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import consent_verdict, is_consented
+from stridesieve.operators.projection import count_repeats
 from stridesieve.operators.skew import Copies, as_rows, lookup_join
 from stridesieve.settings import DEFAULTS, Settings
 
@@ -19,14 +20,18 @@ def by_user(customers: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def recorded_consents(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``user_email`` and ``consent_epoch`` of every customer record, repeats and nulls included."""
-    return by_user(customers, F.col(settings.consent_column).alias("consent_epoch"))
+    """Each ``user_email`` and ``consent_epoch``, null included, that customer records hold.
+
+    ``pairings`` is the number of those records, and so of the pairings that an event makes there.
+    """
+    consents = by_user(customers, F.col(settings.consent_column).alias("consent_epoch"))
+    return count_repeats(consents, "pairings")
 
 
 def earliest_consents(customers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per consenting ``user_email``, with its earliest ``consent_epoch``."""
-    given = recorded_consents(customers, settings).where("consent_epoch IS NOT NULL")
-    return given.groupBy("user_email").agg(F.min("consent_epoch").alias("consent_epoch"))
+    given = by_user(customers, settings.consent_column).where(F.isnotnull(settings.consent_column))
+    return given.groupBy(*USER).agg(F.min(settings.consent_column).alias("consent_epoch"))
 
 
 def release(
@@ -47,6 +52,17 @@ def release(
     return joined.where(is_consented()).drop("consent_epoch")
 
 
+def release_counted(
+    events: DataFrame | Copies,
+    customers: DataFrame,
+    *details: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """:func:`release` under every customer record; a row stands for ``pairings`` equal ones."""
+    released = release(events, recorded_consents(customers, settings), *details, settings=settings)
+    return released if settings.enforce_consent else released.withColumn("pairings", F.lit(1))
+
+
 def judge_consent(
     events: DataFrame | Copies,
     customers: DataFrame,
@@ -76,13 +92,9 @@ def pair_with_records(
         constants = alone | {"consent_verdict": "kept"}
         return as_rows(events).withColumns({name: F.lit(v) for name, v in constants.items()})
     distinct_consents = Window.partitionBy(*USER).orderBy("consent_epoch")
-    tallies = (
-        recorded_consents(customers, settings)
-        .groupBy(*USER, "consent_epoch")
-        .agg(F.count("*").alias("pairings"))
-        .withColumn("is_event", F.row_number().over(distinct_consents) == 1)
-    )
-    paired = lookup_join(events, tallies, on=USER, how="left")
+    is_event = F.row_number().over(distinct_consents) == 1
+    consents = recorded_consents(customers, settings).withColumn("is_event", is_event)
+    paired = lookup_join(events, consents, on=USER, how="left")
     return paired.fillna(alone).withColumn("consent_verdict", consent_verdict())
 
 

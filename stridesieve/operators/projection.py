@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_CHUNK = 65_536
+
 
 def compute_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column so that later filters read it instead of each computing it again.
@@ -35,6 +37,18 @@ def keep_least(
     return least.select(*keys, "_least.*", *least.columns[len(keys) + 1 :])
 
 
+def count_repeats(rows: DataFrame, name: str = "repeats") -> DataFrame:
+    """Each distinct row once, with the number of times that it occurs."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+
+
+def expand_repeats(rows: DataFrame, name: str = "repeats") -> DataFrame:
+    """The reverse of :func:`count_repeats`. It works in chunks, so no count is too large."""
+    chunks = rows.selectExpr("*", f"explode(sequence({name}, 1, -{_CHUNK})) AS _left")
+    copies = chunks.selectExpr("*", f"explode(sequence(1, least(_left, {_CHUNK}))) AS _copy")
+    return copies.drop(name, "_left", "_copy")
+
+
 def single_row(spark: SparkSession, values: Mapping[str, object], spark_type: str) -> DataFrame:
     """A table of one row, with a column of the given type for each named value."""
     columns = (F.lit(value).cast(spark_type).alias(name) for name, value in values.items())

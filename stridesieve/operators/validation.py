@@ -13,11 +13,11 @@ from stridesieve.operators.consent import (
     earliest_consents,
     judge_consent,
     pair_with_records,
-    recorded_consents,
     release,
+    release_counted,
 )
 from stridesieve.operators.normalize import normalize_events, normalize_readings
-from stridesieve.operators.projection import as_metrics, single_row
+from stridesieve.operators.projection import as_metrics, expand_repeats, single_row
 from stridesieve.operators.skew import Copies, mark_first
 from stridesieve.schemas import ACCELEROMETER, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
@@ -40,8 +40,8 @@ def validated_events(
     Repeated customer records therefore repeat events;
     :func:`~stridesieve.quality.keys.key_conflicts` finds them before a run.
     """
-    consents = recorded_consents(customers, settings)
-    return normalize_events(release(sound_events(events, settings), consents, settings=settings))
+    released = release_counted(sound_events(events, settings), customers, settings=settings)
+    return normalize_events(expand_repeats(released, "pairings"))
 
 
 def valid_events(
@@ -91,8 +91,7 @@ def store_validated(
     losses = Observation()
     outcomes = _outcomes(events, customers, settings).observe(losses, *_losses())
     kept = outcomes.where("verdict IS NULL AND consent_verdict = 'kept'")
-    per_record = kept.withColumn("_record", F.explode(F.sequence(F.lit(1), "pairings")))
-    stored = store(normalize_events(per_record), path)
+    stored = store(normalize_events(expand_repeats(kept, "pairings")), path)
     return Checked(stored, as_metrics(single_row(events.sparkSession, losses.get, "bigint")))
 
 

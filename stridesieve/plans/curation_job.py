@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridesieve.operators.alignment import align, attach_owners, in_storage_order
+from stridesieve.operators.alignment import curate_validated, in_storage_order
 from stridesieve.operators.normalize import normalize_customers
 from stridesieve.operators.skew import fits_broadcast
 from stridesieve.operators.validation import store_validated
@@ -112,8 +112,9 @@ class CurationJob:
         store(summary, f"{self.output_dir}/validation_summary")
 
     def _write_curated(self, path: str) -> None:
-        owned = attach_owners(self.read("accelerometer_validated"), self.read("customers_parsed"))
-        store_curated(align(owned, _parsed_once(self._readings), self.settings), path)
+        validated, customers = self.read("accelerometer_validated"), self.read("customers_parsed")
+        readings = _parsed_once(self._readings)
+        store_curated(curate_validated(validated, customers, readings, self.settings), path)
 
 
 def _parsed_once(feed: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stridesieve.functions.pseudonyms import pseudonym
 from stridesieve.functions.rules import is_consented
 from stridesieve.functions.times import leading_date
-from stridesieve.operators.alignment import match_readings
-from stridesieve.operators.consent import USER, by_user, recorded_consents, release
+from stridesieve.operators.alignment import match_readings, owned_events
+from stridesieve.operators.consent import USER, by_user
+from stridesieve.operators.projection import expand_repeats
 from stridesieve.operators.skew import lookup_join
 from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import AXES, CONSENT_COLUMNS, DISTANCE
@@ -57,10 +58,9 @@ def export_masked(
         pseudonym(F.col("serial_number"), "device", secret).alias("device_id"),
         F.year(leading_date("birth_day")).alias("birth_year"),
     )
-    consents = recorded_consents(customers, settings)
-    owned = release(sound_events(events, settings), consents, owners, settings=settings)
+    owned = owned_events(events, customers, owners, settings)
     event_ts = F.timestamp_seconds("event_epoch").alias("event_ts")
-    masked = match_readings(owned, readings, settings).select(
+    masked = expand_repeats(match_readings(owned, readings, settings)).select(
         "subject_id", "device_id", "birth_year", event_ts, *AXES, DISTANCE
     )
     return store(masked, path)

@@ -22,13 +22,13 @@ from stridesieve.operators.alignment import (
     device_links,
     least_distances,
     match_exactly,
+    owned_events,
     owner_records,
     readings_by_second,
 )
-from stridesieve.operators.consent import USER, by_user, recorded_consents, release
-from stridesieve.operators.projection import compute_once, keep_least
+from stridesieve.operators.consent import USER, by_user
+from stridesieve.operators.projection import compute_once, expand_repeats, keep_least
 from stridesieve.operators.skew import lookup_join
-from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources.scratch import materialize
@@ -174,9 +174,8 @@ def curate_despite_skews(
     confirmed = by_user(skews.where("is_confirmed"), "serial_number", "lag_seconds")
     owners = lookup_join(owner_records(customers), confirmed, on=LINK, how="left")
     owners = materialize(owners.fillna(0, ["lag_seconds"]), "owners")
-    consents = recorded_consents(customers, settings)
-    owned = release(sound_events(events, settings), consents, owners, settings=settings)
+    owned = owned_events(events, customers, owners, settings)
     on_device_clock = owned.withColumn("event_epoch", F.expr("event_epoch + lag_seconds"))
     matched = match_exactly(on_device_clock, readings, settings)
     on_phone_clock = matched.withColumn("event_epoch", F.expr("event_epoch - lag_seconds"))
-    return as_curated(on_phone_clock, "lag_seconds")
+    return as_curated(expand_repeats(on_phone_clock), "lag_seconds")

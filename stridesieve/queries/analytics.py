@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.analytics import clipping, cohort, distance, motion
-from stridesieve.operators.alignment import curate, curated_points
+from stridesieve.operators.alignment import curate_counted, curated_points
 from stridesieve.operators.validation import clean_readings
 from stridesieve.queries.inputs import read_valid_events, sensor_tables
 from stridesieve.queries.stages_sql import FROM_TABLES
@@ -144,6 +144,4 @@ FROM banded GROUP BY ROLLUP (band, period) HAVING count(*) > 0"""
 
 def age_band_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research cohort by age band and month, with subtotals."""
-    events, customers, readings = sensor_tables(spark, data_dir)
-    # Only distinct rows count, so copies of a customer needn't multiply them first.
-    return cohort.activity_by_age(curate(events, customers.distinct(), readings))
+    return cohort.activity_by_age(curate_counted(*sensor_tables(spark, data_dir)).drop("repeats"))

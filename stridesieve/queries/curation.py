@@ -132,8 +132,8 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five row counts that summarize a run."""
     events, customers, readings = sensor_tables(spark, data_dir)
     validated = validated_events(events, customers)
-    curated = alignment.curate(events, customers, readings)
-    return profiles.headline(*map(profiles.row_count, (customers, events, validated, curated)))
+    curated_rows = alignment.curate_counted(events, customers, readings).selectExpr("sum(repeats)")
+    return profiles.headline(*map(profiles.row_count, (customers, events, validated)), curated_rows)
 
 
 def _curated_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
 from stridesieve import Settings
-from stridesieve.operators.alignment import curate
+from stridesieve.operators.alignment import curate, curate_counted
 from tests.compare import rows_of
 from tests.frames import T0, customers, events, micros, readings, record
 
@@ -30,6 +30,15 @@ def test_two_equal_consenting_records_give_four_rows(spark):
     assert matches(spark, [0], [(0, "S1", 30)], people=[record("ann")] * 2) == [(0, 30)] * 4
 
 
+def test_a_flood_of_equal_records_multiplies_only_the_events_that_match(spark):
+    flood = [record("ann")] * 50_000 + [record("bo", serial="S2")] * 300
+    phone = events(spark, *((user, T0, 0.0, 0.0, 1.0) for user in ("ann", "bo")))
+    tables = phone, customers(spark, *flood)
+    assert curate(*tables, readings(spark, (T0, "S2", 30))).count() == 300**2
+    counted = curate_counted(*tables, readings(spark, (T0, "S1", 30)))
+    assert rows_of(counted.select("email", "repeats")) == [("ann", 50_000**2)]
+
+
 def test_a_record_without_consent_still_lends_its_device(spark):
     people = [record("ann"), record("ann", None, "S2")]
     assert matches(spark, [0], [(0, "S2", 30)], people=people) == [(0, 30)]

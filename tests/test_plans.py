@@ -37,7 +37,9 @@ def test_validation_shuffles_events_once_even_without_broadcast(spark, no_broadc
     )
     plan = plan_of(validated_events(events, phone_tables(spark, small_dir)[1]))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
-    assert shuffles == ["user_email, _piece"] * 2
+    of_events = ["user_email, _piece"]
+    of_customers = ["user_email, _piece", "user_email, consent_epoch"]
+    assert shuffles == of_events + of_customers
 
 
 @pytest.mark.parametrize(
