@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridesieve.llm.corpus import WHITESPACE, doc_key, id_of, shuffle_partitions, whole_text
-from stridesieve.llm.joins import attach, keep_documents
+from stridesieve.llm.joins import attach, keep_one_per_group
 from stridesieve.operators.projection import compute_once
 from stridesieve.sources import folders
 from stridesieve.sources.scratch import materialize, scratch_path
@@ -175,7 +175,7 @@ class HashIndex:
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
     """Of the rows whose texts differ only in white space, keep the one with the least id."""
-    return keep_documents(documents, HashIndex.build(documents).groups())
+    return keep_one_per_group(documents, HashIndex.build(documents).groups())
 
 
 def _keyed(documents: DataFrame, key_bits: int) -> DataFrame:

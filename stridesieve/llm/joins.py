@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.llm.corpus import doc_key, shuffle_partitions
@@ -18,8 +18,8 @@ FILTER_PROBES = 3
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a lookup to ``facts`` (inner or left), however many of them share one key.
 
-    A lookup that passes the size check is broadcast. Otherwise the facts are salted, and each
-    lookup row is repeated for just the salts that its key occurs with.
+    A lookup that passes the size check is broadcast. Otherwise the facts are salted by their
+    ``doc_key``, and each lookup row is repeated for just the salts that its key occurs with.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
@@ -49,26 +49,32 @@ def split_by_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
     )
 
 
-def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Apply ``verdicts``, which hold ``doc_key`` and ``kept`` for every row of ``documents``.
+def drop_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose ``doc_key`` isn't in ``dropped``. Only rows that may go are shuffled."""
+    dropped = materialize(dropped.select("doc_key").distinct(), "dropped-documents")
+    suspects, others = split_by_filter(_wrapped(documents), dropped)
+    return others.union(suspects.join(dropped, "doc_key", "left_anti")).select("row.*")
 
-    Of rows with equal id and text at most one stays: the least by its other columns. Only rows that
-    may have to go are shuffled.
+
+def keep_one_per_group(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Apply a deduplication's ``verdicts``: ``doc_key``, ``group_size`` and ``kept`` of each row.
+
+    Rows with equal id and text are in one group, and the least by its other columns stands for
+    them. Only rows that may be in a group are shuffled.
     """
-    per_key = verdicts.groupBy("doc_key").agg(
-        F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay")
-    )
-    affected = materialize(per_key.where(~F.col("all_stay")), "dropped-documents")
-    rows = documents.select(doc_key(), F.struct("*").alias("row"))
-    suspects, others = split_by_filter(rows, affected.select("doc_key"))
-    among_equals = Window.partitionBy("doc_key").orderBy(_other_columns())
+    grouped = verdicts.where("group_size > 1").groupBy("doc_key")
+    affected = materialize(grouped.agg(F.bool_or("kept").alias("one_stays")), "grouped-documents")
+    suspects, others = split_by_filter(_wrapped(documents), affected.select("doc_key"))
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    rank = F.row_number().over(Window.partitionBy("doc_key").orderBy(other_columns))
     survivors = (
-        suspects.withColumn("rank", F.row_number().over(among_equals))
+        suspects.withColumn("rank", rank)
         .where("rank = 1")
         .join(affected.where(~F.col("one_stays")), "doc_key", "left_anti")
     )
-    return others.select("row.*").union(survivors.select("row.*"))
+    return others.union(survivors.drop("rank")).select("row.*")
 
 
-def _other_columns() -> Column:
-    return F.to_json(F.col("row").dropFields("text"))
+def _wrapped(documents: DataFrame) -> DataFrame:
+    """Each row as one value, where its column names can't clash with any other."""
+    return documents.select(doc_key(), F.struct("*").alias("row"))

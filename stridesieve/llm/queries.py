@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stridesieve.llm.byte_bpe import ByteBpe, encode_texts
-from stridesieve.llm.corpus import read_documents
+from stridesieve.llm.class_lm import score_texts, train_class_model
+from stridesieve.llm.corpus import in_fold, read_documents, read_labels
 from stridesieve.llm.exact_dedup import HashIndex
+from stridesieve.llm.jaccard_join import jaccard_join
+from stridesieve.llm.language_id import identify_languages, train_identifier
 from stridesieve.llm.mixing import cyclic_weights, mix_sources
+from stridesieve.llm.surrogates import corpus_secret, replace_personal_data
 from stridesieve.llm.token_files import read_token_files, write_token_files
 from stridesieve.llm.tokenizing import tokenizer_file
+from stridesieve.llm.toxicity import THRESHOLD, score_toxicity
+from stridesieve.llm.toxicity_training import train_toxicity
+from stridesieve.session import SECRET_SETTING
 from stridesieve.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -20,6 +27,16 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 
 
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with surrogates for its personal data, keyed by the session's masking secret.
+
+    Without that setting, the key is derived from the original texts.
+    """
+    documents = read_documents(spark, data_dir)
+    secret = spark.conf.get(SECRET_SETTING, None) or corpus_secret(documents)
+    return replace_personal_data(documents, secret)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix whose sources weigh 1, 2 and 3 in turn."""
     documents = read_documents(spark, data_dir)
@@ -40,6 +57,19 @@ def byte_bpe_round_trip(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text for abuse, by a lexicon learnt from three quarters of the labels."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    model = train_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        "hits",
+    )
+
+
 def token_file_checksums(
     spark: SparkSession, data_dir: str, path: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -51,6 +81,43 @@ def token_file_checksums(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest language of every text, learnt from three quarters of them, and if it fits."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    identifier = train_identifier(documents.where(~held_out))
+    return identify_languages(documents, identifier).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("closest").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        (F.col("language") != F.col("closest")).alias("rejected"),
+        "cross_entropy",
+        "typicality",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every text under a class trigram model of nine tenths of them, and a unigram model."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(10, 0)
+    model = train_class_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of similar texts and its number of links."""
+    classes = jaccard_join(read_documents(spark, data_dir)).classes()
+    return classes.select("doc_id", "class_id", "n_links", "class_size", "copy_of")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those whose texts differ only in white space."""
     return HashIndex.build(read_documents(spark, data_dir)).groups().drop("doc_key")
