@@ -41,6 +41,7 @@ MAX_LANGUAGES = 2_000
 CALIBRATE_ONE_IN = 16
 # In a text of this many characters, chance doubles the variance of the entropy.
 NOISY_LENGTH = 200
+MIN_SPREAD = 0.01
 
 _SPACE = ord(" ")
 
@@ -96,18 +97,20 @@ class Calibration:
     Attributes:
         sharpness: Scales differences of entropy into log odds.
         usual: The median entropy of each language's own texts.
-        excesses: Sorted; how far each text lay above that median, allowing for its length.
+        spreads: How far they lie from it on average, allowing for their length.
+        distances: Sorted; how many spreads each text lay from its median.
     """
 
     sharpness: float
     usual: np.ndarray
-    excesses: np.ndarray
+    spreads: np.ndarray
+    distances: np.ndarray
 
     @classmethod
     def fit(cls, entropies: np.ndarray, lengths: np.ndarray, truth: np.ndarray) -> Calibration:
         n_texts, n_languages = entropies.shape
         if not n_texts:
-            return cls(1.0, np.zeros(n_languages), np.zeros(0))
+            return cls(1.0, np.zeros(n_languages), np.ones(n_languages), np.zeros(0))
 
         def loss(sharpness: float) -> float:
             # As in Platt scaling, a sample without errors doesn't prove that there are none.
@@ -117,13 +120,17 @@ class Calibration:
         own = entropies[np.arange(n_texts), truth]
         samples = (own[truth == language] for language in range(n_languages))
         usual = np.array([np.median(sample if len(sample) else own) for sample in samples])
+        distances = np.abs(_excess(own, usual[truth], lengths))
+        # One imagined text of the overall spread steadies the languages that have few.
+        totals = np.bincount(truth, distances, n_languages) + max(distances.mean(), MIN_SPREAD)
+        spreads = totals / (np.bincount(truth, minlength=n_languages) + 1)
         sharpness = min(np.geomspace(0.01, 30, 40), key=loss)
-        return cls(float(sharpness), usual, np.sort(_excess(own, usual[truth], lengths)))
+        return cls(float(sharpness), usual, spreads, np.sort(distances / spreads[truth]))
 
     def typicality(self, entropy: np.ndarray, lengths: np.ndarray, best: np.ndarray) -> np.ndarray:
-        """The share of genuine texts that fit their language no better: a conformal p-value."""
-        better = np.searchsorted(self.excesses, _excess(entropy, self.usual[best], lengths))
-        return 1 - better / (len(self.excesses) + 1)
+        """The share of genuine texts that stray at least as far: a conformal p-value."""
+        distance = _excess(entropy, self.usual[best], lengths) / self.spreads[best]
+        return 1 - np.searchsorted(self.distances, distance) / (len(self.distances) + 1)
 
 
 @dataclass(frozen=True)
