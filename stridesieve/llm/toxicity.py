@@ -105,9 +105,9 @@ class ToxicityModel:
 
 
 def prior_weights(term: str) -> tuple[float, ...]:
-    """A misspelling is believed if it changes at most a fifth of the term."""
+    """A misspelling is believed if it changes less than a quarter of the term."""
     edits = range(1, allowed_edits(term) + 1)
-    return (0.9, *(0.6 if 5 * distance <= len(term) else 0.1 for distance in edits))
+    return (0.9, *(0.6 if 4 * distance < len(term) else 0.1 for distance in edits))
 
 
 def fold(word: str) -> str:
