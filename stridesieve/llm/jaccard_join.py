@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from stridesieve.llm.batches import as_lists, map_slices
+from stridesieve.llm.batches import arrow_schema, as_lists, map_slices
 from stridesieve.llm.corpus import doc_key, id_of, shuffle_partitions, whole_text
 from stridesieve.llm.joins import keep_one_per_group, split_by_filter
 from stridesieve.llm.lsh_forest import LshForest
@@ -102,15 +102,16 @@ class JaccardJoin:
         A set goes by the ``copy_of`` of its rows. Unlike :meth:`classes`, this result grows with
         the square of a group of near copies.
         """
-        similarity = self._similarity
+        similarity, key = self._similarity, self._rows.schema["doc_key"].dataType.simpleString()
+        columns = f"one {key}, other {key}, jaccard double"
+        layout = arrow_schema(columns)
 
         def list_pairs(tile: pa.Table) -> pa.Table:
             left, right, jaccard = _verify(tile, similarity)
             keys = tile["doc_key"]
-            return pa.table({"one": keys.take(left), "other": keys.take(right), "jaccard": jaccard})
+            return pa.table([keys.take(left), keys.take(right), jaccard], schema=layout)
 
-        key = self._rows.schema["doc_key"].dataType.simpleString()
-        pairs = self._tiles.applyInArrow(list_pairs, f"one {key}, other {key}, jaccard double")
+        pairs = self._tiles.applyInArrow(list_pairs, columns)
         ends = {"low": F.least("one", "other"), "high": F.greatest("one", "other")}
         return pairs.withColumns(ends).select(
             id_of("low").alias("left_id"), id_of("high").alias("right_id"), "jaccard"
