@@ -16,14 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridesieve.functions.binding import let
 from stridesieve.llm.corpus import whole_text
 from stridesieve.sources.scratch import materialize
 
 # The share of the lexicon in each random subset.
 SUBSET_SHARES = (1 / 32,) * 12 + (1 / 128,) * 16 + (1 / 512,) * 16 + (1 / 2048,) * 16
+MAX_SUBSETS = 127
 MAX_BROADCAST_ENTRIES = 4_000_000
 
 _ANCHOR = ""
+_TERM_BITS = 56
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,8 @@ def build_lexicon(
     That is 0 for a term in every text and 1 for a term in one. Terms are runs of letters, marks
     and digits in lower case.
     """
+    if len(shares) > MAX_SUBSETS:
+        raise ValueError(f"a lexicon has at most {MAX_SUBSETS} random subsets")
     n_texts = max(documents.count(), 2)
     terms = documents.select(F.explode(_terms(whole_text())).alias("term"))
     frequencies = terms.groupBy("term").agg(F.count("*").alias("frequency"))
@@ -75,17 +80,15 @@ def fingerprint(rows: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ("doc_i
     terms = texts.withColumn("text_hash", F.xxhash64("text")).select(
         *names, "text_hash", F.explode(_terms(F.concat(F.lit(" "), "text"))).alias("term")
     )
-    terms = terms.select(*names, "text_hash", F.xxhash64("term").alias("term_id"))
-    subsets = (
+    terms = terms.select(*names, "text_hash", _term_id(F.col("term")))
+    entry = F.shiftleft(F.col("subset").cast("long"), _TERM_BITS) + F.col("term_id")
+    return (
         _in_lexicon(terms, lexicon)
-        .groupBy("text_hash", "subset", *names)
-        .agg(F.sort_array(F.collect_set("term_id")).alias("terms"))
+        .groupBy("text_hash", *names)
+        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+        .select(*names, _hash_subsets(F.col("entries"), F.col("text_hash")))
+        .toDF(*keys, "fingerprint")
     )
-    has_only_anchor = F.col("terms") == F.array(F.xxhash64(F.lit(_ANCHOR)))
-    digest = F.when(has_only_anchor, F.col("text_hash")).otherwise(F.xxhash64("terms"))
-    part = F.concat_ws(":", F.col("subset").cast("string"), F.hex(digest))
-    joined = F.array_join(F.sort_array(F.collect_list(part)), " ")
-    return subsets.groupBy("text_hash", *names).agg(joined).drop("text_hash").toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -102,6 +105,27 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"))
 
 
+def _term_id(term: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(term), 64 - _TERM_BITS).alias("term_id")
+
+
+def _hash_subsets(entries: Column, text_hash: Column) -> Column:
+    """Hash the stretch of each subset in ``entries``, which are sorted by subset and term."""
+
+    def parts(subsets: Column) -> Column:
+        def part(subset: Column, following: Column) -> Column:
+            first, stop = (F.array_position(subsets, one).cast("int") for one in (subset, following))
+            stop = F.coalesce(stop, F.size(entries) + 1)
+            digest = F.xxhash64(F.slice(entries, first, stop - first))
+            digest = F.when(F.size(entries) == 1, text_hash).otherwise(digest)
+            return F.concat_ws(":", subset.cast("string"), F.hex(digest))
+
+        present = F.array_distinct(subsets)
+        return F.array_join(F.zip_with(present, F.slice(present, 2, MAX_SUBSETS), part), " ")
+
+    return let(F.transform(entries, lambda entry: F.shiftright(entry, _TERM_BITS)), parts)
+
+
 def _in_lexicon(terms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each term once per subset that holds it.
 
@@ -110,7 +134,7 @@ def _in_lexicon(terms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     anchor = terms.sparkSession.range(1).select(F.lit(_ANCHOR), F.lit(2**62), F.lit(0))
     entries = lexicon.entries.union(anchor)
-    entries = entries.select(F.xxhash64("term").alias("term_id"), "subset", "frequency")
+    entries = entries.select(_term_id(F.col("term")), "subset", "frequency")
     if lexicon.size <= MAX_BROADCAST_ENTRIES:
         return terms.join(F.broadcast(entries.drop("frequency")), "term_id")
 
