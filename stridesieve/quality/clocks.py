@@ -89,17 +89,14 @@ def zone_offsets(
 
 
 def apply_zone_offsets(
-    readings: DataFrame, offsets: DataFrame, settings: Settings = DEFAULTS, min_gain: int = 10
+    readings: DataFrame, offsets: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add ``sensor_ts``, reading each device's zone-less times at the offset found for it.
 
-    An offset is trusted only if it explains at least ``min_gain`` more times than the default, and
-    twice as many. Other devices stay in the zone of the settings.
+    A device for which none was found stays in the zone of the settings.
     """
-    trusted = offsets.where(
-        f"best_matches >= greatest(default_matches + {min_gain}, 2 * default_matches)"
-    ).select("serial_number", "offset_minutes")
-    joined = lookup_join(readings, trusted, on=["serial_number"], how="left")
+    offsets = offsets.select("serial_number", "offset_minutes")
+    joined = lookup_join(readings, offsets, on=["serial_number"], how="left")
     text = "sensor_reading_time"
     as_utc = F.unix_micros(device_instant(text, "UTC"))
     shifted = F.timestamp_micros(as_utc - F.col("offset_minutes").cast("long") * MINUTE * MICROS)
@@ -109,6 +106,21 @@ def apply_zone_offsets(
     return compute_once(joined, "sensor_ts", sensor_ts).drop("offset_minutes")
 
 
+def curate_in_own_zones(
+    events: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The curated table with every device read at its own offset, given as ``offset_minutes``.
+
+    That is null for a device whose zone-less times match no event at any offset.
+    """
+    offsets = zone_offsets(events, customers, readings).select("serial_number", "offset_minutes")
+    offsets = materialize(offsets, "zone-offsets")
+    owners = lookup_join(owner_records(customers), offsets, on=["serial_number"], how="left")
+    owned = owned_events(events, customers, materialize(owners, "owners"), settings)
+    matched = match_exactly(owned, apply_zone_offsets(readings, offsets, settings), settings)
+    return as_curated(expand_repeats(matched), "offset_minutes")
+
+
 def lag_agreement(
     events: DataFrame,
     customers: DataFrame,

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridesieve.operators.alignment import curate
 from stridesieve.operators.customer_records import all_records
 from stridesieve.quality import clocks, coverage, ownership
 from stridesieve.queries.inputs import customer_tables, sensor_tables
 from stridesieve.queries.stages_sql import FROM_TABLES
-from stridesieve.sources.scratch import materialize
 
 UNALIGNED_EVENTS_SQL = f"""{FROM_TABLES}
 SELECT user_email, event_ts,
@@ -66,19 +64,17 @@ def device_zone_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CURATED_ZONE_CORRECTED_SQL = f"""{_WITH_OFFSETS}
-SELECT email, customer_name, birth_day_date, serial_number, event_ts, x, y, z, distance_from_object
+SELECT email, customer_name, birth_day_date, serial_number, event_ts, x, y, z, distance_from_object,
+       offset_minutes
 FROM validated JOIN people ON email = user_email
-JOIN (SELECT serial_number, distance_from_object, sensor_ts + to_minutes(
-                 if(part.suffix = '' AND best_matches >= default_matches + 10
-                    AND best_matches >= 2 * default_matches, 660 - offset_minutes, 0)) AS event_ts
+JOIN (SELECT serial_number, distance_from_object, offset_minutes, sensor_ts + to_minutes(
+                 if(part.suffix = '', coalesce(660 - offset_minutes, 0), 0)) AS event_ts
       FROM readings LEFT JOIN offsets USING (serial_number)) USING (serial_number, event_ts)"""
 
 
 def curated_zone_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table with each device read in its own zone, to win back misplaced readings."""
-    events, customers, readings = sensor_tables(spark, data_dir)
-    offsets = materialize(clocks.zone_offsets(events, customers, readings), "zone-offsets")
-    return curate(events, customers, clocks.apply_zone_offsets(readings, offsets))
+    return clocks.curate_in_own_zones(*sensor_tables(spark, data_dir))
 
 
 _WITH_SKEWS = f"""{FROM_TABLES},

@@ -33,6 +33,14 @@ def test_a_device_in_another_zone_is_found_and_won_back(spark):
     assert true_pairs(curate(phone, people, clocks.apply_zone_offsets(device, offsets))) == 40
 
 
+def test_hourly_readings_an_hour_off_are_paired_truly_though_most_match_anyway(spark):
+    phone, strides = walk(spark, range(0, 12 * 3600, 3600))
+    device = readings(spark, *((clock(epoch, 600), "S1", d) for epoch, d in strides.items()))
+    corrected = clocks.curate_in_own_zones(phone, customers(spark, record("ann")), device)
+    assert rows_of(corrected.select("offset_minutes")) == [(600,)] * 12
+    assert true_pairs(corrected) == 12
+
+
 def test_a_leading_clock_is_found_and_corrected(spark):
     phone, strides = walk(spark, range(60))
     device = readings(spark, *((epoch + 3, "S1", d) for epoch, d in strides.items()))
