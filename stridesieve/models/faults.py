@@ -36,22 +36,26 @@ class Trait:
     if_high: str | None
 
 
+# The second terms of these errors matter only for a handful of pairs, where estimates stray far.
+_NOISE_ERROR = "1 / sqrt(2 * freedom) + 0.5 / freedom"
+_DROPOUT_ERROR = "0.2 / sqrt(pair_count) + 0.2 / pair_count"
+
 TRAITS = (
     Trait("response", "slope", "slope_error", 2.0, "unresponsive", "oversensitive"),
-    Trait("log_noise", "ln(noise)", "1 / sqrt(2 * plausible)", 0.1, "frozen", "noisy"),
-    Trait("baseline", "mean_distance", "noise / sqrt(plausible)", 5.0, "worn_low", "worn_high"),
-    Trait("dropout_share", "implausible_share", "0.2 / sqrt(pair_count)", 0.005, None, "dropouts"),
+    Trait("log_noise", "ln(noise)", _NOISE_ERROR, 0.1, "frozen", "noisy"),
+    Trait("baseline", "mean_distance", "doubt / sqrt(plausible)", 5.0, "worn_low", "worn_high"),
+    Trait("dropout_share", "implausible_share", _DROPOUT_ERROR, 0.005, None, "dropouts"),
 )
 
 
 def device_traits(
-    events: DataFrame,
-    customers: DataFrame,
-    readings: DataFrame,
-    settings: Settings = DEFAULTS,
-    min_pairs: int = 20,
+    events: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each trait and its error, for devices paired with valid events often enough to judge."""
+    """Each trait and its error, for every device that a customer or a reading names.
+
+    A device without any pair of a valid event and a reading has no traits, but an
+    ``unscored_reason``: ``no_owner``, ``no_readings`` or ``no_pairs``.
+    """
     plausible = F.when(distance_in_range(settings), F.col(DISTANCE))
     distances = readings_by_second(readings, settings).groupBy(*MATCH_KEY)
     distances = distances.agg(F.min(plausible).alias("distance"))
@@ -67,28 +71,41 @@ def device_traits(
         F.expr("regr_syy(distance, motion) AS distance_squares"),
     )
     # Whole-number distances leave a variance of 1/12 even on a perfect device.
-    residual = "greatest(distance_squares - coalesce(slope * products, 0), 0) / plausible + 1 / 12"
+    residual = "greatest(distance_squares - coalesce(slope * products, 0), 0) / freedom + 1 / 12"
     fitted = (
-        sums.where(F.col("pair_count") >= min_pairs)
-        .withColumn("slope", F.expr("products / motion_squares"))
-        .withColumn("noise", F.expr(f"if(plausible > 2, sqrt({residual}), NULL)"))
-        .withColumn("slope_error", F.expr("noise / sqrt(motion_squares)"))
+        sums.withColumn("slope", F.expr("products / motion_squares"))
+        .withColumn("freedom", F.expr("if(plausible > 2, plausible - 2, NULL)"))
+        .withColumn("noise", F.expr(f"sqrt({residual})"))
+        # Like Student's t, this allows for a noise that few pairs happen to understate.
+        .withColumn("doubt", F.expr("noise * (1 + 4 / freedom + 16 / pow(freedom, 2))"))
+        .withColumn("slope_error", F.expr("doubt / sqrt(motion_squares)"))
     )
-    return fitted.selectExpr(
+    return _fleet(customers, readings).join(fitted, "serial_number", "left").selectExpr(
         "serial_number",
-        "pair_count",
+        "coalesce(pair_count, 0) AS pair_count",
+        """CASE WHEN NOT is_owned THEN 'no_owner' WHEN NOT is_heard THEN 'no_readings'
+                WHEN pair_count IS NULL THEN 'no_pairs' END AS unscored_reason""",
         *(f"{trait.value} AS {trait.name}" for trait in TRAITS),
         *(f"{trait.error} AS {trait.name}_error" for trait in TRAITS),
     )
 
 
+def _fleet(customers: DataFrame, readings: DataFrame) -> DataFrame:
+    owned = customers.selectExpr("serial_number", "true AS is_record")
+    named = owned.union(readings.selectExpr("serial_number", "false")).dropna()
+    return named.groupBy("serial_number").agg(
+        F.expr("bool_or(is_record) AS is_owned"), F.expr("bool_or(NOT is_record) AS is_heard")
+    )
+
+
 def score_devices(traits: DataFrame, suspect_from: float = 3.5) -> DataFrame:
     """Each device's ``fault_score``; suspects also get a ``likely_fault`` and a ``fault_rank``.
 
     What is normal is learnt from the fleet's quartiles, which faulty devices barely move. The score
     is a device's largest departure in any trait, in deviations that include its own sampling error,
     so a device isn't blamed for having recorded little. One whose distance clearly falls as the
-    phone accelerates is reported as ``worn_upside_down``. Rank 1 is the worst.
+    phone accelerates is reported as ``worn_upside_down``. Rank 1 is the worst. A device without
+    pairs has a null score.
     """
     traits = materialize(traits, "device-traits")
     names = [trait.name for trait in TRAITS]
@@ -104,8 +121,9 @@ def score_devices(traits: DataFrame, suspect_from: float = 3.5) -> DataFrame:
     scored = traits.withColumn("worst", F.greatest(*findings)).selectExpr(
         "serial_number",
         "pair_count",
+        "unscored_reason",
         *names,
-        "greatest(worst.score, 0) AS fault_score",
+        "if(pair_count > 0, greatest(worst.score, 0), NULL) AS fault_score",
         f"coalesce(worst.score >= {suspect_from}, false) AS is_suspect",
         "if(response < -3 * response_error, 'worn_upside_down', worst.fault) AS fault",
         "-bigint(fault_score * 1e5) AS position",
@@ -120,5 +138,6 @@ def score_devices(traits: DataFrame, suspect_from: float = 3.5) -> DataFrame:
         "fault_score",
         "if(is_suspect, fault, NULL) AS likely_fault",
         "pair_count",
+        "unscored_reason",
         *names,
     )

@@ -123,18 +123,27 @@ def test_planted_faults_are_found_and_named(spark):
         "worn_upside_down": lambda g: healthy(2.5 - g),
         "dropouts": lambda g: rng.choice([healthy(g), 0]),
     }
-    moves = [(name, T0 + t, rng.uniform(0.5, 2.0)) for name in behaviours for t in range(150)]
+    sparse = {f"sparse{n}": n for n in (0, 1, 3, 4, 19)}
+    pairs = dict.fromkeys(behaviours, 150) | sparse
+    behaviours |= dict.fromkeys(sparse, healthy) | {"sparse1": lambda g: 0}
+    moves = [(name, T0 + t, rng.uniform(0.5, 2.0)) for name, n in pairs.items() for t in range(n)]
+    heard = [(epoch, name, int(behaviours[name](g))) for name, epoch, g in moves]
     traits = faults.device_traits(
         events(spark, *((name, epoch, 0.0, 0.0, g) for name, epoch, g in moves)),
-        customers(spark, *(record(name, serial=name) for name in behaviours)),
-        readings(spark, *((epoch, name, int(behaviours[name](g))) for name, epoch, g in moves)),
+        customers(spark, *(record(name, serial=name) for name in [*behaviours, "unworn"])),
+        readings(spark, *heard, (T0, "unworn", 50), (T0, "unclaimed", 50)),
     )
     scored = faults.score_devices(traits).orderBy(F.desc("fault_score")).collect()
-    assert [row.fault_rank for row in scored] == [1, 2, 3, 4, 5] + [None] * 30
+    assert [row.fault_rank for row in scored] == [1, 2, 3, 4, 5] + [None] * 37
     assert all(row.likely_fault == row.serial_number for row in scored[:5])
+    assert {row.serial_number: row.pair_count for row in scored}.items() > sparse.items()
+    unscored = {row.serial_number: row.unscored_reason for row in scored if row.fault_score is None}
+    assert unscored == {"sparse0": "no_readings", "unworn": "no_pairs", "unclaimed": "no_owner"}
 
 
-def test_each_judged_device_has_one_finite_fault_score(spark, data_dir):
+def test_each_device_has_one_row_and_a_finite_score_if_it_has_pairs(spark, data_dir):
     scored = models.sensor_fault_scores(spark, data_dir).collect()
-    assert len({row.serial_number for row in scored}) == len(scored)
-    assert all(0 <= row.fault_score < float("inf") for row in scored)
+    named = "SELECT serial_number FROM customers UNION SELECT serial_number FROM step_trainer"
+    fleet = run_sql(data_dir, named)["serial_number"].drop_null().to_pylist()
+    assert sorted(row.serial_number for row in scored) == sorted(fleet)
+    assert all(0 <= row.fault_score < float("inf") for row in scored if row.pair_count)
