@@ -39,16 +39,14 @@ def release(
     consents: DataFrame,
     *details: DataFrame,
     settings: Settings = DEFAULTS,
-    census: DataFrame | None = None,
 ) -> DataFrame:
     """Each event once per row of ``consents`` that covers it; all events if consent is off.
 
     ``details`` are further tables keyed by ``user_email``, joined in the same pass over the events.
-    For ``census`` see :func:`~stridesieve.operators.skew.lookup_join`.
     """
     if not settings.enforce_consent:
-        return lookup_join(events, *details, on=USER, census=census)
-    joined = lookup_join(events, consents, *details, on=USER, census=census)
+        return lookup_join(events, *details, on=USER)
+    joined = lookup_join(events, consents, *details, on=USER)
     return joined.where(is_consented()).drop("consent_epoch")
 
 

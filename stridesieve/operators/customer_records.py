@@ -44,6 +44,17 @@ def winning_records(
     return keep_least(records, keys, precedence(keys), *aggregates).drop("_precedence")
 
 
+def fold_edits(edits: DataFrame, until: int | None) -> DataFrame:
+    """Replace the edits received up to a time by each email's winner, known from the start.
+
+    For :func:`release_as_received`, that changes nothing about events from that time on.
+    """
+    received = F.col("received_epoch")
+    is_settled = received.isNull() | (received <= F.lit(until).cast("long")).eqNullSafe(True)
+    named = edits.where("email IS NOT NULL")
+    return union_all(named.where(~is_settled), winning_records(named.where(is_settled)))
+
+
 def version_history(records: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per period in which a customer's device and consent stayed the same.
 

@@ -8,23 +8,19 @@ rows go: results are always those of the plain operation.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.operators.projection import keep_least
 
 SAMPLE_FRACTION = 0.01
-MANY_FILES = 2_000
-ONE_FILE_IN = 20
-
 MIN_SAMPLED_PER_PIECE = 2
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 100_000
+MAX_STREAM_PIECES = 64
 
 
 @dataclass(frozen=True)
@@ -55,10 +51,14 @@ def as_rows(facts: DataFrame | Copies) -> DataFrame:
     return facts.merged() if isinstance(facts, Copies) else facts
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def lookup_join(
@@ -71,11 +71,11 @@ def lookup_join(
     """Join ``facts`` to each lookup in turn (inner or left), never gathering a hot key in one task.
 
     Lookups that pass the size check are broadcast. Larger ones all share one salted shuffle of the
-    facts.
+    facts. In a stream any key may turn hot later, so there every key is salted.
 
     Args:
-        census: Where to look for hot keys, if ``facts`` is a stream or costly to compute twice.
-            Usually the raw table that it comes from.
+        census: Where to look for hot keys, if ``facts`` is costly to compute twice. Usually the
+            raw table that it comes from.
     """
     if all(map(fits_broadcast, lookups)):
         return _join_all(as_rows(facts), map(F.broadcast, lookups), on, how)
@@ -83,6 +83,8 @@ def lookup_join(
         if set(on) <= set(facts.keys):
             return _merge_and_join(facts, lookups, on, how)
         facts, census = facts.merged(), facts.rows
+    if facts.isStreaming:
+        return _join_stream(facts, lookups, on, how)
     (hot,) = hot_keys(facts if census is None else census, on)
     return salted_join(facts, *lookups, on=on, how=how, hot=hot)
 
@@ -138,11 +140,10 @@ def hot_keys(
     if fits_broadcast(rows):
         return [None] * len(key_sets)
     spark = rows.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
+    all_pieces = min(PIECES_PER_PARTITION * _shuffle_partitions(rows), MAX_PIECES)
 
-    sample = derive_keys(sample_of(rows)) if derive_keys else sample_of(rows)
+    sample = rows.sample(SAMPLE_FRACTION, seed=1)
+    sample = derive_keys(sample) if derive_keys else sample
     hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
     counts = sample.select(hashes.alias("set", "_key_hash")).groupBy("set", "_key_hash").count()
     sampled = counts.select(F.sum("count") / len(key_sets)).scalar()
@@ -154,17 +155,6 @@ def hot_keys(
     return [spark.createDataFrame(table) if table.num_rows else None for table in per_set]
 
 
-def sample_of(rows: DataFrame) -> DataFrame:
-    """About ``SAMPLE_FRACTION`` of the rows. Of a table of many files, most aren't even opened."""
-    if len(rows._jdf.inputFiles()) >= MANY_FILES:
-        # Rows that were grouped or united since their scan no longer know their file.
-        with suppress(AnalysisException):
-            file = rows.metadataColumn("_metadata")["file_path"]
-            is_chosen = F.pmod(F.xxhash64(file), ONE_FILE_IN) == 0
-            return rows.where(is_chosen).sample(SAMPLE_FRACTION * ONE_FILE_IN, seed=1)
-    return rows.sample(SAMPLE_FRACTION, seed=1)
-
-
 def _merge_and_join(
     copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str], how: str
 ) -> DataFrame:
@@ -199,6 +189,23 @@ def _join_all(
     return facts
 
 
+def _join_stream(
+    stream: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str
+) -> DataFrame:
+    pieces = min(_shuffle_partitions(stream), MAX_STREAM_PIECES)
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *stream.columns), pieces)
+    every_piece = F.expr(f"explode(sequence(0L, {pieces - 1})) AS _piece")
+    repeated = (rows.select("*", every_piece) for rows in lookups)
+    joined = _join_all(stream.withColumn("_piece", piece), repeated, [*on, "_piece"], how)
+    return joined.drop("_piece")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
+
+
 def _join_pieces(
     dealt: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str, hot: DataFrame
 ) -> DataFrame:

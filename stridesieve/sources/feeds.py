@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridesieve.functions import json_lines
@@ -43,3 +43,22 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
     incomplete = F.when(any_null(feed.required_columns), "missing_required")
     return parsed.withColumn("defect", F.coalesce("defect", incomplete))
+
+
+def named_lines(files: DataFrame) -> DataFrame:
+    """Text files as Spark reads them, batch or stream, as ``line_text`` and ``file_name``."""
+    return files.select(F.col("value").alias("line_text"), _file_name().alias("file_name"))
+
+
+def _file_name() -> Column:
+    """The name of a row's file. Paths are URL-encoded, and partition folders escaped once more."""
+
+    def unescape(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    prefix = "file_name="
+    in_parts = unescape(unescape(F.substr(folder, F.lit(len(prefix) + 1))))
+    whole = unescape(F.substring_index(path, "/", -1))
+    return F.when(folder.startswith(prefix), in_parts).otherwise(whole)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridesieve.functions.rules import axes_in_range
-from stridesieve.operators.customer_records import all_records, release_as_received
+from stridesieve.operators.customer_records import all_records, fold_edits, release_as_received
 from stridesieve.operators.normalize import normalize_customers
 from stridesieve.operators.projection import union_all
 from stridesieve.plans.customer_table import CustomerTable
@@ -31,7 +31,7 @@ class CustomerStream(StreamJob):
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         self._table.merge("starting-state", self.customers)
-        edits = read_arrivals(self.spark, self.inbox, "customer_updates")
+        edits = self._arrivals("customer_updates")
         return [for_each_batch(edits, self.output_dir, self._apply, every)]
 
     def read(self) -> DataFrame:
@@ -58,14 +58,19 @@ class LiveConsentStream(StreamJob):
     """Releases each arriving phone event under the consent known at its arrival, once and for all.
 
     Edits are logged with their arrival time rather than merged, so it does no harm if the edit feed
-    runs ahead of the phone feed. It must not lag behind it. Each batch writes one folder of
-    ``edits`` and one of ``released``, which a retry overwrites.
+    runs ahead of the phone feed. It must not lag behind it.
+
+    The log is a ring of ``fold_every`` folders. Each time round, the edits that no later event can
+    precede are folded into one winner per email. A batch thus reads one fold and at most one turn
+    of the ring, however long the stream has run. It overwrites only what a retry doesn't need.
     """
 
     customers: DataFrame
+    fold_every: int = 8
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        events = read_arrivals(self.spark, self.inbox, "accelerometer")
+        events = self._arrivals("accelerometer")
+        # No limit on the size of a batch may hold the edits back.
         edits = read_arrivals(self.spark, self.inbox, "customer_updates")
         arrivals = union_all(events.where(axes_in_range(self.settings)), edits)
         return [for_each_batch(arrivals, self.output_dir, self._gate, every)]
@@ -77,13 +82,27 @@ class LiveConsentStream(StreamJob):
         )
         return read_partitions(self.spark, f"{self.output_dir}/released", schema, "batch")
 
+    def known_edits(self, batch: int) -> DataFrame:
+        """The logged edits that the latest batch, given by its number, is judged against."""
+        turn, slot = divmod(batch, self.fold_every)
+        schema = TABLE_SCHEMAS["customer_updates"]
+        slots = {"folds": [turn % 2] if turn else [], "edits": range(slot + 1)}
+        return union_all(
+            *(
+                read_partitions(self.spark, f"{self.output_dir}/{name}", schema, "slot", values)
+                for name, values in slots.items()
+            )
+        )
+
     def _gate(self, batch: str, arrivals: DataFrame) -> None:
+        turn, slot = divmod(int(batch), self.fold_every)
         is_edit = F.isnotnull("update_id")
         edits = arrivals.where(is_edit).select("update_id", *CUSTOMERS.columns, "received_epoch")
-        store(edits.hint("rebalance"), f"{self.output_dir}/edits/batch={batch}")
-        log = read_partitions(
-            self.spark, f"{self.output_dir}/edits", TABLE_SCHEMAS["customer_updates"], "batch"
-        )
+        store(edits.hint("rebalance"), f"{self.output_dir}/edits/slot={slot}")
+        log = self.known_edits(int(batch))
         events = arrivals.where(~is_edit).select(*ACCELEROMETER.columns, "received_epoch")
         released = release_as_received(events, all_records(self.customers, log), self.settings)
         store(released, f"{self.output_dir}/released/batch={batch}")
+        if slot == self.fold_every - 1:
+            folded = fold_edits(log, until=events.agg(F.max("received_epoch")).first()[0])
+            store(folded.hint("rebalance"), f"{self.output_dir}/folds/slot={(turn + 1) % 2}")

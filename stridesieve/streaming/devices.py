@@ -12,7 +12,7 @@ from stridesieve.functions.times import DAY, floor_to, instant
 from stridesieve.operators.projection import union_all
 from stridesieve.sources.stored_table import StoredTable
 from stridesieve.streaming.job import StreamJob
-from stridesieve.streaming.runtime import for_each_batch, read_arrivals
+from stridesieve.streaming.runtime import for_each_batch
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class SilenceStream(StreamJob):
     max_silence_seconds: int = 30 * DAY
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        readings = read_arrivals(self.spark, self.inbox, "step_trainer")
+        readings = self._arrivals("step_trainer")
         signs = readings.selectExpr("serial_number", "received_epoch AS seen")
         return [for_each_batch(signs, self.output_dir, self._observe, every)]
 

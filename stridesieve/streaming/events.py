@@ -26,8 +26,6 @@ from stridesieve.streaming.runtime import (
     first_copies,
     for_each_batch,
     is_on_time,
-    read_arrivals,
-    read_census,
 )
 
 AXES_SCHEMA = "x double, y double, z double"
@@ -35,22 +33,26 @@ AXES_SCHEMA = "x double, y double, z double"
 
 @dataclass(frozen=True)
 class EventStreamJob(StreamJob):
-    """A job over the phone events that arrive in ``<inbox>/accelerometer``."""
+    """A job over the phone events that arrive in ``<inbox>/accelerometer``.
+
+    Set ``flood_guard`` where one and the same row may be resent millions of times within a batch.
+    """
 
     customers: DataFrame
+    flood_guard: bool = False
 
     def _events(self) -> DataFrame:
-        events = read_arrivals(self.spark, self.inbox, "accelerometer")
+        events = self._arrivals("accelerometer")
         return events.withColumn("event_ts", instant("event_epoch"))
 
-    def _census(self) -> DataFrame:
-        return read_census(self.spark, self.inbox, "accelerometer")
+    def _first_copies(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return first_copies(rows, "event_ts", keys, self.flood_guard)
 
     def _admitted(self, *details: DataFrame) -> DataFrame:
         """On-time, in-range, consented events, copies included, joined to any details by user."""
         sound = self._events().where(is_on_time("event_ts") & axes_in_range(self.settings))
         consents = earliest_consents(self.customers, self.settings)
-        return release(sound, consents, *details, settings=self.settings, census=self._census())
+        return release(sound, consents, *details, settings=self.settings)
 
 
 class ValidatedStream(EventStreamJob):
@@ -61,7 +63,7 @@ class ValidatedStream(EventStreamJob):
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         admitted = self._admitted().select("user_email", "event_ts", *AXES)
-        validated = first_copies(admitted, "event_ts", ["user_email"])
+        validated = self._first_copies(admitted, "user_email")
         reason = F.expr(
             """CASE WHEN event_ts IS NULL THEN 'untimed'
                     WHEN event_epoch > received_epoch THEN 'future' ELSE 'late' END"""
@@ -88,14 +90,13 @@ class CuratedStream(EventStreamJob):
         owned = self._admitted(device_links(self.customers))
         owned = owned.selectExpr("user_email AS email", "serial_number", "event_ts", *AXES)
         readings = (
-            normalize_readings(read_arrivals(self.spark, self.inbox, "step_trainer"), self.settings)
+            normalize_readings(self._arrivals("step_trainer"), self.settings)
             .where(is_on_time("sensor_ts") & F.isnotnull(whole_second("sensor_ts")))
             .where("serial_number IS NOT NULL")
             .selectExpr("serial_number", "sensor_ts AS event_ts", DISTANCE)
         )
-        matches = first_copies(owned, "event_ts", ["serial_number", "email"]).join(
-            first_copies(readings, "event_ts", ["serial_number", DISTANCE]),
-            ["event_ts", "serial_number"],
+        matches = self._first_copies(owned, "serial_number", "email").join(
+            self._first_copies(readings, "serial_number", DISTANCE), ["event_ts", "serial_number"]
         )
         return [append_to(matches, self.output_dir, "curated", every)]
 
@@ -121,7 +122,7 @@ class HourlyQualityStream(EventStreamJob):
         on_time = self._events().where(is_on_time("event_ts"))
         checked = on_time.withColumn("verdict", axis_verdict(self.settings))
         hours = (
-            judge_consent(checked, self.customers, self.settings, census=self._census())
+            judge_consent(checked, self.customers, self.settings)
             .withWatermark("event_ts", WATERMARK)
             .groupBy(F.window("event_ts", "1 hour"))
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in self.COUNTS.items()))
@@ -157,7 +158,7 @@ class SessionStream(EventStreamJob):
 
     def start(self, every: str | None = None) -> list[StreamingQuery]:
         admitted = self._admitted().select("user_email", "event_ts")
-        instants = first_copies(admitted, "event_ts", ["user_email"])
+        instants = self._first_copies(admitted, "user_email")
         return [for_each_batch(instants, self.output_dir, self._extend, every)]
 
     def read(self) -> DataFrame:

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import KW_ONLY, dataclass
+from collections.abc import Mapping
+from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stridesieve.settings import DEFAULTS, Settings
-from stridesieve.streaming.runtime import wait_for
+from stridesieve.streaming.runtime import read_arrivals, wait_for
 
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job that follows the files arriving in ``inbox`` and keeps results in ``output_dir``."""
+    """A job that follows the files arriving in ``inbox`` and keeps results in ``output_dir``.
+
+    Attributes:
+        source_options: For Spark's file source. ``maxBytesPerTrigger`` takes a backlog in several
+            batches, so that state is freed on the way, and ``maxFileAge`` bounds the list of files
+            seen. Both need files whose time stamps follow their order of arrival.
+    """
 
     spark: SparkSession
     inbox: str
     output_dir: str
     _: KW_ONLY
     settings: Settings = DEFAULTS
+    source_options: Mapping[str, str] = field(default_factory=dict)
 
     @abstractmethod
     def start(self, every: str | None = None) -> list[StreamingQuery]:
@@ -33,3 +41,6 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         wait_for(self.start())
+
+    def _arrivals(self, table: str) -> DataFrame:
+        return read_arrivals(self.spark, self.inbox, table, self.source_options)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stridesieve.functions.rules import any_null
 from stridesieve.operators.projection import union_all
 from stridesieve.schemas import FEEDS, Feed
-from stridesieve.sources.feeds import parse_lines
+from stridesieve.sources.feeds import named_lines, parse_lines
 from stridesieve.streaming.job import StreamJob
 from stridesieve.streaming.runtime import append_to, arriving_files
 
@@ -43,20 +43,6 @@ class LandingLoad(StreamJob):
         )
 
     def _rows(self, feed: Feed) -> DataFrame:
-        files = arriving_files(self.spark).text(f"{self.inbox}/{feed.name}")
-        lines = files.select(F.col("value").alias("line_text"), _file_name().alias("file_name"))
+        reader = arriving_files(self.spark).options(**self.source_options)
+        lines = named_lines(reader.text(f"{self.inbox}/{feed.name}"))
         return parse_lines(lines, feed).select(*feed.columns, "file_name")
-
-
-def _file_name() -> Column:
-    """The name of a row's file. Paths are URL-encoded, and partition folders escaped once more."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    prefix = "file_name="
-    in_parts = unescape(unescape(F.substr(folder, F.lit(len(prefix) + 1))))
-    whole = unescape(F.substring_index(path, "/", -1))
-    return F.when(folder.startswith(prefix), in_parts).otherwise(whole)

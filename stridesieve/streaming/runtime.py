@@ -8,7 +8,7 @@ output folder; starting it again on that folder resumes it.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -40,8 +40,6 @@ STREAM_DEFAULTS = {
 PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_CLUSTER_PARTITIONS = 200
 
-CENSUS_FILES = 500
-
 _STARTING = threading.Lock()
 
 
@@ -53,18 +51,12 @@ def arriving_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
-def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, inbox: str, table: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """A table's arriving files as a stream under its declared schema."""
-    return arriving_files(spark).schema(TABLE_SCHEMAS[table]).parquet(f"{inbox}/{table}")
-
-
-def read_census(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The last files, by name, that have arrived so far. Streams look for their hot keys here."""
-    reader = spark.read.schema(TABLE_SCHEMAS[table])
-    arrived = reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
-    latest = sorted(arrived.inputFiles())[-CENSUS_FILES:]
-    names = [path.rpartition("/")[2] for path in latest]
-    return arrived.where(F.col("_metadata.file_name").isin(names))
+    reader = arriving_files(spark).options(**(options or {})).schema(TABLE_SCHEMAS[table])
+    return reader.parquet(f"{inbox}/{table}")
 
 
 def is_on_time(timestamp: str) -> Column:
@@ -73,11 +65,13 @@ def is_on_time(timestamp: str) -> Column:
     return (delay >= 0) & (delay < MAX_DELAY_SECONDS)
 
 
-def first_copies(stream: DataFrame, timestamp: str, keys: Sequence[str]) -> DataFrame:
+def first_copies(
+    stream: DataFrame, timestamp: str, keys: Sequence[str], flood_guard: bool = False
+) -> DataFrame:
     """The first row to arrive for each instant and key, under a watermark on ``timestamp``.
 
-    A streaming ``dropDuplicates`` shuffles every copy to the task that owns its key. Copies are
-    therefore thinned out within each Arrow batch first, so a flood of them never gets that far.
+    A streaming ``dropDuplicates`` shuffles every copy to the task that owns its key. The
+    ``flood_guard`` thins copies out within each Arrow batch first, at the price of a Python step.
     """
     keys = [timestamp, *keys]
 
@@ -87,7 +81,7 @@ def first_copies(stream: DataFrame, timestamp: str, keys: Sequence[str]) -> Data
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
+    thinned = stream.mapInArrow(thin_out, stream.schema) if flood_guard else stream
     return thinned.withWatermark(timestamp, WATERMARK).dropDuplicates(keys)
 
 
@@ -155,11 +149,9 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
 def _state_partitions(spark: SparkSession) -> int:
     """How many state stores a new stream gets, for good. Each costs a commit in every batch.
 
-    One machine needs one per core. A cluster may not have all its executors yet, so there the
-    session's own setting comes first.
+    The session's own setting comes first. Without one, a single machine needs one per core, and a
+    cluster enough for the executors that it may not have yet.
     """
     context = spark.sparkContext
-    if context.master.startswith("local"):
-        return context.defaultParallelism
-    chosen = spark.conf.get(PARTITIONS, None)
-    return int(chosen or max(context.defaultParallelism, MIN_CLUSTER_PARTITIONS))
+    least = 1 if context.master.startswith("local") else MIN_CLUSTER_PARTITIONS
+    return int(spark.conf.get(PARTITIONS, None) or max(context.defaultParallelism, least))

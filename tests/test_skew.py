@@ -3,11 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stridesieve.operators import skew
 from stridesieve.operators.alignment import match_exactly
 from stridesieve.operators.skew import Copies, hot_keys, lookup_join, mark_first
 from tests.compare import assert_same
-from tests.frames import T0, clock, configured, parquet_files, plan_of
+from tests.frames import T0, clock, configured, plan_of
 
 ROWS = 60_000
 PARTITIONS = 16
@@ -80,23 +79,12 @@ def test_only_keys_that_overfill_a_piece_are_hot(facts):
     assert by_key.count() == 1 and by_row is None
 
 
-def test_hot_keys_of_many_files_are_found_without_opening_most(spark, facts, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "MANY_FILES", 100)
-    facts.write.mode("overwrite").option("maxRecordsPerFile", ROWS // 300).parquet(str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path)).where("value < 6").select("key")
-
-    names = skew.sample_of(stored).select(F.substring_index(F.input_file_name(), "/", -1))
-    sampled = {name for (name,) in names.collect()}
-    assert 0 < len(sampled) < 60
-    for file in parquet_files(tmp_path):
-        if file.name not in sampled:
-            file.write_text("made unreadable for the test")
-    assert skew.sample_of(stored).count() > 0 and hot_keys(stored, ["key"]) != [None]
-
-
-def test_rows_that_no_longer_know_their_file_are_sampled_all_the_same(facts, monkeypatch):
-    monkeypatch.setattr(skew, "MANY_FILES", 0)
-    assert 0 < skew.sample_of(facts).count() < ROWS / 50
+def test_a_flood_held_in_one_of_many_files_is_found(spark, tmp_path):
+    spark.range(ROWS, numPartitions=40).write.mode("append").parquet(str(tmp_path))
+    flood = spark.range(ROWS // 4, numPartitions=1).selectExpr("-1L AS id")
+    flood.write.mode("append").parquet(str(tmp_path))
+    (hot,) = hot_keys(spark.read.parquet(str(tmp_path)), ["id"])
+    assert hot.count() == 1
 
 
 def test_a_flood_of_one_reading_is_matched_in_many_tasks(spark):

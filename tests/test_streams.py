@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
@@ -25,14 +26,17 @@ from stridesieve.streaming.events import (
     ValidatedStream,
 )
 from stridesieve.streaming.landing import LandingLoad
+from stridesieve.streaming.runtime import append_to
 from tests.compare import assert_same, rows_of, run_sql
 from tests.frames import (
     T0,
     arrow_table,
     clock,
+    configured,
     customers,
     micros,
     parquet_files,
+    plan_of,
     record,
     stopping_at,
 )
@@ -124,8 +128,25 @@ def test_cuts_in_the_middle_of_bouts_change_nothing(spark, awkward_dir, no_broad
         list(pool.map(partial(assert_right, spark, awkward_dir), names))
 
 
-def test_a_running_stream_validates_and_sets_aside(spark, inbox):
-    job = inbox.job(ValidatedStream, record("ann"))
+def test_an_account_that_turns_hot_after_the_start_is_spread(spark, inbox, no_broadcast):
+    admitted = inbox.job(ValidatedStream, record("ann", T0 + 1000))._admitted()
+    placed = admitted.selectExpr("event_epoch", "spark_partition_id() AS task")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, {"spark.sql.shuffle.partitions": "16", **unmerged}):
+        query = append_to(placed, str(inbox.output_dir), "placed", every="200 milliseconds")
+    try:
+        inbox.deliver("accelerometer", *(event(second, second) for second in range(5000)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{inbox.output_dir}/placed").collect()
+    assert sorted(row.event_epoch - T0 for row in rows) == list(range(1000, 5000))
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3.5
+
+
+@pytest.mark.parametrize("flood_guard", [False, True])
+def test_a_running_stream_validates_and_sets_aside(spark, inbox, flood_guard):
+    job = replace(inbox.job(ValidatedStream, record("ann")), flood_guard=flood_guard)
     queries = job.start(every="200 milliseconds")
     try:
         for rows in (
@@ -135,6 +156,7 @@ def test_a_running_stream_validates_and_sets_aside(spark, inbox):
             inbox.deliver("accelerometer", *rows)
             for query in queries:
                 query.processAllAvailable()
+        assert ("MapInArrow" in plan_of(queries[0])) == flood_guard
     finally:
         for query in queries:
             query.stop()
@@ -218,6 +240,22 @@ def test_a_withdrawal_stops_the_flow_from_the_second_it_arrives(inbox):
     assert rows_of(job.read().select("event_ts")) == [(micros(T0),), (micros(T0 + 3),)]
 
 
+def test_the_edit_log_stays_short_over_twenty_batches_and_a_stop_while_folding(inbox):
+    job, sizes = replace(inbox.job(LiveConsentStream, record("ann")), fold_every=3), []
+    for n in range(20):
+        # Each edit arrives ahead of the next batch's event, and every other one is a withdrawal.
+        inbox.deliver("customer_updates", edit(n, n % 2 or None, edited=n, received=10 * n + 5))
+        inbox.deliver("accelerometer", event(n, 10 * n))
+        if n == 8:
+            with stopping_at(customer_streams, "store", after_calls=2):
+                job.catch_up()
+        job.catch_up()
+        log = job.known_edits(n)
+        sizes.append((len(log.inputFiles()), log.count()))
+    assert sizes[3:] == [(2, 3), (3, 4), (4, 5)] * 5 + [(2, 3), (3, 4)]
+    assert rows_of(job.read().select("event_ts")) == [(micros(T0 + n),) for n in range(0, 20, 2)]
+
+
 def test_a_silence_is_raised_after_thirty_days_and_closed_on_return(inbox):
     job = inbox.job(SilenceStream)
     inbox.deliver("step_trainer", reading(0, 0), reading(0, 30 * DAY, serial=None))
