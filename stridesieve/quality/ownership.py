@@ -18,6 +18,8 @@ PLACEHOLDER_SERIAL = "000000000000"
 DEVICE = ["serial_number"]
 INSTANT = ["event_epoch"]
 SHARDS_PER_TIER = 64
+PROBE_INSTANTS = 8
+FAVOURITES = 4
 
 
 def account_groups(records: DataFrame, placeholder: str = PLACEHOLDER_SERIAL) -> DataFrame:
@@ -53,10 +55,10 @@ def suggest_owners(
 ) -> DataFrame:
     """For each device that no customer names, the user who shares the most instants with it.
 
-    Pairing every such device with every user at a crowded instant would be quadratic. So each
-    device first gets a *favourite*, at one candidate per instant. Whoever is to beat the favourite
-    can't do so on the most crowded instants alone, and only the quieter ones are searched for
-    challengers. The result is exact; ties go to the least email.
+    Pairing every such device with every user at a crowded instant would be quadratic. So a device's
+    few quietest instants name *favourites*, who are scored exactly. If the best of them misses ``m``
+    instants, a challenger may miss no more, and shows that within the ``2 * m`` quietest and a few.
+    Only those are searched. The result is exact; ties go to the least email.
     """
     known = customers.select(*DEVICE, F.lit(True).alias("known")).distinct()
     orphans = lookup_join(readings, known, on=DEVICE, how="left").where("known IS NULL")
@@ -67,19 +69,17 @@ def suggest_owners(
     presence = events.select("user_email", *INSTANT).dropna()
     presence = lookup_join(presence, instants.select(*INSTANT).distinct(), on=INSTANT).distinct()
     presence = materialize(presence, "presence")
-    crowds = presence.groupBy(*INSTANT).agg(
-        F.count("*").alias("crowd"), F.min("user_email").alias("least_user")
-    )
-    attended = lookup_join(instants, crowds, on=INSTANT)
-
-    favourites = materialize(_favourites(attended, presence, census=instants), "favourites")
-    scores = favourites.select(*DEVICE, "user_email", "shared_instants")
-    # A favourite who is at every attended instant is the least user at one, and so wins any tie.
-    contested = favourites.where(f"attended >= {min_shared} AND shared_instants < attended")
-    if not contested.isEmpty():
-        target = F.expr(f"greatest(shared_instants, {min_shared}) AS target")
-        targets = contested.select(*DEVICE, target)
-        scores = union_all(scores, _challengers(attended, targets, presence, census=instants))
+    crowds = presence.groupBy(*INSTANT).agg(F.count("*").alias("crowd"))
+    ranked = _rank_by_crowd(lookup_join(instants, crowds, on=INSTANT))
+    ranked = materialize(ranked.where(F.col("attended") >= min_shared), "ranked-instants")
+
+    probes = _meetings(ranked.where(F.col("quieter") < PROBE_INSTANTS), presence)
+    place = F.row_number().over(Window.partitionBy(*DEVICE).orderBy(F.desc("hits"), "user_email"))
+    favourites = probes.withColumn("place", place).where(F.col("place") <= FAVOURITES)
+    target = F.greatest(F.max("shared_instants"), F.lit(min_shared)).alias("target")
+    targets = _shared_instants(favourites, ranked, presence).groupBy(*DEVICE).agg(target)
+    challengers = _challengers(ranked, materialize(targets, "targets"), presence)
+    scores = _shared_instants(challengers, ranked, presence)
 
     ranking = [F.expr("-shared_instants AS rank"), "user_email", "shared_instants"]
     winners = keep_least(scores.where(F.col("shared_instants") >= min_shared), DEVICE, ranking)
@@ -87,54 +87,46 @@ def suggest_owners(
     return winners.drop("rank").join(totals, DEVICE)
 
 
-def _favourites(attended: DataFrame, presence: DataFrame, census: DataFrame) -> DataFrame:
-    """A likely owner per device, and the instants shared. Quiet instants weigh most in the vote."""
-    votes = attended.groupBy(*DEVICE, "least_user").agg(
-        F.expr("sum(1000000 DIV crowd + 1) AS votes"), F.count("*").alias("instants")
-    )
-    elected = votes.groupBy(*DEVICE).agg(
-        F.expr("min_by(least_user, struct(-votes, least_user)) AS user_email"),
-        F.sum("instants").alias("attended"),
-    )
-    claims = lookup_join(attended, elected, on=DEVICE, census=census)
-    confirmed = claims.join(presence, [*INSTANT, "user_email"])
-    return confirmed.groupBy(*DEVICE, "user_email", "attended").agg(
-        F.count("*").alias("shared_instants")
+def _rank_by_crowd(attended: DataFrame) -> DataFrame:
+    """Add the device's number of ``attended`` instants, and how many are in ``quieter`` tiers.
+
+    A device has a few thousand tiers at most, so its instants are never sorted in one task.
+    """
+    level = f"floor(4 * log2(crowd)) * {SHARDS_PER_TIER}"
+    tier = F.expr(f"{level} + pmod(hash(event_epoch), {SHARDS_PER_TIER})")
+    tiered, device = attended.withColumn("tier", tier), Window.partitionBy(*DEVICE)
+    tiers = tiered.groupBy(*DEVICE, "tier").count().select(
+        *DEVICE,
+        "tier",
+        F.sum("count").over(device).alias("attended"),
+        (F.sum("count").over(device.orderBy("tier")) - F.col("count")).alias("quieter"),
     )
+    places = lookup_join(tiered, tiers, on=[*DEVICE, "tier"])
+    return places.select(*DEVICE, *INSTANT, "attended", "quieter")
 
 
-def _challengers(
-    attended: DataFrame, targets: DataFrame, presence: DataFrame, census: DataFrame
-) -> DataFrame:
-    """Shared instants of every user who can reach a device's ``target``.
+def _meetings(instants: DataFrame, presence: DataFrame) -> DataFrame:
+    """Per device and user, the ``hits`` among these instants. This is the only step that pairs."""
+    met = lookup_join(presence, instants.select(*DEVICE, *INSTANT), on=INSTANT)
+    return met.groupBy(*DEVICE, "user_email").agg(F.count("*").alias("hits"))
 
-    A device's instants are ranked in a few thousand tiers at most, by crowd size. The most crowded
-    tiers are left out of the search, as long as together they hold at most half the target. A
-    challenger then has at least as many hits as there are instants left to check, so checking
-    never costs more than the search did.
-    """
-    tier = f"floor(log2(crowd)) * {SHARDS_PER_TIER} + pmod(hash(event_epoch), {SHARDS_PER_TIER})"
-    targeted = lookup_join(attended, targets, on=DEVICE, census=census)
-    tiered = targeted.withColumn("tier", F.expr(tier))
-    from_the_top = Window.partitionBy(*DEVICE).orderBy(F.desc("tier"))
-    cuts = (
-        tiered.groupBy(*DEVICE, "target", "tier")
-        .count()
-        .withColumn("is_searched", 2 * F.sum("count").over(from_the_top) > F.col("target"))
-        .groupBy(*DEVICE)
-        .agg(
-            F.expr("max(tier) FILTER (WHERE is_searched) AS last_searched"),
-            F.expr("sum(if(is_searched, 0, count)) AS left_out"),
-        )
+
+def _challengers(ranked: DataFrame, targets: DataFrame, presence: DataFrame) -> DataFrame:
+    """Every user who can still reach a device's ``target`` after its quietest instants."""
+    searched = (
+        lookup_join(ranked, targets, on=DEVICE)
+        .withColumn("misses", F.expr("attended - target"))
+        .where(f"quieter < 2 * misses + {PROBE_INSTANTS}")
+    )
+    needed = searched.groupBy(*DEVICE).agg(F.expr("count(*) - max(misses) AS needed"))
+    return lookup_join(_meetings(searched, presence), needed, on=DEVICE, census=ranked).where(
+        "hits >= needed"
     )
-    split = materialize(lookup_join(tiered, cuts, on=DEVICE, census=census), "search-plan")
-    searched = F.expr("tier <= last_searched")
-
-    pair = [*DEVICE, "user_email"]
-    met = lookup_join(presence, split.where(searched), on=INSTANT)
-    met = met.groupBy(*pair, "target", "left_out").agg(F.count("*").alias("hits"))
-    hopeful = met.where("hits + left_out >= target").select(*pair, "hits")
-    hopeful = materialize(hopeful, "challengers")
-    claims = lookup_join(split.where(~searched).select(*DEVICE, *INSTANT), hopeful, on=DEVICE)
-    confirmed = claims.join(presence, [*INSTANT, "user_email"]).selectExpr(*pair, "1L AS hits")
-    return union_all(hopeful, confirmed).groupBy(*pair).agg(F.sum("hits").alias("shared_instants"))
+
+
+def _shared_instants(pairs: DataFrame, ranked: DataFrame, presence: DataFrame) -> DataFrame:
+    """The exact ``shared_instants`` of some pairs of a device and a user."""
+    pairs = materialize(pairs.select(*DEVICE, "user_email"), "candidates")
+    claims = lookup_join(ranked.select(*DEVICE, *INSTANT), pairs, on=DEVICE)
+    confirmed = claims.join(presence, [*INSTANT, "user_email"])
+    return confirmed.groupBy(*DEVICE, "user_email").agg(F.count("*").alias("shared_instants"))

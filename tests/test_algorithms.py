@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from stridesieve.analytics.clipping import clipped_limits
 from stridesieve.operators.components import component_roots
 from stridesieve.operators.timeline import BLOCK_SECONDS, accumulate, look_back, sessionize
+from stridesieve.quality import ownership
 from stridesieve.quality.ownership import suggest_owners
 from stridesieve.queries.analytics import CLIPPED_MOTION_LIMITS_SQL
 from stridesieve.queries.inputs import read_valid_events
@@ -89,6 +91,22 @@ def test_owners_are_found_exactly_among_crowds(spark):
     assert rows_of(suggested) == expected
 
 
+def test_an_owner_who_sorts_last_among_hundreds_is_found_from_few_pairs(spark):
+    rng = random.Random(6)
+    phones = {f"user{n:03d}": set(rng.sample(range(300), 150)) for n in range(500)}
+    phones["zoe"] = set(range(5, 300))
+    with mock.patch.object(ownership, "_meetings", wraps=ownership._meetings) as searches:
+        suggested = suggest_owners(
+            events(spark, *((user, T0 + t) for user, times in phones.items() for t in times)),
+            customers(spark),
+            readings(spark, *((T0 + t, "D") for t in range(300))),
+        )
+    assert rows_of(suggested) == [("D", "zoe", 295, 300)]
+    met = (ownership._meetings(*search.args) for search in searches.call_args_list)
+    all_pairs = sum(map(len, phones.values()))
+    assert sum(rows.agg(F.sum("hits")).first()[0] for rows in met) < all_pairs / 8
+
+
 def test_busy_users_are_clipped_like_the_others(spark, small_dir):
     limits = clipped_limits(read_valid_events(spark, small_dir), max_gathered=50)
     assert_same(limits, run_sql(small_dir, CLIPPED_MOTION_LIMITS_SQL))
