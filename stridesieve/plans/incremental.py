@@ -1,60 +1,74 @@
 """Keeping the validated and curated tables current, one delivery at a time.
 
-Both tables are partitioned by the UTC period of event time. A delivery rewrites only the periods
-in which it has rows, so ``period`` (day, week, month, ...) should be about as long as the time
-between deliveries. It must stay the same for the life of a table, as must the customers.
+Both tables are partitioned by the UTC day of event time, or by a longer ``period``. A delivery
+writes each period in which it has rows once, and touches no other. Only the delivered keys are
+merged or matched again: while those are few enough to broadcast, the period's other rows are copied
+without a shuffle. The period must stay the same for the life of a table, as must the customers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import axes_in_range
 from stridesieve.functions.times import instant, utc_period
-from stridesieve.operators.alignment import curate
-from stridesieve.operators.consent import earliest_consents, release
+from stridesieve.operators.alignment import curate, device_links
+from stridesieve.operators.consent import USER, earliest_consents, release
 from stridesieve.operators.projection import keep_least, union_all
+from stridesieve.operators.skew import Copies, lookup_join
 from stridesieve.operators.validation import timed_readings
-from stridesieve.schemas import ACCELEROMETER, AXES, CURATED_SCHEMA
+from stridesieve.schemas import ACCELEROMETER, AXES, CURATED_SCHEMA, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 from stridesieve.sources import folders
-from stridesieve.sources.stored_table import Ledger, StoredTable
+from stridesieve.sources.scratch import materialize
+from stridesieve.sources.stored_table import Ledger
 from stridesieve.sources.tables import (
     gathered,
+    partition_values,
     read_partitions,
-    replace_partitions,
+    store_partitioned,
     write_partitions,
 )
 
 PERIOD = "period_start"
-EVENT_SCHEMA = "user_email string, event_ts timestamp, x double, y double, z double"
-READING_SCHEMA = "serial_number string, sensor_ts timestamp, distance_from_object int"
-
-
-def _dated_events(events: DataFrame, settings: Settings, period: str) -> DataFrame:
-    """In-range events that have a time, with their ``event_ts`` and period."""
-    timed = events.withColumn("event_ts", instant("event_epoch")).where("event_ts IS NOT NULL")
-    return timed.where(axes_in_range(settings)).withColumn(PERIOD, utc_period("event_ts", period))
+EVENT_KEY = ["event_ts", "user_email", PERIOD]
+DEVICE_INSTANT = ["event_ts", "serial_number"]
+VALIDATED_SCHEMA = (
+    "user_email string, event_ts timestamp, x double, y double, z double, copies bigint, "
+    f"last_delivery string, {PERIOD} date"
+)
+KEPT_SCHEMA = (
+    f"{ACCELEROMETER.ddl}, serial_number string, {DISTANCE} int, event_ts timestamp, "
+    f"feed string, {PERIOD} date, month_start date, delivery string"
+)
 
 
 class IncrementalValidated:
-    """One row per valid event, by user and instant, with the number of in-range ``copies`` seen."""
+    """One row per valid event, by user and instant, with the number of in-range ``copies`` seen.
+
+    A delivery is validated into ``<path>/staged`` and merged from there into ``<path>/data``. Each
+    row names the last delivery merged into it, so a merge that stopped half-way can be repeated.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, period: str = "month"
+        self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, period: str = "day"
     ):
-        schema = f"{EVENT_SCHEMA}, copies bigint, {PERIOD} date"
-        self.table = StoredTable(spark, path, schema, PERIOD)
+        self.spark = spark
         self.settings = settings
         self.period = period
+        self.ledger = Ledger(spark, f"{path}/applied")
+        self._data, self._staged = f"{path}/data", f"{path}/staged"
 
     def read(self) -> DataFrame:
         """The valid events of all deliveries so far."""
-        return self.table.read().drop(PERIOD)
+        return self._stored().drop("last_delivery", PERIOD)
 
     def merged_deliveries(self) -> list[str]:
-        return self.table.ledger.names()
+        return self.ledger.names()
 
     def merge(self, delivery: str, events: DataFrame, customers: DataFrame) -> None:
         """Validate a delivery and merge it, unless it was merged before.
@@ -62,44 +76,79 @@ class IncrementalValidated:
         A later copy of an event replaces the stored axes only if it sorts lower, so the table
         doesn't depend on how the input is cut into deliveries.
         """
-        if not self.table.begin(delivery):
+        self._merge_staged()
+        if delivery not in self.ledger:
+            self._stage(delivery, events, customers)
+            self._merge_staged()
+
+    def _stage(self, delivery: str, events: DataFrame, customers: DataFrame) -> None:
+        settings = self.settings
+        sound = _dated_events(events.select(*ACCELEROMETER.columns), settings, self.period)
+        counted = sound.withColumn("copies", F.lit(1))
+        copies = Copies(counted, ["event_epoch", *EVENT_KEY], AXES, counts=["copies"])
+        valid = release(copies, earliest_consents(customers, settings), settings=settings)
+        valid = valid.drop("event_epoch").withColumn("last_delivery", F.lit(delivery))
+        stored_periods = partition_values(self.spark, self._data, PERIOD)
+        labelled = valid.withColumn("is_late", _in_periods(stored_periods))
+        late = _periods_of(store_partitioned(labelled, self._staged, "is_late").where("is_late"))
+        folders.write_note(self.spark, f"{self._staged}/_change", json.dumps([delivery, late]))
+
+    def _merge_staged(self) -> None:
+        note = folders.read_note(self.spark, f"{self._staged}/_change")
+        delivery, late_periods = json.loads(note) if note else (None, [])
+        if delivery is None or delivery in self.ledger:
             return
-        sound = _dated_events(events, self.settings, self.period)
-        periods = self.table.partitions_of(sound)
-        stored = self.table.read(periods)
-        fresh = release(sound, earliest_consents(customers, self.settings), settings=self.settings)
-        merged = keep_least(
-            union_all(stored, fresh.withColumn("copies", F.lit(1)).select(*stored.columns)),
-            ["event_ts", "user_email", PERIOD],
-            AXES,
-            F.sum("copies").alias("copies"),
+        self._finish_swaps(late_periods)
+        fresh, late = (
+            read_partitions(self.spark, self._staged, VALIDATED_SCHEMA, "is_late", [value])
+            for value in ("false", "true")
         )
-        self.table.commit(delivery, merged, periods)
+        stored, late_keys = self._stored(late_periods), late.select(*EVENT_KEY)
+        met = stored.join(late_keys, EVENT_KEY, "left_semi").withColumn("is_stored", F.lit(True))
+        is_merged = F.col("is_stored") & (F.col("last_delivery") == delivery)
+        copies = F.coalesce(F.max(F.when(is_merged, F.col("copies"))), F.sum("copies"))
+        merged = keep_least(union_all(met, late), EVENT_KEY, AXES, copies.alias("copies"))
+        changed = union_all(fresh, merged.withColumn("last_delivery", F.lit(delivery)))
+        unchanged = stored.join(late_keys, EVENT_KEY, "left_anti")
+        write_partitions(union_all(gathered(changed, PERIOD), unchanged), self._data, [PERIOD])
+        self.ledger.add(delivery)
+
+    def _finish_swaps(self, periods: Iterable[str]) -> None:
+        """Move a period in, if a run stopped just after Spark had cleared the way for it."""
+        for period in set(periods) - partition_values(self.spark, self._data, PERIOD):
+            name = f"{PERIOD}={period}"
+            waiting = folders.matching(self.spark, f"{self._data}/.spark-staging-*/{name}")
+            if len(waiting) != 1:
+                raise FileNotFoundError(f"{self._data}/{name} is missing")
+            folders.move(self.spark, waiting[0], f"{self._data}/{name}")
+
+    def _stored(self, periods: Iterable[str] | None = None) -> DataFrame:
+        return read_partitions(self.spark, self._data, VALIDATED_SCHEMA, PERIOD, periods)
 
 
 class IncrementalCurated:
     """The curated table over everything delivered so far, however far apart partners arrive.
 
-    Consented events and timed readings are kept under ``<path>/kept``, by period and delivery. The
-    periods that a delivery touches are matched again from those into ``<path>/curated``. Each step
-    only overwrites its own result, so after a stop the delivery is simply offered again.
+    Consented events and timed readings are kept under ``<path>/kept``, by month and delivery. The
+    device instants that a delivery names are matched again from those into ``<path>/curated``. If a
+    delivery is offered again after a stop, its periods are built anew from all that is kept.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, period: str = "month"
+        self, spark: SparkSession, path: str, settings: Settings = DEFAULTS, period: str = "day"
     ):
         settings.require_event_keys()
         if settings.alignment != "exact":
             raise ValueError("only exact alignment can be maintained period by period")
         self.spark = spark
-        self.path = path
         self.settings = settings
         self.period = period
         self.ledger = Ledger(spark, f"{path}/applied")
+        self._curated, self._kept = f"{path}/curated", f"{path}/kept"
 
     def read(self) -> DataFrame:
         """The curated rows of all deliveries so far."""
-        return self._read("curated", CURATED_SCHEMA).drop(PERIOD)
+        return self._stored().drop(PERIOD)
 
     def merge(
         self, delivery: str, events: DataFrame, readings: DataFrame, customers: DataFrame
@@ -107,35 +156,80 @@ class IncrementalCurated:
         """Add a delivery of both sensor feeds, unless it was merged before."""
         if delivery in self.ledger:
             return
-        periods = self._keep(delivery, events, readings, customers)
-        curated = curate(
-            self._read("kept/feed=events", ACCELEROMETER.ddl, periods),
-            customers,
-            self._read("kept/feed=readings", READING_SCHEMA, periods),
-            self.settings,
-        )
-        curated = gathered(curated.withColumn(PERIOD, utc_period("event_ts", self.period)), PERIOD)
-        order = ["serial_number", "event_ts"]
-        replace_partitions(curated, f"{self.path}/curated", PERIOD, periods, order)
+        was_begun = bool(self._months_of(delivery))
+        self._keep(delivery, events, readings, customers)
+        months = self._months_of(delivery)
+        kept = read_partitions(self.spark, self._kept, KEPT_SCHEMA, "month_start", months)
+        delivered = kept.where(F.col("delivery") == delivery)
+        touched = kept.where(_in_periods(_periods_of(delivered)))
+        earlier = touched.where(F.col("delivery") != delivery)
+        late_periods = _periods_of(earlier)
+        if was_begun or not late_periods:
+            rows = self._match(touched, customers)
+        else:
+            instants, users = _named_keys(delivered.where(_in_periods(late_periods)), customers)
+            partners = (
+                earlier.where("feed = 'readings'").join(instants, instants.columns, "left_semi"),
+                earlier.where("feed = 'events'").join(users, users.columns, "left_semi"),
+            )
+            unchanged = self._stored(late_periods).join(instants, instants.columns, "left_anti")
+            rows = union_all(self._match(union_all(delivered, *partners), customers), unchanged)
+        write_partitions(rows, self._curated, [PERIOD], ["serial_number", "event_ts"])
         self.ledger.add(delivery)
 
     def _keep(
         self, delivery: str, events: DataFrame, readings: DataFrame, customers: DataFrame
-    ) -> set[str]:
-        """Store the rows of a delivery that could ever match, and return their periods."""
-        settings, path = self.settings, f"{self.path}/kept"
-        sound = _dated_events(events, settings, self.period)
+    ) -> None:
+        """Store the rows that could ever match, in an order that lets readers skip other days."""
+        settings = self.settings
+        sound = _dated_events(events.select(*ACCELEROMETER.columns), settings, self.period)
         consented = release(sound, earliest_consents(customers, settings), settings=settings)
-        timed = timed_readings(readings, settings).withColumn("feed", F.lit("readings"))
+        timed = timed_readings(readings, settings).withColumnRenamed("sensor_ts", "event_ts")
+        timed = timed.withColumn(PERIOD, utc_period("event_ts", self.period))
         rows = union_all(
-            consented.selectExpr(*ACCELEROMETER.columns, PERIOD, "'events' AS feed"),
-            timed.withColumn(PERIOD, utc_period("sensor_ts", self.period)),
-        )
-        labelled = gathered(rows, "feed", PERIOD).withColumn("delivery", F.lit(delivery))
-        write_partitions(labelled, path, ["feed", PERIOD, "delivery"])
-        written = folders.matching(self.spark, f"{path}/feed=*/{PERIOD}=*/delivery={delivery}")
-        return {folder.split("/")[-2].removeprefix(f"{PERIOD}=") for folder in written}
-
-    def _read(self, name: str, schema: str, periods: set[str] | None = None) -> DataFrame:
-        path = f"{self.path}/{name}"
-        return read_partitions(self.spark, path, f"{schema}, {PERIOD} date", PERIOD, periods)
+            consented.withColumn("feed", F.lit("events")),
+            timed.withColumn("feed", F.lit("readings")),
+        ).withColumn("month_start", F.trunc(PERIOD, "month"))
+        labelled = gathered(rows, "month_start").withColumn("delivery", F.lit(delivery))
+        write_partitions(labelled, self._kept, ["month_start", "delivery"], [PERIOD, "feed"])
+
+    def _match(self, kept: DataFrame, customers: DataFrame) -> DataFrame:
+        events = kept.where("feed = 'events'").select(*ACCELEROMETER.columns)
+        readings = kept.where("feed = 'readings'")
+        readings = readings.selectExpr("serial_number", "event_ts AS sensor_ts", DISTANCE)
+        curated = curate(events, customers, readings, self.settings)
+        return gathered(curated.withColumn(PERIOD, utc_period("event_ts", self.period)), PERIOD)
+
+    def _months_of(self, delivery: str) -> list[str]:
+        written = folders.matching(self.spark, f"{self._kept}/month_start=*/delivery={delivery}")
+        return [folder.split("/")[-2].removeprefix("month_start=") for folder in written]
+
+    def _stored(self, periods: Iterable[str] | None = None) -> DataFrame:
+        schema = f"{CURATED_SCHEMA}, {PERIOD} date"
+        return read_partitions(self.spark, self._curated, schema, PERIOD, periods)
+
+
+def _named_keys(late: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The device instants that late rows could change, and the user instants that feed those."""
+    links = device_links(customers)
+    by_events = lookup_join(late.where("feed = 'events'").drop("serial_number"), links, on=USER)
+    instants = union_all(by_events, late.where("feed = 'readings'")).select(*DEVICE_INSTANT)
+    instants = materialize(instants.distinct(), "late-instants")
+    users = lookup_join(instants, links, on=["serial_number"]).select("event_ts", *USER)
+    return instants, materialize(users.distinct(), "late-users")
+
+
+def _dated_events(events: DataFrame, settings: Settings, period: str) -> DataFrame:
+    """In-range events that have a time, with their ``event_ts`` and period."""
+    timed = events.withColumn("event_ts", instant("event_epoch")).where("event_ts IS NOT NULL")
+    return timed.where(axes_in_range(settings)).withColumn(PERIOD, utc_period("event_ts", period))
+
+
+def _periods_of(rows: DataFrame) -> list[str]:
+    periods = rows.select(PERIOD).distinct().select(F.col(PERIOD).cast("string"))
+    return sorted(period for (period,) in periods.collect())
+
+
+def _in_periods(periods: Iterable[str]) -> Column:
+    days = ", ".join(f"DATE '{period}'" for period in periods)
+    return F.expr(f"{PERIOD} IN ({days})") if days else F.lit(False)

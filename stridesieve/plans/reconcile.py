@@ -50,7 +50,7 @@ class ConsentedEvents:
         Events that are no longer allowed are ``deleted`` from the files, and newly allowed ones are
         ``inserted`` from the raw ``events``; the first call thus fills the table. Only events of
         users whose consent moved are validated, and only months with a change are rewritten. The
-        log names user and instant, never a sensor value.
+        log names user and instant, and no sensor value is stored anywhere but in the table.
         """
         self.table.finish_staged()
         revision = len(self.table.ledger.names())
@@ -63,7 +63,6 @@ class ConsentedEvents:
         granted = lookup_join(timed, moved, on=USER).where(allowed_now & ~allowed_before)
         month = utc_period(F.timestamp_seconds("event_epoch"))
         inserted = sound_events(granted, self.settings).merged().withColumn(MONTH, month)
-        inserted = materialize(inserted, "newly-allowed")
         deleted = lookup_join(self.table.read(), moved, on=USER).where(revoked)
 
         changes = union_all(

@@ -1,12 +1,15 @@
 """Stored tables stay right under late, repeated and interrupted changes."""
 
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from stridesieve import Settings
 from stridesieve.operators.alignment import curate
-from stridesieve.plans import backfill
+from stridesieve.plans import backfill, incremental
 from stridesieve.plans.customer_table import CustomerTable, count_left_out
 from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated
 from stridesieve.plans.reconcile import ConsentedEvents
@@ -52,7 +55,7 @@ def test_stale_and_repeated_edits_change_nothing(spark, tmp_path):
 def test_a_delivery_counts_once_however_often_it_is_offered(spark, tmp_path):
     table, people = IncrementalValidated(spark, str(tmp_path)), customers(spark, record("ann"))
     table.merge("monday", moves(spark, (FEBRUARY, 2.0), (MARCH, 2.0), (MARCH + 1, 2.0)), people)
-    february = parquet_files(tmp_path / "data" / "period_start=2025-02-01")
+    february = parquet_files(tmp_path / "data" / "period_start=2025-02-28")
 
     resent = moves(spark, (MARCH, 1.0), (MARCH + 1, 3.0), (MARCH + 1, -9.0), (APRIL, 0.0))
     with stopping_at(Ledger, "add"):
@@ -64,7 +67,7 @@ def test_a_delivery_counts_once_however_often_it_is_offered(spark, tmp_path):
     expected = [(FEBRUARY, 2.0, 1), (MARCH, 1.0, 2), (MARCH + 1, 2.0, 2), (APRIL, 0.0, 1)]
     assert rows_of(stored) == expected
     assert table.merged_deliveries() == ["monday", "tuesday"]
-    assert february and parquet_files(tmp_path / "data" / "period_start=2025-02-01") == february
+    assert february and parquet_files(tmp_path / "data" / "period_start=2025-02-28") == february
 
 
 def test_partners_meet_across_deliveries_and_late_copies_correct_them(spark, tmp_path):
@@ -86,6 +89,49 @@ def test_partners_meet_across_deliveries_and_late_copies_correct_them(spark, tmp
     assert stored() == [(40, 1.0), (40, 1.0), (50, 3.0)]
 
 
+def rewritten_days(before, after):
+    return {file.parent.name for file, _ in before.items() ^ after.items()}
+
+
+def test_one_late_row_rewrites_its_own_day_once_and_no_other_file(spark, tmp_path):
+    table, people = IncrementalValidated(spark, str(tmp_path)), customers(spark, record("ann"))
+    table.merge("all", moves(spark, *((MARCH + 3600 * hour, 2.0) for hour in range(96))), people)
+    before, everything = parquet_files(tmp_path / "data"), parquet_files(tmp_path)
+    table.merge("late", moves(spark, (MARCH + 86_400, 1.0)), people)
+
+    assert rewritten_days(before, parquet_files(tmp_path / "data")) == {"period_start=2025-03-02"}
+    written = parquet_files(tmp_path).keys() - everything.keys()
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 24 + 1
+    assert rows_of(table.read().groupBy("copies", "x").count()) == [(1, 2.0, 95), (2, 1.0, 1)]
+
+
+def test_a_day_that_a_stop_left_between_two_folders_is_moved_in(spark, tmp_path):
+    table, people = IncrementalValidated(spark, str(tmp_path)), customers(spark, record("ann"))
+    table.merge("first", moves(spark, (MARCH, 2.0), (MARCH + 1, 2.0)), people)
+    with stopping_at(Ledger, "add"):
+        table.merge("late", moves(spark, (MARCH, 1.0)), people)
+    day, waiting = tmp_path / "data" / "period_start=2025-03-01", tmp_path / "data/.spark-staging-1"
+    waiting.mkdir()
+    day.rename(waiting / day.name)
+    table.merge("next", moves(spark), people)
+    assert rows_of(table.read().select("copies", "x")) == [(1, 2.0), (2, 1.0)]
+
+
+def test_one_late_row_matches_only_its_instant_again_also_on_a_shared_device(spark, tmp_path):
+    table = IncrementalCurated(spark, str(tmp_path))
+    people, hours = customers(spark, record("ann"), record("bo")), range(MARCH, MARCH + 259_200, 3600)
+    sent = events(spark, *((user, t, 2.0, 0.0, 1.0) for t in hours for user in ("ann", "bo")))
+    table.merge("all", sent, readings(spark, *((t, "S1", 40) for t in hours)), people)
+    before = parquet_files(tmp_path / "curated")
+    with mock.patch.object(incremental, "curate", wraps=curate) as matching:
+        table.merge("late", moves(spark, (MARCH + 86_400, 1.0)), readings(spark), people)
+
+    assert matching.call_args.args[0].count() == 3
+    assert rewritten_days(before, parquet_files(tmp_path / "curated")) == {"period_start=2025-03-02"}
+    stored = table.read().groupBy("email", "x").count()
+    assert rows_of(stored) == [("ann", 1.0, 1), ("ann", 2.0, 71), ("bo", 2.0, 72)]
+
+
 def test_a_backfill_replaces_its_months_only_and_can_empty_them(spark, tmp_path):
     sent = moves(spark, (FEBRUARY, 3.0), (MARCH, -3.0), (MARCH, 1.0), (APRIL, 3.0))
     heard = readings(spark, *((epoch, "S1", 40) for epoch in (FEBRUARY, MARCH, APRIL)))
@@ -106,6 +152,8 @@ def test_withdrawn_events_leave_the_files_even_after_a_stop(spark, tmp_path, ste
     sent = [("ann", FEBRUARY), ("bo", MARCH), ("bo", MARCH + 9), ("cy", MARCH)]
     sent = events(spark, *((user, epoch, 0.0, 0.0, 1.0) for user, epoch in sent))
     stored = ConsentedEvents(spark, str(tmp_path))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    older_folders = set(shared.iterdir())
     stored.reconcile(sent, customers(spark, record("ann"), record("bo"), record("cy", None)))
 
     changed = customers(spark, record("ann", None), record("bo", MARCH + 9), record("cy"))
@@ -121,3 +169,7 @@ def test_withdrawn_events_leave_the_files_even_after_a_stop(spark, tmp_path, ste
     files = spark.read.parquet(str(tmp_path / "data")).select("user_email", "event_epoch")
     assert rows_of(files) == [("bo", MARCH + 9), ("cy", MARCH)]
     assert stored.reconcile(sent, changed).isEmpty()
+    for folder in [tmp_path, *set(shared.iterdir()) - older_folders]:
+        for file in parquet_files(folder):
+            rows = pq.ParquetFile(file).read().to_pylist()
+            assert not any("x" in row and row["user_email"] == "ann" for row in rows)
