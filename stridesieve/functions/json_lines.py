@@ -2,14 +2,15 @@
 
 ``from_json`` is more lenient than the feeds allow. It ignores text after the first object, and it
 takes bare ``NaN`` only together with quoted ``"NaN"`` and ``Infinity``. Read as text, a quoted
-value also looks the same as an unquoted one. The strict reading therefore puts a mark at the start
-of every string in the line before parsing it. Each value then comes back as a *token*, whose first
-character tells its JSON type: ``{"x": "1", "y": 1}`` gives the tokens ``s1`` and ``1``.
+value also looks the same as an unquoted one, and a fraction is spelt anew. The strict reading
+therefore puts a mark at the start of every string in the line, and quotes every number with another
+mark, before parsing it. Each value then comes back as a *token*, whose first character tells its
+JSON type: ``{"x": "1", "y": 1.50}`` gives the tokens ``s1`` and ``n1.50``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +21,13 @@ DEFECT = "_defect"
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": DEFECT}
 _MARK = "s"
+_NUMBER_MARK = "n"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_INTEGER = r"\A-?\d++\z"
+_INTEGER = rf"\A{_NUMBER_MARK}-?\d++\z"
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?![ \t]*:)"
+_NEXT_NUMBER = rf'\G((?:[^"\d\\-]++|"{_STRING_BODY}")*+)({_NUMBER})'
+# Text that the plain parser may have made of a fraction, a negative zero or an array with numbers.
+_MAY_BE_RESPELT = r'\A(?:-?\d++\.\d++(?:E-?\d++)?\z|0\z|"|\[)'
 _OPENS_OBJECT_WITHOUT_INFINITY = rf'\A[ \t]*+\{{(?:[^"I]++|"{_STRING_BODY}")*+\z'
 
 
@@ -37,7 +43,7 @@ def parse_record(line: Column, types: Mapping[str, str]) -> Column:
     type can't take is null in that field alone, with the defect ``wrong_type``.
 
     Nearly all lines are settled by one plain ``from_json``. The strict reading is left with those
-    that it rejects, and those that go on after their first closing brace.
+    that it rejects or may have respelt, and those that go on after their first closing brace.
     """
 
     def from_tokens(tokens: Column) -> Column:
@@ -53,6 +59,9 @@ def parse_record(line: Column, types: Mapping[str, str]) -> Column:
 
     def settled_or_strict(plain: Column) -> Column:
         is_settled = F.isnotnull(plain) & F.isnull(plain[DEFECT])
+        for text in (plain[name] for name, kind in types.items() if kind == "string"):
+            is_doubtful = (text < "\\") & text.rlike(_MAY_BE_RESPELT)
+            is_settled &= ~is_doubtful.eqNullSafe(True)
         return F.when(is_settled, plain).otherwise(let(tokens_of(line, types), from_tokens))
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, DEFECT: "string"}.items())
@@ -81,12 +90,27 @@ def tokens_of(line: Column, fields: Iterable[str] | None = None) -> Column:
         names = ["end", *(_MARK + name for name in fields)]
         element = "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
     marked = F.regexp_replace(line, f'"({_STRING_BODY}")', f'"{_MARK}$1')
+    marked = F.regexp_replace(marked, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     wrapped = F.concat(F.lit('{"items": ['), marked, F.lit(', {"end": ""}]}'))
     candidate = F.when(line.rlike(_OPENS_OBJECT_WITHOUT_INFINITY), wrapped)
     schema = f"items array<{element}>, {DEFECT} string"
     return let(F.from_json(candidate, schema, _OPTIONS), first_if_whole)
 
 
+def field_names(line: Column) -> Column:
+    """The top-level field names of a line; null unless it is one object."""
+    return F.transform(F.map_keys(tokens_of(line)), unmark)
+
+
+def value_at(tokens: Column, path: Sequence[str], spark_type: str) -> Column:
+    """The value at a path of field names within :func:`tokens_of`; null if missing or mistyped."""
+    token = tokens[_MARK + path[0]]
+    for name in path[1:]:
+        inner = F.when(token.startswith("{"), token)
+        token = F.from_json(inner, f"`{_MARK}{name}` string")[_MARK + name]
+    return _typed(token, spark_type)
+
+
 def unmark(marked: Column) -> Column:
     """The text of a field name or of a string token."""
     return F.substr(marked, F.lit(len(_MARK) + 1))
@@ -106,11 +130,18 @@ def json_type(token: Column) -> Column:
 
 
 def _typed(token: Column, spark_type: str) -> Column:
-    """A token as a string, double or integer; null where that type can't take it.
+    """A token as text, a number, a boolean or a list of texts; null where it isn't one.
 
-    Text takes any value, as its JSON text. The parser returns NaN in quotes but without the mark.
+    Text takes any value, as its JSON text. The parser returns NaN in quotes but without a mark.
     """
     if spark_type == "string":
-        json_text = F.regexp_replace(token, f'("){_MARK}({_STRING_BODY}")|"([^"]*+)"', "$1$2$3")
-        return F.when(token.startswith(_MARK), unmark(token)).otherwise(json_text)
-    return F.btrim(token, F.lit('"')).try_cast(spark_type)
+        marks = f'("){_MARK}({_STRING_BODY}")|"{_NUMBER_MARK}?([^"]*+)"'
+        json_text = F.regexp_replace(token, marks, "$1$2$3")
+        return F.when(token.substr(1, 1).isin(_MARK, _NUMBER_MARK), unmark(token)).otherwise(json_text)
+    if spark_type == "boolean":
+        return F.when(token.isin("true", "false"), token == "true")
+    if spark_type == "array<string>":
+        items = F.from_json(F.when(token.startswith("["), token), spark_type)
+        are_texts = F.forall(items, lambda item: item.startswith(_MARK))
+        return F.when(are_texts, F.transform(items, unmark))
+    return F.btrim(token, F.lit(f'"{_NUMBER_MARK}')).try_cast(spark_type)

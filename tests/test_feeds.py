@@ -23,6 +23,12 @@ EVENT_LINES = {
     '{"x": 1e-2, "timestamp": -3, "user": " \\u00e9\\"}"}': (' é"}', -3, 0.01, None),
     '{"user": "NaN Infinity", "timestamp": 1, "x": NaN}': ("NaN Infinity", 1, NAN, None),
     '{"user": 42, "timestamp": 1, "more": {"x": 5}}': ("42", 1, None, None),
+    '{"user": 61412345678.0, "timestamp": 1}': ("61412345678.0", 1, None, None),
+    '{"user": 1.50, "timestamp": 1, "x": 1.50}': ("1.50", 1, 1.5, None),
+    '{"user": 1e999, "timestamp": 1}': ("1e999", 1, None, None),
+    '{"user": -0, "timestamp": -0}': ("-0", 0, None, None),
+    '{"user": "1.50", "timestamp": 1}': ("1.50", 1, None, None),
+    '{"user": [1.50,"2",NaN], "timestamp": 1}': ('[1.50,"2",NaN]', 1, None, None),
     '{"user": {"a":["b"]}, "timestamp": 1}': ('{"a":["b"]}', 1, None, None),
     '{"user": "a", "timestamp": 1, "x": "bad", "x": 3}': ("a", 1, 3.0, None),
     '{"user": "a", "timestamp": 1, "x": 3, "x": "bad"}': ("a", 1, None, "wrong_type"),
@@ -44,6 +50,7 @@ EVENT_LINES = {
     SOUND.replace("2", "Infinity"): MALFORMED,
     SOUND.replace("2", "02"): MALFORMED,
     f"[{SOUND}]": MALFORMED,
+    "{1: 2}": MALFORMED,
     "null": MALFORMED,
     "gateway busy": MALFORMED,
 }
