@@ -3,43 +3,60 @@
 from __future__ import annotations
 
 import argparse
+import tomllib
 from collections.abc import Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from stridesieve.console import show
-from stridesieve.plans.curation_job import read_curated, run_curation
-from stridesieve.quality.profiles import curated_extent, first_curated_rows
+from stridesieve.plans.curation_job import run_curation
+from stridesieve.quality.profiles import curated_extent, first_curated_rows, row_count
 from stridesieve.queries import all_queries
 from stridesieve.schemas import CONSENT_COLUMNS, FEEDS
 from stridesieve.session import session_builder
-from stridesieve.settings import ALIGNMENT_MODES, Settings
+from stridesieve.settings import ALIGNMENT_MODES, Settings, job_arguments
 from stridesieve.sources.feeds import read_feed
-from stridesieve.sources.tables import store
+from stridesieve.sources.tables import read_files, store
+
+DEFAULT_SETTINGS_FILE = Path("stridesieve.toml")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    given = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
-    try:
-        args.settings = Settings(**{name: v for name, v in given.items() if v is not None})
-    except ValueError as error:
-        parser.error(str(error))
+    if args.command == "run":
+        try:
+            args.job = _job_arguments(args)
+        except (OSError, ValueError) as error:
+            parser.error(str(error))
     args.action(spark or session_builder().getOrCreate(), args)
 
 
+def _job_arguments(args: argparse.Namespace) -> tuple[str, str, Settings]:
+    """What the settings file says, overridden by what the command line does."""
+    file = args.settings or DEFAULT_SETTINGS_FILE
+    stored = tomllib.loads(file.read_text()) if args.settings or file.exists() else {}
+    names = ["input_dir", "output_dir", *(field.name for field in fields(Settings))]
+    given = {name: getattr(args, name, None) for name in names}
+    return job_arguments(stored | {name: v for name, v in given.items() if v is not None})
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = run_curation(spark, args.input_dir, args.output_dir, args.settings, args.run_id)
+    result = run_curation(spark, *args.job, args.run_id)
     show("Validation summary", result.validation_summary)
     show("Headline metrics", result.headline_metrics)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
-    curated = read_curated(spark, args.pattern)
-    show("First rows", first_curated_rows(curated, args.rows), args.rows)
-    show("Profile", curated_extent(curated))
+    rows = read_files(spark, args.pattern)
+    if {"serial_number", "event_ts"} <= set(rows.columns):
+        show("First rows", first_curated_rows(rows, args.rows), args.rows)
+        show("Profile", curated_extent(rows))
+    else:
+        show("First rows", rows, args.rows)
+        show("Profile", row_count(rows, "row_count"))
 
 
 def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,8 +81,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="curate the JSON Lines feeds of a folder")
     run.set_defaults(action=_run)
-    run.add_argument("input_dir")
-    run.add_argument("output_dir")
+    run.add_argument("input_dir", nargs="?")
+    run.add_argument("output_dir", nargs="?")
+    run.add_argument("--settings", type=Path, help=f"a TOML file like {DEFAULT_SETTINGS_FILE}")
     run.add_argument("--run-id", help="repeat it to resume a run that stopped")
     run.add_argument("--axis-min", type=float, metavar="G")
     run.add_argument("--axis-max", type=float, metavar="G")
@@ -76,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--tolerance-seconds", type=int, metavar="N")
     run.add_argument("--device-zone", metavar="ZONE", help="such as +11:00 or Australia/Sydney")
 
-    inspect = commands.add_parser("inspect", help="show and profile stored curated files")
+    inspect = commands.add_parser("inspect", help="show and profile any stored Parquet files")
     inspect.set_defaults(action=_inspect)
     inspect.add_argument("pattern")
     inspect.add_argument("--rows", type=int, default=10)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+import tomllib
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.operators.alignment import curate_validated, in_storage_order
@@ -15,10 +18,9 @@ from stridesieve.operators.skew import fits_broadcast
 from stridesieve.operators.validation import store_validated
 from stridesieve.quality.profiles import headline, row_count
 from stridesieve.schemas import ACCELEROMETER, CUSTOMERS, OUTPUT_SCHEMAS, STEP_TRAINER
-from stridesieve.settings import DEFAULTS, Settings
+from stridesieve.settings import DEFAULTS, Settings, job_arguments
 from stridesieve.sources import folders
 from stridesieve.sources.feeds import read_feed
-from stridesieve.sources.scratch import materialize
 from stridesieve.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -36,11 +38,12 @@ class CurationResult:
     @property
     def headline_metrics(self) -> DataFrame:
         """The five row counts of the run, taken from the stored tables."""
+        total = self.validation_summary.where("metric = 'total_rows'")
         return headline(
-            row_count(self.customers_parsed),
-            self.validation_summary.where("metric = 'total_rows'").select("row_count"),
-            row_count(self.accelerometer_validated),
-            row_count(self.curated),
+            row_count(self.customers_parsed, "customers"),
+            total.selectExpr("row_count AS accelerometer_raw"),
+            row_count(self.accelerometer_validated, "accelerometer_validated"),
+            row_count(self.curated, "curated"),
         )
 
 
@@ -61,6 +64,17 @@ def run_curation(
     return CurationResult(**{name: job.read(name) for name in OUTPUT_SCHEMAS})
 
 
+def run_from_file(
+    spark: SparkSession, settings_file: str, run_id: str | None = None, **overrides: object
+) -> CurationResult:
+    """Run the job as a TOML file says: ``input_dir``, ``output_dir`` and any of the settings.
+
+    Keyword arguments of the same names take precedence over the file.
+    """
+    values = tomllib.loads(folders.read_text(spark, settings_file)) | overrides
+    return run_curation(spark, *job_arguments(values), run_id)
+
+
 class CurationJob:
     """One attempt at a run. Each feed's JSON is parsed at most once."""
 
@@ -107,19 +121,28 @@ class CurationJob:
 
     def _write_validated(self, path: str) -> None:
         customers = self.read("customers_parsed")
-        events = self._events if fits_broadcast(customers) else _parsed_once(self._events)
-        summary = store_validated(events, customers, path, self.settings).report
+        with _parsed_once(self._events, is_reread=not fits_broadcast(customers)) as events:
+            summary = store_validated(events, customers, path, self.settings).report
         store(summary, f"{self.output_dir}/validation_summary")
 
     def _write_curated(self, path: str) -> None:
         validated, customers = self.read("accelerometer_validated"), self.read("customers_parsed")
-        readings = _parsed_once(self._readings)
-        store_curated(curate_validated(validated, customers, readings, self.settings), path)
+        with _parsed_once(self._readings) as readings:
+            store_curated(curate_validated(validated, customers, readings, self.settings), path)
+
 
+@contextmanager
+def _parsed_once(feed: DataFrame, is_reread: bool = True) -> Iterator[DataFrame]:
+    """Cache a large feed while a salted join reads it more than once, as JSON is costly to parse.
 
-def _parsed_once(feed: DataFrame) -> DataFrame:
-    """Store a large feed as Parquet. A salted join reads it more than once, and JSON is costly."""
-    return feed if fits_broadcast(feed) else materialize(feed, "parsed-feed")
+    Unlike a stored copy, the cache leaves no unconsented rows behind.
+    """
+    if is_reread and not fits_broadcast(feed):
+        feed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield feed
+    finally:
+        feed.unpersist()
 
 
 def store_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

@@ -7,21 +7,31 @@ from pyspark.sql import functions as F
 
 from stridesieve.operators.customer_records import winning_records
 from stridesieve.operators.projection import as_metrics, union_all
+from stridesieve.operators.skew import estimated_bytes
 from stridesieve.schemas import CUSTOMERS
 from stridesieve.sources.stored_table import StoredTable
 
 SCHEMA = f"{CUSTOMERS.ddl}, update_id bigint, updates_seen bigint, bucket int"
+MIN_BUCKETS = 8
+BUCKET_BYTES = 32 << 20
+
+
+def buckets_for(customers: DataFrame) -> int:
+    """So many buckets that one edit rewrites about ``BUCKET_BYTES`` of a table of this size."""
+    return min(max(estimated_bytes(customers) // BUCKET_BYTES, MIN_BUCKETS), 100_000)
 
 
 class CustomerTable:
     """One winning record per email, in ``buckets`` partitions by hash of the email.
 
-    A merge rewrites the buckets that it touches, and even a few edits touch them all. Frequent
+    A merge rewrites the buckets that it touches, which are about as many as its edits. Frequent
     small changes can therefore wait in one of ``pending_slots`` extra partitions, numbered from -1
     down, until the next merge. Both numbers must stay the same for the life of a table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8, pending_slots: int = 0):
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = MIN_BUCKETS, pending_slots: int = 0
+    ):
         self.table = StoredTable(spark, path, SCHEMA, "bucket", sort_by=["email"])
         self.buckets = buckets
         self.pending = range(-1, -1 - pending_slots, -1)

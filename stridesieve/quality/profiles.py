@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.functions.times import DAY, HOUR, arrival_delay, instant, month_label
+from stridesieve.operators.alignment import MATCH_KEY, readings_by_second
+from stridesieve.operators.consent import USER, by_user, release_counted
 from stridesieve.operators.normalize import normalize_readings
-from stridesieve.operators.projection import as_metrics, union_all
+from stridesieve.operators.projection import as_metrics, count_repeats, union_all
+from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import Feed
 from stridesieve.settings import DEFAULTS, Settings
 
+HEADLINE_COUNTS = ("customers", "accelerometer_raw", "accelerometer_validated", "curated")
+
 # Each band of arrival delay, and the seconds below which a row belongs to it.
 DELAY_BANDS = {"negative": 0, "under_hour": HOUR, "under_day": DAY, "under_week": 7 * DAY}
 
@@ -57,28 +62,50 @@ def arrival_delays(
     return counts.withColumn("feed_share", F.col("row_count") / feed_rows)
 
 
-def headline(
-    customers: DataFrame, raw_events: DataFrame, validated: DataFrame, curated: DataFrame
-) -> DataFrame:
+def headline(*counts: DataFrame) -> DataFrame:
     """The five row counts that summarize a run, as ``metric`` and ``row_count``.
 
-    Each argument is a one-row count; see :func:`row_count`.
+    The arguments are one-row tables that between them have the columns ``HEADLINE_COUNTS``.
     """
-    named = {
-        "customers": customers,
-        "accelerometer_raw": raw_events,
-        "accelerometer_validated": validated,
-        "curated": curated,
-    }
-    counts = union_all(*(count.toDF(name) for name, count in named.items()))
-    counts = counts.agg(*(F.sum(name).alias(name) for name in named))
-    dropped = F.expr("accelerometer_raw - accelerometer_validated")
-    return as_metrics(counts.withColumn("accelerometer_dropped", dropped))
+    totals = union_all(*counts).agg(*(F.sum(name).alias(name) for name in HEADLINE_COUNTS))
+    dropped = F.expr("accelerometer_raw - coalesce(accelerometer_validated, 0)")
+    return as_metrics(totals.withColumn("accelerometer_dropped", dropped))
+
+
+def count_run(
+    events: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The :func:`headline` of a run with exact alignment, without building its tables.
+
+    Events are validated once. Repeated customers and readings enter only as factors.
+    """
+    devices = count_repeats(by_user(customers, "serial_number"))
+    is_first = F.row_number().over(Window.partitionBy(*USER).orderBy("serial_number")) == 1
+    devices = devices.withColumn("is_first_device", is_first)
+    owned = release_counted(sound_events(events, settings), customers, devices, settings=settings)
+    heard = count_repeats(readings_by_second(readings, settings).select(*MATCH_KEY), "readings")
+    kept = owned.join(heard, MATCH_KEY, "left").selectExpr(
+        "sum(if(is_first_device, pairings, 0)) AS accelerometer_validated",
+        "sum(pairings * repeats * readings) AS curated",
+    )
+    return headline(row_count(customers, "customers"), row_count(events, "accelerometer_raw"), kept)
 
 
-def row_count(rows: DataFrame) -> DataFrame:
+def row_count(rows: DataFrame, name: str) -> DataFrame:
     """The number of rows, as a lazy one-row table."""
-    return rows.groupBy().count()
+    return rows.groupBy().count().toDF(name)
+
+
+def rows_as_json(rows: DataFrame, limit: int = 10) -> DataFrame:
+    """Some rows of any table as ``row_no`` and ``row_json``, with nulls and all values in full."""
+    options = {
+        "ignoreNullFields": "false",
+        "timeZone": "UTC",
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    }
+    shown = rows.limit(limit).agg(F.collect_list(F.to_json(F.struct("*"), options)).alias("rows"))
+    numbered = shown.select(F.posexplode(F.sort_array("rows")))
+    return numbered.selectExpr("pos + 1 AS row_no", "col AS row_json")
 
 
 def curated_extent(curated: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from stridesieve.schemas import ACCELEROMETER
 
+EARLY_LIMIT = 1_000
+SHARDS = 1_024
+
 
 def sample_by_verdict(verdicts: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each verdict without replacement, every row having the same chance.
@@ -25,9 +28,13 @@ def sample_by_verdict(verdicts: DataFrame, size: int = 100, seed: int = 0) -> Da
         return f"-ln(({bits} + 1) / pow(2, 53)) / (count - {finished})"
 
     def quickest(rows: DataFrame) -> DataFrame:
-        # Spark applies the limit in each task before the shuffle, so few rows reach the window.
-        place = F.row_number().over(Window.partitionBy("verdict").orderBy("wait", *columns))
-        return rows.withColumn("place", place).where(F.col("place") <= size)
+        # Spark applies a small limit in each task before the shuffle. A larger one is applied to
+        # shards first. Either way, few rows reach the window of a whole verdict.
+        shard = F.pmod(F.xxhash64("wait"), SHARDS)
+        for group in ([["verdict", shard]] if size > EARLY_LIMIT else []) + [["verdict"]]:
+            place = F.row_number().over(Window.partitionBy(*group).orderBy("wait", *columns))
+            rows = rows.withColumn("place", place).where(F.col("place") <= size)
+        return rows
 
     # Further copies can only be drawn of a row whose first copy is.
     candidates = quickest(distinct.withColumn("wait", F.expr(next_wait("0L"))))

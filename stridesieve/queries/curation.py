@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
-import warnings
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridesieve.console import show
 from stridesieve.operators import alignment
 from stridesieve.operators.normalize import normalize_events
-from stridesieve.operators.validation import validated_events
-from stridesieve.plans.curation_job import CurationJob, read_curated, run_curation, store_curated
+from stridesieve.operators.projection import union_all
+from stridesieve.plans.curation_job import (
+    CurationJob,
+    read_curated,
+    run_curation,
+    run_from_file,
+    store_curated,
+)
 from stridesieve.plans.exports import export_by_purpose, export_masked
 from stridesieve.quality import profiles
 from stridesieve.queries.inputs import phone_tables, sensor_tables
 from stridesieve.queries.stages_sql import FROM_LINES, FROM_TABLES
 from stridesieve.schemas import AXES, DISTANCE
+from stridesieve.session import masking_secret
 from stridesieve.settings import DEFAULTS, Settings
+from stridesieve.sources import folders
 from stridesieve.sources.replay import restore_feeds
 from stridesieve.sources.scratch import scratch_path
-from stridesieve.sources.tables import read_table, store
-
-SECRET_SETTING = "spark.stridesieve.masking.secret"
-
-# Public, so it protects nothing. It only lets the masked export be tried on invented data.
-TRIAL_SECRET = "for trials only"
+from stridesieve.sources.tables import read_files, read_table, store
 
 CURATION_JOB_SQL = f"{FROM_LINES} SELECT * FROM curated"
 
@@ -51,6 +55,24 @@ def curation_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_curation(spark, input_dir, output_dir, run_id="drill").headline_metrics
 
 
+def stored_outputs_inspection(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Run the batch job from a settings file alone, and preview each table that it stores."""
+    job_dir = scratch_path(spark, "curation")
+    locations = {
+        "input_dir": restore_feeds(read_table(spark, data_dir, "landing_lines")),
+        "output_dir": job_dir,
+    }
+    lines = (f"{name} = {json.dumps(path, ensure_ascii=False)}" for name, path in locations.items())
+    folders.write_note(spark, f"{job_dir}/job.toml", "\n".join(lines))
+    run_from_file(spark, f"{job_dir}/job.toml")
+
+    def preview(table: str) -> DataFrame:
+        rows = profiles.rows_as_json(read_files(spark, f"{job_dir}/{table}/*.parquet"), limit)
+        return rows.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(*map(preview, ["customers_parsed", "accelerometer_validated", "curated"]))
+
+
 CURATED_DATASET_SQL = f"{FROM_TABLES} SELECT * FROM curated"
 
 
@@ -130,10 +152,7 @@ HEADLINE_METRICS_SQL = f"{FROM_TABLES} SELECT * FROM run_counts"
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five row counts that summarize a run."""
-    events, customers, readings = sensor_tables(spark, data_dir)
-    validated = validated_events(events, customers)
-    curated_rows = alignment.curate_counted(events, customers, readings).selectExpr("sum(repeats)")
-    return profiles.headline(*map(profiles.row_count, (customers, events, validated)), curated_rows)
+    return profiles.count_run(*sensor_tables(spark, data_dir))
 
 
 def _curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,10 +210,7 @@ def curated_masked_export(
 ) -> DataFrame:
     """Export the curated table without names, emails, serial numbers or full birthdays.
 
-    The secret is the argument, or else the session's ``spark.stridesieve.masking.secret``.
+    The secret is the argument, or else :func:`~stridesieve.session.masking_secret`.
     """
-    secret = secret or spark.conf.get(SECRET_SETTING, None)
-    if not secret:
-        warnings.warn(f"{SECRET_SETTING} is unset: anyone can recompute these ids", stacklevel=2)
-    path = scratch_path(spark, "masked")
-    return export_masked(*sensor_tables(spark, data_dir), path, secret or TRIAL_SECRET)
+    secret = masking_secret(spark) if secret is None else secret
+    return export_masked(*sensor_tables(spark, data_dir), scratch_path(spark, "masked"), secret)

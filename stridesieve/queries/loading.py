@@ -11,12 +11,13 @@ from stridesieve.operators.normalize import (
     normalize_readings,
 )
 from stridesieve.plans.quarantine import quarantine_lines
+from stridesieve.plans.versioned_events import VersionedEvents
 from stridesieve.quality import landing
 from stridesieve.queries.stages_sql import CUSTOMER_COLUMNS, FROM_LINES, FROM_TABLES
 from stridesieve.schemas import ACCELEROMETER, CUSTOMERS, FEEDS, STEP_TRAINER, Feed
 from stridesieve.settings import Settings
-from stridesieve.sources.feeds import read_feed
-from stridesieve.sources.replay import restore_feeds
+from stridesieve.sources.feeds import named_lines, read_feed
+from stridesieve.sources.replay import restore_feeds, restore_files
 from stridesieve.sources.scratch import scratch_path
 from stridesieve.sources.tables import read_table, store
 
@@ -54,6 +55,15 @@ def load_step_trainer(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, STEP_TRAINER)
 
 
+def feed_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the phone feed's files into one table, each under the schema version that it uses."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    files = restore_files(lines.where(lines.feed == ACCELEROMETER.name))
+    table = VersionedEvents(spark, scratch_path(spark, "versioned_events"))
+    table.load(named_lines(spark.read.text(files, recursiveFileLookup=True)))
+    return table.read()
+
+
 CUSTOMERS_PARSED_SQL = f"""{FROM_TABLES}
 SELECT {CUSTOMER_COLUMNS}, birth_day_date,
        make_timestamp(registration_date * 1000000) AS registration_ts,
@@ -62,10 +72,10 @@ SELECT {CUSTOMER_COLUMNS}, birth_day_date,
 FROM people"""
 
 
-def customers_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_parsed(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store the customer records with their birth date and their times as instants."""
     customers = normalize_customers(read_table(spark, data_dir, "customers"))
-    return store(customers, scratch_path(spark, "customers_parsed"))
+    return store(customers, path or scratch_path(spark, "customers_parsed"))
 
 
 ACCELEROMETER_PARSED_SQL = f"""{FROM_TABLES}

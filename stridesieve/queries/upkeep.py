@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from stridesieve.console import show
 from stridesieve.operators import customer_records
 from stridesieve.operators.alignment import curate
 from stridesieve.plans import backfill
-from stridesieve.plans.customer_table import CustomerTable, count_left_out
+from stridesieve.plans.customer_table import CustomerTable, buckets_for, count_left_out
+from stridesieve.plans.encrypted_customers import EncryptedCustomers
 from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated
 from stridesieve.plans.reconcile import ConsentedEvents
 from stridesieve.quality import audits
@@ -20,7 +22,7 @@ from stridesieve.schemas import CUSTOMERS
 from stridesieve.settings import Settings
 from stridesieve.sources.replay import quarterly_deliveries
 from stridesieve.sources.scratch import scratch_path
-from stridesieve.sources.tables import read_tables, store
+from stridesieve.sources.tables import read_table, read_tables, store
 
 CUSTOMERS_UPSERT_SQL = f"{FROM_TABLES} SELECT {CUSTOMER_COLUMNS} FROM current_records"
 
@@ -28,13 +30,27 @@ CUSTOMERS_UPSERT_SQL = f"{FROM_TABLES} SELECT {CUSTOMER_COLUMNS} FROM current_re
 def customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the edits into a stored customer table, leaving one current record per email."""
     customers, updates = customer_tables(spark, data_dir)
-    table = CustomerTable(spark, scratch_path(spark, "customers"))
+    table = CustomerTable(spark, scratch_path(spark, "customers"), buckets_for(customers))
     table.merge("export", customers)
     table.merge("edits", updates)
     show("Records left out", count_left_out(customers, updates))
     return table.read().select(*CUSTOMERS.columns)
 
 
+def customers_encrypted_store(
+    spark: SparkSession, data_dir: str, both_secrets: tuple[str, str] | None = None
+) -> DataFrame:
+    """Store the customers encrypted, change the secret, and read them back with the new one.
+
+    Unless the two secrets are given, they are drawn at random.
+    """
+    first, second = both_secrets or (secrets.token_hex(), secrets.token_hex())
+    table = EncryptedCustomers(spark, scratch_path(spark, "encrypted_customers"))
+    table.write(read_table(spark, data_dir, "customers"), first)
+    table.change_secret(first, second)
+    return table.read(second)
+
+
 CUSTOMER_HISTORY_SQL = f"{FROM_TABLES} SELECT * FROM history"
 
 
@@ -105,7 +121,7 @@ USING (user_email, event_ts)"""
 def validated_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the validated table quarter by quarter, merging late and resent events as they come."""
     events, customers = phone_tables(spark, data_dir)
-    table = IncrementalValidated(spark, scratch_path(spark, "validated"), period="quarter")
+    table = IncrementalValidated(spark, scratch_path(spark, "validated"))
     for quarter, (delivered,) in quarterly_deliveries(events):
         table.merge(quarter, delivered, customers)
     return table.read()
@@ -117,7 +133,7 @@ CURATED_INCREMENTAL_MERGE_SQL = f"{FROM_TABLES} SELECT * FROM curated"
 def curated_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the curated table quarter by quarter, matching partners from different deliveries."""
     events, customers, readings = sensor_tables(spark, data_dir)
-    table = IncrementalCurated(spark, scratch_path(spark, "curated"), period="quarter")
+    table = IncrementalCurated(spark, scratch_path(spark, "curated"))
     for quarter, (new_events, new_readings) in quarterly_deliveries(events, readings):
         table.merge(quarter, new_events, new_readings, customers)
     return table.read()

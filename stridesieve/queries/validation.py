@@ -69,9 +69,11 @@ def consent_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCELEROMETER_VALIDATED_SQL = f"{FROM_TABLES} SELECT * FROM validated"
 
 
-def accelerometer_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def accelerometer_validated(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Store the events that pass all four checks, and report what each check removed."""
-    path = scratch_path(spark, "accelerometer_validated")
+    path = path or scratch_path(spark, "accelerometer_validated")
     checked = validation.store_validated(*phone_tables(spark, data_dir), path)
     return _reported("Validation summary", checked)
 
@@ -117,9 +119,10 @@ SELECT user_email, event_epoch, x, y, z, verdict AS reject_reason
 FROM verdicts WHERE verdict != 'kept'"""
 
 
-def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Quarantine every event that validation removes, with the first check that it failed."""
-    return quarantine_events(*phone_tables(spark, data_dir), scratch_path(spark, "quarantine"))
+    path = path or scratch_path(spark, "quarantine")
+    return quarantine_events(*phone_tables(spark, data_dir), path)
 
 
 VALIDATION_BY_USER_SQL = f"""{FROM_TABLES}

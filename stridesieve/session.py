@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 SECRET_SETTING = "spark.stridesieve.masking.secret"
+_DRAWN_SECRET_SETTING = "spark.stridesieve.masking.drawn.secret"
 
 RECOMMENDED_SETTINGS = {
     # Lets Spark split an oversized join partition even where that costs one more shuffle.
@@ -22,3 +25,15 @@ RECOMMENDED_SETTINGS = {
 def session_builder(name: str = "stridesieve") -> SparkSession.Builder:
     """A builder with the recommended settings; master and resources are left to the caller."""
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS)
+
+
+def masking_secret(spark: SparkSession) -> str:
+    """The session's ``spark.stridesieve.masking.secret``, or else a random one that ends with it.
+
+    Ids made with a random secret are safe, but can't be linked to those of another session.
+    """
+    secret = spark.conf.get(SECRET_SETTING, None) or spark.conf.get(_DRAWN_SECRET_SETTING, None)
+    if not secret:
+        secret = secrets.token_hex()
+        spark.conf.set(_DRAWN_SECRET_SETTING, secret)
+    return secret

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import zoneinfo
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 
 from stridesieve.schemas import ACCELEROMETER, CONSENT_COLUMNS
 
@@ -83,3 +84,14 @@ class Settings:
 
 
 DEFAULTS = Settings()
+
+
+def job_arguments(values: Mapping[str, object]) -> tuple[str, str, Settings]:
+    """The input folder, output folder and settings that a mapping of their names holds."""
+    values = {name: tuple(v) if isinstance(v, list) else v for name, v in values.items()}
+    input_dir, output_dir = values.pop("input_dir", None), values.pop("output_dir", None)
+    if not (input_dir and output_dir):
+        raise ValueError("the job needs an input_dir and an output_dir")
+    if unknown := values.keys() - {field.name for field in fields(Settings)}:
+        raise ValueError(f"unknown settings {sorted(unknown)}")
+    return input_dir, output_dir, Settings(**values)

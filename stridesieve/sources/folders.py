@@ -68,17 +68,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The text that :func:`write_note` left at a path; None if it is absent or was cut short."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        content = bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes()).decode(errors="replace")
     finally:
         stream.close()
-    return content[:-1].decode() if content.endswith(b"\n") else None
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_note` left at a path; None if it is absent or was cut short."""
+    text = read_text(spark, path) if exists(spark, path) else ""
+    return text[:-1] if text.endswith("\n") else None
 
 
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:

@@ -30,6 +30,13 @@ def restore_feeds(lines: DataFrame) -> str:
     return root
 
 
+def restore_files(lines: DataFrame) -> str:
+    """Write archived landing lines as a folder ``file_name=<name>`` per file; return their root."""
+    root = scratch_path(lines.sparkSession, "landing")
+    lines.select("file_name", "line_text").write.partitionBy("file_name").text(root)
+    return root
+
+
 def quarterly_deliveries(*tables: DataFrame) -> Iterator[tuple[str, list[DataFrame]]]:
     """Yield each UTC quarter of arrival, oldest first, as its name and its rows of each table.
 

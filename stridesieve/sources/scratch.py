@@ -6,16 +6,23 @@ the directory should have a retention rule.
 
 from __future__ import annotations
 
-import tempfile
+import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridesieve.sources.tables import store
 
+SCRATCH_VARIABLE = "STRIDESIEVE_SCRATCH_DIR"
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, under ``spark.checkpoint.dir``."""
+    """A path that nothing uses yet, under ``spark.checkpoint.dir``.
+
+    A session on one machine that names no such folder uses ``$STRIDESIEVE_SCRATCH_DIR``, or else
+    the folder ``scratch`` in its warehouse.
+    """
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -29,7 +36,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridesieve-"))
-    return context.getCheckpointDir()
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(SCRATCH_VARIABLE) or f"{warehouse}/scratch"

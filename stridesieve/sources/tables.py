@@ -21,6 +21,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The Parquet files or folders that match a path pattern, with the columns that they hold."""
+    return spark.read.parquet(*folders.inputs(spark, pattern))
+
+
 def store(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet folder in any Spark save mode and return what it then holds."""
     rows.write.mode(mode).parquet(path)

@@ -1,12 +1,18 @@
 import json
+import tomllib
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from stridesieve import Settings, run_curation
+from stridesieve import Settings, run_curation, run_from_file
 from stridesieve.__main__ import main
+from stridesieve.queries import all_queries
 from stridesieve.queries.curation import curated_dataset
+from stridesieve.schemas import OUTPUT_SCHEMAS
+from stridesieve.settings import job_arguments
 from stridesieve.sources import folders
 from tests.compare import metrics, rows_of
 from tests.frames import T0, clock, configured, parquet_files, stopping_at
@@ -102,6 +108,44 @@ def test_the_callers_save_mode_applies(spark, small_dir, tmp_path):
     assert rows_of(curated_dataset(spark, small_dir, path=path)) == once
 
 
+@pytest.mark.parametrize("name", ["customers_parsed", "accelerometer_validated", "rejected_events"])
+def test_a_rerun_replaces_the_earlier_output(spark, small_dir, empty_dir, tmp_path, name):
+    query, path = all_queries()[name], str(tmp_path)
+    assert query(spark, small_dir, path).count() == query(spark, small_dir, path).count() > 0
+    assert query(spark, empty_dir, path).count() == 0
+
+
+def test_the_example_settings_are_the_defaults():
+    example = tomllib.loads((Path(__file__).parents[1] / "stridesieve.toml").read_text())
+    assert job_arguments(example)[2] == Settings()
+    with pytest.raises(ValueError, match="axis_maks"):
+        job_arguments(example | {"axis_maks": 1})
+
+
+def test_the_job_runs_from_its_settings_file_alone(spark, input_dir, tmp_path, monkeypatch, capsys):
+    file = tmp_path / "stridesieve.toml"
+    file.write_text(f'input_dir = "{input_dir}"\noutput_dir = "{tmp_path}/a"\naxis_max = 2')
+    result = run_from_file(spark, str(file), output_dir=f"{tmp_path}/b", axis_max=5)
+    assert metrics(result.headline_metrics) == HEADLINE and not (tmp_path / "a").exists()
+
+    monkeypatch.chdir(tmp_path)
+    main(["run"], spark)
+    main(["inspect", f"{tmp_path}/a/accelerometer_validated/*.parquet"], spark)
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|out_of_range_rows|1|" in printed and f"|ann|{T0}|1.0|" in printed
+
+
+def test_stored_tables_are_previewed_with_all_their_columns(spark, small_dir):
+    preview = all_queries()["stored_outputs_inspection"](spark, small_dir, limit=3).collect()
+    tables = ["accelerometer_validated", "curated", "customers_parsed"]
+    assert sorted(row[:2] for row in preview) == [(name, n) for name in tables for n in (1, 2, 3)]
+    for table, _, text in preview:
+        row = json.loads(text)
+        assert list(row) == [column.split()[0] for column in OUTPUT_SCHEMAS[table].split(", ")]
+        if table == "accelerometer_validated":
+            assert datetime.fromisoformat(row["event_ts"]).timestamp() == row["event_epoch"]
+
+
 def test_command_line(spark, input_dir, tmp_path, capsys):
     options = tmp_path / "options"
     options.write_text("--axis-max=2\n--duplicate-keys=user,event_ts\n")

@@ -10,6 +10,7 @@ from stridesieve.functions.pseudonyms import hmac_sha256, pseudonym
 from stridesieve.plans.exports import export_by_purpose, export_masked
 from stridesieve.queries.curation import CURATED_DATASET_SQL, curated_masked_export
 from stridesieve.queries.inputs import phone_tables, sensor_tables
+from stridesieve.session import SECRET_SETTING
 from tests.compare import assert_same, run_sql
 from tests.frames import frame
 
@@ -56,9 +57,21 @@ def test_the_masked_export_is_the_curated_table_without_identities(spark, data_d
     assert_same(spark.read.parquet(str(tmp_path)), expected)
 
 
-def test_exporting_without_a_secret_warns(spark, empty_dir):
-    with pytest.warns(UserWarning, match="anyone can recompute"):
-        assert curated_masked_export(spark, empty_dir).isEmpty()
+def test_nothing_is_exported_without_a_secret(spark, empty_dir, tmp_path):
+    with pytest.raises(ValueError, match="secret"):
+        export_masked(*sensor_tables(spark, empty_dir), str(tmp_path), secret=None)
+    assert not list(tmp_path.iterdir())
+
+
+def test_ids_follow_the_sessions_secret_and_are_its_own_without_one(spark, small_dir):
+    def ids(session, secret=None):
+        return {row.subject_id for row in curated_masked_export(session, small_dir, secret).collect()}
+
+    keyed, unkeyed, another = (spark.newSession() for _ in range(3))
+    keyed.conf.set(SECRET_SETTING, "one")
+    by_setting, by_chance = ids(keyed), ids(unkeyed)
+    assert by_setting == ids(unkeyed, "one") and by_chance == ids(unkeyed)
+    assert by_chance and not by_chance & (by_setting | ids(another))
 
 
 def test_each_purpose_has_a_folder_of_its_own(spark, small_dir, tmp_path):

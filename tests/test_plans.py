@@ -29,6 +29,11 @@ def test_curation_scans_each_sensor_table_once_with_its_filters(spark, medium_di
     assert "received_epoch" not in plan and "phone#" not in plan
 
 
+def test_headline_metrics_read_and_deduplicate_the_events_once(spark, medium_dir):
+    phones = scans(plan_of(curation.headline_metrics(spark, medium_dir)), "accelerometer")
+    assert sorted("ReadSchema: struct<>" in scan for scan in phones) == [False, True]
+
+
 def test_validation_shuffles_events_once_even_without_broadcast(spark, no_broadcast, small_dir):
     events = spark.range(50_000).selectExpr(
         "string(if(id % 3 = 0, 0, id % 500)) AS user_email",

@@ -3,7 +3,7 @@ from unittest import mock
 import pytest
 
 from stridesieve.sources import folders, stored_table
-from stridesieve.sources.scratch import materialize, scratch_path
+from stridesieve.sources.scratch import SCRATCH_VARIABLE, materialize, scratch_path
 from stridesieve.sources.stored_table import Ledger, StoredTable
 from tests.compare import rows_of
 from tests.frames import frame, parquet_files, stopping_at
@@ -63,8 +63,18 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder():
     assert scratch_path(session, "events").startswith("hdfs:///shared/events-")
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = mock.Mock(master="yarn", getCheckpointDir=lambda: None)
+def test_one_machine_without_a_checkpoint_folder_uses_its_warehouse(monkeypatch):
+    context = mock.Mock(master="local[2]", getCheckpointDir=lambda: None)
+    session = mock.Mock(conf={"spark.sql.warehouse.dir": "file:/tables"}, sparkContext=context)
+    monkeypatch.delenv(SCRATCH_VARIABLE, raising=False)
+    assert scratch_path(session, "events").startswith("file:/tables/scratch/events-")
+    monkeypatch.setenv(SCRATCH_VARIABLE, "/chosen")
+    assert scratch_path(session, "events").startswith("/chosen/events-")
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    cluster = mock.Mock(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(mock.Mock(conf={}, sparkContext=cluster), "events")
 
