@@ -1,51 +1,36 @@
 """A self-join of documents by the Jaccard similarity of their word shingles.
 
 Texts with equal shingles are merged first, however many there are. An LSH forest then finds which
-of the distinct sets may be similar, and their similarity is verified on the full sets.
+of the distinct sets may be similar, and tiles verify that on the full sets. A tile returns one row
+per text, with its number of links and one edge that keeps its class connected.
 
-Candidates never travel as pairs. Each joins the *block* of the largest node that it is in, and a
-crowded node is cut into several blocks. A task verifies a *tile*: one block, or those members of two
-blocks that share a node. So every pair lies in one tile, and no tile outgrows two blocks. A tile
-returns one row per text, with its number of links and one edge that keeps its class connected.
+Verifying a crowd of near copies would take the square of its size. Its members are therefore first
+gathered, in linear time, into *clans* whose inner pairs need no verifying. No result changes by it.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from stridesieve.llm.batches import arrow_schema, as_lists, map_slices
-from stridesieve.llm.corpus import doc_key, id_of, shuffle_partitions, whole_text
+from stridesieve.llm.corpus import doc_key, id_of, whole_text
 from stridesieve.llm.joins import keep_one_per_group, split_by_filter
 from stridesieve.llm.lsh_forest import LshForest
 from stridesieve.llm.shingles import shingle_sets
+from stridesieve.llm.tiles import Similarity, assign_blocks, links_per_text, verify
 from stridesieve.operators.components import component_roots
+from stridesieve.operators.projection import union_all
 from stridesieve.operators.skew import lookup_join
 from stridesieve.sources.scratch import materialize
 
-MAX_BLOCK_SHINGLES = 1 << 19
-MAX_BLOCK_TEXTS = 1024
-MIN_BLOCK_TEXTS = 64
-_MATRIX_CELLS = 1 << 22
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked: their shingles of ``width`` words reach this Jaccard similarity.
-
-    ``recall`` is the chance of finding a pair right at the threshold. Closer pairs are far safer.
-    """
-
-    threshold: float = 0.8
-    width: int = 5
-    recall: float = 0.9999
-    trees: int = 32
+CROWD = 4096
+CONSENSUS_TEXTS = 9
 
 
 @dataclass(frozen=True)
@@ -53,26 +38,27 @@ class JaccardJoin:
     """The candidates that :func:`jaccard_join` found, ready to be verified."""
 
     _similarity: Similarity
+    _texts: DataFrame
     _rows: DataFrame
     _sets: DataFrame
-    _tiles: GroupedData
+    _members: DataFrame
+    _largest_node: int
 
-    def classes(self) -> DataFrame:
+    def classes(self, count_links: bool = True) -> DataFrame:
         """One row per input row. A class is all that is joined by a chain of links.
 
-        Columns: ``doc_id``; ``class_id``, the least id of its class; ``class_size``; ``n_links``,
-        the other rows that are similar to it, copies included; ``copy_of``, the least id with the
-        same shingles; ``kept``, true for the first id and text of a class; and ``doc_key``.
+        Columns: ``doc_id``; ``class_id``, the least id of its class; ``class_size``; ``copy_of``,
+        the least id with the same shingles; ``kept``, true for the first id and text of a class;
+        ``doc_key``; and if asked for, ``n_links``, the other rows similar to it, copies included.
         """
-        similarity = self._similarity
-
-        def summarize(tile: pa.Table) -> pa.Table:
-            return _links_per_text(tile, similarity)
-
-        verified = self._tiles.applyInArrow(summarize, "set_id binary, links long, root binary")
-        verified = materialize(verified, "verified-links")
-        links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-        roots = component_roots(verified.select("set_id", "root")).toDF("set_id", "root")
+        if self._largest_node <= CROWD:
+            edges = self._verified(assign_blocks(self._members))
+        else:
+            clans = self._cliques() if count_links else self._connected_crowds()
+            edges = union_all(clans, self._verified(assign_blocks(self._members, clans)))
+
+        links = edges.groupBy("set_id").agg(F.sum("links").alias("links"))
+        roots = component_roots(edges.select("set_id", "root")).toDF("set_id", "root")
         sets = self._sets.join(links, "set_id", "left").join(roots, "set_id", "left")
         sets = sets.select(
             "set_id",
@@ -90,10 +76,10 @@ class JaccardJoin:
             id_of("doc_key").alias("doc_id"),
             id_of("first").alias("class_id"),
             "class_size",
-            "n_links",
             id_of("first_copy").alias("copy_of"),
             (F.col("doc_key") == F.col("first")).alias("kept"),
             "doc_key",
+            *(["n_links"] if count_links else []),
         )
 
     def pairs(self) -> DataFrame:
@@ -107,23 +93,89 @@ class JaccardJoin:
         layout = arrow_schema(columns)
 
         def list_pairs(tile: pa.Table) -> pa.Table:
-            left, right, jaccard = _verify(tile, similarity)
+            left, right, jaccard = verify(tile, similarity)
             keys = tile["doc_key"]
             return pa.table([keys.take(left), keys.take(right), jaccard], schema=layout)
 
-        pairs = self._tiles.applyInArrow(list_pairs, columns)
+        pairs = self._tiles(assign_blocks(self._members)).applyInArrow(list_pairs, columns)
         ends = {"low": F.least("one", "other"), "high": F.greatest("one", "other")}
         return pairs.withColumns(ends).select(
             id_of("low").alias("left_id"), id_of("high").alias("right_id"), "jaccard"
         )
 
+    def _with_texts(self, sets: DataFrame) -> DataFrame:
+        """Add one ``text`` of each set, and its ``copies``. No other texts are shuffled."""
+        sets = materialize(sets.join(self._sets, "set_id"), "candidates")
+        wanted, _ = split_by_filter(self._texts, sets.select("doc_key"))
+        return wanted.dropDuplicates(["doc_key"]).join(sets, "doc_key")
+
+    def _tiles(self, blocks: DataFrame) -> GroupedData:
+        return (
+            self._with_texts(blocks.where("size(partners) > 0"))
+            .withColumn("partner", F.explode("partners"))
+            .select("doc_key", "set_id", "copies", "text", "block", "partner")
+            .withColumn("tile", F.sort_array(F.array("block", "partner")))
+            .groupBy("tile")
+        )
+
+    def _verified(self, blocks: DataFrame) -> DataFrame:
+        similarity = self._similarity
+
+        def summarize(tile: pa.Table) -> pa.Table:
+            return links_per_text(tile, similarity)
+
+        columns = "set_id binary, links long, root binary"
+        return materialize(self._tiles(blocks).applyInArrow(summarize, columns), "verified-links")
+
+    def _connected_crowds(self) -> DataFrame:
+        """Clans that are known to be in one class, by their links to the first block of a node."""
+        blocks = assign_blocks(self._members.where(F.col("size") > CROWD // 4), hubs_only=True)
+        roots = component_roots(self._verified(blocks).select("set_id", "root"))
+        large = roots.groupBy("root").count().where(F.col("count") > CROWD // 4).select("root")
+        return lookup_join(roots.toDF("set_id", "root"), large, on=["root"])
+
+    def _cliques(self) -> DataFrame:
+        """Clans in which all are linked to all, with each set's ``links`` inside its clan.
+
+        The Jaccard distance is a metric. Two sets that lie within half the allowed distance of a
+        crowd's consensus are thus linked for certain.
+        """
+        width = self._similarity.width
+
+        def consensus(batch: pa.RecordBatch) -> dict:
+            samples = (shingle_sets(texts.values, width) for texts in batch["texts"])
+            return {"consensus": [_majority(sets).view(np.int64) for sets in samples]}
+
+        def closeness(batch: pa.RecordBatch) -> dict:
+            centres = (one.values.to_numpy().view(np.uint64) for one in batch["consensus"])
+            return {"jaccard": list(map(_jaccard, shingle_sets(batch["text"], width), centres))}
+
+        crowded = self._members.where(F.col("size") > CROWD // 4)
+        firsts = crowded.groupBy("node").agg(F.min("set_id").alias("crowd"))
+        crowds = lookup_join(crowded, firsts, on=["node"]).groupBy("set_id")
+        texts = self._with_texts(crowds.agg(F.min("crowd").alias("crowd")))
+
+        place = F.row_number().over(Window.partitionBy("crowd").orderBy("set_id"))
+        samples = texts.withColumn("place", place).where(F.col("place") <= CONSENSUS_TEXTS)
+        samples = samples.groupBy("crowd").agg(F.collect_list("text").alias("texts"))
+        centres = map_slices(samples, consensus, "consensus array<long>", ["crowd"], "texts", 256)
+        compared = lookup_join(texts, materialize(centres, "consensus"), on=["crowd"])
+        compared = map_slices(compared, closeness, "jaccard double", ["set_id", "copies", "crowd"])
+        close = compared.where(F.col("jaccard") > (1 + self._similarity.threshold) / 2 + 1e-9)
+        close = materialize(close, "cliques")
+        totals = close.groupBy("crowd").agg(
+            F.min("set_id").alias("root"), F.sum("copies").alias("total")
+        )
+        cliques = lookup_join(close, totals, on=["crowd"])
+        return cliques.selectExpr("set_id", "total - copies AS links", "root")
+
 
 def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
     """Find the similar texts among ``documents``.
 
-    A text of fewer words than a shingle is similar only to texts with the same words, so null, empty
-    and blank texts form one class. Repeated rows are copies of each other. Shingles are compared by
-    64-bit hashes.
+    A text of fewer words than a shingle is similar only to texts with the same words, so null,
+    empty and blank texts form one class. Repeated rows are copies of each other. Shingles are
+    compared by 64-bit hashes.
     """
     forest = LshForest(similarity.threshold, similarity.recall, similarity.trees)
     labels_of = forest.labels
@@ -146,95 +198,22 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity()) ->
         F.first("labels").alias("labels"),
     )
     sets = materialize(sets, "minhash-sets")
-    members = forest.shared_nodes(sets.select("set_id", "n_shingles", "labels"))
-
-    sets = sets.select("set_id", "doc_key", "copies")
-    candidates = materialize(_assign_blocks(members).join(sets, "set_id"), "candidates")
-    wanted, _ = split_by_filter(texts, candidates.select("doc_key"))
-    tiles = (
-        wanted.dropDuplicates(["doc_key"])
-        .join(candidates, "doc_key")
-        .withColumn("partner", F.explode("partners"))
-        .select("doc_key", "set_id", "copies", "text", "block", "partner")
-        .withColumn("tile", F.sort_array(F.array("block", "partner")))
-        .groupBy("tile")
-    )
-    return JaccardJoin(similarity, rows.select("doc_key", "set_id"), sets, tiles)
+    members, largest_node = forest.shared_nodes(sets.select("set_id", "n_shingles", "labels"))
+    rows, sets = rows.select("doc_key", "set_id"), sets.select("set_id", "doc_key", "copies")
+    return JaccardJoin(similarity, texts, rows, sets, members, largest_node)
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each class of similar texts: the one with the least id."""
-    classes = jaccard_join(documents, similarity).classes()
+    classes = jaccard_join(documents, similarity).classes(count_links=False)
     return keep_one_per_group(documents, classes.withColumnRenamed("class_size", "group_size"))
 
 
-def _assign_blocks(members: DataFrame) -> DataFrame:
-    """For each set that shares a node: its ``block``, and as ``partners`` all blocks it meets."""
-    homes = members.groupBy("set_id", "n_shingles").agg(
-        F.max(F.struct("size", "node"))["node"].alias("home"), F.collect_list("node").alias("nodes")
-    )
-    homes = materialize(homes, "lsh-homes")
-    volume = F.sum(F.greatest("n_shingles", F.lit(MAX_BLOCK_SHINGLES // MAX_BLOCK_TEXTS)))
-    # This many blocks make a tile for every task.
-    for_all_tasks = F.lit(math.isqrt(2 * shuffle_partitions(members)))
-    to_spread = F.least(F.ceil(F.count("*") / MIN_BLOCK_TEXTS), for_all_tasks)
-    blocks = F.greatest(F.ceil(volume / MAX_BLOCK_SHINGLES), to_spread).alias("blocks")
-    crowded = materialize(homes.groupBy("home").agg(blocks).where("blocks > 1"), "lsh-crowds")
-
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("blocks"))).alias("block")
-    placed = lookup_join(homes, crowded, on=["home"], how="left")
-    placed = placed.select("set_id", block, F.explode("nodes").alias("node"))
-    meetings = placed.groupBy("node").agg(F.collect_set("block").alias("met"))
-    meetings = materialize(meetings.where("size(met) > 1"), "lsh-meetings")
-    partners = F.array_union(F.array("block"), F.flatten(F.collect_set("met"))).alias("partners")
-    met = lookup_join(placed, meetings, on=["node"], how="left")
-    return met.groupBy("set_id", "block").agg(partners)
-
-
-def _verify(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of the tile that are linked, as two arrays, and their exact similarity."""
-    sets = shingle_sets(tile["text"].combine_chunks(), similarity.width)
-    block, partner = tile["block"].to_numpy(), tile["partner"].to_numpy()
-    left, right = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
-    sizes = np.array(list(map(len, sets)))
-    common = _common_shingles(sets, left, right)
-    jaccard = common / (sizes[left, None] + sizes[right] - common)
-    linked = jaccard >= similarity.threshold
-    rows, columns = np.nonzero(np.triu(linked, 1) if block[0] == partner[0] else linked)
-    return left[rows], right[columns], jaccard[rows, columns]
-
-
-def _common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All intersection sizes, by multiplying the incidence matrix of the shingles that recur."""
-    owners = np.repeat(np.arange(len(sets), dtype=np.int32), list(map(len, sets)))
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles)
-    is_new = np.ones(len(order) + 1, bool)
-    is_new[1:-1] = np.diff(shingles[order]) != 0
-    recurs = ~(is_new[:-1] & is_new[1:])
-    owners, columns = owners[order[recurs]], np.cumsum(is_new[:-1][recurs]) - 1
-
-    common = np.zeros((len(left), len(right)))
-    n_columns, step = columns[-1] + 1 if len(columns) else 0, max(_MATRIX_CELLS // len(sets), 1)
-    for first in range(0, n_columns, step):
-        start, stop = np.searchsorted(columns, [first, first + step])
-        incidence = np.zeros((len(sets), min(step, n_columns - first)), np.float32)
-        incidence[owners[start:stop], columns[start:stop] - first] = 1
-        common += incidence[left] @ incidence[right].T
-    return common
-
-
-def _links_per_text(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """For each linked text: the rows that it links to here, and the least set it connects to."""
-    tile = tile.sort_by("set_id")
-    left, right, _ = _verify(tile, similarity)
-    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    links = np.zeros(len(tile), np.int64)
-    np.add.at(links, ends, tile["copies"].to_numpy()[others])
-
-    roots = np.arange(len(tile))
-    while np.any(roots[left] != roots[right]):
-        np.minimum.at(roots, ends, roots[others])
-        roots = roots[roots]
-    sets = tile["set_id"]
-    return pa.table({"set_id": sets, "links": links, "root": sets.take(roots)}).filter(links > 0)
+def _majority(sets: list[np.ndarray]) -> np.ndarray:
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * counts > len(sets)]
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / (len(one) + len(other) - common)

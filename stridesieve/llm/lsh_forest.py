@@ -2,9 +2,9 @@
 
 Each tree labels a shingle set with a few MinHash digits, packed into one integer so that the sorted
 labels form a trie. Two sets of Jaccard similarity ``s`` share a prefix of ``k`` digits with chance
-``s ** k``. Matching starts at the leaves and shortens the prefixes, tree by tree, until a pair right
-at the threshold meets in some node with the target recall. A tree in which the next step would
-gather a crowd, as boilerplate does, waits while the others are shortened in its place.
+``s ** k``. Matching starts at the leaves and shortens the prefixes, tree by tree, until a pair
+right at the threshold meets in some node with the target recall. A tree in which the next step
+would gather a crowd, as boilerplate does, waits while the others are shortened in its place.
 """
 
 from __future__ import annotations
@@ -78,10 +78,11 @@ class LshForest:
             depths[min(can_shorten, key=cost)] -= 1
         return depths
 
-    def shared_nodes(self, sets: DataFrame) -> DataFrame:
+    def shared_nodes(self, sets: DataFrame) -> tuple[DataFrame, int]:
         """Each row of ``sets`` once per ``node`` that it shares with others, with its ``size``.
 
         ``sets`` has one row per distinct shingle set, with its ``labels``. No pairs are formed.
+        The second result is the size of the largest node.
         """
         others = [name for name in sets.columns if name != "labels"]
         leaves = sets.select(*others, F.posexplode("labels").alias("tree", "label"))
@@ -91,7 +92,8 @@ class LshForest:
         nodes = tries.groupBy(node).agg(F.sum("count").alias("size")).where("size > 1")
         nodes = materialize(nodes, "lsh-nodes")
         members, _ = split_by_filter(leaves.select(*others, node), nodes.select("node"))
-        return lookup_join(materialize(members, "lsh-members"), nodes, on=["node"])
+        members = lookup_join(materialize(members, "lsh-members"), nodes, on=["node"])
+        return members, nodes.agg(F.max("size")).first()[0] or 0
 
     def _tries(self, leaves: DataFrame) -> DataFrame:
         """The sorted labels of each tree with their counts, less the branches that hold one set."""

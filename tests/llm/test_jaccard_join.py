@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stridesieve.llm import jaccard_join as joining
+from stridesieve.llm import tiles
 from stridesieve.llm.jaccard_join import drop_near_copies, jaccard_join
 from stridesieve.llm.joins import keep_one_per_group
 from stridesieve.llm.lsh_forest import LshForest
@@ -63,16 +64,16 @@ def components(links):
 
 @pytest.fixture(scope="module")
 def join(spark):
-    """Small blocks and no broadcasts take the paths meant for very large groups."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joining, "MAX_BLOCK_TEXTS", 16)
-        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            return jaccard_join(documents(spark, ROWS))
+    return jaccard_join(documents(spark, ROWS))
 
 
 @pytest.fixture(scope="module")
-def classes(join):
-    return join.classes()
+def classes(spark, join):
+    """Small blocks and no broadcasts take the paths meant for large groups."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tiles, "MAX_BLOCK_TEXTS", 16)
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return join.classes()
 
 
 def first_id(group):
@@ -89,6 +90,25 @@ def test_classes_and_link_counts_are_those_of_comparing_all_pairs(classes, links
     assert {(400, 400, 2, 1), (402, 402, 1, 0), (211, 200, 12, 1)} <= set(expected)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_clans_spare_a_crowd_much_verifying_and_change_nothing(
+    join, classes, monkeypatch, count_links
+):
+    plans = []
+
+    def recorded(*args, **kwargs):
+        plans.append(tiles.assign_blocks(*args, **kwargs))
+        return plans[-1]
+
+    monkeypatch.setattr(joining, "CROWD", 40)
+    monkeypatch.setattr(joining, "assign_blocks", recorded)
+    monkeypatch.setattr(tiles, "MAX_BLOCK_TEXTS", 8)
+    shortcut = join.classes(count_links)
+    assert bag(shortcut, *shortcut.columns) == bag(classes, *shortcut.columns)
+    in_clans = plans[-1].where("NOT array_contains(partners, block)").count()
+    assert in_clans >= (30 if count_links else 45)
+
+
 def test_pairs_list_each_link_between_different_texts_once(join, classes, links):
     representatives = {row.copy_of for row in classes.collect()}
     expected = [
