@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,8 @@ class Head:
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         found = np.flatnonzero(places >= 0)
         units, counts = self.ending_units[endings_of(words)], np.zeros(len(words), np.int64)
-        units[found], counts[found] = self.word_units[places[found]], self.word_counts[places[found]]
+        units[found] = self.word_units[places[found]]
+        counts[found] = self.word_counts[places[found]]
         return np.append(units, _END), np.append(counts, self.unit_tokens[_END])
 
     def units_of(self, texts: pa.Array) -> np.ndarray:
@@ -138,7 +139,7 @@ def train_class_model(
 
     Args:
         clustered_words: The most words that get a class of their own choosing.
-        head_words: The most words to broadcast; at least ``clustered_words``. No score depends on it.
+        head_words: The most words to broadcast, those included. No score depends on it.
     """
     if order < 1 or n_classes**order > MAX_CLASS_GRAMS or head_words < clustered_words:
         raise ValueError("too many class n-grams, or a head smaller than the clustered words")
@@ -164,7 +165,8 @@ def smooth_transitions(counts: np.ndarray, is_used: np.ndarray) -> np.ndarray:
     for order in range(1, counts.ndim + 1):
         seen = counts.sum(axis=tuple(range(counts.ndim - order)))
         totals = seen.sum(axis=-1, keepdims=True)
-        n, total, lower = (part[seen > 0] for part in np.broadcast_arrays(seen, totals, probabilities))
+        cells = np.broadcast_arrays(seen, totals, probabilities)
+        n, total, lower = (values[seen > 0] for values in cells)
         strengths = np.geomspace(0.5, 1e8, 40)
         fits = [n @ np.log((n - 1 + prior * lower) / (total - 1 + prior)) for prior in strengths]
         prior = strengths[np.argmax(fits)]
@@ -242,7 +244,8 @@ def _collect_head(vocabulary: DataFrame, n_texts: int, clustered: int, limit: in
     clustered = int(np.sum(counts[:clustered] >= MIN_CLUSTERED_COUNT))
 
     tokens, types = np.zeros(ENDINGS, np.int64), np.ones(ENDINGS, np.int64)
-    for ending, total, words in vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+    by_ending = vocabulary.groupBy("ending").agg(F.sum("n"), F.count("*"))
+    for ending, total, words in by_ending.collect():
         tokens[ending], types[ending] = total, words + 1
     np.subtract.at(tokens, endings[:clustered], counts[:clustered])
     np.subtract.at(types, endings[:clustered], 1)
@@ -276,7 +279,7 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (shared.value(batch["text"]) for batch in slices(batches))
         for first in parts:
-            keys = np.concatenate(list(chain([first], islice(parts, _SLICES_PER_COUNT - 1))))
+            keys = np.concatenate([first, *islice(parts, _SLICES_PER_COUNT - 1)])
             yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
 
     return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridesieve.operators.skew import estimated_bytes
+
 WHITESPACE = r"\x20\x09-\x0D"
 ROW_GROUP_BYTES = 128 << 20
 
@@ -15,8 +17,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     One small file may be a single row group, which only one core could work on, so it is dealt out.
     """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    size = int(documents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size <= ROW_GROUP_BYTES and len(documents.inputFiles()) == 1:
+    if estimated_bytes(documents) <= ROW_GROUP_BYTES and len(documents.inputFiles()) == 1:
         return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
     return documents
 

@@ -97,7 +97,8 @@ def _exchange_in_parallel(
     assignment = pa.table([np.arange(len(classes)), classes, may_move], ["word", "class", "moves"])
     assignment = bigrams.sparkSession.createDataFrame(assignment)
     for end in ("first", "second"):
-        bigrams = bigrams.join(F.broadcast(assignment.toDF(end, f"{end}_class", f"{end}_moves")), end)
+        named = assignment.toDF(end, f"{end}_class", f"{end}_moves")
+        bigrams = bigrams.join(F.broadcast(named), end)
     matrix = _as_matrix(bigrams.select("first_class", "second_class", "n"), width)
 
     def kernel(batch: pa.RecordBatch) -> dict:
@@ -115,7 +116,8 @@ def _exchange_in_parallel(
     sides = bigrams.selectExpr(
         f"""stack(2,
             first, first_moves, if(first = second, {2 * width}, second_class),
-            second, second_moves AND first != second, {width} + first_class) AS (word, moves, slot)""",
+            second, second_moves AND first != second, {width} + first_class
+        ) AS (word, moves, slot)""",
         "n",
     )
     totals = sides.where("moves").groupBy("word", "slot").agg(F.sum("n").alias("n"))

@@ -5,7 +5,8 @@ number of edits, in which bit ``i`` says that the letters read so far can stand
 ``i`` (Wu and Manber, 1992). The trie feeds its letters to the automata of many words at once, and
 a branch is left as soon as none of them is alive.
 
-A term that ends in a hyphen is a stem. Without edits, it matches the longer words that begin with it.
+A term that ends in a hyphen is a stem. Without edits, it matches the longer words that begin with
+it.
 """
 
 from __future__ import annotations

@@ -2,9 +2,9 @@
 
 Very common and very rare terms say little about what a text is, so the lexicon keeps only a band of
 inverse document frequencies. A text's distinct lexicon terms are sorted and hashed, which makes the
-hash blind to order, repetition, case, punctuation, stop words and typos. The same is done for random
-subsets of the lexicon. An edit spoils only the subsets that hold a changed term, so the sparser ones
-outlast larger edits.
+hash blind to order, repetition, case, punctuation, stop words and typos. The same is done for
+random subsets of the lexicon. An edit spoils only the subsets that hold a changed term, so the
+sparser ones outlast larger edits.
 """
 
 from __future__ import annotations
@@ -114,9 +114,9 @@ def _hash_subsets(entries: Column, text_hash: Column) -> Column:
 
     def parts(subsets: Column) -> Column:
         def part(subset: Column, following: Column) -> Column:
-            first, stop = (F.array_position(subsets, one).cast("int") for one in (subset, following))
-            stop = F.coalesce(stop, F.size(entries) + 1)
-            digest = F.xxhash64(F.slice(entries, first, stop - first))
+            first = F.array_position(subsets, subset)
+            stop = F.coalesce(F.array_position(subsets, following), F.size(entries) + 1)
+            digest = F.xxhash64(F.slice(entries, first.cast("int"), (stop - first).cast("int")))
             digest = F.when(F.size(entries) == 1, text_hash).otherwise(digest)
             return F.concat_ws(":", subset.cast("string"), F.hex(digest))
 

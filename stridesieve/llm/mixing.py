@@ -4,10 +4,10 @@ A source first gives all its documents as often as they fit into its target. For
 document draws an exponential key scaled by its quality weight (Efraimidis and Spirakis, 2006), and
 documents are taken in key order until their running size reaches the target.
 
-The running sum has two levels, so that no source is sorted in one task. Keys fall into bins of equal
-logarithmic width, and only the bin where the target is reached is summed document by document.
-The density of a key's logarithm is at most 1/e whatever the weights, so both levels hold on the
-order of the square root of all rows.
+The running sum has two levels, so that no source is sorted in one task. Keys fall into bins of
+equal logarithmic width, and only the bin where the target is reached is summed document by
+document. The density of a key's logarithm is at most 1/e whatever the weights, so both levels hold
+on the order of the square root of all rows.
 """
 
 from __future__ import annotations

@@ -1,13 +1,12 @@
 """What counts as personal data in a text, as column expressions.
 
-A *mention* is one occurrence. It has a *head* and a *tail* that tell only its kind, such as a country
-code, a top-level domain or the gendered ending of a surname, around the *core* that identifies
-someone. Mentions with the same kind and canonical core are one *entity*.
+A *mention* is one occurrence. It has a *head* and a *tail* that tell only its kind, such as a
+country code, a top-level domain or the gendered ending of a surname, around the *core* that
+identifies someone. Mentions with the same kind and canonical core are one *entity*.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -15,10 +14,14 @@ from pyspark.sql import functions as F
 
 # Common given names by script and gender. One of them before a surname introduces a person.
 GIVEN_NAMES = {
-    ("Latin", "female"): "Alice Anna Camille Carmen Claire Elizabeth Emily Emma Isabel Jane Jennifer "
-    "Julia Laura Linda Lucía Maria María Marie Mary Olivia Sabine Sarah Sophie Susan",
-    ("Latin", "male"): "Andreas Antonio Bob Carlos Daniel David François Hans Jacques James John "
-    "José Juan Klaus Luis Michael Paul Peter Pierre Richard Robert Stefan Thomas William",
+    ("Latin", "female"): (
+        "Alice Anna Camille Carmen Claire Elizabeth Emily Emma Isabel Jane Jennifer Julia Laura "
+        "Linda Lucía Maria María Marie Mary Olivia Sabine Sarah Sophie Susan"
+    ),
+    ("Latin", "male"): (
+        "Andreas Antonio Bob Carlos Daniel David François Hans Jacques James John José Juan Klaus "
+        "Luis Michael Paul Peter Pierre Richard Robert Stefan Thomas William"
+    ),
     ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
     ("Greek", "female"): "Αικατερίνη Άννα Βασιλική Δήμητρα Ελένη Μαρία Σοφία",
@@ -29,9 +32,7 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Mme Monsieur Señor Señora Sr Sra".split()
 
 # Name endings that show gender, in Slavic, Greek, Nordic and Romance names.
-GENDERED_ENDING = (
-    "(?:[oe]va?|sk[aiy]|skaya|[ое]ва?|ина?|ский|ская|ος|ης|ας|ου|son|dóttir|[aoаяαη])"
-)
+GENDERED_ENDING = "(?:[oe]va?|sk[aiy]|skaya|[ое]ва?|ина?|ский|ская|ος|ης|ας|ου|son|dóttir|[aoаяαη])"
 
 _START = r"(?<![\p{LC}\p{N}_])"
 _END = r"(?![\p{LC}\p{N}])"
@@ -47,7 +48,7 @@ class Kind:
     """How mentions of one kind look, as Java regular expressions.
 
     Attributes:
-        context: Must precede the mention, unless it is ``None`` and the mention speaks for itself.
+        context: A look-behind for kinds whose mentions don't speak for themselves.
         ignores_punctuation: Whether cores that differ only in punctuation are one entity.
     """
 
@@ -56,7 +57,7 @@ class Kind:
     head: str = ""
     tail: str = ""
     ignores_punctuation: bool = False
-    context: str | None = None
+    context: str = ""
 
 
 KINDS = (
@@ -83,8 +84,11 @@ KINDS = (
     ),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", ignores_punctuation=True),
     Kind("ipv4", rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
-    Kind("ipv6", rf"(?=\p{{XDigit}}{{4}}:)(?:{_HEXTET}:)(?:(?:{_HEXTET}:){{6}}"
-                 rf"|(?:{_HEXTET}:){{0,5}}:(?:{_HEXTET}:){{0,5}}){_HEXTET}"),
+    Kind(
+        "ipv6",
+        rf"\p{{XDigit}}{{4}}:(?:(?:{_HEXTET}:){{6}}|(?:{_HEXTET}:){{0,5}}:(?:{_HEXTET}:){{0,5}})"
+        + _HEXTET,
+    ),
     Kind(
         "phone",
         r"(?=[+(\d])(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{8,15}"
@@ -109,13 +113,13 @@ def introduced_names(text: Column) -> Column:
 
 def mention_pattern(names: Column) -> Column:
     """The expression that finds a text's mentions. An introduced name counts wherever it recurs."""
-    kinds = "|".join((kind.context or "") + kind.pattern for kind in KINDS)
+    kinds = "|".join(kind.context + kind.pattern for kind in KINDS)
     spellings = F.array_join(F.concat(F.array(F.lit("")), names), "|")
     return F.concat(F.lit(f"{_START}(?:{kinds}"), spellings, F.upper(spellings), F.lit(f"){_END}"))
 
 
 def dissect(mention: Column) -> Column:
-    """A mention's ``kind``, the lengths of its ``head`` and ``tail``, and ``ignores_punctuation``."""
+    """A mention's ``kind``, the lengths ``head`` and ``tail``, and ``ignores_punctuation``."""
 
     def length_of(pattern: str) -> Column:
         return F.length(F.regexp_extract(mention, pattern, 0))
@@ -137,7 +141,7 @@ def luhn_remainder(number: Column) -> Column:
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
     digits = F.reverse(F.regexp_extract_all(number, F.lit(r"\d"), 0)).cast("array<int>")
     values = F.transform(digits, lambda d, at: F.when(at % 2 == 1, doubled[d]).otherwise(d))
-    return _fold(values, lambda total, value: (total + value) % 10)
+    return F.aggregate(values, F.lit(0), lambda total, value: (total + value) % 10)
 
 
 def iban_remainder(number: Column) -> Column:
@@ -145,8 +149,6 @@ def iban_remainder(number: Column) -> Column:
     rotated = F.concat(F.substr(number, F.lit(5)), F.left(number, F.lit(4)))
     symbols = F.regexp_extract_all(rotated, F.lit(r"\w"), 0)
     values = F.transform(symbols, lambda symbol: F.conv(symbol, 36, 10).cast("int"))
-    return _fold(values, lambda rest, v: (rest * F.when(v < 10, 10).otherwise(100) + v) % 97)
-
-
-def _fold(values: Column, step: Callable[[Column, Column], Column]) -> Column:
-    return F.aggregate(values, F.lit(0), step)
+    return F.aggregate(
+        values, F.lit(0), lambda rest, v: (rest * F.when(v < 10, 10).otherwise(100) + v) % 97
+    )

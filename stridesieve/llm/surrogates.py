@@ -2,8 +2,8 @@
 
 Each entity gets one surrogate for the whole corpus, so mentions that referred to the same person or
 account still do. It is drawn from the entity's HMAC, and drawn again if it equals a real entity or
-another surrogate, so what was distinct stays distinct. Known given names are instead permuted within
-their gender and script, where no collision can arise.
+another surrogate, so what was distinct stays distinct. Known given names are instead permuted
+within their gender and script, where no collision can arise.
 
 Intermediate tables hold only HMACs and templates, never the personal data.
 """

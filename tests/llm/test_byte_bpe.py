@@ -14,7 +14,8 @@ from stridesieve.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from stridesieve.llm.tokenizing import BatchTokenizer, tokenizer_file
 from tests.llm.corpora import ODD_ROWS, documents
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　.,!#'1éß漢😀́Σİ", "  ", "'s", "the", "aaa", "A"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0 　"
+FRAGMENTS = [*SPACES, *".,!#'1éß漢😀́Σİ", "  ", "'s", "the", "aaa", "A"]
 texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=8)
 many_examples = settings(max_examples=400, deadline=None, database=None, derandomize=True)
 

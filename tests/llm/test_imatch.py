@@ -55,7 +55,7 @@ def test_hashes_are_equal_exactly_where_the_terms_of_a_subset_are(lexicon, print
 def test_likeness_falls_with_the_size_of_the_edit(spark, prints):
     by_id = dict(prints)
     pairs = frame(spark, "a string, b string", [(by_id[0], by_id[n]) for n in [*VARIANTS, 2]])
-    same, touched, halved, other = (x for (x,) in pairs.select(likeness(pairs.a, pairs.b)).collect())
+    (same,), (touched,), (halved,), (other,) = pairs.select(likeness(pairs.a, pairs.b)).collect()
     assert same == 1 and 1 > touched > 0.7 > halved > 0.1 > other
 
 

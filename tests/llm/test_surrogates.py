@@ -68,7 +68,8 @@ def luhn(number):
 
 
 def mod_97(iban):
-    return int("".join(str(int(symbol, 36)) for symbol in re.findall(r"\w", iban[4:] + iban[:4]))) % 97
+    symbols = re.findall(r"\w", iban[4:] + iban[:4])
+    return int("".join(str(int(symbol, 36)) for symbol in symbols)) % 97
 
 
 def test_each_kind_is_found_and_replaced_in_its_own_format(rows):
