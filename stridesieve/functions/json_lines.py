@@ -137,7 +137,8 @@ def _typed(token: Column, spark_type: str) -> Column:
     if spark_type == "string":
         marks = f'("){_MARK}({_STRING_BODY}")|"{_NUMBER_MARK}?([^"]*+)"'
         json_text = F.regexp_replace(token, marks, "$1$2$3")
-        return F.when(token.substr(1, 1).isin(_MARK, _NUMBER_MARK), unmark(token)).otherwise(json_text)
+        is_marked = token.substr(1, 1).isin(_MARK, _NUMBER_MARK)
+        return F.when(is_marked, unmark(token)).otherwise(json_text)
     if spark_type == "boolean":
         return F.when(token.isin("true", "false"), token == "true")
     if spark_type == "array<string>":

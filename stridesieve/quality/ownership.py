@@ -56,9 +56,9 @@ def suggest_owners(
     """For each device that no customer names, the user who shares the most instants with it.
 
     Pairing every such device with every user at a crowded instant would be quadratic. So a device's
-    few quietest instants name *favourites*, who are scored exactly. If the best of them misses ``m``
-    instants, a challenger may miss no more, and shows that within the ``2 * m`` quietest and a few.
-    Only those are searched. The result is exact; ties go to the least email.
+    few quietest instants name *favourites*, who are scored exactly. If the best of them misses
+    ``m`` instants, a challenger may miss no more, and shows that within the ``2 * m`` quietest and
+    a few. Only those are searched. The result is exact; ties go to the least email.
     """
     known = customers.select(*DEVICE, F.lit(True).alias("known")).distinct()
     orphans = lookup_join(readings, known, on=DEVICE, how="left").where("known IS NULL")

@@ -65,7 +65,8 @@ def test_nothing_is_exported_without_a_secret(spark, empty_dir, tmp_path):
 
 def test_ids_follow_the_sessions_secret_and_are_its_own_without_one(spark, small_dir):
     def ids(session, secret=None):
-        return {row.subject_id for row in curated_masked_export(session, small_dir, secret).collect()}
+        export = curated_masked_export(session, small_dir, secret)
+        return {row.subject_id for row in export.collect()}
 
     keyed, unkeyed, another = (spark.newSession() for _ in range(3))
     keyed.conf.set(SECRET_SETTING, "one")

@@ -67,9 +67,9 @@ def test_newer_files_are_appended_and_all_read_under_the_latest_schema(spark, tm
             *first,
             ("b", '{"timestamp": 2, "appVersion": 1.10}'),
             ("c", '{"timestamp": 3, "t\\u0061gs": null}'),
-            ("d", '{"timestamp": 4, "status": {"battery": 7}, "charging": true, "tags": ["b", "1"]}'),
+            ("d", '{"timestamp": 4, "status": {"battery":7}, "charging": true, "tags": ["b","1"]}'),
             ("d", '{"timestamp": 5, "status": {"battery": "7"}, "charging": 1, "tags": ["b", 1]}'),
-            ("d", '{"timestamp": 6, "status": [{"battery": 7}], "charging": "true", "tags": [null]}'),
+            ("d", '{"timestamp": 6, "status": [{"battery":7}], "charging":"true", "tags": [null]}'),
             ("d", '{"timestamp": 7, "status": {"battery": 7.0}, "charging": false, "tags": []}'),
         )
     )

@@ -119,7 +119,8 @@ def test_a_day_that_a_stop_left_between_two_folders_is_moved_in(spark, tmp_path)
 
 def test_one_late_row_matches_only_its_instant_again_also_on_a_shared_device(spark, tmp_path):
     table = IncrementalCurated(spark, str(tmp_path))
-    people, hours = customers(spark, record("ann"), record("bo")), range(MARCH, MARCH + 259_200, 3600)
+    people = customers(spark, record("ann"), record("bo"))
+    hours = range(MARCH, MARCH + 3 * 86_400, 3600)
     sent = events(spark, *((user, t, 2.0, 0.0, 1.0) for t in hours for user in ("ann", "bo")))
     table.merge("all", sent, readings(spark, *((t, "S1", 40) for t in hours)), people)
     before = parquet_files(tmp_path / "curated")
@@ -127,7 +128,8 @@ def test_one_late_row_matches_only_its_instant_again_also_on_a_shared_device(spa
         table.merge("late", moves(spark, (MARCH + 86_400, 1.0)), readings(spark), people)
 
     assert matching.call_args.args[0].count() == 3
-    assert rewritten_days(before, parquet_files(tmp_path / "curated")) == {"period_start=2025-03-02"}
+    after = parquet_files(tmp_path / "curated")
+    assert rewritten_days(before, after) == {"period_start=2025-03-02"}
     stored = table.read().groupBy("email", "x").count()
     assert rows_of(stored) == [("ann", 1.0, 1), ("ann", 2.0, 71), ("bo", 2.0, 72)]
 

@@ -182,8 +182,9 @@ def test_age_bands_go_by_calendar_years_and_have_subtotals(run):
 
 def test_lineage_names_the_first_line_of_the_surviving_event(run):
     customer = {"email": "ann", "serialNumber": "S1", "shareWithResearchAsOfDate": 0}
+    event = {"user": "ann", "timestamp": T0, "y": 0, "z": 1}
     sent = [
-        *(("accelerometer", {"user": "ann", "timestamp": T0, "x": x, "y": 0, "z": 1}) for x in (2, 1, 1)),
+        *(("accelerometer", event | {"x": x}) for x in (2, 1, 1)),
         ("customers", customer),
         ("customers", customer),
         ("step_trainer", {"sensorReadingTime": clock(T0), "serialNumber": "S1"}),
