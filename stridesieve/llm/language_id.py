@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.llm.batches import (
-    SLICE_BYTES,
     as_lists,
     bounds_of,
     map_characters,
@@ -31,6 +30,7 @@ from stridesieve.llm.batches import (
     to_list,
 )
 from stridesieve.llm.corpus import doc_id, whole_text
+from stridesieve.llm.ranking import among_least_hashes, heaviest
 from stridesieve.operators.projection import union_all
 from stridesieve.sources.scratch import materialize
 
@@ -176,8 +176,10 @@ def train_identifier(
         whole_text(),
     ).where("lang IS NOT NULL")
     models = _estimate(_count_grams(labelled), max_grams)
-    calibration = _calibrate(labelled.where("held_back"), models, max_calibration)
-    return LanguageIdentifier(models, calibration)
+    n_held_back = labelled.count() / CALIBRATE_ONE_IN
+    is_wanted = among_least_hashes(F.col("text_hash"), max_calibration, n_held_back)
+    held_back = labelled.where(F.col("held_back") & is_wanted)
+    return LanguageIdentifier(models, _calibrate(held_back, models, max_calibration))
 
 
 def identify_languages(
@@ -266,14 +268,10 @@ def _estimate(counts: DataFrame, max_grams: int) -> CharacterModels:
     )
     # A context has at most one row per symbol.
     context = Window.partitionBy("lang", "order", F.shiftright("gram", SYMBOL_BITS))
-    kept = (
-        counts.join(F.broadcast(per_model), ["lang", "order"])
-        .withColumn("share", (F.col("n") - F.col("discount")) / F.sum("n").over(context))
-        .orderBy(F.desc(F.col("n") / F.col("total")), "lang", "order", "gram")
-        .limit(max_grams)
-        .select("lang", "order", "gram", "share")
-        .toArrow()
-    )
+    share = (F.col("n") - F.col("discount")) / F.sum("n").over(context)
+    shares = counts.join(F.broadcast(per_model), ["lang", "order"]).withColumn("share", share)
+    keys = ["lang", "order", "gram"]
+    kept = heaviest(shares, F.expr("n / total"), max_grams, *keys).select(*keys, "share").toArrow()
 
     def tables(rows: pa.Table) -> tuple[SortedHashArray, SortedHashArray]:
         grams, shares = rows["gram"].to_numpy().view(np.uint64), rows["share"].to_numpy()

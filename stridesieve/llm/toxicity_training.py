@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from stridesieve.llm.batches import Memo, map_slices
 from stridesieve.llm.corpus import doc_id, doc_key, whole_text
 from stridesieve.llm.fuzzy import MAX_EDITS, MAX_TERM_LENGTH, STEM, TermTrie
+from stridesieve.llm.ranking import among_least_hashes
 from stridesieve.llm.shingles import shingle_sets
 from stridesieve.llm.toxicity import (
     CONTEXT_PRIORS,
@@ -99,6 +100,7 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, limit: int) -> Dat
         return {"family": np.array(least, np.uint64).view(np.int64)}
 
     labels = labels.select(doc_id(), F.col("toxic").cast("int")).dropna()
+    labels = labels.where(among_least_hashes(F.xxhash64("doc_id"), limit, labels.count()))
     labels = labels.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     labels = labels.orderBy(F.xxhash64("doc_id")).limit(limit)
     rows = documents.select(doc_id(), doc_key(), whole_text()).join(F.broadcast(labels), "doc_id")
