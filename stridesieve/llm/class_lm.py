@@ -32,6 +32,7 @@ from stridesieve.llm.batches import (
 )
 from stridesieve.llm.corpus import doc_id, whole_text
 from stridesieve.llm.exchange import cluster_words
+from stridesieve.llm.ranking import heaviest
 from stridesieve.operators.skew import lookup_join
 from stridesieve.sources.scratch import materialize
 
@@ -239,7 +240,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 def _collect_head(vocabulary: DataFrame, n_texts: int, clustered: int, limit: int) -> Head:
     short = vocabulary.where(F.octet_length("word") <= MAX_HEAD_WORD_BYTES)
-    top = short.orderBy(F.desc("n"), "word").limit(limit).toArrow()
+    top = heaviest(short, F.col("n"), limit, "word").toArrow()
     counts, endings = top["n"].to_numpy(), top["ending"].to_numpy()
     clustered = int(np.sum(counts[:clustered] >= MIN_CLUSTERED_COUNT))
 
