@@ -16,7 +16,7 @@ from stridesieve.llm.mixing import cyclic_weights, mix_sources
 from stridesieve.llm.surrogates import corpus_secret, replace_personal_data
 from stridesieve.llm.token_files import read_token_files, write_token_files
 from stridesieve.llm.tokenizing import tokenizer_file
-from stridesieve.llm.toxicity import THRESHOLD, score_toxicity
+from stridesieve.llm.toxicity import COMMON_INSULTS, THRESHOLD, score_toxicity
 from stridesieve.llm.toxicity_training import train_toxicity
 from stridesieve.session import SECRET_SETTING
 from stridesieve.sources.scratch import scratch_path
@@ -60,7 +60,8 @@ def byte_bpe_round_trip(
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every text for abuse, by a lexicon learnt from three quarters of the labels."""
     documents, held_out = read_documents(spark, data_dir), in_fold(4, 2)
-    model = train_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    labels = read_labels(spark, data_dir).where(~held_out)
+    model = train_toxicity(documents, labels, COMMON_INSULTS)
     return score_toxicity(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -38,6 +38,13 @@ MIN_WEIGHT = 0.11
 WINDOW_WORDS = 4
 WINDOW_CHARACTERS = 200
 
+# Plain insults in English, German, French and Spanish, to start a lexicon from.
+COMMON_INSULTS = (
+    "asshole bastard bitch dickhead dimwit douchebag dumbass fuck fuck- halfwit idiot imbecile "
+    "jackass loser moron motherfuck- nitwit scum scumbag shithead stupid twat wanker "
+    "arschloch dummkopf vollidiot abruti connard salaud gilipollas idiota imbécil pendejo"
+).split()
+
 # What a term counts for in each context before any label is seen, from abuse to mere mention.
 CONTEXT_PRIORS = {"addressed": 0.98, "plain": 0.9, "reported": 0.28, "quoted": 0.2, "cited": 0.08}
 

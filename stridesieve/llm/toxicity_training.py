@@ -64,7 +64,7 @@ def train_toxicity(
     """Fit a model to ``labels``, which hold ``doc_id`` and ``toxic`` as 0 or 1.
 
     Labels with a null are ignored, and an id with conflicting labels is toxic. Exact copies count
-    as one example, and so do most near copies. Unless both labels occur nothing can be learnt, and
+    as one example, and so do most near copies. Unless both labels occur no term can be found, and
     the model holds just the seed terms.
 
     Args:
@@ -75,12 +75,12 @@ def train_toxicity(
     seeds = sorted(set(map(fold, seed_terms)))
     chosen = _choose_examples(documents, labels, max_labelled)
     n_examples, n_toxic = chosen.agg(F.count("*"), F.count_if("toxic")).first()
-    if not 0 < n_toxic < n_examples:
+    if not n_examples:
         return ToxicityModel.from_terms(seeds)
 
     examples = documents.select(doc_key(), whole_text()).join(F.broadcast(chosen), "doc_key")
     examples = examples.select(F.xxhash64("doc_key").alias("example"), "toxic", "text")
-    likeliest = _likeliest_terms(examples, max_terms)
+    likeliest = _likeliest_terms(examples, max_terms) if 0 < n_toxic < n_examples else []
     sightings = materialize(_sightings(examples, {*seeds, *likeliest}), "term-sightings")
     terms, explained = _select_terms(_candidates(sightings, n_toxic / n_examples), seeds)
 
