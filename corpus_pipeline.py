@@ -15,14 +15,15 @@ from stridesieve.llm.jaccard_join import drop_near_copies
 from stridesieve.llm.mixing import cyclic_weights, mix_sources
 from stridesieve.llm.queries import BYTE_VOCABULARY, SOURCE_WEIGHTS
 from stridesieve.llm.tokenizing import tokenizer_file
-from stridesieve.llm.toxicity import drop_toxic
+from stridesieve.llm.toxicity import COMMON_INSULTS, drop_toxic
 from stridesieve.llm.toxicity_training import train_toxicity
 from stridesieve.sources.scratch import materialize
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents, and drop all that it finds abusive."""
-    return drop_toxic(docs, train_toxicity(docs, read_labels(spark, sf_dir)))
+    """Learn a lexicon from the labelled source documents, and drop all that it finds abusive."""
+    labelled = read_documents(spark, sf_dir), read_labels(spark, sf_dir)
+    return drop_toxic(docs, train_toxicity(*labelled, seed_terms=COMMON_INSULTS))
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
