@@ -9,7 +9,8 @@ without a shuffle. The period must stay the same for the life of a table, as mus
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from stridesieve.sources.tables import (
 )
 
 PERIOD = "period_start"
+ROWS_PER_FILE = 4_000_000
 EVENT_KEY = ["event_ts", "user_email", PERIOD]
 DEVICE_INSTANT = ["event_ts", "serial_number"]
 VALIDATED_SCHEMA = (
@@ -90,12 +92,13 @@ class IncrementalValidated:
         valid = valid.drop("event_epoch").withColumn("last_delivery", F.lit(delivery))
         stored_periods = partition_values(self.spark, self._data, PERIOD)
         labelled = valid.withColumn("is_late", _in_periods(stored_periods))
-        late = _periods_of(store_partitioned(labelled, self._staged, "is_late").where("is_late"))
-        folders.write_note(self.spark, f"{self._staged}/_change", json.dumps([delivery, late]))
+        sizes = _period_sizes(store_partitioned(labelled, self._staged, "is_late"))
+        change = [delivery, sizes, sorted(stored_periods & sizes.keys())]
+        folders.write_note(self.spark, f"{self._staged}/_change", json.dumps(change))
 
     def _merge_staged(self) -> None:
         note = folders.read_note(self.spark, f"{self._staged}/_change")
-        delivery, late_periods = json.loads(note) if note else (None, [])
+        delivery, sizes, late_periods = json.loads(note) if note else (None, {}, [])
         if delivery is None or delivery in self.ledger:
             return
         self._finish_swaps(late_periods)
@@ -110,7 +113,7 @@ class IncrementalValidated:
         merged = keep_least(union_all(met, late), EVENT_KEY, AXES, copies.alias("copies"))
         changed = union_all(fresh, merged.withColumn("last_delivery", F.lit(delivery)))
         unchanged = stored.join(late_keys, EVENT_KEY, "left_anti")
-        write_partitions(union_all(gathered(changed, PERIOD), unchanged), self._data, [PERIOD])
+        write_partitions(union_all(_for_writing(changed, sizes), unchanged), self._data, [PERIOD])
         self.ledger.add(delivery)
 
     def _finish_swaps(self, periods: Iterable[str]) -> None:
@@ -161,11 +164,12 @@ class IncrementalCurated:
         months = self._months_of(delivery)
         kept = read_partitions(self.spark, self._kept, KEPT_SCHEMA, "month_start", months)
         delivered = kept.where(F.col("delivery") == delivery)
-        touched = kept.where(_in_periods(_periods_of(delivered)))
+        sizes = _period_sizes(delivered)
+        touched = kept.where(_in_periods(sizes))
         earlier = touched.where(F.col("delivery") != delivery)
-        late_periods = _periods_of(earlier)
+        late_periods = _period_sizes(earlier)
         if was_begun or not late_periods:
-            rows = self._match(touched, customers)
+            rows = _for_writing(self._match(touched, customers), sizes + late_periods)
         else:
             instants, users = _named_keys(delivered.where(_in_periods(late_periods)), customers)
             partners = (
@@ -173,7 +177,8 @@ class IncrementalCurated:
                 earlier.where("feed = 'events'").join(users, users.columns, "left_semi"),
             )
             unchanged = self._stored(late_periods).join(instants, instants.columns, "left_anti")
-            rows = union_all(self._match(union_all(delivered, *partners), customers), unchanged)
+            matched = self._match(union_all(delivered, *partners), customers)
+            rows = union_all(_for_writing(matched, sizes), unchanged)
         write_partitions(rows, self._curated, [PERIOD], ["serial_number", "event_ts"])
         self.ledger.add(delivery)
 
@@ -198,7 +203,7 @@ class IncrementalCurated:
         readings = kept.where("feed = 'readings'")
         readings = readings.selectExpr("serial_number", "event_ts AS sensor_ts", DISTANCE)
         curated = curate(events, customers, readings, self.settings)
-        return gathered(curated.withColumn(PERIOD, utc_period("event_ts", self.period)), PERIOD)
+        return curated.withColumn(PERIOD, utc_period("event_ts", self.period))
 
     def _months_of(self, delivery: str) -> list[str]:
         written = folders.matching(self.spark, f"{self._kept}/month_start=*/delivery={delivery}")
@@ -225,9 +230,18 @@ def _dated_events(events: DataFrame, settings: Settings, period: str) -> DataFra
     return timed.where(axes_in_range(settings)).withColumn(PERIOD, utc_period("event_ts", period))
 
 
-def _periods_of(rows: DataFrame) -> list[str]:
-    periods = rows.select(PERIOD).distinct().select(F.col(PERIOD).cast("string"))
-    return sorted(period for (period,) in periods.collect())
+def _period_sizes(rows: DataFrame) -> Counter[str]:
+    return Counter({str(period): size for period, size in rows.groupBy(PERIOD).count().collect()})
+
+
+def _for_writing(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+    """Split large periods into files, and let many tasks share the opening of the small ones."""
+    files = {period: -(-size // ROWS_PER_FILE) for period, size in sizes.items()}
+    lookup = F.from_json(F.lit(json.dumps(files)), "map<string, int>")
+    file = F.pmod(F.xxhash64("event_ts"), lookup[F.col(PERIOD).cast("string")])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = sum(files.values()) - len(files) + min(len(files), cores)
+    return rows.repartition(max(tasks, 1), PERIOD, file)
 
 
 def _in_periods(periods: Iterable[str]) -> Column:
