@@ -1,7 +1,8 @@
-"""Running NumPy and Arrow code over texts inside Spark tasks, a few megabytes at a time."""
+"""Running NumPy and Arrow code over texts inside Spark tasks, a megabyte at a time."""
 
 from __future__ import annotations
 
+import gc
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+_WORDS_AT_ONCE = 1 << 15
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, object]]
 
@@ -73,11 +75,14 @@ def slices(
     batches: Iterator[pa.RecordBatch], sized_by: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of a text column or the items of a list column."""
+    # Workers are reused, and the models of earlier jobs linger until they are collected.
+    gc.collect()
     for batch in batches:
         column = batch[sized_by]
         measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
         for start, stop in runs(measure(column).fill_null(0).to_numpy(), limit):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -162,25 +167,32 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class Memo:
-    """Remembers results for a bounded number of short keys.
+    """Remembers results for words in two Arrow arrays of at most ``max_bytes`` together.
 
     Frequent words turn up early, so a full memo forgets its newest entries.
     """
 
-    def __init__(self, capacity: int = 600_000, longest_key: int = 128):
-        self._capacity = capacity
-        self._longest_key = longest_key
-        self._known: dict = {}
-
-    def look_up(self, keys: Sequence, compute: Callable[[list], Sequence]) -> list:
-        """The result for each key. ``compute`` gets all the unknown ones in one call."""
-        results = list(map(self._known.get, keys))
-        missing = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(missing, compute([keys[at] for at in missing])):
-            results[at] = result
-            if len(keys[at]) <= self._longest_key:
-                self._known[keys[at]] = result
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        return results
+    def __init__(self, result_type: pa.DataType, max_bytes: int = 16 << 20):
+        self._max_bytes = max_bytes
+        self._words, self._results = pa.array([], pa.string()), pa.array([], result_type)
+
+    def look_up(self, words: pa.Array, compute: Callable[[list[str]], Sequence]) -> pa.Array:
+        """The result for each of some distinct words. ``compute`` gets lists of unknown ones."""
+        words = words.cast(pa.string())
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        unknown = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unknown))
+
+        results = [self._results]
+        for start in range(0, len(unknown), _WORDS_AT_ONCE):
+            computed = compute(to_list(unknown.slice(start, _WORDS_AT_ONCE)))
+            results.append(pa.array(computed, self._results.type))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._results = pa.concat_arrays(results)
+        found = self._results.take(places)
+        while len(self._words) and self._words.nbytes + self._results.nbytes > self._max_bytes:
+            kept = len(self._words) * 7 // 8
+            self._words, self._results = self._words[:kept], self._results[:kept]
+        return found

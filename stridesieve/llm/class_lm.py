@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridesieve.llm.batches import (
-    SLICE_BYTES,
     as_lists,
     bytes_of,
     map_slices,
@@ -44,6 +43,8 @@ MAX_HEAD_WORD_BYTES = 64
 MAX_CLASS_GRAMS = 1 << 22
 
 _END = 0
+# Larger slices than usual share more of their words, and so need fewer lookups in the head.
+_SLICE_BYTES = 2 << 20
 _SLICES_PER_COUNT = 8
 
 
@@ -205,7 +206,8 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
         }
 
     columns = "n_tokens long, n_known long, by_word double, by_class double, rare array<string>"
-    partial = map_slices(documents.select(doc_id(), whole_text()), kernel, columns, ["doc_id"])
+    texts = documents.select(doc_id(), whole_text())
+    partial = map_slices(texts, kernel, columns, ["doc_id"], limit=_SLICE_BYTES)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
 
     rare_words = partial.select("row", F.explode("rare").alias("word"))
@@ -234,7 +236,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
         counts = np.bincount(tokens.indices)[:-1]
         return {"word": tokens.words, "ending": endings_of(tokens.words), "n": counts}
 
-    counts = map_slices(texts, kernel, "word string, ending int, n long", limit=2 * SLICE_BYTES)
+    counts = map_slices(texts, kernel, "word string, ending int, n long", limit=2 * _SLICE_BYTES)
     return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
@@ -278,7 +280,7 @@ def _count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) ->
     shared = share(texts.sparkSession, keys_of)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (shared.value(batch["text"]) for batch in slices(batches))
+        parts = (shared.value(batch["text"]) for batch in slices(batches, limit=_SLICE_BYTES))
         for first in parts:
             keys = np.concatenate([first, *islice(parts, _SLICES_PER_COUNT - 1)])
             yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])

@@ -14,6 +14,8 @@ from stridesieve.llm.batches import Memo, bytes_of, cut_bytes, to_list
 # Holds each kind of cut, next to the characters that a tokenizer might join across it.
 _PROBE = "It's one, two.\n\nThree!  Four\t5 66?\n Élan: «ünï» ... a.b;c \u00a0x \u2003 漢字. end "
 
+_PIECES_AT_ONCE = 512
+
 _LETTER, _CLOSER, _MAY_BE_SPACE = 1, 2, 4
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[[byte for byte in range(128) if chr(byte).isalpha()]] = _LETTER
@@ -42,7 +44,7 @@ class BatchTokenizer:
         if tokenizer.truncation or tokenizer.padding:
             raise ValueError("the tokenizer must neither truncate nor pad")
         self._tokenizer = tokenizer
-        self._memo = Memo()
+        self._memo = Memo(pa.binary())
         self.vocabulary_size = tokenizer.get_vocab_size()
         pieces = to_list(_cut_words(pa.array([_PROBE]))[0])
         whole, *parts = (tokenizer.encode(x, add_special_tokens=False) for x in [_PROBE, *pieces])
@@ -54,16 +56,17 @@ class BatchTokenizer:
             _cut_words(texts) if self.cuts_words else (texts, np.arange(len(texts) + 1))
         )
         pieces = pieces.dictionary_encode()
-        packed = self._memo.look_up(to_list(pieces.dictionary), self._packed_ids)
-        data, piece_bounds = bytes_of(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        packed = self._memo.look_up(pieces.dictionary, self._packed_ids)
+        data, piece_bounds = bytes_of(packed.cast(pa.large_binary()).take(pieces.indices))
         return data.view(np.int32), piece_bounds[bounds] // 4
 
     def _packed_ids(self, pieces: list[str]) -> list[bytes]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         packed = []
-        for start in range(0, len(pieces), 4096):
-            some = pieces[start : start + 4096]
+        # An encoding is many times larger than its ids, so only a few are alive at a time.
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            some = pieces[start : start + _PIECES_AT_ONCE]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             packed += [array("i", encoding.ids).tobytes() for encoding in encodings]
         return packed

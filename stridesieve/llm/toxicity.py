@@ -145,9 +145,11 @@ class Words:
         self.owners = owners_of(np.searchsorted(starts, bounds))
         self.starts, self.ends = starts - bounds[self.owners], ends - bounds[self.owners]
 
-    def places_of(self, matches: Sequence[tuple]) -> np.ndarray:
-        """Where the words occur that have a match, given those of the distinct words."""
-        return np.flatnonzero(np.fromiter(map(bool, matches), bool, len(matches))[self.indices])
+    def places_of(self, distinct: Iterable[int]) -> np.ndarray:
+        """Where some of the distinct words occur."""
+        is_wanted = np.zeros(len(self.distinct), bool)
+        is_wanted[list(distinct)] = True
+        return np.flatnonzero(is_wanted[self.indices])
 
     def context(self, at: int) -> str:
         """The context of the word at this place, as a key of ``CONTEXT_PRIORS``."""
@@ -168,16 +170,37 @@ class Words:
         return "reported" if cues & REPORTING else "plain"
 
 
+class Matcher:
+    """Finds terms among words. A word that a worker has seen doesn't meet the trie again."""
+
+    def __init__(self, terms: Iterable[str]):
+        self._trie = TermTrie(terms)
+        self._memo = Memo(pa.list_(pa.struct({"term": pa.string(), "edits": pa.int8()})))
+
+    def matches(self, words: Words) -> dict[int, Matches]:
+        """The terms near each distinct word that has any, by the word's number."""
+        found = self._memo.look_up(pa.array(words.distinct, pa.string()), self._trie.near)
+        near = np.flatnonzero(found.value_lengths().to_numpy())
+        return {
+            index: tuple((match["term"], match["edits"]) for match in matches)
+            for index, matches in zip(near.tolist(), found.take(near).to_pylist())
+        }
+
+
 class Scanner:
-    """Finds a model's terms in texts. Each distinct word meets the trie only once."""
+    """Finds what a model counts as hits."""
 
     def __init__(self, model: ToxicityModel):
-        self._model, self._trie, self._memo = model, TermTrie(model.terms), Memo()
+        self._model, self._matcher = model, Matcher(model.terms)
 
     def scan(self, texts: pa.Array) -> tuple[list[list[dict]], np.ndarray]:
         """The hits of each text, and its number of words."""
         words = Words(texts)
-        matches = self._memo.look_up(words.distinct, self._best_matches)
+        matches = {
+            index: best
+            for index, near in self._matcher.matches(words).items()
+            if (best := self._model.best_match(words.distinct[index], near))
+        }
         hits: list[list[dict]] = [[] for _ in words.texts]
         for at in words.places_of(matches):
             index = words.indices[at]
@@ -187,10 +210,6 @@ class Scanner:
             hits[words.owners[at]].append(hit)
         return hits, np.bincount(words.owners, minlength=len(texts))
 
-    def _best_matches(self, words: list[str]) -> list[tuple]:
-        found = zip(words, self._trie.near(words))
-        return [matches and self._model.best_match(word, matches) for word, matches in found]
-
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``doc_key``, a ``score`` from 0 to 1, and its ``hits``.

@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridesieve.llm.batches import Memo, map_slices
+from stridesieve.llm.batches import map_slices
 from stridesieve.llm.corpus import doc_id, doc_key, whole_text
-from stridesieve.llm.fuzzy import MAX_EDITS, MAX_TERM_LENGTH, STEM, TermTrie
+from stridesieve.llm.fuzzy import MAX_EDITS, MAX_TERM_LENGTH, STEM
 from stridesieve.llm.ranking import among_least_hashes
 from stridesieve.llm.shingles import shingle_sets
 from stridesieve.llm.toxicity import (
     CONTEXT_PRIORS,
     THRESHOLD,
+    Matcher,
     Scanner,
     ToxicityModel,
     Words,
@@ -144,13 +145,13 @@ def _likeliest_terms(examples: DataFrame, limit: int) -> list[str]:
 
 def _sightings(examples: DataFrame, terms: Iterable[str]) -> DataFrame:
     """A row per example, word and term near it; for the term itself, with its first context."""
-    trie, memo = TermTrie(sorted(terms)), Memo()
+    matcher = Matcher(sorted(terms))
 
     def kernel(batch: pa.RecordBatch) -> dict:
         words = Words(batch["text"])
-        matches = memo.look_up(words.distinct, trie.near)
+        matches = matcher.matches(words)
         hits = words.places_of(matches)
-        pairs = words.owners[hits] * len(matches) + words.indices[hits]
+        pairs = words.owners[hits] * len(words.distinct) + words.indices[hits]
         hits = hits[np.unique(pairs, return_index=True)[1]]
         found = [
             (at, words.distinct[index], term, edits, None if edits else words.context(at))

@@ -100,11 +100,12 @@ def test_an_empty_table_has_no_tokens(spark, bpe):
 
 
 def test_a_full_memo_keeps_its_oldest_entries():
-    memo, asked = Memo(capacity=4), []
+    memo, asked = Memo(pa.string(), max_bytes=45), []
 
     def upper(keys):
         asked.extend(keys)
         return [key.upper() for key in keys]
 
-    assert memo.look_up("abcde", upper) == list("ABCDE")
-    assert memo.look_up("ea", upper) == list("EA") and asked == list("abcdee")
+    assert memo.look_up(pa.array(list("abcde")), upper).to_pylist() == list("ABCDE")
+    assert memo.look_up(pa.array(list("ea")), upper).to_pylist() == list("EA")
+    assert asked == list("abcdee")
