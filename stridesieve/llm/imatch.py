@@ -112,18 +112,18 @@ def _term_id(term: Column) -> Column:
 def _hash_subsets(entries: Column, text_hash: Column) -> Column:
     """Hash the stretch of each subset in ``entries``, which are sorted by subset and term."""
 
-    def parts(subsets: Column) -> Column:
-        def part(subset: Column, following: Column) -> Column:
-            first = F.array_position(subsets, subset)
-            stop = F.coalesce(F.array_position(subsets, following), F.size(entries) + 1)
-            digest = F.xxhash64(F.slice(entries, first.cast("int"), (stop - first).cast("int")))
-            digest = F.when(F.size(entries) == 1, text_hash).otherwise(digest)
-            return F.concat_ws(":", subset.cast("string"), F.hex(digest))
-
-        present = F.array_distinct(subsets)
-        return F.array_join(F.zip_with(present, F.slice(present, 2, MAX_SUBSETS), part), " ")
-
-    return let(F.transform(entries, lambda entry: F.shiftright(entry, _TERM_BITS)), parts)
+    def subset_at(place: Column) -> Column:
+        return F.shiftright(F.get(entries, place), _TERM_BITS)
+
+    def part(start: Column, following: Column) -> Column:
+        stretch = F.slice(entries, start + 1, F.coalesce(following, F.size(entries)) - start)
+        digest = F.when(F.size(entries) == 1, text_hash).otherwise(F.xxhash64(stretch))
+        return F.concat_ws(":", subset_at(start).cast("string"), F.hex(digest))
+
+    places = F.sequence(F.lit(0), F.size(entries) - 1)
+    starts = F.filter(places, lambda at: ~subset_at(at).eqNullSafe(subset_at(at - 1)))
+    parts = let(starts, lambda found: F.zip_with(found, F.slice(found, 2, MAX_SUBSETS), part))
+    return F.array_join(parts, " ")
 
 
 def _in_lexicon(terms: DataFrame, lexicon: Lexicon) -> DataFrame:
