@@ -1,8 +1,9 @@
 """Ready-made runs of every job over a folder of Parquet tables.
 
 Each public function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write do so
-in a new folder under the cluster's checkpoint directory. Where SQL can state a result, a DuckDB
-statement of it stands beside the function, and the tests hold the two to the same rows.
+in a new folder under the cluster's checkpoint directory, unless they are given a path. Where SQL
+can state a result, a DuckDB statement of it stands beside the function, and the tests hold the two
+to the same rows.
 """
 
 from __future__ import annotations
