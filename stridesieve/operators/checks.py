@@ -2,60 +2,98 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import any_null, axes_in_range
-from stridesieve.operators.consent import count_pairings, pair_with_records, release_counted
-from stridesieve.operators.projection import as_metrics, expand_repeats, keep_least
+from stridesieve.operators.consent import count_pairings, pair_with_records
+from stridesieve.operators.projection import as_metrics, expand_repeats, keep_least, single_row
 from stridesieve.schemas import AXES
 from stridesieve.settings import DEFAULTS, Settings
+from stridesieve.sources.tables import store
 
 
 class Checked(NamedTuple):
-    """The rows that pass, and a report of ``metric`` and ``row_count`` on those that don't."""
+    """The rows that passed, and a report of ``metric`` and ``row_count`` on those that didn't."""
 
     rows: DataFrame
     report: DataFrame
 
 
-def check_nulls(events: DataFrame) -> Checked:
+@dataclass(frozen=True)
+class Check:
+    """A check that is still to run. :meth:`stored` gives its rows and report from one pass.
+
+    Attributes:
+        outcomes: The input with whatever the check needs to judge it.
+        passing: Makes the rows that pass out of the outcomes.
+        losses: Named aggregates over the outcomes, one per metric.
+    """
+
+    outcomes: DataFrame
+    passing: Callable[[DataFrame], DataFrame]
+    losses: Sequence[Column]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.passing(self.outcomes)
+
+    @property
+    def report(self) -> DataFrame:
+        return as_metrics(self.outcomes.agg(*self.losses))
+
+    def stored(self, path: str) -> Checked:
+        """Write the rows that pass, replacing earlier output, and count the losses on the way.
+
+        The counts are observed in the stage that writes. Spark takes each task of a job's last
+        stage into account once only, so they stay exact when tasks run again.
+        """
+        counts = Observation()
+        rows = store(self.passing(self.outcomes.observe(counts, *self.losses)), path)
+        return Checked(rows, as_metrics(single_row(rows.sparkSession, counts.get, "bigint")))
+
+
+def check_nulls(events: DataFrame) -> Check:
     """Drop events that lack an axis. NaN is a value and stays."""
     lacks_axis = any_null(AXES)
-    counts = events.agg(F.count_if(lacks_axis).alias("null_axis_rows"))
-    return Checked(events.where(~lacks_axis), as_metrics(counts))
+    lost = F.count_if(lacks_axis).alias("null_axis_rows")
+    return Check(events, lambda rows: rows.where(~lacks_axis), [lost])
 
 
-def check_range(events: DataFrame, settings: Settings = DEFAULTS) -> Checked:
+def check_range(events: DataFrame, settings: Settings = DEFAULTS) -> Check:
     """Keep events whose axes all lie within the limits.
 
     An event with a null axis is never kept, but counts only if another axis is out of range.
     """
     in_range = axes_in_range(settings)
-    counts = events.agg(F.count_if(~in_range).alias("out_of_range_rows"))
-    return Checked(events.where(in_range), as_metrics(counts))
+    lost = F.count_if(~in_range).alias("out_of_range_rows")
+    return Check(events, lambda rows: rows.where(in_range), [lost])
 
 
-def check_duplicates(events: DataFrame, settings: Settings = DEFAULTS) -> Checked:
+def check_duplicates(events: DataFrame, settings: Settings = DEFAULTS) -> Check:
     """Keep one whole row per duplicate key: least x, then y, then z; NaN and then null go last."""
     keys = settings.key_columns
     order = []
     for name in tie_breakers(events, keys):
         order += [F.isnull(name).alias(f"_no_{name}"), name]
-    surplus = events.groupBy(*keys).count().selectExpr("sum(count - 1) AS duplicate_rows")
-    return Checked(keep_least(events, keys, order).select(*events.columns), as_metrics(surplus))
+    merged = keep_least(events, keys, order, F.count("*").alias("_copies"))
+    lost = F.expr("sum(_copies - 1) AS duplicate_rows")
+    return Check(merged, lambda rows: rows.select(*events.columns), [lost])
 
 
-def check_consent(
-    events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS
-) -> Checked:
+def check_consent(events: DataFrame, customers: DataFrame, settings: Settings = DEFAULTS) -> Check:
     """Keep each event once per customer record that consents to it; count the other pairings."""
-    released = expand_repeats(release_counted(events, customers, settings=settings), "pairings")
-    paired = pair_with_records(events.select("user_email", "event_epoch"), customers, settings)
-    counts = paired.agg(count_pairings("no_consent"), count_pairings("pre_consent"))
-    return Checked(released.select(*events.columns), as_metrics(counts))
+
+    def released(paired: DataFrame) -> DataFrame:
+        kept = paired.where("consent_verdict = 'kept'")
+        return expand_repeats(kept, "pairings").select(*events.columns)
+
+    lost = [count_pairings("no_consent"), count_pairings("pre_consent")]
+    return Check(pair_with_records(events, customers, settings), released, lost)
 
 
 def tie_breakers(events: DataFrame, keys: list[str]) -> list[str]:

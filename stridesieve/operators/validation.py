@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import any_null, axes_in_range, axis_verdict, distance_in_range
 from stridesieve.functions.times import in_calendar
-from stridesieve.operators.checks import Checked, tie_breakers
+from stridesieve.operators.checks import Check, Checked, tie_breakers
 from stridesieve.operators.consent import (
     count_pairings,
     earliest_consents,
@@ -17,11 +17,10 @@ from stridesieve.operators.consent import (
     release_counted,
 )
 from stridesieve.operators.normalize import normalize_events, normalize_readings
-from stridesieve.operators.projection import as_metrics, expand_repeats, single_row
+from stridesieve.operators.projection import expand_repeats
 from stridesieve.operators.skew import Copies, mark_first
 from stridesieve.schemas import ACCELEROMETER, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
-from stridesieve.sources.tables import store
 
 READING_KEY = ["sensor_ts", "serial_number"]
 
@@ -77,22 +76,22 @@ def summarize_validation(
     have a consent but no time. ``dropped_rows`` is the input less the validated table, so repeated
     customers can make it negative.
     """
-    return as_metrics(_outcomes(events, customers, settings).agg(*_losses()))
+    return _all_checks(events, customers, settings).report
 
 
 def store_validated(
     events: DataFrame, customers: DataFrame, path: str, settings: Settings = DEFAULTS
 ) -> Checked:
-    """Write the validated table and count its losses in the same pass.
+    """Write the validated table and count its losses in the same pass."""
+    return _all_checks(events, customers, settings).stored(path)
 
-    The counts are observed in the stage that writes. Spark takes each task of a job's last stage
-    into account once only, so they stay exact when tasks run again.
-    """
-    losses = Observation()
-    outcomes = _outcomes(events, customers, settings).observe(losses, *_losses())
-    kept = outcomes.where("verdict IS NULL AND consent_verdict = 'kept'")
-    stored = store(normalize_events(expand_repeats(kept, "pairings")), path)
-    return Checked(stored, as_metrics(single_row(events.sparkSession, losses.get, "bigint")))
+
+def _all_checks(events: DataFrame, customers: DataFrame, settings: Settings) -> Check:
+    def validated(outcomes: DataFrame) -> DataFrame:
+        kept = outcomes.where("verdict IS NULL AND consent_verdict = 'kept'")
+        return normalize_events(expand_repeats(kept, "pairings"))
+
+    return Check(_outcomes(events, customers, settings), validated, _losses())
 
 
 def _outcomes(events: DataFrame, customers: DataFrame, settings: Settings) -> DataFrame:
@@ -141,8 +140,8 @@ def clean_readings(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return plausible.groupBy("serial_number", "sensor_ts").agg(F.min(DISTANCE).alias(DISTANCE))
 
 
-def validate_readings(readings: DataFrame, settings: Settings = DEFAULTS) -> Checked:
-    """The clean readings, with how many rows the null, range and duplicate checks removed."""
+def validate_readings(readings: DataFrame, settings: Settings = DEFAULTS) -> Check:
+    """The clean readings, with how many rows the null, range and duplicate checks remove."""
     verdict = (
         F.when(any_null([*READING_KEY, DISTANCE]), "null")
         .when(~distance_in_range(settings), "out_of_range")
@@ -150,11 +149,18 @@ def validate_readings(readings: DataFrame, settings: Settings = DEFAULTS) -> Che
     )
     judged = normalize_readings(readings, settings).withColumn("verdict", verdict)
     keys = [F.expr(f"if(verdict = 'kept', {key}, NULL) AS {key}") for key in READING_KEY]
-    counts = judged.groupBy(*keys, "verdict").count().selectExpr(
-        "sum(count) AS total_rows",
-        "sum(count) FILTER (WHERE verdict = 'null') AS null_rows",
-        "sum(count) FILTER (WHERE verdict = 'out_of_range') AS out_of_range_rows",
-        "sum(count - 1) FILTER (WHERE verdict = 'kept') AS duplicate_rows",
-        "sum(count) - count_if(verdict = 'kept') AS dropped_rows",
+    merged = judged.groupBy(*keys, "verdict").agg(
+        F.min(DISTANCE).alias(DISTANCE), F.count("*").alias("copies")
+    )
+
+    def clean(outcomes: DataFrame) -> DataFrame:
+        return outcomes.where("verdict = 'kept'").select("serial_number", "sensor_ts", DISTANCE)
+
+    losses = (
+        "sum(copies) AS total_rows",
+        "sum(if(verdict = 'null', copies, 0)) AS null_rows",
+        "sum(if(verdict = 'out_of_range', copies, 0)) AS out_of_range_rows",
+        "sum(if(verdict = 'kept', copies - 1, 0)) AS duplicate_rows",
+        "sum(copies) - count_if(verdict = 'kept') AS dropped_rows",
     )
-    return Checked(clean_readings(readings, settings), as_metrics(counts))
+    return Check(merged, clean, list(map(F.expr, losses)))

@@ -23,27 +23,32 @@ def _raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accelerometer").select(*ACCELEROMETER.columns)
 
 
-def _reported(title: str, checked: checks.Checked) -> DataFrame:
+def _reported(title: str, checked: checks.Check | checks.Checked) -> DataFrame:
     show(title, checked.report)
     return checked.rows
 
 
+def _single_check(title: str, check: checks.Check, path: str | None) -> DataFrame:
+    """With a path, rows and report take one pass. Without one, no raw event is copied to disk."""
+    return normalize_events(_reported(title, check.stored(path) if path else check))
+
+
 DROP_NULL_AXES_SQL = f"{_EVENTS} WHERE NOT lacks_axis"
 
 
-def drop_null_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_null_axes(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw events that have all three axes. Reports how many don't."""
-    checked = checks.check_nulls(_raw_events(spark, data_dir))
-    return normalize_events(_reported("Null check", checked))
+    return _single_check("Null check", checks.check_nulls(_raw_events(spark, data_dir)), path)
 
 
 DROP_OUT_OF_RANGE_AXES_SQL = f"{_EVENTS} WHERE in_range"
 
 
-def drop_out_of_range_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_out_of_range_axes(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Raw events whose axes lie within 5 g either way. Reports how many don't."""
-    checked = checks.check_range(_raw_events(spark, data_dir))
-    return normalize_events(_reported("Range check", checked))
+    return _single_check("Range check", checks.check_range(_raw_events(spark, data_dir)), path)
 
 
 DEDUPE_SENSOR_EVENTS_SQL = f"""{_EVENTS}
@@ -51,19 +56,19 @@ QUALIFY row_number() OVER (
     PARTITION BY user_email, event_epoch ORDER BY x NULLS LAST, y NULLS LAST, z NULLS LAST) = 1"""
 
 
-def dedupe_sensor_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_sensor_events(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """One raw event per user and time. Reports how many copies go."""
-    checked = checks.check_duplicates(_raw_events(spark, data_dir))
-    return normalize_events(_reported("Duplicate check", checked))
+    check = checks.check_duplicates(_raw_events(spark, data_dir))
+    return _single_check("Duplicate check", check, path)
 
 
 CONSENT_ENFORCED_SQL = f"{_EVENTS} JOIN people ON email = user_email AND consent <= event_epoch"
 
 
-def consent_enforced(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_enforced(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Raw events from the moment of research consent on. Reports those without or before it."""
-    checked = checks.check_consent(*phone_tables(spark, data_dir))
-    return normalize_events(_reported("Consent check", checked))
+    check = checks.check_consent(*phone_tables(spark, data_dir))
+    return _single_check("Consent check", check, path)
 
 
 ACCELEROMETER_VALIDATED_SQL = f"{FROM_TABLES} SELECT * FROM validated"
@@ -151,7 +156,10 @@ def validation_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -
 STEP_TRAINER_VALIDATED_SQL = f"{FROM_TABLES} SELECT * FROM clean_readings"
 
 
-def step_trainer_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def step_trainer_validated(
+    spark: SparkSession, data_dir: str, path: str | None = None
+) -> DataFrame:
     """Device readings that pass null, range and duplicate checks. Reports what each removed."""
-    checked = validation.validate_readings(read_table(spark, data_dir, "step_trainer"))
-    return _reported("Reading checks", checked)
+    path = path or scratch_path(spark, "step_trainer_validated")
+    check = validation.validate_readings(read_table(spark, data_dir, "step_trainer"))
+    return _reported("Reading checks", check.stored(path))

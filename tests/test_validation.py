@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from stridesieve import Settings
 from stridesieve.operators import checks, validation
 from stridesieve.quality.events import verdicts_by_user
-from stridesieve.queries.inputs import phone_tables
+from stridesieve.queries.inputs import phone_tables, sensor_tables
 from tests.compare import assert_same, metrics, rows_of
 from tests.frames import NAN, configured, customers, events, readings, record
 
@@ -73,6 +73,37 @@ def test_another_purpose_has_its_own_consent(spark):
     assert times(checks.check_consent(sent, people, Settings(consent_purpose="friends"))) == []
 
 
+SINGLE_CHECKS = {
+    "nulls": lambda sent, people, heard: checks.check_nulls(sent),
+    "range": lambda sent, people, heard: checks.check_range(sent),
+    "duplicates": lambda sent, people, heard: checks.check_duplicates(sent),
+    "consent": lambda sent, people, heard: checks.check_consent(sent, people),
+    "readings": lambda sent, people, heard: validation.validate_readings(heard),
+}
+
+
+@pytest.mark.parametrize("name", SINGLE_CHECKS)
+def test_a_stored_check_has_the_rows_and_report_of_a_lazy_one(spark, data_dir, tmp_path, name):
+    check = SINGLE_CHECKS[name](*sensor_tables(spark, data_dir))
+    stored = check.stored(str(tmp_path))
+    assert_same(stored.rows, check.rows)
+    assert metrics(stored.report) == metrics(check.report)
+
+
+def test_a_stored_check_reads_each_event_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    sent = events(spark, *(("ann", epoch % 5, 0.0, 0.0, 1.0) for epoch in range(8)))
+    stored = checks.check_duplicates(sent.mapInArrow(counting, sent.schema)).stored(str(tmp_path))
+    assert (times(stored), metrics(stored.report)) == ([0, 1, 2, 3, 4], {"duplicate_rows": 3})
+    assert reads.value == 8
+
+
 def test_each_event_counts_under_the_first_check_that_it_fails(spark, tmp_path):
     sent = events(
         spark,
