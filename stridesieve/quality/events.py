@@ -17,8 +17,8 @@ from stridesieve.operators.validation import event_verdicts, tally_events
 from stridesieve.schemas import AXES
 from stridesieve.settings import DEFAULTS, Settings
 
-# Each task builds a quantile sketch and a single task merges them, so their number needs a bound.
-MAX_SKETCHES = 4096
+# Each task builds a quantile sketch. So many groups share the merging of those.
+SKETCH_GROUPS = 256
 
 
 def independent_check_counts(
@@ -131,26 +131,40 @@ def limit_sweep(events: DataFrame, limits: Sequence[int] = (2, 3, 4, 5, 8, 16))
 def axis_quantiles(
     events: DataFrame,
     per_milles: Sequence[int] = (1, 10, 250, 500, 750, 990, 999),
-    accuracy: int = 10_000,
+    accuracy: int = 4_000,
 ) -> DataFrame:
-    """Quantiles of each axis's finite values, off in rank by at most ``1 / accuracy`` of them."""
-    finite = events.selectExpr(*(f"if(abs({a}) < double('inf'), {a}, NULL) AS {a}" for a in AXES))
-    fractions = [per_mille / 1000 for per_mille in per_milles]
+    """Quantiles of each axis's finite values, off in rank by at most ``1 / accuracy`` of them.
+
+    The tasks' sketches are merged in groups. Each group hands on ``accuracy`` evenly spaced values
+    with its size as their weight, so the last step is bounded however many tasks scan. Sketching
+    and spacing each take half of the error.
+    """
+    finite = events.selectExpr(
+        f"spark_partition_id() % {SKETCH_GROUPS} AS sketch_group",
+        *(f"if(abs({axis}) < double('inf'), {axis}, NULL) AS {axis}" for axis in AXES),
+    )
+    middles = ", ".join(f"{(step + 0.5) / accuracy}D" for step in range(accuracy))
+    fractions = F.expr(f"array({middles})")
     summaries = [
         F.struct(
             F.lit(axis).alias("axis"),
-            F.count(axis).alias("value_count"),
-            F.percentile_approx(axis, fractions, accuracy).alias("quantiles"),
+            F.count(axis).alias("weight"),
+            F.percentile_approx(axis, fractions, 2 * accuracy).alias("marks"),
         )
         for axis in AXES
     ]
+    of_axis = Window.partitionBy("axis")
     return (
-        finite.coalesce(MAX_SKETCHES)
+        finite.groupBy("sketch_group")
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
-        .select("*", F.posexplode("quantiles").alias("position", "quantile_value"))
-        .withColumn("per_mille", F.get(F.lit(list(per_milles)), "position"))
-        .select("axis", "per_mille", "value_count", "quantile_value")
+        .select("axis", "weight", F.explode("marks").alias("value"))
+        .withColumn("reached", F.sum("weight").over(of_axis.orderBy("value")))
+        .withColumn("total", F.sum("weight").over(of_axis))
+        .withColumn("per_mille", F.explode(F.lit(list(per_milles))))
+        .where(F.col("reached") / F.col("total") >= F.col("per_mille") / 1000)
+        .groupBy("axis", "per_mille", F.expr(f"total DIV {accuracy}").alias("value_count"))
+        .agg(F.min("value").alias("quantile_value"))
     )
 
 

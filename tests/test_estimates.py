@@ -34,6 +34,17 @@ def test_quantiles_are_off_by_at_most_half_a_per_mille_in_rank(spark, data_dir):
             assert (values <= quantile).sum() >= (per_mille - 0.5) / 1000 * count - 1
 
 
+def test_quantiles_weigh_tasks_of_unequal_size_and_range(spark):
+    uneven = spark.range(200_000, numPartitions=20).where("id < 50000 OR id % 100 = 0")
+    values = np.array([row.id for row in uneven.collect()])
+    estimates = axis_quantiles(uneven.selectExpr("double(id) x", "double(NULL) y", "0D z"))
+    rows = estimates.where("axis = 'x'").collect()
+    assert len(rows) == 7
+    for _, per_mille, count, quantile in rows:
+        assert count == len(values)
+        assert (values <= quantile).sum() == pytest.approx(per_mille / 1000 * count, abs=14)
+
+
 def test_an_axis_without_finite_values_has_no_quantiles(spark):
     odd = events(spark, ("ann", 1, NAN, None, 2.0), (None, None, float("-inf"), None, NAN))
     assert rows_of(axis_quantiles(odd, per_milles=[500])) == [("z", 500, 1, 2.0)]
