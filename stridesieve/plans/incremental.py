@@ -3,7 +3,8 @@
 Both tables are partitioned by the UTC day of event time, or by a longer ``period``. A delivery
 writes each period in which it has rows once, and touches no other. Only the delivered keys are
 merged or matched again: while those are few enough to broadcast, the period's other rows are copied
-without a shuffle. The period must stay the same for the life of a table, as must the customers.
+without a shuffle. A table keeps the period of its first delivery and refuses any other. The
+customers must stay the same for its life too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from stridesieve.functions.times import instant, utc_period
 from stridesieve.operators.alignment import curate, device_links
 from stridesieve.operators.consent import USER, earliest_consents, release
 from stridesieve.operators.projection import keep_least, union_all
-from stridesieve.operators.skew import Copies, lookup_join
+from stridesieve.operators.skew import Copies, estimated_bytes, lookup_join
 from stridesieve.operators.validation import timed_readings
 from stridesieve.schemas import ACCELEROMETER, AXES, CURATED_SCHEMA, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
@@ -36,6 +37,8 @@ from stridesieve.sources.tables import (
 )
 
 PERIOD = "period_start"
+PERIOD_DAYS = {"day": 1, "week": 7, "month": 30}
+MIN_PERIOD_BYTES = 1 << 20
 ROWS_PER_FILE = 4_000_000
 EVENT_KEY = ["event_ts", "user_email", PERIOD]
 DEVICE_INSTANT = ["event_ts", "serial_number"]
@@ -49,6 +52,18 @@ KEPT_SCHEMA = (
 )
 
 
+def period_for(*feeds: DataFrame) -> str:
+    """The shortest period in which these archived feeds delivered ``MIN_PERIOD_BYTES``.
+
+    Opening a smaller partition costs more than copying its rows would.
+    """
+    arrivals = union_all(*(feed.select("received_epoch") for feed in feeds))
+    first, last = arrivals.agg(F.min("received_epoch"), F.max("received_epoch")).first()
+    daily_bytes = sum(map(estimated_bytes, feeds)) / (((last or 0) - (first or 0)) // 86_400 + 1)
+    filled = (name for name, days in PERIOD_DAYS.items() if days * daily_bytes >= MIN_PERIOD_BYTES)
+    return next(filled, "month")
+
+
 class IncrementalValidated:
     """One row per valid event, by user and instant, with the number of in-range ``copies`` seen.
 
@@ -63,7 +78,7 @@ class IncrementalValidated:
         self.settings = settings
         self.period = period
         self.ledger = Ledger(spark, f"{path}/applied")
-        self._data, self._staged = f"{path}/data", f"{path}/staged"
+        self._path, self._data, self._staged = path, f"{path}/data", f"{path}/staged"
 
     def read(self) -> DataFrame:
         """The valid events of all deliveries so far."""
@@ -78,6 +93,7 @@ class IncrementalValidated:
         A later copy of an event replaces the stored axes only if it sorts lower, so the table
         doesn't depend on how the input is cut into deliveries.
         """
+        _require_period(self.spark, self._path, self.period)
         self._merge_staged()
         if delivery not in self.ledger:
             self._stage(delivery, events, customers)
@@ -147,7 +163,7 @@ class IncrementalCurated:
         self.settings = settings
         self.period = period
         self.ledger = Ledger(spark, f"{path}/applied")
-        self._curated, self._kept = f"{path}/curated", f"{path}/kept"
+        self._path, self._curated, self._kept = path, f"{path}/curated", f"{path}/kept"
 
     def read(self) -> DataFrame:
         """The curated rows of all deliveries so far."""
@@ -157,6 +173,7 @@ class IncrementalCurated:
         self, delivery: str, events: DataFrame, readings: DataFrame, customers: DataFrame
     ) -> None:
         """Add a delivery of both sensor feeds, unless it was merged before."""
+        _require_period(self.spark, self._path, self.period)
         if delivery in self.ledger:
             return
         was_begun = bool(self._months_of(delivery))
@@ -214,6 +231,15 @@ class IncrementalCurated:
         return read_partitions(self.spark, self._curated, schema, PERIOD, periods)
 
 
+def _require_period(spark: SparkSession, path: str, period: str) -> None:
+    """Note a new table's period. Under another one, late rows would miss their stored copies."""
+    noted = folders.read_note(spark, f"{path}/_period")
+    if noted is None:
+        folders.write_note(spark, f"{path}/_period", period)
+    elif noted != period:
+        raise ValueError(f"{path} is partitioned by {noted}, not by {period}")
+
+
 def _named_keys(late: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The device instants that late rows could change, and the user instants that feed those."""
     links = device_links(customers)

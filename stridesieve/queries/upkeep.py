@@ -13,7 +13,7 @@ from stridesieve.operators.alignment import curate
 from stridesieve.plans import backfill
 from stridesieve.plans.customer_table import CustomerTable, buckets_for, count_left_out
 from stridesieve.plans.encrypted_customers import EncryptedCustomers
-from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated
+from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated, period_for
 from stridesieve.plans.reconcile import ConsentedEvents
 from stridesieve.quality import audits
 from stridesieve.queries.inputs import customer_tables, phone_tables, sensor_tables
@@ -121,7 +121,7 @@ USING (user_email, event_ts)"""
 def validated_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the validated table quarter by quarter, merging late and resent events as they come."""
     events, customers = phone_tables(spark, data_dir)
-    table = IncrementalValidated(spark, scratch_path(spark, "validated"))
+    table = IncrementalValidated(spark, scratch_path(spark, "validated"), period=period_for(events))
     for quarter, (delivered,) in quarterly_deliveries(events):
         table.merge(quarter, delivered, customers)
     return table.read()
@@ -133,7 +133,8 @@ CURATED_INCREMENTAL_MERGE_SQL = f"{FROM_TABLES} SELECT * FROM curated"
 def curated_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the curated table quarter by quarter, matching partners from different deliveries."""
     events, customers, readings = sensor_tables(spark, data_dir)
-    table = IncrementalCurated(spark, scratch_path(spark, "curated"))
+    period = period_for(events, readings)
+    table = IncrementalCurated(spark, scratch_path(spark, "curated"), period=period)
     for quarter, (new_events, new_readings) in quarterly_deliveries(events, readings):
         table.merge(quarter, new_events, new_readings, customers)
     return table.read()

@@ -89,6 +89,22 @@ def test_partners_meet_across_deliveries_and_late_copies_correct_them(spark, tmp
     assert stored() == [(40, 1.0), (40, 1.0), (50, 3.0)]
 
 
+@pytest.mark.parametrize("megabytes, period", [(100, "day"), (99, "week"), (14, "month")])
+def test_the_period_is_the_shortest_that_fills_a_partition(spark, megabytes, period):
+    hundred_days = events(spark, *({"received_epoch": T0 + day * 86_400} for day in (0, 99)))
+    with mock.patch.object(incremental, "estimated_bytes", return_value=megabytes << 20):
+        assert incremental.period_for(hundred_days) == period
+
+
+def test_a_table_refuses_another_period_than_its_own(spark, tmp_path):
+    sent, people = moves(spark, (MARCH + 86_400, 2.0)), customers(spark, record("ann"))
+    daily = IncrementalValidated(spark, str(tmp_path))
+    daily.merge("first", sent, people)
+    with pytest.raises(ValueError, match="partitioned by day"):
+        IncrementalValidated(spark, str(tmp_path), period="month").merge("again", sent, people)
+    assert rows_of(daily.read().select("copies")) == [(1,)]
+
+
 def rewritten_days(before, after):
     return {file.parent.name for file, _ in before.items() ^ after.items()}
 
