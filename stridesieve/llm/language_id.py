@@ -4,9 +4,9 @@ Spark counts the character 4-grams of every labelled text and derives the contin
 lower orders. Each language's model is a pair of sorted hash arrays per order. A text gets the
 language under which its cross-entropy per character is lowest.
 
-One text in sixteen is kept out of the counts for calibration. Those texts set how sharply entropies
-turn into a confidence, and show how high an entropy may be before a text is rejected as none of the
-known languages.
+For calibration, trial models are estimated without one text in sixteen. Those texts set how sharply
+entropies turn into a confidence, and show how high an entropy may be before a text is rejected as
+none of the known languages. The final models have the counts of all texts.
 """
 
 from __future__ import annotations
@@ -175,11 +175,21 @@ def train_identifier(
         text_hash.alias("text_hash"),
         whole_text(),
     ).where("lang IS NOT NULL")
-    models = _estimate(_count_grams(labelled), max_grams)
+    counts = _count_grams(labelled)
+    sides = counts.groupBy("lang").agg(F.min("held_back")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sides) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages = sorted(language for language, _ in sides)
+    # A language that has only held-back texts keeps them in its trial model.
+    scarce = [language for language, only_held_back in sides if only_held_back]
+    in_trial = ~F.col("held_back") | F.col("lang").isin(scarce)
+    trial = _estimate(counts.where(in_trial), languages, max_grams)
+
     n_held_back = labelled.count() / CALIBRATE_ONE_IN
     is_wanted = among_least_hashes(F.col("text_hash"), max_calibration, n_held_back)
     held_back = labelled.where(F.col("held_back") & is_wanted)
-    return LanguageIdentifier(models, _calibrate(held_back, models, max_calibration))
+    calibration = _calibrate(held_back, trial, max_calibration)
+    return LanguageIdentifier(_estimate(counts, languages, max_grams), calibration)
 
 
 def identify_languages(
@@ -231,7 +241,7 @@ def _code(character: str) -> int:
 
 
 def _count_grams(labelled: DataFrame) -> DataFrame:
-    """``lang``, ``order``, ``gram`` and ``n``: its count, or below the top order its contexts."""
+    """The count ``n`` of each packed ``gram`` of the top order, by ``lang`` and ``held_back``."""
 
     def kernel(batch: pa.RecordBatch) -> dict:
         languages = batch["lang"].dictionary_encode().indices.to_numpy()
@@ -245,14 +255,12 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
 
     counts = map_slices(labelled, kernel, "lang string, held_back boolean, gram long, n long")
     counts = counts.groupBy("lang", "held_back", "gram").agg(F.sum("n").alias("n"))
-    counts = materialize(counts, "character-grams")
-    # A language that has only held-back texts is learnt from those.
-    sides = counts.groupBy("lang").agg(F.min("held_back")).limit(MAX_LANGUAGES + 1).collect()
-    if len(sides) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    scarce = [language for language, only_held_back in sides if only_held_back]
+    return materialize(counts, "character-grams")
+
 
-    level = counts.where(~F.col("held_back") | F.col("lang").isin(scarce)).drop("held_back")
+def _with_lower_orders(counts: DataFrame) -> DataFrame:
+    """``lang``, ``order``, ``gram`` and ``n``: its count, or below the top order its contexts."""
+    level = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     levels = [level.withColumn("order", F.lit(ORDER))]
     for order in range(ORDER - 1, 0, -1):
         shorter = F.col("gram").bitwiseAND((1 << SYMBOL_BITS * order) - 1).alias("gram")
@@ -261,7 +269,8 @@ def _count_grams(labelled: DataFrame) -> DataFrame:
     return materialize(union_all(*levels), "kneser-ney-counts")
 
 
-def _estimate(counts: DataFrame, max_grams: int) -> CharacterModels:
+def _estimate(top_counts: DataFrame, languages: Sequence[str], max_grams: int) -> CharacterModels:
+    counts = _with_lower_orders(top_counts)
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
     per_model = counts.groupBy("lang", "order").agg(
         (once / (once + 2 * twice)).alias("discount"), F.sum("n").alias("total")
@@ -283,7 +292,6 @@ def _estimate(counts: DataFrame, max_grams: int) -> CharacterModels:
         rows = kept.filter(pc.equal(kept["lang"], language))
         return [tables(rows.filter(pc.equal(rows["order"], n))) for n in range(1, ORDER + 1)]
 
-    languages = sorted(kept["lang"].unique().to_pylist())
     return CharacterModels(languages, list(map(model, languages)))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stridesieve.llm.corpus import read_documents
-from stridesieve.llm.language_id import CALIBRATE_ONE_IN, identify_languages, train_identifier
+from stridesieve.llm.language_id import identify_languages, train_identifier
 from stridesieve.llm.queries import predicted_languages
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -45,9 +45,8 @@ def kneser_ney(counts, gram):
     return (max(counts[gram] - discount, 0) + discount * len(following) * lower) / sum(following)
 
 
-def test_entropies_are_those_of_the_textbook_recursion(spark, identifier):
-    is_counted = F.pmod(F.xxhash64("text"), CALIBRATE_ONE_IN) != 0
-    counted = documents(spark, ROWS).where("lang = 'bb'").where(is_counted).collect()
+def test_entropies_are_those_of_the_textbook_recursion_over_all_texts(spark, identifier):
+    counted = documents(spark, ROWS).where("lang = 'bb'").collect()
     counts = Counter(gram for row in counted for gram in four_grams(row.text))
     text = "  Verkeit, 12 quizö-BA!"
     expected = np.mean([-np.log2(kneser_ney(counts, gram)) for gram in four_grams(text)])
@@ -63,6 +62,12 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     assert models.probabilities(grams, 0).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_language_stays_known_when_all_its_n_grams_are_pruned(spark):
+    pruned = train_identifier(documents(spark, ROWS[::3]), max_grams=1)
+    assert pruned.models.languages == list(SYLLABLES)
+    assert np.isfinite(pruned.calibration.usual).all()
+
+
 def test_known_languages_are_named_and_an_unknown_one_is_rejected(spark, identifier):
     foreign = SYLLABLES | {"und": "wy xo qua zzi chro th"}
     rows = [(n, prose(5000 + n, 40, foreign[name])) for n, name in enumerate(list(foreign) * 25)]
