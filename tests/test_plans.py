@@ -6,7 +6,7 @@ import pytest
 
 from stridesieve.operators.alignment import curate
 from stridesieve.operators.validation import validated_events
-from stridesieve.queries import analytics, curation, devices, monitoring
+from stridesieve.queries import analytics, curation, devices, monitoring, validation
 from stridesieve.queries.inputs import phone_tables, sensor_tables
 from tests.frames import configured, plan_of
 
@@ -34,6 +34,14 @@ def test_headline_metrics_read_and_deduplicate_the_events_once(spark, medium_dir
     assert sorted("ReadSchema: struct<>" in scan for scan in phones) == [False, True]
 
 
+def test_the_audit_sample_and_its_totals_share_one_run_of_the_verdicts(spark, medium_dir):
+    sample = validation.validation_audit_sample(spark, medium_dir)
+    sample.collect()
+    executed = plan_of(sample).partition("== Initial Plan ==")[0]
+    # One scan takes the events that fail on their axes, and one the others.
+    assert len(scans(executed, "accelerometer")) == 2 and len(scans(executed, "customers")) == 1
+
+
 def test_validation_shuffles_events_once_even_without_broadcast(spark, no_broadcast, small_dir):
     events = spark.range(50_000).selectExpr(
         "string(if(id % 3 = 0, 0, id % 500)) AS user_email",
