@@ -1,28 +1,31 @@
 """Scoring texts with a class-based n-gram language model (Brown et al., 1992).
 
 A word's probability is that of its class after the classes before it, times its share of the class.
-Frequent words are clustered one by one. The others, unseen words included, are clustered by their
-endings, so any word's class is known without looking it up.
+Every word seen ``MIN_CLUSTERED_COUNT`` times chooses its own class. The others, unseen words
+included, have too few neighbours to choose by, and are clustered by their endings.
 
-The vocabulary is a table of unlimited size. Only its head is broadcast. Tasks score all other words
-as if unseen, and a join with the table then adds what their true counts are worth.
+The vocabulary with its classes is a table of unlimited size. Only its head is broadcast. Tasks take
+all other words for unseen, and a join with the table then puts in their true counts and classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridesieve.llm.batches import (
+    arrow_schema,
     as_lists,
+    bounds_of,
     bytes_of,
+    cut_bytes,
     map_slices,
     scramble,
     share,
@@ -30,7 +33,7 @@ from stridesieve.llm.batches import (
     split_words,
 )
 from stridesieve.llm.corpus import doc_id, whole_text
-from stridesieve.llm.exchange import cluster_words
+from stridesieve.llm.exchange import cluster_words, pack
 from stridesieve.llm.ranking import heaviest
 from stridesieve.operators.skew import lookup_join
 from stridesieve.sources.scratch import materialize
@@ -46,6 +49,8 @@ _END = 0
 # Larger slices than usual share more of their words, and so need fewer lookups in the head.
 _SLICE_BYTES = 2 << 20
 _SLICES_PER_COUNT = 8
+_BLOCK_BIGRAMS = 1 << 10
+_TAIL_GROUPS = 512
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Head:
-    """The most frequent words, and the units that are clustered: the end, words and endings."""
+    """The most frequent words, and their units of clustering: the end, words and endings."""
 
     words: pa.Array
     word_counts: np.ndarray
@@ -84,40 +89,43 @@ class Head:
         counts[found] = self.word_counts[places[found]]
         return np.append(units, _END), np.append(counts, self.unit_tokens[_END])
 
-    def units_of(self, texts: pa.Array) -> np.ndarray:
-        tokens = Tokens.of(texts)
-        return self.look_up(tokens.words)[0][tokens.indices]
-
 
 @dataclass(frozen=True)
 class ClassModel:
     """What :func:`train_class_model` learnt.
 
     Attributes:
-        vocabulary: Every training ``word`` with its count ``n``.
+        vocabulary: Every training ``word`` with its count ``n``. The tail, which is the clustered
+            words outside the head, also has its ``class`` here.
         classes: The class of each unit of the head.
         transitions: The probability of a class (last axis) after each history of classes.
+        tail_tokens: How often the tail's words of each class occur.
+        tail_types: How many of them there are.
     """
 
     vocabulary: DataFrame
     head: Head
     classes: np.ndarray
     transitions: np.ndarray
+    tail_tokens: np.ndarray
+    tail_types: np.ndarray
 
     @property
     def train_tokens(self) -> int:
-        return int(self.head.unit_tokens.sum())
+        return int(self.head.unit_tokens.sum() + self.tail_tokens.sum())
 
     @property
     def class_masses(self) -> np.ndarray:
         """The sum of each class's smoothed word counts, with one unseen word per ending."""
         masses = self.head.unit_tokens + ADDED_COUNT * self.head.unit_types
-        return np.bincount(self.classes, masses, self.transitions.shape[-1])
+        tail_masses = self.tail_tokens + ADDED_COUNT * self.tail_types
+        return np.bincount(self.classes, masses, len(tail_masses)) + tail_masses
 
     @property
     def unigram_mass(self) -> float:
         """The same for the whole vocabulary, with one unseen word."""
-        distinct = self.head.unit_types.sum() - ENDINGS if self.train_tokens else 0
+        types = self.head.unit_types.sum() + self.tail_types.sum()
+        distinct = types - ENDINGS if self.train_tokens else 0
         return float(self.train_tokens + ADDED_COUNT * (distinct + 1))
 
 
@@ -134,31 +142,48 @@ def train_class_model(
     documents: DataFrame,
     n_classes: int = 64,
     order: int = 3,
-    clustered_words: int = 8_000,
+    clustered_words: int | None = None,
     head_words: int = 250_000,
 ) -> ClassModel:
     """Count over all texts, repeated ones each time. A null or empty text is just an end.
 
     Args:
-        clustered_words: The most words that get a class of their own choosing.
-        head_words: The most words to broadcast, those included. No score depends on it.
+        clustered_words: If given, only so many words of the head choose their own class. By
+            default, all words of the minimum count do.
+        head_words: The most words to broadcast. No score depends on it, as long as the head holds
+            the core of the exchange.
     """
-    if order < 1 or n_classes**order > MAX_CLASS_GRAMS or head_words < clustered_words:
+    if order < 1 or n_classes**order > MAX_CLASS_GRAMS or head_words < (clustered_words or 0):
         raise ValueError("too many class n-grams, or a head smaller than the clustered words")
     texts = documents.select(whole_text())
     vocabulary = materialize(_count_words(texts), "vocabulary")
-    head = _collect_head(vocabulary, texts.count(), clustered_words, head_words)
+    is_short = F.octet_length("word") <= MAX_HEAD_WORD_BYTES
+    top = heaviest(vocabulary.where(is_short), F.col("n"), head_words, "word").toArrow()
+    in_tail = (F.col("n") >= MIN_CLUSTERED_COUNT) & (~is_short | _ranks_after(top))
+    in_tail &= F.lit(clustered_words is None)
+    others = vocabulary.where(~in_tail)
+    head, unit_endings = _collect_head(others, top, texts.count(), clustered_words)
     n_units = len(head.unit_tokens)
+    tail, tail_halves = _number_tail(vocabulary.where(in_tail), n_units)
 
-    bigrams = _count_keys(texts, lambda part: _grams(head.units_of(part), n_units, 2))
-    bigrams = bigrams.selectExpr(f"key DIV {n_units} AS first", f"key % {n_units} AS second", "n")
-    classes = cluster_words(materialize(bigrams, "bigrams"), n_units, n_classes)
+    halves = np.append((unit_endings % 2).astype(np.uint8), tail_halves)
+    chosen = cluster_words(_count_bigrams(texts, head, tail), halves, n_classes)
+    classes = chosen[:n_units].astype(np.int64)
 
-    grams = _count_keys(texts, lambda part: _grams(classes[head.units_of(part)], n_classes, order))
-    keys, counts = (column.to_numpy() for column in grams.toArrow().columns)
-    counts = np.bincount(keys, counts, n_classes**order).reshape((n_classes,) * order)
-    is_used = np.bincount(classes, minlength=n_classes) > 0
-    return ClassModel(vocabulary, head, classes, smooth_transitions(counts, is_used))
+    def tail_classes(batch: pa.RecordBatch) -> dict:
+        return {"class": chosen[batch["unit"].to_numpy()].astype(np.int64)}
+
+    tail = map_slices(tail, tail_classes, "class long", ["word", "n"], sized_by="word")
+    tail = materialize(tail, "tail-classes")
+    tail_tokens, tail_types = np.zeros((2, n_classes), np.int64)
+    for own, total, words in tail.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        tail_tokens[own], tail_types[own] = total, words
+
+    counts = _count_class_grams(_classify(texts, head, classes, n_classes, tail), n_classes, order)
+    is_used = np.bincount(classes, minlength=n_classes) + tail_types > 0
+    vocabulary = others.select("word", "n").unionByName(tail, allowMissingColumns=True)
+    transitions = smooth_transitions(counts, is_used)
+    return ClassModel(vocabulary, head, classes, transitions, tail_tokens, tail_types)
 
 
 def smooth_transitions(counts: np.ndarray, is_used: np.ndarray) -> np.ndarray:
@@ -183,53 +208,100 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     text's log10 probability; its ``perplexity``; and ``base_score``, the log10 probability under
     a unigram model with the same smoothing of word counts.
     """
-    head, classes, order = model.head, model.classes, model.transitions.ndim
     transitions, class_masses = model.transitions.ravel(), model.class_masses
+    n_classes, order = len(class_masses), model.transitions.ndim
+
+    def kernel(batch: pa.RecordBatch) -> dict:
+        sequence, bounds = _class_sequence(batch, n_classes)
+        by_class = transitions[_grams(sequence, n_classes, order)] / class_masses[sequence]
+        return {"by_class": np.add.reduceat(np.log10(by_class), bounds[:-1])}
+
+    texts = documents.select(doc_id(), whole_text())
+    rows = _classify(texts, model.head, model.classes, n_classes, model.vocabulary, ["doc_id"])
+    kept = ["doc_id", "n_tokens", "n_known"]
+    by_words = F.col("by_word")
+    score = by_words + F.col("by_class")
+    return map_slices(rows, kernel, "by_class double", [*kept, "by_word"], "classes").select(
+        *kept,
+        (by_words - F.col("n_tokens") * F.log10(F.lit(model.unigram_mass))).alias("base_score"),
+        score.alias("score"),
+        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
+def _classify(
+    texts: DataFrame,
+    head: Head,
+    classes: np.ndarray,
+    n_classes: int,
+    vocabulary: DataFrame,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Look up each text's words, in the head or else in ``vocabulary``.
+
+    Columns: ``n_tokens``; ``n_known``; ``by_word``, the sum of the log10 smoothed counts; and the
+    packed ``classes`` with the tail's ``corrections``, which :func:`_class_sequence` reads.
+    """
+    classes = classes.astype(np.min_scalar_type(n_classes))
 
     def kernel(batch: pa.RecordBatch) -> dict:
         tokens = Tokens.of(batch["text"])
         units, counts = head.look_up(tokens.words)
         sequence = classes[units][tokens.indices]
-        by_class = transitions[_grams(sequence, len(class_masses), order)] / class_masses[sequence]
         is_known = (counts > 0)[tokens.indices]
         rare = np.flatnonzero(~is_known & (sequence != _END))
-        starts = tokens.bounds[:-1]
+        starts, rare_bounds = tokens.bounds[:-1], np.searchsorted(rare, tokens.bounds)
+        places = rare - np.repeat(starts, np.diff(rare_bounds))
+        words = tokens.words.take(tokens.indices[rare]).cast(pa.string())
+        byte_bounds = tokens.bounds * sequence.itemsize
         return {
             "n_tokens": np.diff(tokens.bounds),
             "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
             "by_word": np.add.reduceat(np.log10(counts + ADDED_COUNT)[tokens.indices], starts),
-            "by_class": np.add.reduceat(np.log10(by_class), starts),
-            "rare": as_lists(
-                tokens.words.take(tokens.indices[rare]).cast(pa.string()),
-                np.searchsorted(rare, tokens.bounds),
-            ),
+            "classes": cut_bytes(sequence, byte_bounds, pa.large_binary()).cast(pa.binary()),
+            "word": as_lists(words, rare_bounds),
+            "place": as_lists(places, rare_bounds),
         }
 
-    columns = "n_tokens long, n_known long, by_word double, by_class double, rare array<string>"
-    texts = documents.select(doc_id(), whole_text())
-    partial = map_slices(texts, kernel, columns, ["doc_id"], limit=_SLICE_BYTES)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
+    sums = "n_tokens long, n_known long, by_word double"
+    columns = f"{sums}, classes binary, word array<string>, place array<long>"
+    partial = map_slices(texts, kernel, columns, keep, limit=_SLICE_BYTES)
+    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "lm-texts")
 
-    rare_words = partial.select("row", F.explode("rare").alias("word"))
+    rare_words = partial.select("row", F.inline(F.arrays_zip("word", "place")))
     # Decimals add up to the same sum in any order.
     worth = F.log10(F.col("n") / ADDED_COUNT + 1).cast("decimal(18, 12)")
     known_rare = (
-        lookup_join(rare_words, model.vocabulary.select("word", "n"), on=["word"])
+        lookup_join(rare_words, vocabulary, on=["word"])
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(worth).cast("double").alias("by_rare"))
+        .agg(
+            F.count("*").alias("n_rare"),
+            F.sum(worth).cast("double").alias("by_rare"),
+            F.collect_list(F.col("place") * n_classes + F.col("class")).alias("corrections"),
+        )
     )
-    by_words = F.col("by_word") + F.coalesce("by_rare", F.lit(0.0))
-    score = by_words + F.col("by_class")
     return partial.join(known_rare, "row", "left").select(
-        "doc_id",
+        *keep,
         "n_tokens",
         F.expr("n_known + coalesce(n_rare, 0)").alias("n_known"),
-        (by_words - F.col("n_tokens") * F.log10(F.lit(model.unigram_mass))).alias("base_score"),
-        score.alias("score"),
-        F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
+        F.expr("by_word + coalesce(by_rare, 0)").alias("by_word"),
+        "classes",
+        "corrections",
     )
 
 
+def _class_sequence(batch: pa.RecordBatch, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every token in some rows of :func:`_classify`, and the bounds of each text."""
+    data, bounds = bytes_of(batch["classes"])
+    packed = data.view(np.min_scalar_type(n_classes))
+    sequence, bounds = packed.astype(np.int64), bounds // packed.itemsize
+    corrections = batch["corrections"]
+    places, classes = np.divmod(corrections.flatten().to_numpy(), n_classes)
+    starts = np.repeat(bounds[:-1], corrections.value_lengths().fill_null(0).to_numpy())
+    sequence[starts + places] = classes
+    return sequence, bounds
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def kernel(batch: pa.RecordBatch) -> dict:
         tokens = Tokens.of(batch["text"])
@@ -240,9 +312,18 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
-def _collect_head(vocabulary: DataFrame, n_texts: int, clustered: int, limit: int) -> Head:
-    short = vocabulary.where(F.octet_length("word") <= MAX_HEAD_WORD_BYTES)
-    top = heaviest(short, F.col("n"), limit, "word").toArrow()
+def _ranks_after(top: pa.Table) -> Column:
+    """Whether a word follows all of ``top``, in the order of falling count and then of spelling."""
+    if not len(top):
+        return F.lit(True)
+    n, word = top["n"][-1].as_py(), top["word"][-1].as_py()
+    return (F.col("n") < n) | ((F.col("n") == n) & (F.col("word") > word))
+
+
+def _collect_head(
+    vocabulary: DataFrame, top: pa.Table, n_texts: int, clustered: int | None
+) -> tuple[Head, np.ndarray]:
+    """The head and the ending of each of its units, given the vocabulary without the tail."""
     counts, endings = top["n"].to_numpy(), top["ending"].to_numpy()
     clustered = int(np.sum(counts[:clustered] >= MIN_CLUSTERED_COUNT))
 
@@ -256,7 +337,7 @@ def _collect_head(vocabulary: DataFrame, n_texts: int, clustered: int, limit: in
     tokens, types = np.append(tokens, counts[:clustered]), np.append(types, np.ones(clustered, int))
     by_frequency = np.argsort(-tokens, kind="stable")
     units = 1 + np.argsort(by_frequency)
-    return Head(
+    head = Head(
         words=top["word"].combine_chunks().cast(pa.large_string()),
         word_counts=counts,
         word_units=np.append(units[ENDINGS:], units[endings[clustered:]]),
@@ -264,6 +345,7 @@ def _collect_head(vocabulary: DataFrame, n_texts: int, clustered: int, limit: in
         unit_tokens=np.append(n_texts, tokens[by_frequency]),
         unit_types=np.append(1, types[by_frequency]),
     )
+    return head, np.append(0, np.append(np.arange(ENDINGS), endings[:clustered])[by_frequency])
 
 
 def _grams(sequence: np.ndarray, base: int, order: int) -> np.ndarray:
@@ -275,14 +357,77 @@ def _grams(sequence: np.ndarray, base: int, order: int) -> np.ndarray:
     return grams
 
 
-def _count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """How often each integer ``key`` occurs in all texts, as ``n``."""
-    shared = share(texts.sparkSession, keys_of)
+def _number_tail(tail: DataFrame, start: int) -> tuple[DataFrame, np.ndarray]:
+    """Give the words consecutive numbers as ``unit``, and tell the parity of each one's ending."""
+    group = 2 * F.pmod(F.hash("word"), _TAIL_GROUPS // 2) + F.col("ending") % 2
+    tail, sizes = tail.withColumn("group", group), np.zeros(_TAIL_GROUPS, np.int64)
+    for number, size in tail.groupBy("group").count().collect():
+        sizes[number] = size
+    place = F.row_number().over(Window.partitionBy("group").orderBy("word")) - 1
+    unit = F.lit(start + bounds_of(sizes))[F.col("group")] + place
+    parities = np.repeat((np.arange(_TAIL_GROUPS) % 2).astype(np.uint8), sizes)
+    return materialize(tail.select("word", "n", unit.alias("unit")), "tail-words"), parities
+
+
+def _count_bigrams(texts: DataFrame, head: Head, tail: DataFrame) -> DataFrame:
+    """All bigrams of units, in the blocks that :func:`cluster_words` takes.
+
+    Words outside the head travel spelt out, until a join tells if they are units of their own.
+    """
+    n_units, shared = len(head.unit_tokens), share(texts.sparkSession, head)
+    columns = "block binary, first long, second long, first_word string, second_word string"
+    layout = arrow_schema(columns)
+
+    def blocks_of(*table: np.ndarray) -> pa.Array:
+        spans = (slice(at, at + _BLOCK_BIGRAMS) for at in range(0, len(table[0]), _BLOCK_BIGRAMS))
+        return pa.array([pack(*(column[at] for column in table)) for at in spans], pa.binary())
+
+    def padded(size: int, filled: dict) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(size, field.type) for field in layout}
+        return pa.RecordBatch.from_pydict(nulls | filled, schema=layout)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (shared.value(batch["text"]) for batch in slices(batches, limit=_SLICE_BYTES))
-        for first in parts:
-            keys = np.concatenate([first, *islice(parts, _SLICES_PER_COUNT - 1)])
-            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"])
+        parts = (Tokens.of(batch["text"]) for batch in slices(batches, limit=_SLICE_BYTES))
+        for part in parts:
+            keys = []
+            for tokens in chain([part], islice(parts, _SLICES_PER_COUNT - 1)):
+                units, counts = shared.value.look_up(tokens.words)
+                is_rare, first, second = counts == 0, np.roll(tokens.indices, 1), tokens.indices
+                is_open, spelt = is_rare[first] | is_rare[second], {}
+                keys.append(_grams(units[second], n_units, 2)[~is_open])
+                for end, at in (("first", first[is_open]), ("second", second[is_open])):
+                    words = tokens.words.take(pa.array(at, mask=~is_rare[at]))
+                    spelt |= {end: units[at], f"{end}_word": words.cast(pa.string())}
+                yield padded(is_open.sum(), spelt)
+            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+            blocks = blocks_of(*np.divmod(keys, n_units), counts)
+            yield padded(len(blocks), {"block": blocks})
+
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = (column.to_numpy() for column in batch.columns)
+            yield pa.record_batch({"block": blocks_of(*ends, np.ones(len(batch), np.int64))})
+
+    pairs = materialize(texts.mapInArrow(count, columns), "bigrams")
+    rest = pairs.where("first IS NOT NULL").drop("block")
+    for end in ("first", "second"):
+        word = f"{end}_word"
+        units = tail.select(F.col("word").alias(word), "unit")
+        is_spelt = F.col(word).isNotNull()
+        census = pairs.where(is_spelt).select(word)
+        found = lookup_join(rest.where(is_spelt), units, on=[word], how="left", census=census)
+        found = found.withColumn(end, F.coalesce("unit", end)).drop("unit")
+        rest = rest.where(~is_spelt).unionByName(found).drop(word)
+    rest = rest.select("first", "second").mapInArrow(pack_rows, "block binary")
+    return pairs.select("block").dropna().union(materialize(rest, "tail-bigrams"))
+
+
+def _count_class_grams(classified: DataFrame, n_classes: int, order: int) -> np.ndarray:
+    def kernel(batch: pa.RecordBatch) -> dict:
+        counts = np.bincount(_grams(_class_sequence(batch, n_classes)[0], n_classes, order))
+        return {"key": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    rows = classified.select("classes", "corrections")
+    grams = map_slices(rows, kernel, "key long, n long", sized_by="classes").groupBy("key").sum("n")
+    keys, counts = (column.to_numpy() for column in grams.toArrow().columns)
+    return np.bincount(keys, counts, n_classes**order).reshape((n_classes,) * order)

@@ -5,44 +5,66 @@ bigram model most. The most frequent words are exchanged one at a time on their
 which gives the classes their shape. Then Spark sums the neighbouring classes of all words over the
 whole bigram table, and tasks decide the words' moves in parallel.
 
-Words are numbered by falling frequency, after word 0, which ends a text and has class 0 to itself.
+The core's words are numbered by falling frequency, after word 0, which ends a text and has class 0
+to itself. Counts are stored and shuffled in packed blocks, and a word's class takes one byte.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stridesieve.llm.batches import map_slices
+from stridesieve.llm.batches import map_slices, share, to_list
 
 CORE_WORDS = 1024
 MAX_SWEEPS = 8
+SHARD_WORDS = 1024
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Equally long columns of integers as one block, with like bytes together to compress well."""
+    planes = np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
 
+def unpack(block: bytes, n_columns: int) -> np.ndarray:
+    planes = pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd", asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(8, -1)
+    values = np.zeros(planes.shape[::-1], np.uint8)
+    for at in np.flatnonzero(planes.max(axis=1, initial=0)):
+        values[:, at] = planes[at]
+    return values.view("<i8").reshape(n_columns, -1)
 
-def cluster_words(bigrams: DataFrame, n_words: int, n_classes: int, rounds: int = 3) -> np.ndarray:
-    """The class of each word, given ``bigrams`` as ``first``, ``second`` and their count ``n``.
+
+def cluster_words(
+    bigrams: DataFrame, halves: np.ndarray, n_classes: int, rounds: int = 3
+) -> np.ndarray:
+    """The class of each word.
 
     Args:
+        bigrams: Each ``block`` packs first words, second words and counts. Repeated pairs add up.
+        halves: For each word, the half that it moves with, 0 or 1.
         n_classes: At least 2, counting the class of the end.
         rounds: At least 1. The first places all words beyond the core. Each further one lets half
             of the words move, as all moving at once could undo each other's gains.
     """
     if n_classes < 2 or rounds < 1:
         raise ValueError("clustering needs two classes and one round")
+    n_words = len(halves)
     core = min(n_words, CORE_WORDS)
-    lumped = bigrams.withColumns({end: F.least(end, F.lit(core)) for end in ("first", "second")})
+    lumped = _as_matrix(bigrams, lambda words: np.minimum(words, core), core + 1)
     # Words beyond the core wait in one more class.
-    classes = np.full(n_words, n_classes)
-    classes[:core] = exchange_in_turn(_as_matrix(lumped, core + 1), n_classes)
+    classes = np.full(n_words, n_classes, np.min_scalar_type(n_classes))
+    classes[:core] = exchange_in_turn(lumped, n_classes)
 
-    words = np.arange(n_words)
     for turn in range(rounds if n_words > core else 0):
-        movers = words[core:] if turn == 0 else words[1 + turn % 2 :: 2]
-        moves = _exchange_in_parallel(bigrams, classes, np.isin(words, movers), n_classes)
-        classes[moves["word"].to_numpy()] = moves["best"].to_numpy()
+        may_move = halves == turn % 2 if turn else classes == n_classes
+        may_move[0] = False
+        classes = _exchange_in_parallel(bigrams, classes, may_move, n_classes)
     # A word that never occurs has no reason to leave the waiting class.
     return np.minimum(classes, n_classes - 1)
 
@@ -77,13 +99,19 @@ def best_class(
     ``following`` and ``preceding`` count the classes of its neighbours, and ``repeats`` how often
     it follows itself. The first and the last class can't be joined.
     """
-    present, diagonal, sizes = _x_log_x(matrix), matrix.diagonal(), matrix.sum(axis=1) + preceding
-    as_first = _x_log_x(matrix + following) - present
-    as_second = _x_log_x(matrix + preceding[:, None]) - present
+    diagonal, sizes = matrix.diagonal(), matrix.sum(axis=1) + preceding
+    present = _x_log_x(diagonal)
+
+    def off_diagonal(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+        met = added.nonzero()[0]
+        cells = cells[met]
+        gained = (_x_log_x(cells + added[met, None]) - _x_log_x(cells)).sum(axis=0)
+        return gained - (_x_log_x(diagonal + added) - present)
+
     gains = (
-        (as_first.sum(axis=1) - as_first.diagonal())
-        + (as_second.sum(axis=0) - as_second.diagonal())
-        + (_x_log_x(diagonal + following + preceding + repeats) - present.diagonal())
+        off_diagonal(matrix.T, following)
+        + off_diagonal(matrix, preceding)
+        + (_x_log_x(diagonal + following + preceding + repeats) - present)
         - 2 * (_x_log_x(sizes + following.sum() + repeats) - _x_log_x(sizes))
     )
     return 1 + int(gains[1:-1].argmax())
@@ -91,49 +119,85 @@ def best_class(
 
 def _exchange_in_parallel(
     bigrams: DataFrame, classes: np.ndarray, may_move: np.ndarray, n_classes: int
-) -> pa.Table:
-    """The ``best`` class of each ``word`` that may move, if all others stay where they are."""
+) -> np.ndarray:
+    """The best class of each word that may move, if all others stay where they are."""
     width = n_classes + 1
-    assignment = pa.table([np.arange(len(classes)), classes, may_move], ["word", "class", "moves"])
-    assignment = bigrams.sparkSession.createDataFrame(assignment)
-    for end in ("first", "second"):
-        named = assignment.toDF(end, f"{end}_class", f"{end}_moves")
-        bigrams = bigrams.join(F.broadcast(named), end)
-    matrix = _as_matrix(bigrams.select("first_class", "second_class", "n"), width)
+    n_slots, n_shards = 2 * width + 1, -(-len(classes) // SHARD_WORDS)
+    shard_cells = SHARD_WORDS * n_slots
+    matrix = _as_matrix(bigrams, lambda words: classes[words].astype(np.int64), width)
+
+    def count_neighbours(batch: pa.RecordBatch) -> dict:
+        first, second, n = _bigrams_in(batch)
+        following = np.where(first == second, 2 * width, classes[second].astype(np.int64))
+        preceding = width + classes[first].astype(np.int64)
+        cells, counts = [], []
+        for words, slots, counted in (
+            (first, following, may_move[first]),
+            (second, preceding, may_move[second] & (first != second)),
+        ):
+            place, shard = np.divmod(words[counted], n_shards)
+            cells.append(shard * shard_cells + place * n_slots + slots[counted])
+            counts.append(n[counted])
+        cells, counts = _sum_by(np.concatenate(cells), np.concatenate(counts))
+        bounds = np.searchsorted(cells, np.arange(n_shards + 1) * shard_cells)
+        shards = np.flatnonzero(np.diff(bounds))
+        spans = map(slice, bounds[shards], bounds[shards + 1])
+        blocks = [pack(np.diff(cells[at] % shard_cells, prepend=0), counts[at]) for at in spans]
+        return {"shard": shards, "block": blocks}
+
+    shared = share(bigrams.sparkSession, classes)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(to_list, batch.columns)))
+        for shard, blocks in groupby(rows, lambda row: row[0]):
+            profiles = np.zeros(shard_cells)
+            for _, block in blocks:
+                gaps, counts = unpack(block, 2)
+                profiles[gaps.cumsum()] += counts
+            profiles, chosen = profiles.reshape(-1, n_slots), shared.value[shard::n_shards].copy()
+            for place in np.flatnonzero(profiles.any(axis=1)):
+                profile, without = profiles[place], matrix.copy()
+                neighbours = profile[:width], profile[width:-1], profile[-1]
+                _add(without, chosen[place], *(-part for part in neighbours))
+                chosen[place] = best_class(without, *neighbours)
+            yield pa.record_batch({"shard": [shard], "classes": [chosen.tobytes()]})
+
+    counted = map_slices(bigrams, count_neighbours, "shard long, block binary", sized_by="block")
+    counted = counted.repartition("shard").sortWithinPartitions("shard")
+    moved = classes.copy()
+    for shard, chosen in counted.mapInArrow(choose, "shard long, classes binary").collect():
+        moved[shard::n_shards] = np.frombuffer(chosen, classes.dtype)
+    return moved
+
+
+def _as_matrix(
+    bigrams: DataFrame, group_of: Callable[[np.ndarray], np.ndarray], size: int
+) -> np.ndarray:
+    """Sum the counts by the groups of both words, which are all below ``size``."""
 
     def kernel(batch: pa.RecordBatch) -> dict:
-        slots, counts = (column.to_numpy() for column in batch["profile"].flatten().flatten())
-        profiles = np.zeros((len(batch), 2 * width + 1))
-        profiles[pc.list_parent_indices(batch["profile"]).to_numpy(), slots] = counts
-        best = []
-        for word, profile in zip(batch["word"].to_numpy(), profiles):
-            neighbours = profile[:width], profile[width:-1], profile[-1]
-            without = matrix.copy()
-            _add(without, classes[word], *(-part for part in neighbours))
-            best.append(best_class(without, *neighbours))
-        return {"best": best}
-
-    sides = bigrams.selectExpr(
-        f"""stack(2,
-            first, first_moves, if(first = second, {2 * width}, second_class),
-            second, second_moves AND first != second, {width} + first_class
-        ) AS (word, moves, slot)""",
-        "n",
-    )
-    totals = sides.where("moves").groupBy("word", "slot").agg(F.sum("n").alias("n"))
-    profiles = totals.groupBy("word").agg(F.collect_list(F.struct("slot", "n")).alias("profile"))
-    return map_slices(profiles, kernel, "best long", ["word"], sized_by="profile").toArrow()
-
+        first, second, n = _bigrams_in(batch)
+        sums = np.bincount(group_of(first) * size + group_of(second), n).astype(np.int64)
+        return {"cell": np.flatnonzero(sums), "n": sums[sums > 0]}
 
-def _as_matrix(counts: DataFrame, size: int) -> np.ndarray:
-    """Sum the column ``n`` by the two others, whose values are all below ``size``."""
-    cells = counts.groupBy(*counts.drop("n").columns).sum("n").toArrow()
-    rows, columns, sums = (column.to_numpy() for column in cells.columns)
+    sums = map_slices(bigrams, kernel, "cell long, n long", sized_by="block")
+    cells, sums = (column.to_numpy() for column in sums.groupBy("cell").sum("n").toArrow().columns)
     matrix = np.zeros((size, size))
-    matrix[rows, columns] = sums
+    matrix.flat[cells] = sums
     return matrix
 
 
+def _bigrams_in(batch: pa.RecordBatch) -> np.ndarray:
+    return np.hstack([unpack(block, 3) for block in to_list(batch["block"])])
+
+
+def _sum_by(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(counts[order], starts)
+
+
 def _add(
     matrix: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, repeats: float
 ) -> None:

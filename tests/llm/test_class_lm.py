@@ -73,6 +73,28 @@ def test_exchange_finds_the_parts_of_speech(spark, monkeypatch, core_words):
     assert fluent.score > fluent.base_score
 
 
+def test_every_word_of_the_minimum_count_chooses_its_own_class(spark):
+    # All these words end alike, so only their neighbours tell the two kinds apart.
+    kinds = [[f"{kind}{n}ing" for n in range(4_200)] for kind in ("noun", "verb")]
+    rows = [(n, f"the {noun} will {verb} " * 10) for n, (noun, verb) in enumerate(zip(*kinds))]
+    model = train_class_model(documents(spark, rows), n_classes=8)
+    nouns, verbs = (model.head.look_up(pa.array(kind, pa.large_string()))[0][:-1] for kind in kinds)
+    assert len({*nouns, *verbs}) == 8_400
+    assert not set(model.classes[nouns]) & set(model.classes[verbs])
+
+
+def test_words_outside_the_head_are_clustered_like_those_in_it(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(exchange, "CORE_WORDS", 16)
+    table = documents(spark, [*ROWS, (7000, f"det1 {'long' * 20} verb1 " * 10)])
+    small, large = (train_class_model(table, n_classes=8, head_words=n) for n in (20, 50_000))
+    tails = [model.vocabulary.where("class IS NOT NULL").count() for model in (small, large)]
+    assert tails[0] > 200 and tails[1] == 1
+    assert np.array_equal(small.transitions, large.transitions)
+    assert small.class_masses == pytest.approx(large.class_masses)
+    one, other = (score_texts(table, model).drop("doc_id").collect() for model in (small, large))
+    assert np.sort(one, axis=0) == pytest.approx(np.sort(other, axis=0), rel=1e-9)
+
+
 def test_the_best_class_is_the_one_with_the_highest_likelihood():
     def likelihood(matrix):
         sizes = matrix.sum(axis=1)
