@@ -5,6 +5,10 @@ inverse document frequencies. A text's distinct lexicon terms are sorted and has
 hash blind to order, repetition, case, punctuation, stop words and typos. The same is done for
 random subsets of the lexicon. An edit spoils only the subsets that hold a changed term, so the
 sparser ones outlast larger edits.
+
+A large group of near copies makes all its own terms too common for the band. So a text with too few
+terms in the band is hashed over a wider lexicon that has the common terms too (Kolcz and Chowdhury,
+2008). Rare terms, and with them typos, stay out of both.
 """
 
 from __future__ import annotations
@@ -24,6 +28,10 @@ from stridesieve.sources.scratch import materialize
 SUBSET_SHARES = (1 / 32,) * 12 + (1 / 128,) * 16 + (1 / 512,) * 16 + (1 / 2048,) * 16
 MAX_SUBSETS = 127
 MAX_BROADCAST_ENTRIES = 4_000_000
+# With so many common terms for each one in the band, a text has too few in the band.
+COMMON_PER_BAND_TERM = 3
+# Fewer common terms may be mere stop words, and stand for a text only if they are most of it.
+TELLING_COMMON_TERMS = 10
 
 _ANCHOR = ""
 _TERM_BITS = 56
@@ -34,10 +42,13 @@ class Lexicon:
     """The ``size`` rows of ``entries``: each ``term`` once per ``subset`` that it belongs to.
 
     Subset 0 is the whole lexicon. ``frequency`` is the number of texts that hold the term.
+    The ``common_size`` rows of ``common`` are the same for the terms too frequent for the band.
     """
 
     entries: DataFrame
     size: int
+    common: DataFrame
+    common_size: int
 
 
 def build_lexicon(
@@ -49,7 +60,7 @@ def build_lexicon(
     """Count all texts, and keep the terms whose normalised inverse frequency lies in ``band``.
 
     That is 0 for a term in every text and 1 for a term in one. Terms are runs of letters, marks
-    and digits in lower case.
+    and digits in lower case. Those below the band are kept apart, for the wider lexicon.
     """
     if len(shares) > MAX_SUBSETS:
         raise ValueError(f"a lexicon has at most {MAX_SUBSETS} random subsets")
@@ -59,34 +70,41 @@ def build_lexicon(
     rarity = F.log(n_texts / F.col("frequency")) / math.log(n_texts)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "subset", "term"), 11) / 2.0**53
     entries = (
-        frequencies.where(rarity.between(*band) & (F.col("term") != _ANCHOR))
+        frequencies.where((rarity <= band[1]) & (F.col("term") != _ANCHOR))
         .select("*", F.posexplode(F.lit([1.0, *map(float, shares)])).alias("subset", "share"))
         .where(draw < F.col("share"))
     )
-    entries = materialize(entries.select("term", "frequency", "subset"), "lexicon")
-    return Lexicon(entries, entries.count())
+    entries = entries.select("term", "frequency", "subset", (rarity < band[0]).alias("is_common"))
+    entries = materialize(entries, "lexicon")
+    in_band, common = (entries.where(F.col("is_common") == side) for side in (False, True))
+    in_band, common = in_band.drop("is_common"), common.drop("is_common")
+    return Lexicon(in_band, in_band.count(), common, common.count())
 
 
 def fingerprint(rows: DataFrame, lexicon: Lexicon, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keys`` and a ``fingerprint``, once for rows with equal keys and text.
 
-    A fingerprint lists ``subset:hash`` for each subset that the text has terms of. A text without
-    any lexicon term, such as a null or empty one, is hashed whole, so it is like no other text.
+    A fingerprint lists ``subset:hash`` for each subset that the text has terms of. A text that
+    neither lexicon describes gets one hash of all its sorted terms. One without any term, such as
+    a null or empty one, is hashed whole.
     With a lexicon small enough to broadcast, rows that are partitioned by a key aren't shuffled.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     texts = rows.select(*keys, whole_text()).toDF(*names, "text")
     # Every text has the anchor as a term, so none is lost for having no other.
-    terms = texts.withColumn("text_hash", F.xxhash64("text")).select(
-        *names, "text_hash", F.explode(_terms(F.concat(F.lit(" "), "text"))).alias("term")
-    )
-    terms = terms.select(*names, "text_hash", _term_id(F.col("term")))
-    entry = F.shiftleft(F.col("subset").cast("long"), _TERM_BITS) + F.col("term_id")
+    terms = _terms(F.concat(F.lit(" "), "text")).alias("terms")
+    texts = texts.select(*names, F.xxhash64("text").alias("text_hash"), terms)
+    n_terms = F.size("terms") - 1
+    whole_hash = F.when(n_terms > 0, F.xxhash64(F.sort_array("terms"))).otherwise(texts.text_hash)
+    texts = texts.withColumns({"n_terms": n_terms, "whole_hash": whole_hash})
+    per_text = ["text_hash", *names, "n_terms", "whole_hash"]
+    # Before an inner explode, Spark would split each text once more to see if it has terms.
+    terms = texts.select(*per_text, F.explode_outer("terms").alias("term"))
     return (
-        _in_lexicon(terms, lexicon)
-        .groupBy("text_hash", *names)
-        .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-        .select(*names, _hash_subsets(F.col("entries"), F.col("text_hash")))
+        _in_lexicon(terms.select(*per_text, _term_id(F.col("term"))), lexicon)
+        .groupBy(*per_text)
+        .agg(_telling_entries().alias("entries"))
+        .select(*names, _hash_subsets(F.col("entries"), F.col("whole_hash")))
         .toDF(*keys, "fingerprint")
     )
 
@@ -109,7 +127,17 @@ def _term_id(term: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(term), 64 - _TERM_BITS).alias("term_id")
 
 
-def _hash_subsets(entries: Column, text_hash: Column) -> Column:
+def _telling_entries() -> Column:
+    """Gather a text's sorted entries of the band, or if those are too few, of the wider lexicon."""
+    entry = F.shiftleft(F.col("subset").cast("long"), _TERM_BITS) + F.col("term_id")
+    sides = [F.collect_set(F.when(F.col("is_common") == side, entry)) for side in (False, True)]
+    with_anchor, n_common = (F.size(F.filter(side, lambda e: e < 2**_TERM_BITS)) for side in sides)
+    too_few = n_common >= COMMON_PER_BAND_TERM * (with_anchor - 1)
+    is_telling = (n_common >= TELLING_COMMON_TERMS) | (2 * n_common > F.col("n_terms"))
+    return F.sort_array(F.when(too_few & is_telling, F.concat(*sides)).otherwise(sides[0]))
+
+
+def _hash_subsets(entries: Column, whole_hash: Column) -> Column:
     """Hash the stretch of each subset in ``entries``, which are sorted by subset and term."""
 
     def subset_at(place: Column) -> Column:
@@ -117,7 +145,7 @@ def _hash_subsets(entries: Column, text_hash: Column) -> Column:
 
     def part(start: Column, following: Column) -> Column:
         stretch = F.slice(entries, start + 1, F.coalesce(following, F.size(entries)) - start)
-        digest = F.when(F.size(entries) == 1, text_hash).otherwise(F.xxhash64(stretch))
+        digest = F.when(F.size(entries) == 1, whole_hash).otherwise(F.xxhash64(stretch))
         return F.concat_ws(":", subset_at(start).cast("string"), F.hex(digest))
 
     places = F.sequence(F.lit(0), F.size(entries) - 1)
@@ -133,9 +161,10 @@ def _in_lexicon(terms: DataFrame, lexicon: Lexicon) -> DataFrame:
     the texts and include every hot key, so only occurrences of the rarer terms are shuffled.
     """
     anchor = terms.sparkSession.range(1).select(F.lit(_ANCHOR), F.lit(2**62), F.lit(0))
-    entries = lexicon.entries.union(anchor)
-    entries = entries.select(_term_id(F.col("term")), "subset", "frequency")
-    if lexicon.size <= MAX_BROADCAST_ENTRIES:
+    entries = lexicon.entries.union(anchor).withColumn("is_common", F.lit(False))
+    entries = entries.union(lexicon.common.withColumn("is_common", F.lit(True)))
+    entries = entries.select(_term_id(F.col("term")), "subset", "is_common", "frequency")
+    if lexicon.size + lexicon.common_size <= MAX_BROADCAST_ENTRIES:
         return terms.join(F.broadcast(entries.drop("frequency")), "term_id")
 
     is_frequent = F.col("frequency") >= _broadcast_frequency(lexicon)
@@ -147,8 +176,9 @@ def _in_lexicon(terms: DataFrame, lexicon: Lexicon) -> DataFrame:
 def _broadcast_frequency(lexicon: Lexicon) -> int:
     """The least power of two such that the entries at least that frequent may be broadcast."""
     bits = F.length(F.bin("frequency")).alias("bits")
+    widths = lexicon.entries.union(lexicon.common).groupBy(bits).count()
     total = 0
-    for width, entries in lexicon.entries.groupBy(bits).count().orderBy(F.desc("bits")).collect():
+    for width, entries in widths.orderBy(F.desc("bits")).collect():
         total += entries
         if total > MAX_BROADCAST_ENTRIES:
             return 1 << width

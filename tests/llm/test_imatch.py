@@ -59,6 +59,26 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, prints):
     assert same == 1 and 1 > touched > 0.7 > halved > 0.1 > other
 
 
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    # The edits and typos are made up for the test.
+    same = [ORIGINAL.upper(), ORIGINAL.replace(" ", ",\n "), f"{ORIGINAL} typoxq"]
+    touched = [ORIGINAL.replace(max(ORIGINAL.split(), key=len), "typoxz")]
+    touched += [f"{ORIGINAL} {prose(n, 3)}" for n in range(1, 196)]
+    texts = [ORIGINAL, *same, *touched, *(prose(n, 400) for n in range(1, 401))]
+    table = documents(spark, list(enumerate(texts)))
+    found = fingerprint(table, build_lexicon(table))
+    original = F.lit(found.where("doc_id = 0").first().fingerprint)
+    rows = found.select("doc_id", likeness(original, found.fingerprint)).collect()
+    alike = [value for _, value in sorted(rows)]
+    assert alike[:4] == [1] * 4 and min(alike[4:200]) > 0.8 and max(alike[200:]) < 0.2
+
+
+def test_texts_of_rare_terms_are_told_apart_by_those_terms(spark, lexicon):
+    rows = [(1, "ba quux zorb"), (2, "Zorb, QUUX ba!"), (3, "ba wyx vlim")]
+    by_id = dict(fingerprint(documents(spark, rows), lexicon).collect())
+    assert by_id[1] == by_id[2] != by_id[3]
+
+
 def test_odd_rows_get_one_fingerprint_per_id_and_text(prints):
     assert Counter(row.doc_id for row in prints) == Counter(row[0] for row in set(ROWS))
     by_id = dict(prints)
