@@ -2,7 +2,8 @@
 
 Spark counts the words and stems of the labelled texts and looks for the likeliest ones and their
 misspellings. A candidate becomes a term if it explains toxic texts that stronger terms don't, or if
-it is convincing alone and doesn't merely accompany one of them.
+it is convincing alone and doesn't merely accompany one of them. Candidates are tried in batches,
+and each batch after the first is drawn from what is still unexplained.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from stridesieve.llm.toxicity import (
     fold,
     prior_weights,
 )
+from stridesieve.operators.projection import union_all
 from stridesieve.sources.scratch import materialize
 
 MIN_PRECISION = 0.75
@@ -71,7 +73,7 @@ def train_toxicity(
     Args:
         seed_terms: Words that belong in the lexicon anyway. The labels still set their weights.
         max_labelled: The most labelled rows to learn from, chosen by a hash of their ids.
-        max_terms: The most words to try as terms. The two bound all that is broadcast or collected.
+        max_terms: The most words to try as terms at once. It doesn't bound the lexicon.
     """
     seeds = sorted(set(map(fold, seed_terms)))
     chosen = _choose_examples(documents, labels, max_labelled)
@@ -81,9 +83,7 @@ def train_toxicity(
 
     examples = documents.select(doc_key(), whole_text()).join(F.broadcast(chosen), "doc_key")
     examples = examples.select(F.xxhash64("doc_key").alias("example"), "toxic", "text")
-    likeliest = _likeliest_terms(examples, max_terms) if 0 < n_toxic < n_examples else []
-    sightings = materialize(_sightings(examples, {*seeds, *likeliest}), "term-sightings")
-    terms, explained = _select_terms(_candidates(sightings, n_toxic / n_examples), seeds)
+    terms, explained, sightings = _find_terms(examples, seeds, n_toxic / n_examples, max_terms)
 
     sightings = sightings.where(F.col("term").isin(terms))
     weights, ordinary = _term_weights(sightings, terms)
@@ -111,7 +111,47 @@ def _choose_examples(documents: DataFrame, labels: DataFrame, limit: int) -> Dat
     return materialize(chosen.select("doc_key", "toxic"), "examples")
 
 
-def _likeliest_terms(examples: DataFrame, limit: int) -> list[str]:
+def _find_terms(
+    examples: DataFrame, seeds: Sequence[str], toxic_share: float, batch_size: int
+) -> tuple[list[str], set[int], DataFrame]:
+    """The terms, the toxic examples that they explain, and the sightings of all that was tried.
+
+    The search ends once a batch adds no term and no untried word has the counts to become one.
+    """
+
+    def without(rows: DataFrame, name: str, values: Iterable, kind: pa.DataType) -> DataFrame:
+        known = rows.sparkSession.createDataFrame(pa.table({name: pa.array(list(values), kind)}))
+        return rows.join(F.broadcast(known), name, "left_anti")
+
+    likeliest = [F.expr("3 * toxic - 2 * texts").desc(), F.desc("uses"), "term"]
+    drawn = []
+    if 0 < toxic_share < 1:
+        pool = materialize(_precise_terms(examples), "term-candidates")
+        first = pool.orderBy(*likeliest).limit(batch_size)
+        drawn = first.select("term", F.lit(True).alias("promising")).collect()
+
+    batch, tried, candidates, sightings = {*seeds, *(row.term for row in drawn)}, set(), [], []
+    while batch or not sightings:
+        tried |= batch
+        sightings.append(materialize(_sightings(examples, batch), "term-sightings"))
+        candidates += _candidates(sightings[-1], toxic_share)
+        terms, explained = _select_terms(candidates, seeds)
+        if len(drawn) < max(batch_size, 1) or (batch.isdisjoint(terms) and not drawn[-1].promising):
+            break
+        unexplained = without(examples.where("toxic"), "example", explained, pa.int64())
+        gains = _count_terms(unexplained).select("term", F.col("toxic").alias("gain"))
+        untried = without(pool, "term", tried, pa.string()).join(gains, "term", "left").fillna(0)
+        may_convince = F.col("toxic") * -math.log(toxic_share) >= CONVINCING_EVIDENCE
+        untried = untried.withColumn("promising", may_convince | (F.col("gain") >= MIN_EXPLAINED))
+        order = [F.desc("promising"), F.desc("gain"), *likeliest]
+        drawn = untried.where("promising OR gain > 0").orderBy(*order).limit(batch_size).collect()
+        batch = {row.term for row in drawn}
+    return terms, explained, union_all(*sightings)
+
+
+def _count_terms(examples: DataFrame) -> DataFrame:
+    """Each word and stem as ``term``, with its ``uses``, ``texts``, ``toxic`` and ``words``."""
+
     def count_words(batch: pa.RecordBatch) -> dict:
         words, size = Words(batch["text"]), len(batch)
         pairs = pa.array(words.indices.astype(np.int64) * size + words.owners).unique().to_numpy()
@@ -131,16 +171,15 @@ def _likeliest_terms(examples: DataFrame, limit: int) -> list[str]:
         F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM)))
         for n in STEM_LENGTHS
     )
+    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    return terms.groupBy("term").agg(*sums, F.count("*").alias("words"))
+
+
+def _precise_terms(examples: DataFrame) -> DataFrame:
     is_stem, precision = F.col("term").endswith(STEM), F.col("toxic") / F.col("texts")
     is_family = (F.col("words") > 1) & (precision >= MIN_FAMILY_PRECISION)
-    ranked = (
-        words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-        .groupBy("term")
-        .agg(*sums, F.count("*").alias("words"))
-        .where(F.when(is_stem, is_family).otherwise(precision >= MIN_PRECISION))
-        .orderBy(F.expr("3 * toxic - 2 * texts").desc(), F.desc("uses"), "term")
-    )
-    return [row.term for row in ranked.limit(limit).collect()]
+    is_precise = F.when(is_stem, is_family).otherwise(precision >= MIN_PRECISION)
+    return _count_terms(examples).where(is_precise)
 
 
 def _sightings(examples: DataFrame, terms: Iterable[str]) -> DataFrame:
@@ -168,7 +207,7 @@ def _sightings(examples: DataFrame, terms: Iterable[str]) -> DataFrame:
 
 
 def _candidates(sightings: DataFrame, toxic_share: float) -> list[_Candidate]:
-    """Each word at the edit distance where its evidence is greatest, the strongest first."""
+    """Each word at the edit distance where its evidence is greatest."""
     nearest = sightings.groupBy("term", "example", "toxic").agg(F.min("distance").alias("distance"))
     rings = nearest.groupBy("term", "distance").agg(
         F.collect_list(F.when(F.col("toxic"), F.col("example"))), F.count_if(~F.col("toxic"))
@@ -189,7 +228,7 @@ def _candidates(sightings: DataFrame, toxic_share: float) -> list[_Candidate]:
                 options.append(_Candidate(term, evidence, exact, near))
         if options:
             candidates.append(max(options, key=lambda option: option.evidence))
-    return sorted(candidates, key=lambda one: (-one.evidence, -len(one.term), one.term))
+    return candidates
 
 
 def _evidence(toxic: int, clean: int, toxic_share: float) -> float:
@@ -206,7 +245,7 @@ def _select_terms(
 ) -> tuple[list[str], set[int]]:
     accepted: list[_Candidate] = []
     explained: set[int] = set()
-    for candidate in candidates:
+    for candidate in sorted(candidates, key=lambda one: (-one.evidence, -len(one.term), one.term)):
         is_needed = candidate.evidence > 0 and len(candidate.near - explained) >= MIN_EXPLAINED
         stands_alone = candidate.evidence >= CONVINCING_EVIDENCE and all(
             len(candidate.exact & other.exact) < MAX_OVERLAP * len(candidate.exact)

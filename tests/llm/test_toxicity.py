@@ -101,6 +101,13 @@ def test_training_finds_the_terms_and_not_the_words_of_a_much_copied_toxic_text(
     assert score('he wrote "zorxhead" there', model) < THRESHOLD
 
 
+def test_more_terms_are_learnt_than_are_tried_at_once(spark):
+    terms = ["zorxhead", "wyxqueen", "jiggloxy", "vlumphat", "chozzwit"]
+    rows = [(n, f"{prose(n, 10)} {terms[n % 5] if n < 25 else ''}") for n in range(200)]
+    labels = frame(spark, LABELS, [(n, int(n < 25)) for n in range(200)])
+    assert set(train_toxicity(documents(spark, rows), labels, max_terms=2).terms) == set(terms)
+
+
 def test_without_documents_only_the_seed_terms_are_known(spark):
     empty = documents(spark, [])
     model = train_toxicity(empty, frame(spark, LABELS, []), seed_terms=["oaf"])
