@@ -12,6 +12,7 @@ none of the known languages. The final models have the counts of all texts.
 from __future__ import annotations
 
 import unicodedata
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -159,13 +160,14 @@ def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_identifier(
-    documents: DataFrame, max_grams: int = 2_000_000, max_calibration: int = 20_000
+    documents: DataFrame, max_grams: int | None = None, max_calibration: int = 20_000
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows. Those without language or letters add nothing.
 
     Args:
-        max_grams: Bounds the models, which are broadcast. Beyond it, the n-grams that are rarest
-            within their language hand their probability to the lower orders.
+        max_grams: By default the models, which are broadcast, hold every n-gram. Beyond this bound,
+            those rarest within their language hand their probability to the lower orders, with a
+            warning.
         max_calibration: The most held-back texts to calibrate on, chosen by their hash.
     """
     text_hash = F.xxhash64(whole_text())
@@ -269,7 +271,9 @@ def _with_lower_orders(counts: DataFrame) -> DataFrame:
     return materialize(union_all(*levels), "kneser-ney-counts")
 
 
-def _estimate(top_counts: DataFrame, languages: Sequence[str], max_grams: int) -> CharacterModels:
+def _estimate(
+    top_counts: DataFrame, languages: Sequence[str], max_grams: int | None
+) -> CharacterModels:
     counts = _with_lower_orders(top_counts)
     once, twice = F.count_if(F.col("n") == 1) + 1, F.count_if(F.col("n") == 2) + 1
     per_model = counts.groupBy("lang", "order").agg(
@@ -280,7 +284,10 @@ def _estimate(top_counts: DataFrame, languages: Sequence[str], max_grams: int) -
     share = (F.col("n") - F.col("discount")) / F.sum("n").over(context)
     shares = counts.join(F.broadcast(per_model), ["lang", "order"]).withColumn("share", share)
     keys = ["lang", "order", "gram"]
-    kept = heaviest(shares, F.expr("n / total"), max_grams, *keys).select(*keys, "share").toArrow()
+    if max_grams is not None and (n_grams := counts.count()) > max_grams:
+        warnings.warn(f"max_grams keeps only {max_grams} of {n_grams} n-grams", stacklevel=3)
+        shares = heaviest(shares, F.expr("n / total"), max_grams, *keys)
+    kept = shares.select(*keys, "share").toArrow()
 
     def tables(rows: pa.Table) -> tuple[SortedHashArray, SortedHashArray]:
         grams, shares = rows["gram"].to_numpy().view(np.uint64), rows["share"].to_numpy()

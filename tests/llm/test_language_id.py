@@ -62,6 +62,23 @@ def test_a_pruned_model_is_still_a_distribution(spark):
     assert models.probabilities(grams, 0).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_pruning_is_announced(spark):
+    with pytest.warns(UserWarning, match="keeps only 300 of"):
+        train_identifier(documents(spark, ROWS[::10]), max_grams=300)
+
+
+def test_millions_of_n_grams_are_all_kept(spark):
+    # Random ideographs, made up for the test, in which hardly any pair occurs twice.
+    points = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (70, 10_000))
+    texts = ["".join(map(chr, row)) for row in points]
+    rows = [(n, text, "zz") for n, text in enumerate(texts)]
+    (tables,) = train_identifier(documents(spark, rows)).models.tables
+    grams = {gram for text in texts for gram in four_grams(text)}
+    expected = [len({gram[-order:] for gram in grams}) for order in range(1, 5)]
+    assert sum(expected) > 2_000_000
+    assert [len(shares._hashes) - 1 for shares, _ in tables] == expected
+
+
 def test_a_language_stays_known_when_all_its_n_grams_are_pruned(spark):
     pruned = train_identifier(documents(spark, ROWS[::3]), max_grams=1)
     assert pruned.models.languages == list(SYLLABLES)
