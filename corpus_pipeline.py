@@ -42,13 +42,14 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, and whether they decode to its text. Null has no tokens."""
+    """Every row's token ids and offsets, and whether they decode to its text. Null has none."""
     bpe = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY))
     kept = ["doc_id", "lang", "source"]
     rows = docs.select(*kept, F.xxhash64(whole_text()).alias("text_hash"), whole_text())
-    encoded = encode_texts(rows, bpe, [*kept, "text_hash"], offsets=False, round_trip=True)
+    encoded = encode_texts(rows, bpe, [*kept, "text_hash"], round_trip=True)
     round_trips = F.xxhash64("decoded") == F.col("text_hash")
-    return encoded.select(*kept, "n_tokens", "ids", round_trips.alias("round_trips"))
+    tokens = ["n_tokens", "ids", "starts", "ends"]
+    return encoded.select(*kept, *tokens, round_trips.alias("round_trips"))
 
 
 STAGES = [

@@ -46,14 +46,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode every text, decode it again, and give digests of the ids and of the decoded bytes."""
+    """Encode every text, decode it again, and give digests of the ids, bytes and offsets."""
     bpe = ByteBpe.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = encode_texts(read_documents(spark, data_dir), bpe, offsets=False, round_trip=True)
+    encoded = encode_texts(read_documents(spark, data_dir), bpe, round_trip=True)
+    ids, starts, ends = (F.btrim(F.to_json(one), F.lit("[]")) for one in ("ids", "starts", "ends"))
     return encoded.select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.concat_ws(";", starts, ends), 256).alias("offsets_sha256"),
     )
 
 

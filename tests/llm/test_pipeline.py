@@ -49,5 +49,12 @@ def test_the_mix_repeats_a_small_source_and_all_of_it_is_encoded(outputs):
     assert encoded.where("NOT round_trips OR n_tokens != size(ids)").isEmpty()
 
 
+def test_the_offsets_of_the_tokens_span_each_text(outputs):
+    mixed, encoded = (rows.collect() for rows in outputs[-2:])
+    assert all(len(row.starts) == len(row.ends) == row.n_tokens for row in encoded)
+    spanned = Counter((row.doc_id, [0, *row.ends][-1]) for row in encoded)
+    assert spanned == Counter((row.doc_id, len(row.text or "")) for row in mixed)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0

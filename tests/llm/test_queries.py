@@ -1,5 +1,7 @@
 """The ready-made runs on a table in which whole tasks see nothing but null or empty texts."""
 
+import hashlib
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -36,3 +38,10 @@ def blank_dir(tmp_path_factory):
 def test_every_row_gets_one_result(spark, blank_dir, query):
     found = [row.doc_id for row in query(spark, blank_dir).collect()]
     assert sorted(found, key=str) == [1, 2, 3, 5, None]
+
+
+def test_the_round_trip_gives_a_digest_of_the_offsets(spark, blank_dir):
+    rows = queries.byte_bpe_round_trip(spark, blank_dir).select("doc_id", "offsets_sha256")
+    found = dict(rows.collect())
+    assert found[5] == hashlib.sha256(b"0;3").hexdigest()
+    assert found[1] == found[2] == hashlib.sha256(b";").hexdigest()
