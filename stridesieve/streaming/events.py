@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +16,12 @@ from stridesieve.functions.times import instant, utc_period, whole_second
 from stridesieve.operators.alignment import device_links
 from stridesieve.operators.consent import earliest_consents, judge_consent, release
 from stridesieve.operators.normalize import normalize_readings
-from stridesieve.operators.projection import union_all
+from stridesieve.operators.projection import keep_least, union_all
 from stridesieve.operators.timeline import merge_spans, sessionize
 from stridesieve.schemas import AXES, DISTANCE
+from stridesieve.sources import folders
 from stridesieve.sources.stored_table import StoredTable
+from stridesieve.sources.tables import read_partitions, store
 from stridesieve.streaming.job import StreamJob
 from stridesieve.streaming.runtime import (
     MAX_DELAY_SECONDS,
@@ -48,11 +52,13 @@ class EventStreamJob(StreamJob):
     def _first_copies(self, rows: DataFrame, *keys: str) -> DataFrame:
         return first_copies(rows, "event_ts", keys, self.flood_guard)
 
-    def _admitted(self, *details: DataFrame) -> DataFrame:
-        """On-time, in-range, consented events, copies included, joined to any details by user."""
-        sound = self._events().where(is_on_time("event_ts") & axes_in_range(self.settings))
+    def _sound(self) -> DataFrame:
+        return self._events().where(is_on_time("event_ts") & axes_in_range(self.settings))
+
+    def _admitted(self) -> DataFrame:
+        """On-time, in-range, consented events, copies included."""
         consents = earliest_consents(self.customers, self.settings)
-        return release(sound, consents, *details, settings=self.settings)
+        return release(self._sound(), consents, settings=self.settings)
 
 
 class ValidatedStream(EventStreamJob):
@@ -82,28 +88,81 @@ class ValidatedStream(EventStreamJob):
 class CuratedStream(EventStreamJob):
     """Joins validated events to the on-time readings of ``<inbox>/step_trainer``, in either order.
 
-    ``curated`` gets one row per email, device, instant and distance. The instant is part of the
-    join key, so both sides leave the state as the watermark passes it.
+    ``curated`` gets one row per email, device, instant and distance, in a folder per batch. Of an
+    event's copies, the first to arrive is kept.
+
+    A batch is matched with itself and with the rows in ``waiting``: those of the last day, which a
+    partner or a copy may still follow. A stream-to-stream join would put every row of a backlog
+    into its state, as a watermark moves only between batches. ``waiting`` has two slots that take
+    turns, so a batch overwrites only what a retry doesn't need.
     """
 
+    SCHEMA = (
+        f"email string, serial_number string, event_ts timestamp, {DISTANCE} int, {AXES_SCHEMA}"
+    )
+    KEY = ["event_ts", "serial_number"]
+
     def start(self, every: str | None = None) -> list[StreamingQuery]:
-        owned = self._admitted(device_links(self.customers))
-        owned = owned.selectExpr("user_email AS email", "serial_number", "event_ts", *AXES)
+        if folders.exists(self.spark, f"{self.output_dir}/curated/_spark_metadata"):
+            raise ValueError(f"{self.output_dir} has a file sink's log, which would hide new rows")
+        events = self._sound().where("user_email IS NOT NULL")
+        events = events.select("user_email", "event_ts", *AXES, "received_epoch")
         readings = (
             normalize_readings(self._arrivals("step_trainer"), self.settings)
             .where(is_on_time("sensor_ts") & F.isnotnull(whole_second("sensor_ts")))
             .where("serial_number IS NOT NULL")
             .selectExpr("serial_number", "sensor_ts AS event_ts", DISTANCE)
         )
-        matches = self._first_copies(owned, "serial_number", "email").join(
-            self._first_copies(readings, "serial_number", DISTANCE), ["event_ts", "serial_number"]
-        )
-        return [append_to(matches, self.output_dir, "curated", every)]
+        return [for_each_batch(union_all(events, readings), self.output_dir, self._match, every)]
 
     def read(self) -> DataFrame:
-        keys = f"email string, serial_number string, event_ts timestamp, {DISTANCE} int"
-        reader = self.spark.read.schema(f"{keys}, {AXES_SCHEMA}")
-        return reader.parquet(f"{self.output_dir}/curated")
+        return read_partitions(self.spark, f"{self.output_dir}/curated", self.SCHEMA, "batch")
+
+    def _match(self, batch: str, arrivals: DataFrame) -> None:
+        spark, folder, slot = self.spark, f"{self.output_dir}/waiting", int(batch) % 2
+        note = folders.read_note(spark, f"{folder}/slot={1 - slot}/_latest")
+        latest = json.loads(note) if note else {}
+        waiting = read_partitions(spark, folder, self.SCHEMA, "slot", [1 - slot])
+
+        events, readings = self._open_rows(waiting, arrivals, latest)
+        readings = readings.withColumnRenamed("is_new", "is_new_reading")
+        matches = events.join(readings.hint("merge"), self.KEY).where("is_new OR is_new_reading")
+        store(matches.select(*waiting.columns), f"{self.output_dir}/curated/batch={batch}")
+
+        feed = F.expr("if(user_email IS NULL, 'readings', 'events')")
+        for name, epoch in arrivals.groupBy(feed).agg(F.max(F.unix_seconds("event_ts"))).collect():
+            latest[name] = max(epoch, latest.get(name, epoch))
+        still_open = union_all(*self._open_rows(waiting, arrivals, latest))
+        store(still_open.select(*waiting.columns).hint("rebalance"), f"{folder}/slot={slot}")
+        folders.write_note(spark, f"{folder}/slot={slot}/_latest", json.dumps(latest))
+
+    def _open_rows(
+        self, waiting: DataFrame, arrivals: DataFrame, latest: Mapping[str, int]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The admitted events and the readings, once each, with ``is_new`` unless they waited.
+
+        An instant is closed once the ``latest`` epochs of both feeds are the longest delay past it.
+        """
+        if len(latest) == 2:
+            is_open = F.unix_seconds("event_ts") > min(latest.values()) - MAX_DELAY_SECONDS
+            waiting, arrivals = waiting.where(is_open), arrivals.where(is_open)
+        arrivals = arrivals.withColumn("is_new", F.lit(True))
+        sound = arrivals.where("user_email IS NOT NULL").drop("serial_number", DISTANCE)
+        owned = release(
+            sound.withColumn("event_epoch", F.unix_seconds("event_ts")),
+            earliest_consents(self.customers, self.settings),
+            device_links(self.customers),
+            settings=self.settings,
+        ).withColumnRenamed("user_email", "email")
+        events = union_all(waiting.where("email IS NOT NULL"), owned)
+        readings = union_all(waiting.where("email IS NULL"), arrivals.where("user_email IS NULL"))
+        first_events = self._firsts(events, "email", "received_epoch", *AXES)
+        return first_events, self._firsts(readings, DISTANCE)
+
+    def _firsts(self, rows: DataFrame, key: str, *order: str) -> DataFrame:
+        """Merge copies in the shuffle of the match or, under the flood guard, ahead of it."""
+        placed = rows if self.flood_guard else rows.repartition(*self.KEY)
+        return keep_least(placed, [*self.KEY, key], ["is_new", *order])
 
 
 class HourlyQualityStream(EventStreamJob):

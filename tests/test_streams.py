@@ -17,6 +17,7 @@ from stridesieve.queries.stages_sql import FROM_TABLES
 from stridesieve.schemas import FEEDS, TABLE_SCHEMAS
 from stridesieve.sources.stored_table import Ledger
 from stridesieve.streaming import customers as customer_streams
+from stridesieve.streaming import events as event_streams
 from stridesieve.streaming.customers import CustomerStream, LiveConsentStream
 from stridesieve.streaming.devices import SilenceStream
 from stridesieve.streaming.events import (
@@ -179,6 +180,32 @@ def test_either_side_of_a_match_may_arrive_almost_a_day_later(inbox):
     assert rows_of(job.read().select("distance_from_object")) == [(50,), (51,), (52,)]
 
 
+def test_of_a_backlog_only_the_last_day_is_kept_beside_the_matches(inbox):
+    job, hours = inbox.job(CuratedStream, record("ann")), range(0, 500 * DAY, 3600)
+    inbox.deliver("accelerometer", *(event(second, second) for second in hours))
+    inbox.deliver("step_trainer", *(reading(second, second) for second in hours))
+    job.catch_up()
+    assert job.read().count() == len(hours)
+    kept = set(inbox.output_dir.rglob("*")) - set((inbox.output_dir / "curated").rglob("*"))
+    assert sum(file.stat().st_size for file in kept if file.is_file()) < 50_000
+    waiting = parquet_files(inbox.output_dir / "waiting")
+    assert sum(pq.read_metadata(file).num_rows for file in waiting) == 2 * 24
+
+
+@pytest.mark.parametrize("flood_guard", [False, True])
+def test_matches_survive_a_lagging_feed_and_a_failed_batch(inbox, flood_guard):
+    job = replace(inbox.job(CuratedStream, record("ann")), flood_guard=flood_guard)
+    inbox.deliver("accelerometer", event(0, 0, 2.0), event(0, 1, 1.0), event(3 * DAY, 3 * DAY))
+    inbox.deliver("step_trainer", reading(0, 0, 50))
+    job.catch_up()
+    inbox.deliver("step_trainer", reading(0, 1, 50), reading(0, 1, 51), reading(3 * DAY, 3 * DAY))
+    with stopping_at(event_streams, "store", after_calls=1):
+        job.catch_up()
+    job.catch_up()
+    matches = job.read().select("distance_from_object", "x")
+    assert rows_of(matches) == [(50, 0.0), (50, 2.0), (51, 2.0)]
+
+
 def test_hourly_counts_survive_a_failed_batch(inbox):
     job = inbox.job(HourlyQualityStream, record("ann", T0 + 1))
     inbox.deliver("accelerometer", event(0, 0), event(1, 1))
