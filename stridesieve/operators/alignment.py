@@ -37,15 +37,19 @@ def attach_owners(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def owned_events(
-    events: DataFrame, customers: DataFrame, owners: DataFrame, settings: Settings = DEFAULTS
+    events: DataFrame,
+    customers: DataFrame,
+    owners: DataFrame,
+    settings: Settings = DEFAULTS,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Each validated event with each row of ``owners``, which has one per customer record.
 
     Equal records multiply an event twice over, by consent and by ownership. That product travels
     as the number ``repeats``, to be expanded only for the events that find a reading.
     """
-    sound = sound_events(events, settings)
-    owned = release_counted(sound, customers, count_repeats(owners), settings=settings)
+    sound, owners = sound_events(events, settings), count_repeats(owners)
+    owned = release_counted(sound, customers, owners, settings=settings, broadcast=broadcast)
     return owned.withColumn("repeats", F.expr("repeats * pairings")).drop("pairings")
 
 
@@ -70,7 +74,7 @@ def least_distances(readings: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 
 def match_exactly(
-    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS, broadcast: bool = True
 ) -> DataFrame:
     """Each event that names a ``serial_number``, once per reading of that device at its instant.
 
@@ -79,7 +83,7 @@ def match_exactly(
     """
     by_second = partial(readings_by_second, settings=settings)
     (floods,) = hot_keys(readings, MATCH_KEY, derive_keys=by_second)
-    return salted_join(by_second(readings), owned, on=MATCH_KEY, hot=floods)
+    return salted_join(by_second(readings), owned, on=MATCH_KEY, hot=floods, broadcast=broadcast)
 
 
 def match_nearest(
@@ -103,11 +107,12 @@ def match_nearest(
 
 
 def match_readings(
-    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+    owned: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS, broadcast: bool = True
 ) -> DataFrame:
     """Match events to readings in the alignment mode of the settings."""
-    match = match_exactly if settings.alignment == "exact" else match_nearest
-    return match(owned, readings, settings)
+    if settings.alignment == "exact":
+        return match_exactly(owned, readings, settings, broadcast)
+    return match_nearest(owned, readings, settings)
 
 
 def as_curated(matched: DataFrame, *extra_columns: str) -> DataFrame:
@@ -125,22 +130,31 @@ def as_curated(matched: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def curate(
-    events: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+    events: DataFrame,
+    customers: DataFrame,
+    readings: DataFrame,
+    settings: Settings = DEFAULTS,
+    broadcast: bool = True,
 ) -> DataFrame:
     """The curated table, straight from the three raw tables.
 
     Each validated event is paired with every customer record of its email, and then with that
     record's device readings. Readings aren't validated, and repeats on any side multiply rows.
+    Without ``broadcast``, even small tables are shuffled, the customers along with the duplicates.
     """
-    return expand_repeats(curate_counted(events, customers, readings, settings))
+    return expand_repeats(curate_counted(events, customers, readings, settings, broadcast))
 
 
 def curate_counted(
-    events: DataFrame, customers: DataFrame, readings: DataFrame, settings: Settings = DEFAULTS
+    events: DataFrame,
+    customers: DataFrame,
+    readings: DataFrame,
+    settings: Settings = DEFAULTS,
+    broadcast: bool = True,
 ) -> DataFrame:
     """The curated table, with what equal customer records would multiply counted in ``repeats``."""
-    owned = owned_events(events, customers, owner_records(customers), settings)
-    return as_curated(match_readings(owned, readings, settings), "repeats")
+    owned = owned_events(events, customers, owner_records(customers), settings, broadcast)
+    return as_curated(match_readings(owned, readings, settings, broadcast), "repeats")
 
 
 def curate_validated(

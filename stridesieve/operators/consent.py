@@ -39,14 +39,15 @@ def release(
     consents: DataFrame,
     *details: DataFrame,
     settings: Settings = DEFAULTS,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Each event once per row of ``consents`` that covers it; all events if consent is off.
 
     ``details`` are further tables keyed by ``user_email``, joined in the same pass over the events.
     """
     if not settings.enforce_consent:
-        return lookup_join(events, *details, on=USER)
-    joined = lookup_join(events, consents, *details, on=USER)
+        return lookup_join(events, *details, on=USER, broadcast=broadcast)
+    joined = lookup_join(events, consents, *details, on=USER, broadcast=broadcast)
     return joined.where(is_consented()).drop("consent_epoch")
 
 
@@ -55,9 +56,11 @@ def release_counted(
     customers: DataFrame,
     *details: DataFrame,
     settings: Settings = DEFAULTS,
+    broadcast: bool = True,
 ) -> DataFrame:
     """:func:`release` under every customer record; a row stands for ``pairings`` equal ones."""
-    released = release(events, recorded_consents(customers, settings), *details, settings=settings)
+    consents = recorded_consents(customers, settings)
+    released = release(events, consents, *details, settings=settings, broadcast=broadcast)
     return released if settings.enforce_consent else released.withColumn("pairings", F.lit(1))
 
 

@@ -67,6 +67,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     census: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to each lookup in turn (inner or left), never gathering a hot key in one task.
 
@@ -76,17 +77,19 @@ def lookup_join(
     Args:
         census: Where to look for hot keys, if ``facts`` is costly to compute twice. Usually the
             raw table that it comes from.
+        broadcast: If false, even small lookups are shuffled. That suits a join that is run over and
+            over, as every run would collect and broadcast them anew.
     """
-    if all(map(fits_broadcast, lookups)):
-        return _join_all(as_rows(facts), map(F.broadcast, lookups), on, how)
+    if broadcast and all(map(fits_broadcast, lookups)):
+        return _join_all(as_rows(facts), map(F.broadcast, lookups), on, how, broadcast)
     if isinstance(facts, Copies):
         if set(on) <= set(facts.keys):
-            return _merge_and_join(facts, lookups, on, how)
+            return _merge_and_join(facts, lookups, on, how, broadcast)
         facts, census = facts.merged(), facts.rows
     if facts.isStreaming:
-        return _join_stream(facts, lookups, on, how)
+        return _join_stream(facts, lookups, on, how, broadcast)
     (hot,) = hot_keys(facts if census is None else census, on)
-    return salted_join(facts, *lookups, on=on, how=how, hot=hot)
+    return salted_join(facts, *lookups, on=on, how=how, hot=hot, broadcast=broadcast)
 
 
 def salted_join(
@@ -95,11 +98,12 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     hot: DataFrame | None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to each lookup, splitting the keys that :func:`hot_keys` found in them."""
     if hot is None:
-        return _join_all(facts, lookups, on, how)
-    return _join_pieces(_deal(facts, on, hot), lookups, on, how, hot)
+        return _join_all(facts, lookups, on, how, broadcast)
+    return _join_pieces(_deal(facts, on, hot), lookups, on, how, hot, broadcast)
 
 
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -156,7 +160,7 @@ def hot_keys(
 
 
 def _merge_and_join(
-    copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str], how: str
+    copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str], how: str, broadcast: bool
 ) -> DataFrame:
     """Shuffle once, by the join key. All copies of a row are dealt to one piece and merged there.
 
@@ -177,27 +181,27 @@ def _merge_and_join(
     in_place = list(dict.fromkeys([*place, *keys]))
     merged = replace(copies, rows=rows.repartition(*place), keys=in_place).merged()
     if hot is None:
-        return _join_all(merged, lookups, on, how)
-    return _join_pieces(merged, lookups, on, how, hot)
+        return _join_all(merged, lookups, on, how, broadcast)
+    return _join_pieces(merged, lookups, on, how, hot, broadcast)
 
 
 def _join_all(
-    facts: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str
+    facts: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str, broadcast: bool
 ) -> DataFrame:
     for lookup in lookups:
-        facts = facts.join(lookup, list(on), how)
+        facts = facts.join(lookup if broadcast else lookup.hint("merge"), list(on), how)
     return facts
 
 
 def _join_stream(
-    stream: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str
+    stream: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str, broadcast: bool
 ) -> DataFrame:
     pieces = min(_shuffle_partitions(stream), MAX_STREAM_PIECES)
     piece = F.pmod(F.xxhash64(F.spark_partition_id(), *stream.columns), pieces)
     every_piece = F.expr(f"explode(sequence(0L, {pieces - 1})) AS _piece")
     repeated = (rows.select("*", every_piece) for rows in lookups)
-    joined = _join_all(stream.withColumn("_piece", piece), repeated, [*on, "_piece"], how)
-    return joined.drop("_piece")
+    salted = stream.withColumn("_piece", piece)
+    return _join_all(salted, repeated, [*on, "_piece"], how, broadcast).drop("_piece")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
@@ -207,13 +211,18 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 
 def _join_pieces(
-    dealt: DataFrame, lookups: Iterable[DataFrame], on: Sequence[str], how: str, hot: DataFrame
+    dealt: DataFrame,
+    lookups: Iterable[DataFrame],
+    on: Sequence[str],
+    how: str,
+    hot: DataFrame,
+    broadcast: bool,
 ) -> DataFrame:
     # Equal numbers of different types have different hashes.
     keys = [F.col(key).try_cast(dealt.schema[key].dataType) for key in on]
     pieces = F.expr("explode(sequence(0L, _pieces - 1)) AS _piece")
     repeated = (_with_pieces(rows, keys, hot).select(*rows.columns, pieces) for rows in lookups)
-    return _join_all(dealt, repeated, [*on, "_piece"], how).drop("_piece")
+    return _join_all(dealt, repeated, [*on, "_piece"], how, broadcast).drop("_piece")
 
 
 def _with_pieces(rows: DataFrame, keys: Sequence[Column | str], hot: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import axes_in_range
-from stridesieve.functions.times import instant, utc_period
-from stridesieve.operators.alignment import curate, device_links
+from stridesieve.functions.times import instant, utc_period, whole_second
+from stridesieve.operators.alignment import curate
 from stridesieve.operators.consent import USER, earliest_consents, release
 from stridesieve.operators.projection import keep_least, union_all
-from stridesieve.operators.skew import Copies, estimated_bytes, lookup_join
+from stridesieve.operators.skew import Copies, estimated_bytes
 from stridesieve.operators.validation import timed_readings
 from stridesieve.schemas import ACCELEROMETER, AXES, CURATED_SCHEMA, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
@@ -41,7 +41,6 @@ PERIOD_DAYS = {"day": 1, "week": 7, "month": 30}
 MIN_PERIOD_BYTES = 1 << 20
 ROWS_PER_FILE = 4_000_000
 EVENT_KEY = ["event_ts", "user_email", PERIOD]
-DEVICE_INSTANT = ["event_ts", "serial_number"]
 VALIDATED_SCHEMA = (
     "user_email string, event_ts timestamp, x double, y double, z double, copies bigint, "
     f"last_delivery string, {PERIOD} date"
@@ -149,7 +148,7 @@ class IncrementalCurated:
     """The curated table over everything delivered so far, however far apart partners arrive.
 
     Consented events and timed readings are kept under ``<path>/kept``, by month and delivery. The
-    device instants that a delivery names are matched again from those into ``<path>/curated``. If a
+    seconds that a delivery names are matched again from those into ``<path>/curated``. If a
     delivery is offered again after a stop, its periods are built anew from all that is kept.
     """
 
@@ -188,13 +187,12 @@ class IncrementalCurated:
         if was_begun or not late_periods:
             rows = _for_writing(self._match(touched, customers), sizes + late_periods)
         else:
-            instants, users = _named_keys(delivered.where(_in_periods(late_periods)), customers)
-            partners = (
-                earlier.where("feed = 'readings'").join(instants, instants.columns, "left_semi"),
-                earlier.where("feed = 'events'").join(users, users.columns, "left_semi"),
-            )
-            unchanged = self._stored(late_periods).join(instants, instants.columns, "left_anti")
-            matched = self._match(union_all(delivered, *partners), customers)
+            # Unlike keys that name a device or a user, seconds don't multiply with the customers.
+            late = delivered.where(_in_periods(late_periods) & whole_second("event_ts").isNotNull())
+            seconds = materialize(late.select("event_ts").distinct(), "late-seconds")
+            partners = earlier.join(seconds, "event_ts", "left_semi")
+            unchanged = self._stored(late_periods).join(seconds, "event_ts", "left_anti")
+            matched = self._match(union_all(delivered, partners), customers)
             rows = union_all(_for_writing(matched, sizes), unchanged)
         write_partitions(rows, self._curated, [PERIOD], ["serial_number", "event_ts"])
         self.ledger.add(delivery)
@@ -205,7 +203,8 @@ class IncrementalCurated:
         """Store the rows that could ever match, in an order that lets readers skip other days."""
         settings = self.settings
         sound = _dated_events(events.select(*ACCELEROMETER.columns), settings, self.period)
-        consented = release(sound, earliest_consents(customers, settings), settings=settings)
+        consents = _consents_of_senders(events, customers, settings)
+        consented = release(sound, consents, settings=settings)
         timed = timed_readings(readings, settings).withColumnRenamed("sensor_ts", "event_ts")
         timed = timed.withColumn(PERIOD, utc_period("event_ts", self.period))
         rows = union_all(
@@ -219,7 +218,7 @@ class IncrementalCurated:
         events = kept.where("feed = 'events'").select(*ACCELEROMETER.columns)
         readings = kept.where("feed = 'readings'")
         readings = readings.selectExpr("serial_number", "event_ts AS sensor_ts", DISTANCE)
-        curated = curate(events, customers, readings, self.settings)
+        curated = curate(events, customers, readings, self.settings, broadcast=False)
         return curated.withColumn(PERIOD, utc_period("event_ts", self.period))
 
     def _months_of(self, delivery: str) -> list[str]:
@@ -240,14 +239,10 @@ def _require_period(spark: SparkSession, path: str, period: str) -> None:
         raise ValueError(f"{path} is partitioned by {noted}, not by {period}")
 
 
-def _named_keys(late: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The device instants that late rows could change, and the user instants that feed those."""
-    links = device_links(customers)
-    by_events = lookup_join(late.where("feed = 'events'").drop("serial_number"), links, on=USER)
-    instants = union_all(by_events, late.where("feed = 'readings'")).select(*DEVICE_INSTANT)
-    instants = materialize(instants.distinct(), "late-instants")
-    users = lookup_join(instants, links, on=["serial_number"]).select("event_ts", *USER)
-    return instants, materialize(users.distinct(), "late-users")
+def _consents_of_senders(events: DataFrame, customers: DataFrame, settings: Settings) -> DataFrame:
+    """The earliest consents of the users in ``events``, so that no delivery broadcasts them all."""
+    senders = events.select(*USER).distinct().hint("merge")
+    return earliest_consents(customers, settings).join(senders, USER, "left_semi")
 
 
 def _dated_events(events: DataFrame, settings: Settings, period: str) -> DataFrame:

@@ -124,7 +124,7 @@ class CuratedStream(EventStreamJob):
         latest = json.loads(note) if note else {}
         waiting = read_partitions(spark, folder, self.SCHEMA, "slot", [1 - slot])
 
-        events, readings = self._open_rows(waiting, arrivals, latest)
+        events, readings = self._open_rows(waiting, arrivals, latest, broadcast=True)
         readings = readings.withColumnRenamed("is_new", "is_new_reading")
         matches = events.join(readings.hint("merge"), self.KEY).where("is_new OR is_new_reading")
         store(matches.select(*waiting.columns), f"{self.output_dir}/curated/batch={batch}")
@@ -132,12 +132,12 @@ class CuratedStream(EventStreamJob):
         feed = F.expr("if(user_email IS NULL, 'readings', 'events')")
         for name, epoch in arrivals.groupBy(feed).agg(F.max(F.unix_seconds("event_ts"))).collect():
             latest[name] = max(epoch, latest.get(name, epoch))
-        still_open = union_all(*self._open_rows(waiting, arrivals, latest))
+        still_open = union_all(*self._open_rows(waiting, arrivals, latest, broadcast=False))
         store(still_open.select(*waiting.columns).hint("rebalance"), f"{folder}/slot={slot}")
         folders.write_note(spark, f"{folder}/slot={slot}/_latest", json.dumps(latest))
 
     def _open_rows(
-        self, waiting: DataFrame, arrivals: DataFrame, latest: Mapping[str, int]
+        self, waiting: DataFrame, arrivals: DataFrame, latest: Mapping[str, int], broadcast: bool
     ) -> tuple[DataFrame, DataFrame]:
         """The admitted events and the readings, once each, with ``is_new`` unless they waited.
 
@@ -153,6 +153,7 @@ class CuratedStream(EventStreamJob):
             earliest_consents(self.customers, self.settings),
             device_links(self.customers),
             settings=self.settings,
+            broadcast=broadcast,
         ).withColumnRenamed("user_email", "email")
         events = union_all(waiting.where("email IS NOT NULL"), owned)
         readings = union_all(waiting.where("email IS NULL"), arrivals.where("user_email IS NULL"))

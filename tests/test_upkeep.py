@@ -1,5 +1,6 @@
 """Stored tables stay right under late, repeated and interrupted changes."""
 
+import re
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -14,6 +15,7 @@ from stridesieve.plans.customer_table import CustomerTable, count_left_out
 from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated
 from stridesieve.plans.reconcile import ConsentedEvents
 from stridesieve.sources.stored_table import Ledger, StoredTable
+from stridesieve.sources.tables import write_partitions
 from tests.compare import metrics, rows_of
 from tests.frames import (
     T0,
@@ -22,6 +24,7 @@ from tests.frames import (
     frame,
     micros,
     parquet_files,
+    plan_of,
     readings,
     record,
     stopping_at,
@@ -150,6 +153,25 @@ def test_one_late_row_matches_only_its_instant_again_also_on_a_shared_device(spa
     assert rows_of(stored) == [("ann", 1.0, 1), ("ann", 2.0, 71), ("bo", 2.0, 72)]
 
 
+def test_matching_a_delivery_broadcasts_nothing_but_its_late_seconds(spark, tmp_path):
+    table, people = IncrementalCurated(spark, str(tmp_path)), customers(spark, record("ann"))
+    table.merge("one", moves(spark, (MARCH, 2.0)), readings(spark, (MARCH, "S1", 40)), people)
+    with mock.patch.object(incremental, "write_partitions", wraps=write_partitions) as writing:
+        table.merge("late", moves(spark, (MARCH, 1.0)), readings(spark), people)
+
+    plan = re.sub(r"#\d+L?", "", plan_of(writing.call_args.args[0]))
+    assert set(re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)) == {"event_ts"}
+    assert rows_of(table.read().select("distance_from_object", "x")) == [(40, 1.0)]
+
+
+def test_a_delivery_is_checked_against_the_consents_of_its_senders_only(spark, tmp_path):
+    table = IncrementalCurated(spark, str(tmp_path))
+    people = customers(spark, record("ann", 5), record("ann", 3), record("bo"))
+    with mock.patch.object(incremental, "release", wraps=incremental.release) as releasing:
+        table.merge("one", moves(spark, (MARCH, 2.0)), readings(spark), people)
+    assert rows_of(releasing.call_args.args[1]) == [("ann", 3)]
+
+
 def test_a_backfill_replaces_its_months_only_and_can_empty_them(spark, tmp_path):
     sent = moves(spark, (FEBRUARY, 3.0), (MARCH, -3.0), (MARCH, 1.0), (APRIL, 3.0))
     heard = readings(spark, *((epoch, "S1", 40) for epoch in (FEBRUARY, MARCH, APRIL)))
