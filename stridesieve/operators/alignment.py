@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridesieve.functions.rules import distance_in_range, magnitude
-from stridesieve.functions.times import instant, leading_date, whole_second
+from stridesieve.functions.times import in_calendar, instant, leading_date, whole_second
 from stridesieve.operators.consent import USER, by_user, release_counted
 from stridesieve.operators.projection import count_repeats, expand_repeats
 from stridesieve.operators.skew import hot_keys, lookup_join, salted_join
@@ -18,6 +19,7 @@ from stridesieve.schemas import AXES, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
 
 MATCH_KEY = ["event_epoch", "serial_number"]
+DEVICE_INSTANT = ["event_ts", "serial_number"]
 
 
 def device_links(customers: DataFrame) -> DataFrame:
@@ -42,14 +44,24 @@ def owned_events(
     owners: DataFrame,
     settings: Settings = DEFAULTS,
     broadcast: bool = True,
+    by_instant: bool = False,
 ) -> DataFrame:
     """Each validated event with each row of ``owners``, which has one per customer record.
 
     Equal records multiply an event twice over, by consent and by ownership. That product travels
     as the number ``repeats``, to be expanded only for the events that find a reading.
+
+    Args:
+        by_instant: Prepare for an exact match: events have an ``event_ts`` instead of their epoch,
+            and their copies may be merged in its shuffle. The time must be a duplicate key.
     """
     sound, owners = sound_events(events, settings), count_repeats(owners)
+    if by_instant:
+        timed = sound.rows.where(in_calendar("event_epoch"))
+        timed = timed.withColumn("event_ts", instant("event_epoch"))
+        sound = replace(sound, rows=timed, keys=[*sound.keys, "event_ts"], next_join=DEVICE_INSTANT)
     owned = release_counted(sound, customers, owners, settings=settings, broadcast=broadcast)
+    owned = owned.drop("event_epoch") if by_instant else owned
     return owned.withColumn("repeats", F.expr("repeats * pairings")).drop("pairings")
 
 
@@ -67,6 +79,11 @@ def readings_by_second(readings: DataFrame, settings: Settings = DEFAULTS) -> Da
     return keyed.where("event_epoch IS NOT NULL")
 
 
+def readings_by_instant(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Readings under the ``event_ts`` they can match."""
+    return timed_readings(readings, settings).withColumnRenamed("sensor_ts", "event_ts")
+
+
 def least_distances(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The least plausible distance of each device and ``event_epoch``."""
     plausible = readings_by_second(readings.where(distance_in_range(settings)), settings)
@@ -79,11 +96,14 @@ def match_exactly(
     """Each event that names a ``serial_number``, once per reading of that device at its instant.
 
     The key includes the time, so a busy device spreads over the cluster by itself. Only a reading
-    that is sent over and over needs salting.
+    that is sent over and over needs salting. Events without an ``event_epoch`` are matched on their
+    ``event_ts``, so that curated rows can be grouped or compared without another shuffle.
     """
-    by_second = partial(readings_by_second, settings=settings)
-    (floods,) = hot_keys(readings, MATCH_KEY, derive_keys=by_second)
-    return salted_join(by_second(readings), owned, on=MATCH_KEY, hot=floods, broadcast=broadcast)
+    by_epoch = "event_epoch" in owned.columns
+    key = MATCH_KEY if by_epoch else DEVICE_INSTANT
+    keyed = partial(readings_by_second if by_epoch else readings_by_instant, settings=settings)
+    (floods,) = hot_keys(readings, key, derive_keys=keyed)
+    return salted_join(keyed(readings), owned, on=key, hot=floods, broadcast=broadcast)
 
 
 def match_nearest(
@@ -117,12 +137,14 @@ def match_readings(
 
 def as_curated(matched: DataFrame, *extra_columns: str) -> DataFrame:
     """Matched events under the columns of the curated table."""
+    if "event_epoch" in matched.columns:
+        matched = matched.withColumn("event_ts", F.timestamp_seconds("event_epoch"))
     return matched.select(
         F.col("user_email").alias("email"),
         "customer_name",
         "birth_day_date",
         "serial_number",
-        F.timestamp_seconds("event_epoch").alias("event_ts"),
+        "event_ts",
         *AXES,
         DISTANCE,
         *extra_columns,
@@ -153,7 +175,9 @@ def curate_counted(
     broadcast: bool = True,
 ) -> DataFrame:
     """The curated table, with what equal customer records would multiply counted in ``repeats``."""
-    owned = owned_events(events, customers, owner_records(customers), settings, broadcast)
+    by_instant = settings.alignment == "exact" and "event_epoch" in settings.key_columns
+    owners = owner_records(customers)
+    owned = owned_events(events, customers, owners, settings, broadcast, by_instant)
     return as_curated(match_readings(owned, readings, settings, broadcast), "repeats")
 
 

@@ -28,13 +28,16 @@ class Copies:
     """Rows that are still to be merged into one per key.
 
     The merged row is the least by ``order``, with the sums of ``counts``. Handing copies to
-    :func:`lookup_join` unmerged lets the merge and the join share one shuffle.
+    :func:`lookup_join` unmerged lets the merge and the join share one shuffle. Broadcast
+    lookups need none, and the merge can then share that of a later join on ``next_join``. Those
+    must be keys or columns of the lookups, and no lookup may then hold the same row twice.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str] = ()
     counts: Sequence[str] = ()
+    next_join: Sequence[str] = ()
 
     def merged(self) -> DataFrame:
         """One row per key. Null keys are equal."""
@@ -81,6 +84,8 @@ def lookup_join(
             over, as every run would collect and broadcast them anew.
     """
     if broadcast and all(map(fits_broadcast, lookups)):
+        if isinstance(facts, Copies) and _can_merge_later(facts, on, how):
+            return _join_and_merge(facts, lookups, on)
         return _join_all(as_rows(facts), map(F.broadcast, lookups), on, how, broadcast)
     if isinstance(facts, Copies):
         if set(on) <= set(facts.keys):
@@ -159,6 +164,21 @@ def hot_keys(
     return [spark.createDataFrame(table) if table.num_rows else None for table in per_set]
 
 
+def _can_merge_later(copies: Copies, on: Sequence[str], how: str) -> bool:
+    """Whether all copies of a row join alike, and no flood of them must be merged first."""
+    if not (copies.next_join and how == "inner" and set(on) <= set(copies.keys)):
+        return False
+    return hot_keys(copies.rows.dropna(subset=list(on)), copies.keys)[0] is None
+
+
+def _join_and_merge(copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """Join all copies to the broadcast lookups, and merge them where the next join needs them."""
+    joined = _join_all(copies.rows, map(F.broadcast, lookups), on, "inner", broadcast=True)
+    looked_up = (name for lookup in lookups for name in lookup.columns)
+    keys = list(dict.fromkeys([*copies.next_join, *copies.keys, *looked_up]))
+    return replace(copies, rows=joined.repartition(*copies.next_join), keys=keys).merged()
+
+
 def _merge_and_join(
     copies: Copies, lookups: Sequence[DataFrame], on: Sequence[str], how: str, broadcast: bool
 ) -> DataFrame:

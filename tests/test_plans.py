@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from stridesieve import Settings
 from stridesieve.operators.alignment import curate
 from stridesieve.operators.validation import validated_events
+from stridesieve.quality.audits import monthly_changes
 from stridesieve.queries import analytics, curation, devices, monitoring, validation
 from stridesieve.queries.inputs import phone_tables, sensor_tables
-from tests.frames import configured, plan_of
+from tests.frames import T0, configured, customers, frame, plan_of, readings, record
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +57,21 @@ def test_validation_shuffles_events_once_even_without_broadcast(spark, no_broadc
     assert shuffles == of_events + of_customers
 
 
+def test_comparing_two_curations_shuffles_each_event_once_per_version(spark):
+    seconds = range(T0, T0 + 2000)
+    sent = frame(spark, "accelerometer", [("ann", t, 2.0 * (t % 2), 0.0, 1.0) for t in seconds])
+    heard = readings(spark, *((t, "S1", 40) for t in seconds))
+    tables = sent, customers(spark, record("ann", 1), record("ann", 2)), heard
+    only_customers_fit = {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+    with configured(spark, only_customers_fit):
+        changes = monthly_changes(curate(*tables), curate(*tables, Settings(axis_max=1.5)))
+        plan = re.sub(r"#\d+L?", "", plan_of(changes))
+        assert [row[1:] for row in changes.collect()] == [(4000, 4000, 0)]
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    # Each version shuffles its events and its readings.
+    assert [keys for keys in shuffles if "event_" in keys] == ["event_ts, serial_number"] * 4
+
+
 @pytest.mark.parametrize(
     "query",
     [
