@@ -4,15 +4,14 @@ A word's probability is that of its class after the classes before it, times its
 Every word seen ``MIN_CLUSTERED_COUNT`` times chooses its own class. The others, unseen words
 included, have too few neighbours to choose by, and are clustered by their endings.
 
-The vocabulary with its classes is a table of unlimited size. Only its head is broadcast. Tasks take
-all other words for unseen, and a join with the table then puts in their true counts and classes.
+The vocabulary with its classes is a table of unlimited size. Only its head is broadcast. Tasks turn
+texts into numbers and ask the table for their other words, once for training and once for scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridesieve.llm.batches import (
-    arrow_schema,
-    as_lists,
-    bounds_of,
-    bytes_of,
-    cut_bytes,
-    map_slices,
-    scramble,
-    share,
-    slices,
-    split_words,
-)
-from stridesieve.llm.corpus import doc_id, whole_text
-from stridesieve.llm.exchange import cluster_words, pack
+from stridesieve.llm.batches import as_lists, bounds_of, bytes_of, map_slices, scramble, split_words
+from stridesieve.llm.corpus import doc_id, shuffle_partitions, whole_text
+from stridesieve.llm.exchange import cluster_words, pack, unpack
 from stridesieve.llm.ranking import heaviest
-from stridesieve.operators.skew import lookup_join
+from stridesieve.llm.word_lookup import deal_words, values_in, with_answers
 from stridesieve.sources.scratch import materialize
 
 ADDED_COUNT = 0.1
@@ -47,8 +35,8 @@ MAX_CLASS_GRAMS = 1 << 22
 
 _END = 0
 # Larger slices than usual share more of their words, and so need fewer lookups in the head.
-_SLICE_BYTES = 2 << 20
-_SLICES_PER_COUNT = 8
+_SLICE_BYTES = 4 << 20
+_ONE_ROW = 0
 _BLOCK_BIGRAMS = 1 << 10
 _TAIL_GROUPS = 512
 
@@ -167,7 +155,8 @@ def train_class_model(
     tail, tail_halves = _number_tail(vocabulary.where(in_tail), n_units)
 
     halves = np.append((unit_endings % 2).astype(np.uint8), tail_halves)
-    chosen = cluster_words(_count_bigrams(texts, head, tail), halves, n_classes)
+    sequences = materialize(_unit_sequences(texts, head, tail), "unit-sequences")
+    chosen = cluster_words(_count_bigrams(sequences, len(halves)), halves, n_classes)
     classes = chosen[:n_units].astype(np.int64)
 
     def tail_classes(batch: pa.RecordBatch) -> dict:
@@ -179,7 +168,7 @@ def train_class_model(
     for own, total, words in tail.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         tail_tokens[own], tail_types[own] = total, words
 
-    counts = _count_class_grams(_classify(texts, head, classes, n_classes, tail), n_classes, order)
+    counts = _count_class_grams(sequences, chosen, n_classes, order)
     is_used = np.bincount(classes, minlength=n_classes) + tail_types > 0
     vocabulary = others.select("word", "n").unionByName(tail, allowMissingColumns=True)
     transitions = smooth_transitions(counts, is_used)
@@ -210,18 +199,36 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     """
     transitions, class_masses = model.transitions.ravel(), model.class_masses
     n_classes, order = len(class_masses), model.transitions.ndim
-
-    def kernel(batch: pa.RecordBatch) -> dict:
-        sequence, bounds = _class_sequence(batch, n_classes)
+    head = model.head
+    head_counts = np.append(head.unit_tokens[_END], head.word_counts)
+    head_classes = model.classes[np.append(_END, head.word_units)]
+    ending_classes = model.classes[head.ending_units]
+
+    def kernel(row: pa.RecordBatch) -> dict:
+        codes, endings, values = _decode(row)
+        counts, classes = np.divmod(values, n_classes)
+        counts = np.append(head_counts, counts)
+        classes = np.where(classes == _END, ending_classes[endings], classes)
+        sequence = np.append(head_classes, classes)[codes]
         by_class = transitions[_grams(sequence, n_classes, order)] / class_masses[sequence]
-        return {"by_class": np.add.reduceat(np.log10(by_class), bounds[:-1])}
+        bounds = np.append(0, np.flatnonzero(codes == _END) + 1)
+        return {
+            "doc_id": row["doc_id"].flatten(),
+            "n_tokens": np.diff(bounds),
+            "n_known": np.add.reduceat((counts > 0)[codes], bounds[:-1], dtype=np.int64),
+            "by_word": np.add.reduceat(np.log10(counts + ADDED_COUNT)[codes], bounds[:-1]),
+            "by_class": np.add.reduceat(np.log10(by_class), bounds[:-1]),
+        }
 
     texts = documents.select(doc_id(), whole_text())
-    rows = _classify(texts, model.head, model.classes, n_classes, model.vocabulary, ["doc_id"])
+    count_and_class = F.col("n") * n_classes + F.coalesce("class", F.lit(_END))
+    rows = _encode(texts, head, model.vocabulary.withColumn("value", count_and_class), ["doc_id"])
+    sums = "n_tokens long, n_known long, by_word double, by_class double"
+    columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {sums}"
     kept = ["doc_id", "n_tokens", "n_known"]
     by_words = F.col("by_word")
     score = by_words + F.col("by_class")
-    return map_slices(rows, kernel, "by_class double", [*kept, "by_word"], "classes").select(
+    return map_slices(rows, kernel, columns, sized_by="codes", limit=_ONE_ROW).select(
         *kept,
         (by_words - F.col("n_tokens") * F.log10(F.lit(model.unigram_mass))).alias("base_score"),
         score.alias("score"),
@@ -229,77 +236,55 @@ def score_texts(documents: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _classify(
-    texts: DataFrame,
-    head: Head,
-    classes: np.ndarray,
-    n_classes: int,
-    vocabulary: DataFrame,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Look up each text's words, in the head or else in ``vocabulary``.
+def _encode(texts: DataFrame, head: Head, table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for :func:`_decode` per slice of texts, with the columns ``keep`` as arrays.
 
-    Columns: ``n_tokens``; ``n_known``; ``by_word``, the sum of the log10 smoothed counts; and the
-    packed ``classes`` with the tail's ``corrections``, which :func:`_class_sequence` reads.
+    A slice asks ``table`` once for the ``value`` of each ``word`` outside the head, however often
+    that word occurs in it.
     """
-    classes = classes.astype(np.min_scalar_type(n_classes))
+    head_words, n_buckets = head.words, shuffle_partitions(texts)
 
     def kernel(batch: pa.RecordBatch) -> dict:
         tokens = Tokens.of(batch["text"])
-        units, counts = head.look_up(tokens.words)
-        sequence = classes[units][tokens.indices]
-        is_known = (counts > 0)[tokens.indices]
-        rare = np.flatnonzero(~is_known & (sequence != _END))
-        starts, rare_bounds = tokens.bounds[:-1], np.searchsorted(rare, tokens.bounds)
-        places = rare - np.repeat(starts, np.diff(rare_bounds))
-        words = tokens.words.take(tokens.indices[rare]).cast(pa.string())
-        byte_bounds = tokens.bounds * sequence.itemsize
-        return {
-            "n_tokens": np.diff(tokens.bounds),
-            "n_known": np.add.reduceat(is_known, starts, dtype=np.int64),
-            "by_word": np.add.reduceat(np.log10(counts + ADDED_COUNT)[tokens.indices], starts),
-            "classes": cut_bytes(sequence, byte_bounds, pa.large_binary()).cast(pa.binary()),
-            "word": as_lists(words, rare_bounds),
-            "place": as_lists(places, rare_bounds),
+        codes = 1 + pc.index_in(tokens.words, head_words).fill_null(-1).to_numpy()
+        rare = np.flatnonzero(codes == 0)
+        buckets, blocks, places = deal_words(tokens.words.take(rare), n_buckets)
+        rare = rare[np.concatenate(places)] if places else rare
+        codes[rare] = 1 + len(head_words) + np.arange(len(rare))
+        return {name: as_lists(batch[name], np.array([0, len(batch)])) for name in keep} | {
+            "codes": [pack(np.append(codes, _END)[tokens.indices])],
+            "endings": [pack(endings_of(tokens.words.take(rare)))],
+            "bucket": [buckets],
+            "words": [blocks],
         }
 
-    sums = "n_tokens long, n_known long, by_word double"
-    columns = f"{sums}, classes binary, word array<string>, place array<long>"
-    partial = map_slices(texts, kernel, columns, keep, limit=_SLICE_BYTES)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "lm-texts")
-
-    rare_words = partial.select("row", F.inline(F.arrays_zip("word", "place")))
-    # Decimals add up to the same sum in any order.
-    worth = F.log10(F.col("n") / ADDED_COUNT + 1).cast("decimal(18, 12)")
-    known_rare = (
-        lookup_join(rare_words, vocabulary, on=["word"])
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(worth).cast("double").alias("by_rare"),
-            F.collect_list(F.col("place") * n_classes + F.col("class")).alias("corrections"),
-        )
-    )
-    return partial.join(known_rare, "row", "left").select(
-        *keep,
-        "n_tokens",
-        F.expr("n_known + coalesce(n_rare, 0)").alias("n_known"),
-        F.expr("by_word + coalesce(by_rare, 0)").alias("by_word"),
-        "classes",
-        "corrections",
-    )
+    kept = "".join(f"{name} array<{kind}>, " for name, kind in texts.dtypes if name in keep)
+    columns = f"{kept}codes binary, endings binary, bucket array<long>, words array<binary>"
+    rows = map_slices(texts, kernel, columns, limit=_SLICE_BYTES)
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "lm-texts")
+    return with_answers(rows, table, n_buckets)
+
+
+def _decode(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code of each token of a slice, and the ending and value of its words outside the head.
 
+    Codes number the end, then the words of the head, and then those other words.
+    """
+    codes, endings = (unpack(row[name][0].as_py(), 1)[0] for name in ("codes", "endings"))
+    return codes, endings, values_in(row["answers"][0].as_py())
+
+
+def _unit_sequences(texts: DataFrame, head: Head, tail: DataFrame) -> DataFrame:
+    """The packed ``units`` of all tokens, in rows of whole texts."""
+    head_units, ending_units = np.append(_END, head.word_units), head.ending_units
 
-def _class_sequence(batch: pa.RecordBatch, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every token in some rows of :func:`_classify`, and the bounds of each text."""
-    data, bounds = bytes_of(batch["classes"])
-    packed = data.view(np.min_scalar_type(n_classes))
-    sequence, bounds = packed.astype(np.int64), bounds // packed.itemsize
-    corrections = batch["corrections"]
-    places, classes = np.divmod(corrections.flatten().to_numpy(), n_classes)
-    starts = np.repeat(bounds[:-1], corrections.value_lengths().fill_null(0).to_numpy())
-    sequence[starts + places] = classes
-    return sequence, bounds
+    def kernel(row: pa.RecordBatch) -> dict:
+        codes, endings, units = _decode(row)
+        units = np.where(units == _END, ending_units[endings], units)
+        return {"units": [pack(np.append(head_units, units)[codes])]}
+
+    rows = _encode(texts, head, tail.withColumnRenamed("unit", "value"))
+    return map_slices(rows, kernel, "units binary", sized_by="codes", limit=_ONE_ROW)
 
 
 def _count_words(texts: DataFrame) -> DataFrame:
@@ -308,7 +293,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
         counts = np.bincount(tokens.indices)[:-1]
         return {"word": tokens.words, "ending": endings_of(tokens.words), "n": counts}
 
-    counts = map_slices(texts, kernel, "word string, ending int, n long", limit=2 * _SLICE_BYTES)
+    counts = map_slices(texts, kernel, "word string, ending int, n long", limit=_SLICE_BYTES)
     return counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
 
 
@@ -369,65 +354,28 @@ def _number_tail(tail: DataFrame, start: int) -> tuple[DataFrame, np.ndarray]:
     return materialize(tail.select("word", "n", unit.alias("unit")), "tail-words"), parities
 
 
-def _count_bigrams(texts: DataFrame, head: Head, tail: DataFrame) -> DataFrame:
-    """All bigrams of units, in the blocks that :func:`cluster_words` takes.
+def _count_bigrams(sequences: DataFrame, n_units: int) -> DataFrame:
+    """All bigrams of units, in the blocks that :func:`cluster_words` takes."""
 
-    Words outside the head travel spelt out, until a join tells if they are units of their own.
-    """
-    n_units, shared = len(head.unit_tokens), share(texts.sparkSession, head)
-    columns = "block binary, first long, second long, first_word string, second_word string"
-    layout = arrow_schema(columns)
-
-    def blocks_of(*table: np.ndarray) -> pa.Array:
-        spans = (slice(at, at + _BLOCK_BIGRAMS) for at in range(0, len(table[0]), _BLOCK_BIGRAMS))
-        return pa.array([pack(*(column[at] for column in table)) for at in spans], pa.binary())
-
-    def padded(size: int, filled: dict) -> pa.RecordBatch:
-        nulls = {field.name: pa.nulls(size, field.type) for field in layout}
-        return pa.RecordBatch.from_pydict(nulls | filled, schema=layout)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (Tokens.of(batch["text"]) for batch in slices(batches, limit=_SLICE_BYTES))
-        for part in parts:
-            keys = []
-            for tokens in chain([part], islice(parts, _SLICES_PER_COUNT - 1)):
-                units, counts = shared.value.look_up(tokens.words)
-                is_rare, first, second = counts == 0, np.roll(tokens.indices, 1), tokens.indices
-                is_open, spelt = is_rare[first] | is_rare[second], {}
-                keys.append(_grams(units[second], n_units, 2)[~is_open])
-                for end, at in (("first", first[is_open]), ("second", second[is_open])):
-                    words = tokens.words.take(pa.array(at, mask=~is_rare[at]))
-                    spelt |= {end: units[at], f"{end}_word": words.cast(pa.string())}
-                yield padded(is_open.sum(), spelt)
-            keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-            blocks = blocks_of(*np.divmod(keys, n_units), counts)
-            yield padded(len(blocks), {"block": blocks})
-
-    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = (column.to_numpy() for column in batch.columns)
-            yield pa.record_batch({"block": blocks_of(*ends, np.ones(len(batch), np.int64))})
-
-    pairs = materialize(texts.mapInArrow(count, columns), "bigrams")
-    rest = pairs.where("first IS NOT NULL").drop("block")
-    for end in ("first", "second"):
-        word = f"{end}_word"
-        units = tail.select(F.col("word").alias(word), "unit")
-        is_spelt = F.col(word).isNotNull()
-        census = pairs.where(is_spelt).select(word)
-        found = lookup_join(rest.where(is_spelt), units, on=[word], how="left", census=census)
-        found = found.withColumn(end, F.coalesce("unit", end)).drop("unit")
-        rest = rest.where(~is_spelt).unionByName(found).drop(word)
-    rest = rest.select("first", "second").mapInArrow(pack_rows, "block binary")
-    return pairs.select("block").dropna().union(materialize(rest, "tail-bigrams"))
-
-
-def _count_class_grams(classified: DataFrame, n_classes: int, order: int) -> np.ndarray:
     def kernel(batch: pa.RecordBatch) -> dict:
-        counts = np.bincount(_grams(_class_sequence(batch, n_classes)[0], n_classes, order))
+        keys = _grams(values_in(batch["units"].to_pylist()), n_units, 2)
+        keys, counts = np.unique(keys, return_counts=True)
+        spans = (slice(at, at + _BLOCK_BIGRAMS) for at in range(0, len(keys), _BLOCK_BIGRAMS))
+        return {"block": [pack(*np.divmod(keys[at], n_units), counts[at]) for at in spans]}
+
+    blocks = map_slices(sequences, kernel, "block binary", sized_by="units", limit=_SLICE_BYTES)
+    return materialize(blocks, "bigrams")
+
+
+def _count_class_grams(
+    sequences: DataFrame, classes: np.ndarray, n_classes: int, order: int
+) -> np.ndarray:
+    def kernel(batch: pa.RecordBatch) -> dict:
+        parts = (classes[unpack(units, 1)[0]] for units in batch["units"].to_pylist())
+        grams = (_grams(part.astype(np.int64), n_classes, order) for part in parts)
+        counts = sum(np.bincount(part, minlength=n_classes**order) for part in grams)
         return {"key": np.flatnonzero(counts), "n": counts[counts > 0]}
 
-    rows = classified.select("classes", "corrections")
-    grams = map_slices(rows, kernel, "key long, n long", sized_by="classes").groupBy("key").sum("n")
-    keys, counts = (column.to_numpy() for column in grams.toArrow().columns)
+    grams = map_slices(sequences, kernel, "key long, n long", sized_by="units", limit=_SLICE_BYTES)
+    keys, counts = (column.to_numpy() for column in grams.groupBy("key").sum("n").toArrow().columns)
     return np.bincount(keys, counts, n_classes**order).reshape((n_classes,) * order)

@@ -18,22 +18,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stridesieve.llm.batches import map_slices, share, to_list
+from stridesieve.llm.batches import map_slices, share, slices, to_list
 
 CORE_WORDS = 1024
 MAX_SWEEPS = 8
 SHARD_WORDS = 1024
 
 
+def compress(data: bytes) -> bytes:
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def decompress(block: bytes) -> bytes:
+    return pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd", asbytes=True)
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Equally long columns of integers as one block, with like bytes together to compress well."""
     planes = np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    return compress(planes)
 
 
 def unpack(block: bytes, n_columns: int) -> np.ndarray:
-    planes = pa.decompress(block[8:], int.from_bytes(block[:8]), "zstd", asbytes=True)
-    planes = np.frombuffer(planes, np.uint8).reshape(8, -1)
+    planes = np.frombuffer(decompress(block), np.uint8).reshape(8, -1)
     values = np.zeros(planes.shape[::-1], np.uint8)
     for at in np.flatnonzero(planes.max(axis=1, initial=0)):
         values[:, at] = planes[at]
@@ -174,16 +181,24 @@ def _as_matrix(
     bigrams: DataFrame, group_of: Callable[[np.ndarray], np.ndarray], size: int
 ) -> np.ndarray:
     """Sum the counts by the groups of both words, which are all below ``size``."""
+    shared, columns = share(bigrams.sparkSession, group_of), "row long, block binary"
 
-    def kernel(batch: pa.RecordBatch) -> dict:
-        first, second, n = _bigrams_in(batch)
-        sums = np.bincount(group_of(first) * size + group_of(second), n).astype(np.int64)
-        return {"cell": np.flatnonzero(sums), "n": sums[sums > 0]}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, size), np.int64)
+        for batch in slices(batches, "block"):
+            first, second, n = _bigrams_in(batch)
+            np.add.at(sums.ravel(), shared.value(first) * size + shared.value(second), n)
+        if len(rows := np.flatnonzero(sums.any(axis=1))):
+            yield pa.record_batch({"row": rows, "block": [pack(sums[row]) for row in rows]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        total = sum(unpack(block, 1)[0] for block in to_list(parts["block"]))
+        return pa.table({"row": parts["row"][:1], "block": [pack(total)]})
 
-    sums = map_slices(bigrams, kernel, "cell long, n long", sized_by="block")
-    cells, sums = (column.to_numpy() for column in sums.groupBy("cell").sum("n").toArrow().columns)
+    totals = bigrams.mapInArrow(count, columns).groupBy("row").applyInArrow(add_up, columns)
     matrix = np.zeros((size, size))
-    matrix.flat[cells] = sums
+    for row, block in totals.collect():
+        matrix[row] = unpack(block, 1)[0]
     return matrix
 
 

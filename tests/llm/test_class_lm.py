@@ -1,14 +1,17 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from stridesieve.llm import exchange
 from stridesieve.llm.class_lm import ADDED_COUNT, score_texts, train_class_model
 from tests.llm.corpora import ODD_ROWS, documents, id_order, words
+from tests.frames import parquet_files
 
 PARTS_OF_SPEECH = [[f"{part}{n}" for n in range(8)] for part in ("det", "noun", "verb")]
 
@@ -95,6 +98,17 @@ def test_words_outside_the_head_are_clustered_like_those_in_it(spark, monkeypatc
     assert np.sort(one, axis=0) == pytest.approx(np.sort(other, axis=0), rel=1e-9)
 
 
+def test_words_outside_the_head_take_no_row_for_each_time_they_occur(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "CORE_WORDS", 16)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    older = parquet_files(shared).keys()
+    table = documents(spark, [(n, sentences(n)) for n in range(1_000)])
+    scored = score_texts(table, train_class_model(table, n_classes=4, head_words=2)).collect()
+    assert {(row.n_tokens, row.n_known) for row in scored} == {(19, 19)} and len(scored) == 1_000
+    written = parquet_files(shared).keys() - older
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 500
+
+
 def test_the_best_class_is_the_one_with_the_highest_likelihood():
     def likelihood(matrix):
         sizes = matrix.sum(axis=1)
