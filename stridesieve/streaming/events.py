@@ -106,7 +106,7 @@ class CuratedStream(EventStreamJob):
         if folders.exists(self.spark, f"{self.output_dir}/curated/_spark_metadata"):
             raise ValueError(f"{self.output_dir} has a file sink's log, which would hide new rows")
         events = self._sound().where("user_email IS NOT NULL")
-        events = events.select("user_email", "event_ts", *AXES, "received_epoch")
+        events = events.select("user_email", "event_ts", *AXES)
         readings = (
             normalize_readings(self._arrivals("step_trainer"), self.settings)
             .where(is_on_time("sensor_ts") & F.isnotnull(whole_second("sensor_ts")))
@@ -148,6 +148,7 @@ class CuratedStream(EventStreamJob):
             waiting, arrivals = waiting.where(is_open), arrivals.where(is_open)
         arrivals = arrivals.withColumn("is_new", F.lit(True))
         sound = arrivals.where("user_email IS NOT NULL").drop("serial_number", DISTANCE)
+        sound = sound.withColumn("position", F.monotonically_increasing_id())
         owned = release(
             sound.withColumn("event_epoch", F.unix_seconds("event_ts")),
             earliest_consents(self.customers, self.settings),
@@ -157,8 +158,7 @@ class CuratedStream(EventStreamJob):
         ).withColumnRenamed("user_email", "email")
         events = union_all(waiting.where("email IS NOT NULL"), owned)
         readings = union_all(waiting.where("email IS NULL"), arrivals.where("user_email IS NULL"))
-        first_events = self._firsts(events, "email", "received_epoch", *AXES)
-        return first_events, self._firsts(readings, DISTANCE)
+        return self._firsts(events, "email", "position", *AXES), self._firsts(readings, DISTANCE)
 
     def _firsts(self, rows: DataFrame, key: str, *order: str) -> DataFrame:
         """Merge copies in the shuffle of the match or, under the flood guard, ahead of it."""

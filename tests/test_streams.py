@@ -195,7 +195,8 @@ def test_of_a_backlog_only_the_last_day_is_kept_beside_the_matches(inbox):
 @pytest.mark.parametrize("flood_guard", [False, True])
 def test_matches_survive_a_lagging_feed_and_a_failed_batch(inbox, flood_guard):
     job = replace(inbox.job(CuratedStream, record("ann")), flood_guard=flood_guard)
-    inbox.deliver("accelerometer", event(0, 0, 2.0), event(0, 1, 1.0), event(3 * DAY, 3 * DAY))
+    copies = event(0, 0, x=2.0), event(0, 0, x=1.5), event(0, 1, x=1.0)
+    inbox.deliver("accelerometer", *copies, event(3 * DAY, 3 * DAY))
     inbox.deliver("step_trainer", reading(0, 0, 50))
     job.catch_up()
     inbox.deliver("step_trainer", reading(0, 1, 50), reading(0, 1, 51), reading(3 * DAY, 3 * DAY))
