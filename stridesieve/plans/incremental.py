@@ -21,7 +21,7 @@ from stridesieve.functions.times import instant, utc_period, whole_second
 from stridesieve.operators.alignment import curate
 from stridesieve.operators.consent import USER, earliest_consents, release
 from stridesieve.operators.projection import keep_least, union_all
-from stridesieve.operators.skew import Copies, estimated_bytes
+from stridesieve.operators.skew import Copies, estimated_bytes, fits_broadcast
 from stridesieve.operators.validation import timed_readings
 from stridesieve.schemas import ACCELEROMETER, AXES, CURATED_SCHEMA, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
@@ -163,6 +163,7 @@ class IncrementalCurated:
         self.period = period
         self.ledger = Ledger(spark, f"{path}/applied")
         self._path, self._curated, self._kept = path, f"{path}/curated", f"{path}/kept"
+        self._periods_note = f"{path}/_kept_periods"
 
     def read(self) -> DataFrame:
         """The curated rows of all deliveries so far."""
@@ -176,21 +177,30 @@ class IncrementalCurated:
         if delivery in self.ledger:
             return
         was_begun = bool(self._months_of(delivery))
+        earlier_periods = self._kept_periods()
+        # Blank while rows are added, so that a stop never leaves a note that lacks their periods.
+        folders.write_note(self.spark, self._periods_note)
         self._keep(delivery, events, readings, customers)
         months = self._months_of(delivery)
         kept = read_partitions(self.spark, self._kept, KEPT_SCHEMA, "month_start", months)
         delivered = kept.where(F.col("delivery") == delivery)
         sizes = _period_sizes(delivered)
-        touched = kept.where(_in_periods(sizes))
-        earlier = touched.where(F.col("delivery") != delivery)
-        late_periods = _period_sizes(earlier)
-        if was_begun or not late_periods:
-            rows = _for_writing(self._match(touched, customers), sizes + late_periods)
+        periods = sorted(earlier_periods | sizes.keys())
+        folders.write_note(self.spark, self._periods_note, json.dumps(periods))
+
+        late_periods = sorted(earlier_periods & sizes.keys())
+        if not late_periods:
+            rows = _for_writing(self._match(delivered, customers), sizes)
+        elif was_begun:
+            touched = kept.where(_in_periods(sizes))
+            rows = _for_writing(self._match(touched, customers), _period_sizes(touched))
         else:
             # Unlike keys that name a device or a user, seconds don't multiply with the customers.
             late = delivered.where(_in_periods(late_periods) & whole_second("event_ts").isNotNull())
             seconds = materialize(late.select("event_ts").distinct(), "late-seconds")
-            partners = earlier.join(seconds, "event_ts", "left_semi")
+            earlier = kept.where(_in_periods(late_periods) & (F.col("delivery") != delivery))
+            # The match reads each feed twice, first for its hot keys.
+            partners = materialize(earlier.join(seconds, "event_ts", "left_semi"), "partners")
             unchanged = self._stored(late_periods).join(seconds, "event_ts", "left_anti")
             matched = self._match(union_all(delivered, partners), customers)
             rows = union_all(_for_writing(matched, sizes), unchanged)
@@ -221,6 +231,13 @@ class IncrementalCurated:
         curated = curate(events, customers, readings, self.settings, broadcast=False)
         return curated.withColumn(PERIOD, utc_period("event_ts", self.period))
 
+    def _kept_periods(self) -> set[str]:
+        """The periods that have kept rows. Those are read only if no note names the periods."""
+        if note := folders.read_note(self.spark, self._periods_note):
+            return set(json.loads(note))
+        kept = read_partitions(self.spark, self._kept, KEPT_SCHEMA, "month_start")
+        return set(_period_sizes(kept))
+
     def _months_of(self, delivery: str) -> list[str]:
         written = folders.matching(self.spark, f"{self._kept}/month_start=*/delivery={delivery}")
         return [folder.split("/")[-2].removeprefix("month_start=") for folder in written]
@@ -240,9 +257,15 @@ def _require_period(spark: SparkSession, path: str, period: str) -> None:
 
 
 def _consents_of_senders(events: DataFrame, customers: DataFrame, settings: Settings) -> DataFrame:
-    """The earliest consents of the users in ``events``, so that no delivery broadcasts them all."""
-    senders = events.select(*USER).distinct().hint("merge")
-    return earliest_consents(customers, settings).join(senders, USER, "left_semi")
+    """The earliest consents of the users in ``events``, so that no delivery broadcasts them all.
+
+    Consents too many to broadcast are left whole: their join with the events drops the other users
+    without a further pass over the events.
+    """
+    consents = earliest_consents(customers, settings)
+    if not fits_broadcast(consents):
+        return consents.hint("merge")
+    return consents.join(events.select(*USER).distinct().hint("merge"), USER, "left_semi")
 
 
 def _dated_events(events: DataFrame, settings: Settings, period: str) -> DataFrame:

@@ -15,7 +15,7 @@ from stridesieve.plans.customer_table import CustomerTable, count_left_out
 from stridesieve.plans.incremental import IncrementalCurated, IncrementalValidated
 from stridesieve.plans.reconcile import ConsentedEvents
 from stridesieve.sources.stored_table import Ledger, StoredTable
-from stridesieve.sources.tables import write_partitions
+from stridesieve.sources.tables import store, write_partitions
 from tests.compare import metrics, rows_of
 from tests.frames import (
     T0,
@@ -172,6 +172,46 @@ def test_a_delivery_is_checked_against_the_consents_of_its_senders_only(spark, t
     assert rows_of(releasing.call_args.args[1]) == [("ann", 3)]
 
 
+def test_a_late_delivery_reads_the_rows_of_earlier_ones_only_to_pick_partners(spark, tmp_path):
+    table, people = IncrementalCurated(spark, str(tmp_path)), customers(spark, record("ann"))
+    table.merge("one", moves(spark, (MARCH, 2.0), (MARCH + 1, 2.0)), readings(spark), people)
+    with (
+        mock.patch.object(incremental, "curate", wraps=curate) as matching,
+        mock.patch.object(incremental, "_period_sizes", wraps=incremental._period_sizes) as sizing,
+    ):
+        table.merge("late", moves(spark), readings(spark, (MARCH, "S1", 40)), people)
+
+    assert "Join" not in plan_of(matching.call_args.args[0])
+    assert [call.args[0].count() for call in sizing.call_args_list] == [1]
+    assert rows_of(table.read().select("distance_from_object", "x")) == [(40, 2.0)]
+
+
+def test_consents_too_many_to_broadcast_cost_no_search_for_senders(spark, tmp_path, no_broadcast):
+    table, people = IncrementalCurated(spark, str(tmp_path)), customers(spark, record("ann"))
+    sent = store(moves(spark, (MARCH, 2.0)), str(tmp_path / "sent"))
+    with mock.patch.object(incremental, "write_partitions", wraps=write_partitions) as writing:
+        table.merge("one", sent, readings(spark), people)
+    assert plan_of(writing.call_args_list[0].args[0]).count("FileScan") == 1
+
+
+@pytest.mark.parametrize("mishap", ["lost note", "stop"])
+def test_odd_rows_find_their_partners_without_the_note(spark, tmp_path, no_broadcast, mishap):
+    table = IncrementalCurated(spark, str(tmp_path))
+    people = customers(spark, record("ann"), record("ann"), record(None), record("bo", None))
+    sent = [("ann", MARCH), ("ann", MARCH), ("ann", None), (None, MARCH), ("bo", MARCH)]
+    sent = events(spark, *((user, epoch, 2.0, 0.0, 1.0) for user, epoch in sent))
+    heard = readings(spark, *[(MARCH, "S1", None)] * 2, (MARCH, None, 40), (None, "S1", 40))
+    table.merge("empty", events(spark), readings(spark), people)
+    if mishap == "stop":
+        with stopping_at(incremental, "_period_sizes"):
+            table.merge("events", sent, readings(spark), people)
+    else:
+        table.merge("events", sent, readings(spark), people)
+        (tmp_path / "_kept_periods").unlink(missing_ok=True)
+    table.merge("readings", events(spark), heard, people)
+    assert rows_of(table.read().select("email", "distance_from_object")) == [("ann", None)] * 8
+
+
 def test_a_backfill_replaces_its_months_only_and_can_empty_them(spark, tmp_path):
     sent = moves(spark, (FEBRUARY, 3.0), (MARCH, -3.0), (MARCH, 1.0), (APRIL, 3.0))
     heard = readings(spark, *((epoch, "S1", 40) for epoch in (FEBRUARY, MARCH, APRIL)))
