stream_curated: share customers and hot keys between a batch's two joins

Symptom: The match and the update of the waiting rows each grouped all customers and sampled the batch for hot users anew, so a batch was passed over ten times.
Evidence: At ten times sf0.1 three batches took 101 stages, read 24,632,277 rows and 2,196 MB with the cache included, shuffled 318 MB and used 198 s of task CPU.
Fix: Store each user's devices and consent once per job. Find hot users in one pass per batch, using the row count from the pass that fills the cache and finds the latest times.
Effect: at 1 GB of input CPU 1204 -> 1062 s, shuffle 2.74 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 19.14 -> 16.65 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 5206 -> 4132 s, shuffle 23.69 -> 22.90 GB, spill 2.23 -> 1.94 GB, read 137.32 -> 95.81 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 738 -> 940 MB; with hot keys, at 1 GB of input CPU 996 -> 957 s, shuffle 2.41 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 16.83 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,14 +42,17 @@ def release(
     *details: DataFrame,
     settings: Settings = DEFAULTS,
     broadcast: bool = True,
+    known_hot: Sequence[DataFrame | None] = (),
 ) -> DataFrame:
     """Each event once per row of ``consents`` that covers it; all events if consent is off.
 
     ``details`` are further tables keyed by ``user_email``, joined in the same pass over the events.
     """
     if not settings.enforce_consent:
-        return lookup_join(events, *details, on=USER, broadcast=broadcast)
-    joined = lookup_join(events, consents, *details, on=USER, broadcast=broadcast)
+        return lookup_join(events, *details, on=USER, broadcast=broadcast, known_hot=known_hot)
+    joined = lookup_join(
+        events, consents, *details, on=USER, broadcast=broadcast, known_hot=known_hot
+    )
     return joined.where(is_consented()).drop("consent_epoch")
 
 

@@ -71,6 +71,7 @@ def lookup_join(
     how: str = "inner",
     census: DataFrame | None = None,
     broadcast: bool = True,
+    known_hot: Sequence[DataFrame | None] = (),
 ) -> DataFrame:
     """Join ``facts`` to each lookup in turn (inner or left), never gathering a hot key in one task.
 
@@ -82,6 +83,7 @@ def lookup_join(
             raw table that it comes from.
         broadcast: If false, even small lookups are shuffled. That suits a join that is run over and
             over, as every run would collect and broadcast them anew.
+        known_hot: What :func:`hot_keys` returned for ``on``, to be used in place of a census.
     """
     if broadcast and all(map(fits_broadcast, lookups)):
         if isinstance(facts, Copies) and _can_merge_later(facts, on, how):
@@ -93,7 +95,7 @@ def lookup_join(
         facts, census = facts.merged(), facts.rows
     if facts.isStreaming:
         return _join_stream(facts, lookups, on, how, broadcast)
-    (hot,) = hot_keys(facts if census is None else census, on)
+    (hot,) = known_hot or hot_keys(facts if census is None else census, on)
     return salted_join(facts, *lookups, on=on, how=how, hot=hot, broadcast=broadcast)
 
 
@@ -136,6 +138,7 @@ def hot_keys(
     rows: DataFrame,
     *key_sets: Sequence[str],
     derive_keys: Callable[[DataFrame], DataFrame] | None = None,
+    row_count: int | None = None,
 ) -> list[DataFrame | None]:
     """For each set of key columns, the hashes of its hot keys and the pieces that each needs.
 
@@ -145,6 +148,8 @@ def hot_keys(
 
     Args:
         derive_keys: Computes the key columns, for the sampled rows only.
+        row_count: The number of rows, if known. It spares adding up the sample, for which Spark
+            would read cached rows a second time.
     """
     if fits_broadcast(rows):
         return [None] * len(key_sets)
@@ -155,7 +160,10 @@ def hot_keys(
     sample = derive_keys(sample) if derive_keys else sample
     hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in key_sets)))
     counts = sample.select(hashes.alias("set", "_key_hash")).groupBy("set", "_key_hash").count()
-    sampled = counts.select(F.sum("count") / len(key_sets)).scalar()
+    if row_count is None:
+        sampled = counts.select(F.sum("count") / len(key_sets)).scalar()
+    else:
+        sampled = F.lit(row_count * SAMPLE_FRACTION)
     piece_size = F.greatest(sampled / all_pieces, F.lit(MIN_SAMPLED_PER_PIECE))
     pieces = F.ceil(F.col("count") / piece_size).alias("_pieces")
     hot = counts.select("set", "_key_hash", pieces).where("_pieces > 1").toArrow()

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from stridesieve.analytics.motion import SESSION_GAP_SECONDS, with_session_bound
 from stridesieve.functions.rules import axes_in_range, axis_verdict
 from stridesieve.functions.times import instant, utc_period, whole_second
 from stridesieve.operators.alignment import device_links
-from stridesieve.operators.consent import earliest_consents, judge_consent, release
+from stridesieve.operators.consent import USER, earliest_consents, judge_consent, release
 from stridesieve.operators.normalize import normalize_readings
 from stridesieve.operators.projection import keep_least, union_all
+from stridesieve.operators.skew import fits_broadcast, hot_keys
 from stridesieve.operators.timeline import merge_spans, sessionize
 from stridesieve.schemas import AXES, DISTANCE
 from stridesieve.sources import folders
@@ -95,6 +97,8 @@ class CuratedStream(EventStreamJob):
     partner or a copy may still follow. A stream-to-stream join would put every row of a backlog
     into its state, as a watermark moves only between batches. ``waiting`` has two slots that take
     turns, so a batch overwrites only what a retry doesn't need.
+
+    A job reads its customers once, into ``owners``. A new job on the same folder does so anew.
     """
 
     SCHEMA = (
@@ -113,31 +117,50 @@ class CuratedStream(EventStreamJob):
             .where("serial_number IS NOT NULL")
             .selectExpr("serial_number", "sensor_ts AS event_ts", DISTANCE)
         )
-        return [for_each_batch(union_all(events, readings), self.output_dir, self._match, every)]
+        arrivals = union_all(events, readings)
+        return [for_each_batch(arrivals, self.output_dir, self._match, every, stateful=False)]
 
     def read(self) -> DataFrame:
         return read_partitions(self.spark, f"{self.output_dir}/curated", self.SCHEMA, "batch")
 
+    @cached_property
+    def _owners(self) -> DataFrame:
+        """Each user's devices, with the earliest consent if that is enforced."""
+        owners = device_links(self.customers)
+        if self.settings.enforce_consent:
+            owners = owners.join(earliest_consents(self.customers, self.settings), USER)
+        return store(owners, f"{self.output_dir}/owners")
+
     def _match(self, batch: str, arrivals: DataFrame) -> None:
         spark, folder, slot = self.spark, f"{self.output_dir}/waiting", int(batch) % 2
         note = folders.read_note(spark, f"{folder}/slot={1 - slot}/_latest")
         latest = json.loads(note) if note else {}
         waiting = read_partitions(spark, folder, self.SCHEMA, "slot", [1 - slot])
 
-        events, readings = self._open_rows(waiting, arrivals, latest, broadcast=True)
+        feed = F.expr("if(user_email IS NULL, 'readings', 'events')")
+        last_epoch = F.max(F.unix_seconds("event_ts"))
+        feeds = arrivals.groupBy(feed).agg(last_epoch, F.count("*")).collect()
+        event_count = sum(count for name, _, count in feeds if name == "events")
+        hot = hot_keys(arrivals.where("user_email IS NOT NULL"), USER, row_count=event_count)
+
+        events, readings = self._open_rows(waiting, arrivals, latest, hot, broadcast=True)
         readings = readings.withColumnRenamed("is_new", "is_new_reading")
         matches = events.join(readings.hint("merge"), self.KEY).where("is_new OR is_new_reading")
         store(matches.select(*waiting.columns), f"{self.output_dir}/curated/batch={batch}")
 
-        feed = F.expr("if(user_email IS NULL, 'readings', 'events')")
-        for name, epoch in arrivals.groupBy(feed).agg(F.max(F.unix_seconds("event_ts"))).collect():
+        for name, epoch, _ in feeds:
             latest[name] = max(epoch, latest.get(name, epoch))
-        still_open = union_all(*self._open_rows(waiting, arrivals, latest, broadcast=False))
+        still_open = union_all(*self._open_rows(waiting, arrivals, latest, hot, broadcast=False))
         store(still_open.select(*waiting.columns).hint("rebalance"), f"{folder}/slot={slot}")
         folders.write_note(spark, f"{folder}/slot={slot}/_latest", json.dumps(latest))
 
     def _open_rows(
-        self, waiting: DataFrame, arrivals: DataFrame, latest: Mapping[str, int], broadcast: bool
+        self,
+        waiting: DataFrame,
+        arrivals: DataFrame,
+        latest: Mapping[str, int],
+        hot_users: Sequence[DataFrame | None],
+        broadcast: bool,
     ) -> tuple[DataFrame, DataFrame]:
         """The admitted events and the readings, once each, with ``is_new`` unless they waited.
 
@@ -149,12 +172,19 @@ class CuratedStream(EventStreamJob):
         arrivals = arrivals.withColumn("is_new", F.lit(True))
         sound = arrivals.where("user_email IS NOT NULL").drop("serial_number", DISTANCE)
         sound = sound.withColumn("position", F.monotonically_increasing_id())
+        owners = self._owners
+        # A consent adds only a number to each link, so owners can be broadcast wherever links can.
+        if broadcast and fits_broadcast(device_links(self.customers)):
+            owners, hot_users = F.broadcast(owners), [None]
+        # The devices come with the consents, or else are joined on their own.
+        devices = [] if self.settings.enforce_consent else [owners]
         owned = release(
             sound.withColumn("event_epoch", F.unix_seconds("event_ts")),
-            earliest_consents(self.customers, self.settings),
-            device_links(self.customers),
+            owners,
+            *devices,
             settings=self.settings,
             broadcast=broadcast,
+            known_hot=hot_users,
         ).withColumnRenamed("user_email", "email")
         events = union_all(waiting.where("email IS NOT NULL"), owned)
         readings = union_all(waiting.where("email IS NULL"), arrivals.where("user_email IS NULL"))

@@ -91,15 +91,24 @@ def append_to(stream: DataFrame, output_dir: str, name: str, every: str | None)
 
 
 def for_each_batch(
-    stream: DataFrame, output_dir: str, apply: Callable[[str, DataFrame], None], every: str | None
+    stream: DataFrame,
+    output_dir: str,
+    apply: Callable[[str, DataFrame], None],
+    every: str | None,
+    stateful: bool = True,
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to ``apply``, after its number as padded text."""
+    """Pass each micro-batch's new or changed rows to ``apply``, after its number as padded text.
+
+    Args:
+        stateful: False if the stream uses no state store, which saves a pass over each batch.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             # Spark needs every partition of a stateful batch computed, even if it is then skipped.
-            batch.write.format("noop").mode("append").save()
+            if stateful:
+                batch.write.format("noop").mode("append").save()
             apply(f"{batch_id:09d}", batch)
         finally:
             batch.unpersist()

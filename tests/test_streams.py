@@ -7,11 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import partial
 from itertools import pairwise
+from unittest import mock
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from stridesieve import Settings
 from stridesieve.queries import streams
 from stridesieve.queries.stages_sql import FROM_TABLES
 from stridesieve.schemas import FEEDS, TABLE_SCHEMAS
@@ -90,6 +92,11 @@ def edit(update_id, consent, edited, received):
     return record("ann", consent, **stamps)
 
 
+def watching(owner, name):
+    """Record the calls of a function or method, which goes on working."""
+    return mock.patch.object(owner, name, autospec=True, side_effect=getattr(owner, name))
+
+
 def assert_one_candidate_per_key(result, candidates):
     """Each key comes once, with the three axes of one of its candidate rows."""
     result, candidates = rows_of(result), set(rows_of(candidates))
@@ -207,6 +214,46 @@ def test_matches_survive_a_lagging_feed_and_a_failed_batch(inbox, flood_guard):
     assert rows_of(matches) == [(50, 0.0), (50, 2.0), (51, 2.0)]
 
 
+def test_matching_prepares_customers_once_and_samples_each_batch_once(spark, inbox, no_broadcast):
+    job = inbox.job(CuratedStream, record("ann"))
+    with (
+        watching(event_streams, "earliest_consents") as preparing,
+        watching(type(job.customers), "sample") as sampling,
+        watching(event_streams, "store") as storing,
+    ):
+        for seconds in (range(2000), range(2000, 4000)):
+            inbox.deliver("accelerometer", *(event(second, second) for second in seconds))
+            inbox.deliver("step_trainer", *(reading(second, second) for second in seconds))
+            job.catch_up()
+    assert (preparing.call_count, sampling.call_count) == (1, 2)
+    assert all("_piece" in plan_of(call.args[0]) for call in storing.call_args_list[-2:])
+    assert job.read().count() == 4000
+
+
+@pytest.mark.parametrize("enforced", [True, False])
+def test_odd_rows_and_repeated_customers_match_once_per_device(inbox, enforced):
+    people = [record("ann"), record("ann"), record("ann", None, "S2"), record("ann", serial=None)]
+    job = inbox.job(CuratedStream, *people, record(None), record("bo", None))
+    job = replace(job, settings=Settings(enforce_consent=enforced))
+    inbox.deliver("accelerometer")
+    job.catch_up()
+    sent = [(user, *event(0, 0)[1:]) for user in ("ann", "ann", "bo", "cy", None)]
+    inbox.deliver("accelerometer", *sent, event(None, 0))
+    inbox.deliver("step_trainer", *(reading(0, 0, None, name) for name in ("S1", "S1", "S2", None)))
+    job.catch_up()
+    expected = [("ann", "S1"), ("ann", "S2")] + ([] if enforced else [("bo", "S1")])
+    assert rows_of(job.read().select("email", "serial_number")) == expected
+
+
+def test_a_new_job_resumes_matching_with_its_own_customers(inbox):
+    for second, consent in enumerate([0, None]):
+        job = inbox.job(CuratedStream, record("ann", consent))
+        inbox.deliver("accelerometer", event(second, second))
+        inbox.deliver("step_trainer", reading(second, second))
+        job.catch_up()
+    assert rows_of(job.read().select("event_ts")) == [(micros(T0),)]
+
+
 def test_hourly_counts_survive_a_failed_batch(inbox):
     job = inbox.job(HourlyQualityStream, record("ann", T0 + 1))
     inbox.deliver("accelerometer", event(0, 0), event(1, 1))
