@@ -11,12 +11,13 @@ from stridesieve.functions.rules import is_consented
 from stridesieve.functions.times import FIRST_EPOCH, in_calendar, instant
 from stridesieve.operators.alignment import match_exactly
 from stridesieve.operators.consent import USER
-from stridesieve.operators.projection import keep_least, union_all
-from stridesieve.operators.skew import lookup_join
+from stridesieve.operators.projection import count_repeats, keep_least, union_all
+from stridesieve.operators.skew import hot_keys, lookup_join
 from stridesieve.operators.timeline import accumulate, block_of
 from stridesieve.operators.validation import sound_events
 from stridesieve.schemas import AXES, CUSTOMERS, DISTANCE
 from stridesieve.settings import DEFAULTS, Settings
+from stridesieve.sources.tables import store
 
 
 def all_records(customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -139,12 +140,19 @@ def curate_as_recorded(
 
 
 def release_as_received(
-    events: DataFrame, records: DataFrame, settings: Settings = DEFAULTS
+    events: DataFrame,
+    records: DataFrame,
+    settings: Settings = DEFAULTS,
+    senders_path: str | None = None,
 ) -> DataFrame:
     """Events that the winning record known on their arrival consents to, with its device.
 
     Records without an arrival time are known from the start. The winner is worked out only for
     users who have events, and once per second of arrival, however many events share it.
+
+    Args:
+        senders_path: A folder in which to store the users who have events. Give one if the events
+            are cached: Spark then repeats whatever derives from them for every use.
     """
     key = ["user_email", "received_epoch"]
     known = records.select(
@@ -153,11 +161,15 @@ def release_as_received(
         F.struct(*precedence()).alias("record"),
     )
     arrivals = events.select(*key).dropna().distinct()
-    known = lookup_join(known, events.select(*USER).distinct(), on=USER)
+    senders, hot = count_repeats(events.select(*USER)), []
+    if senders_path:
+        senders = store(senders, senders_path)
+        hot = hot_keys(events, key, row_count=senders.agg(F.sum("repeats")).first()[0])
+    known = lookup_join(known, senders.select(*USER), on=USER)
     decisions = accumulate(arrivals, known, *key, F.min).selectExpr(
         *key, "record.serial_number", f"record.{settings.consent_column} AS consent_epoch"
     )
-    return lookup_join(events, decisions, on=key).where(is_consented()).selectExpr(
+    return lookup_join(events, decisions, on=key, known_hot=hot).where(is_consented()).selectExpr(
         "user_email",
         "timestamp_seconds(event_epoch) AS event_ts",
         *AXES,

@@ -73,7 +73,7 @@ class LiveConsentStream(StreamJob):
         # No limit on the size of a batch may hold the edits back.
         edits = read_arrivals(self.spark, self.inbox, "customer_updates")
         arrivals = union_all(events.where(axes_in_range(self.settings)), edits)
-        return [for_each_batch(arrivals, self.output_dir, self._gate, every)]
+        return [for_each_batch(arrivals, self.output_dir, self._gate, every, stateful=False)]
 
     def read(self) -> DataFrame:
         schema = (
@@ -101,7 +101,8 @@ class LiveConsentStream(StreamJob):
         store(edits.hint("rebalance"), f"{self.output_dir}/edits/slot={slot}")
         log = self.known_edits(int(batch))
         events = arrivals.where(~is_edit).select(*ACCELEROMETER.columns, "received_epoch")
-        released = release_as_received(events, all_records(self.customers, log), self.settings)
+        records, senders_path = all_records(self.customers, log), f"{self.output_dir}/senders"
+        released = release_as_received(events, records, self.settings, senders_path)
         store(released, f"{self.output_dir}/released/batch={batch}")
         if slot == self.fold_every - 1:
             folded = fold_edits(log, until=events.agg(F.max("received_epoch")).first()[0])

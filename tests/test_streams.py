@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stridesieve import Settings
+from stridesieve.operators import customer_records
 from stridesieve.queries import streams
 from stridesieve.queries.stages_sql import FROM_TABLES
 from stridesieve.schemas import FEEDS, TABLE_SCHEMAS
@@ -315,6 +316,29 @@ def test_a_withdrawal_stops_the_flow_from_the_second_it_arrives(inbox):
     assert rows_of(job.read().select("event_ts")) == [(micros(T0),), (micros(T0 + 3),)]
 
 
+def test_the_gate_lists_senders_once_and_spreads_a_flooded_second(inbox, no_broadcast):
+    job = inbox.job(LiveConsentStream, record("ann"))
+    inbox.deliver("accelerometer", *(event(second, 5000) for second in range(5000)))
+    with watching(customer_records, "lookup_join") as joining:
+        job.catch_up()
+    with_senders, with_decisions = joining.call_args_list
+    assert "Aggregate" not in plan_of(with_senders.args[1])
+    (hot,) = with_decisions.kwargs["known_hot"]
+    assert hot.first()["_pieces"] > 4
+    assert job.read().count() == 5000
+
+
+def test_the_gate_keeps_repeats_and_passes_over_odd_rows_and_empty_batches(inbox, no_broadcast):
+    job = inbox.job(LiveConsentStream, record("ann"), record("ann"), record(None))
+    inbox.deliver("accelerometer")
+    job.catch_up()
+    sent = [(user, *event(0, 0)[1:]) for user in ("ann", "ann", "bo", None)]
+    inbox.deliver("accelerometer", *sent, event(None, 0), event(1, 1, x=None), event(2, 2)[:-1])
+    inbox.deliver("customer_updates", edit(1, consent=0, edited=1, received=0) | {"email": None})
+    job.catch_up()
+    assert rows_of(job.read().select("user_email", "event_ts")) == [("ann", micros(T0))] * 2
+
+
 def test_the_edit_log_stays_short_over_twenty_batches_and_a_stop_while_folding(inbox):
     job, sizes = replace(inbox.job(LiveConsentStream, record("ann")), fold_every=3), []
     for n in range(20):
